@@ -20,6 +20,9 @@ from driftwell.sources.forecast_payloads import HOURLY_VARIABLES
 
 REQUEST_TIMEOUT_SECONDS = 30.0
 
+# Takes a URL and a timeout in seconds, and returns the status and body.
+Transport = Callable[[str, float], tuple[int, str]]
+
 
 class ForecastService(Protocol):
     def answer(self, requests: DataFrame, clock: datetime) -> DataFrame:
@@ -50,18 +53,14 @@ class LiveService:
     url: str
     timeout: float = REQUEST_TIMEOUT_SECONDS
     requests_per_task: int = 8
-    transport: Callable[[str, float], tuple[int, str]] = http_get
+    transport: Transport = http_get
 
     def answer(self, requests: DataFrame, clock: datetime) -> DataFrame:
-        def ask_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            with ThreadPoolExecutor(self.requests_per_task) as pool:
-                for batch in batches:
-                    answers = pd.DataFrame(pool.map(self._ask, batch["query"]), dtype=object)
-                    yield answers.assign(location_id=batch["location_id"].to_numpy())
-
+        ask = partial(_ask, self.transport, f"{self.url}{'&' if '?' in self.url else '?'}", self.timeout)
         tasks = requests.sparkSession.sparkContext.defaultParallelism
         answers = requests.repartition(tasks, "location_id").mapInPandas(
-            ask_all, "location_id long, http_status int, error_text string, payload string"
+            partial(_ask_all, ask, self.requests_per_task),
+            "location_id long, http_status int, error_text string, payload string",
         )
         now = clock_literal(clock)
         # Stored at once, so that no later step sends the requests again.
@@ -74,13 +73,6 @@ class LiveService:
             )
         )
 
-    def _ask(self, query: str) -> dict:
-        try:
-            status, body = self.transport(f"{self.url}{'&' if '?' in self.url else '?'}{query}", self.timeout)
-        except Exception as error:
-            return {"http_status": None, "error_text": f"{type(error).__name__}: {error}", "payload": None}
-        return {"http_status": status, "error_text": None, "payload": body}
-
 
 @dataclass(frozen=True)
 class RecordedService:
@@ -92,3 +84,18 @@ class RecordedService:
         known = self.recordings.where(f"fetched_at <= {clock_literal(clock)}")
         newest = keep_latest(known, ["location_id"], ["fetched_at", "fetch_id"])
         return newest.join(requests.select("location_id"), "location_id")
+
+
+def _ask_all(ask: Callable[[str], dict], threads: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    with ThreadPoolExecutor(threads) as pool:
+        for batch in batches:
+            answers = pd.DataFrame(pool.map(ask, batch["query"]), dtype=object)
+            yield answers.assign(location_id=batch["location_id"].to_numpy())
+
+
+def _ask(transport: Transport, prefix: str, timeout: float, query: str) -> dict:
+    try:
+        status, body = transport(prefix + query, timeout)
+    except Exception as error:
+        return {"http_status": None, "error_text": f"{type(error).__name__}: {error}", "payload": None}
+    return {"http_status": status, "error_text": None, "payload": body}

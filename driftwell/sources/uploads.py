@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftwell.functions import csv_text, inference, json_text
 from driftwell.functions.syntax import literal
-from driftwell.functions.times import without_zone
-from driftwell.operators.frames import PAYLOAD_SPREAD_BYTES, named, spread, with_computed
+from driftwell.functions.times import clock_literal, without_zone
+from driftwell.operators.frames import PAYLOAD_SPREAD_BYTES, named, report_frame, spread, with_computed
 from driftwell.tables.warehouse import DEFAULT_NAMESPACE
 
 DEFAULT_TABLE = "events"
@@ -22,6 +22,7 @@ UPLOADS_SCHEMA = """upload_id long, received_at timestamp_ntz, target_namespace
 
 TARGET = f"concat(coalesce(target_namespace, '{DEFAULT_NAMESPACE}'), '.', coalesce(target_table, '{DEFAULT_TABLE}'))"
 
+_WITHOUT_SCHEME = "regexp_replace({}, '^[^/]*/+', '')"
 _FILE_FORMAT = "IF(contains(content_type, 'json') OR endswith(file_name, '.json'), 'json', 'csv')"
 
 _LAYOUT = f"""CASE
@@ -55,16 +56,25 @@ def uploads_from_files(
     spark: SparkSession, paths: Sequence[str], namespace: str = DEFAULT_NAMESPACE, table: str = DEFAULT_TABLE
 ) -> DataFrame:
     """Files or folders as uploads to one table, received when last modified. Ids are new on every call."""
-    upload = named(
-        upload_id=f"shiftrightunsigned(xxhash64({secrets.randbits(63)}L, path), 1)",
-        received_at=without_zone("modificationTime"),
-        target_namespace=literal(namespace),
-        target_table=literal(table),
-        file_name="substring_index(path, '/', -1)",
-        content_type="string(NULL)",
-        payload="try_validate_utf8(string(content))",
+    files = spark.read.format("binaryFile").load(list(paths))
+    scanned = files.selectExpr(
+        f"{_WITHOUT_SCHEME.format('_metadata.file_path')} AS path",
+        f"{without_zone('modificationTime')} AS received_at",
+        "try_validate_utf8(string(content)) AS payload",
+    )
+    # A scan passes over files of zero bytes, but they need a receipt too.
+    listed = report_frame(spark, [{"uri": uri} for uri in files.inputFiles()], "uri string").selectExpr(
+        f"{_WITHOUT_SCHEME.format('uri')} AS path", f"{clock_literal()} AS received_at", "'' AS payload"
+    )
+    return scanned.union(listed.join(scanned, "path", "left_anti")).selectExpr(
+        f"shiftrightunsigned(xxhash64({secrets.randbits(63)}L, path), 1) AS upload_id",
+        "received_at",
+        f"{literal(namespace)} AS target_namespace",
+        f"{literal(table)} AS target_table",
+        "url_decode(replace(substring_index(path, '/', -1), '+', '%2B')) AS file_name",
+        "string(NULL) AS content_type",
+        "payload",
     )
-    return spark.read.format("binaryFile").load(list(paths)).select(*upload)
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
