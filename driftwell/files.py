@@ -1,6 +1,7 @@
 """Small operations on paths, through the file systems that Spark itself is configured with."""
 
 import re
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -11,6 +12,17 @@ def reader_path(uri: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
 
 
+class Usage(NamedTuple):
+    """A number of data files and their bytes."""
+
+    files: int
+    size: int
+
+    @property
+    def file_size(self) -> float:
+        return self.size / max(self.files, 1)
+
+
 class Files:
     """The file system that holds `root`: local disk, HDFS or an object store."""
 
@@ -35,10 +47,13 @@ class Files:
     def entry_count(self, folder: str) -> int:
         return len(self._listing(folder))
 
-    def usage(self, path: str) -> tuple[int, int]:
-        """The number of data files at or under a path, and their bytes."""
+    def size(self, file: str) -> int:
+        return self._system.getFileStatus(self._path(file)).getLen()
+
+    def usage(self, path: str) -> Usage:
+        """The data files at or under a path."""
         summary = self._system.getContentSummary(self._path(path))
-        return summary.getFileCount() - self.exists(f"{path}/_SUCCESS"), summary.getLength()
+        return Usage(summary.getFileCount() - self.exists(f"{path}/_SUCCESS"), summary.getLength())
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))

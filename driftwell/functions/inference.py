@@ -4,36 +4,35 @@ Each value is reduced to one bit of evidence. Bits combine with OR in any order,
 column inside one row and a column spread over a cluster.
 """
 
-from driftwell.functions import json_text
 from driftwell.functions.numbers import is_long, is_number
 from driftwell.functions.syntax import literal
-from driftwell.functions.times import parse_time
+from driftwell.functions.times import is_time, parse_time
 
 _LONG, _DOUBLE, _BOOLEAN, _TIME, _TEXT = 1, 2, 4, 8, 16
 
-# Lower-cased names under which a JSON column of time text becomes a timestamp.
-_TIME_NAME = r"_at\z|_time\z|\Atimestamp|\A(?:date|datetime|modified)\z"
+_BOOLEAN_TEXT = r"(?i)\A(?:true|false)\z"
+# Names under which a JSON column of time text becomes a timestamp.
+_TIME_NAME = r"(?i)_at\z|_time\z|\Atimestamp|\A(?:date|datetime|modified)\z"
 
 
 def is_time_name(name: str) -> str:
-    return f"(lower({name}) RLIKE {literal(_TIME_NAME)})"
+    return f"({name} RLIKE {literal(_TIME_NAME)})"
 
 
 def csv_evidence(value: str, may_be_time: str = "false") -> str:
     """What a CSV value says about its column's type. Times stay text unless `may_be_time` holds."""
     return f"""CASE WHEN {value} IS NULL THEN 0
         WHEN {is_number(value)} THEN IF({is_long(value)}, {_LONG}, {_DOUBLE})
-        WHEN octet_length({value}) <= 5 AND lower({value}) IN ('true', 'false') THEN {_BOOLEAN}
-        WHEN {may_be_time} AND {parse_time(value)} IS NOT NULL THEN {_TIME}
+        WHEN octet_length({value}) <= 5 AND {value} RLIKE {literal(_BOOLEAN_TEXT)} THEN {_BOOLEAN}
+        WHEN {may_be_time} AND {is_time(value)} THEN {_TIME}
         ELSE {_TEXT} END"""
 
 
-def json_evidence(value: str, may_be_time: str) -> str:
-    """What a tagged JSON value says about its column's type. Quoted values are never numbers or booleans."""
-    return f"""CASE {json_text.kind(value)}
-        WHEN 'string' THEN
-            IF({may_be_time} AND {parse_time(json_text.string_text(value))} IS NOT NULL, {_TIME}, {_TEXT})
-        WHEN 'number' THEN IF({is_long(json_text.number_text(value))}, {_LONG}, {_DOUBLE})
+def json_evidence(kind: str, text: str, may_be_time: str) -> str:
+    """What a JSON value says about its column's type. Quoted values are never numbers or booleans."""
+    return f"""CASE {kind}
+        WHEN 'string' THEN IF({may_be_time} AND {is_time(text)}, {_TIME}, {_TEXT})
+        WHEN 'number' THEN IF({is_long(text)}, {_LONG}, {_DOUBLE})
         WHEN 'missing' THEN 0
         WHEN 'boolean' THEN {_BOOLEAN}
         ELSE {_TEXT} END"""

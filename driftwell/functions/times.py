@@ -13,22 +13,46 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 # Time text: yyyy-MM-dd, optionally followed by T or a space and HH:mm[:ss[.fraction]][Z|+HH:mm|-HH:mm].
-_OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
-_TIME_TEXT = rf"\A *+(?!0000)\d\d\d\d-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d++)?)?(?:Z|{_OFFSET})?)? *+\z"
+_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
+_TIME_TEXT = rf"\A *+(?!0000)\d\d\d\d-\d\d-\d\d(?:[T ]{_CLOCK}(?::[0-5]\d(?:\.\d++)?)?(?:Z|[+-]{_CLOCK})?)? *+\z"
+
+
+def is_time(text: str) -> str:
+    """Whether `parse_time` can read the text."""
+    return f"({text} RLIKE {literal(_TIME_TEXT)} AND try_cast(left(ltrim({text}), 10) AS date) IS NOT NULL)"
 
 
 def parse_time(text: str) -> str:
     """Read time text as UTC. Other text, and impossible dates, give null.
 
-    The pattern is needed because Spark's cast also takes `2024` or `10:30`, and drops offsets unapplied.
-    The two spellings that feeds nearly always use come first, as they need no work on the zone.
+    A cast alone will not do: it also takes `2024` or `10:30`, and drops an offset without applying it.
+    """
+    return f"coalesce({_parse_usual_time(text)}, {_parse_any_time(text)})"
+
+
+def _parse_usual_time(text: str) -> str:
+    """The feed's own spellings, 2024-03-01T05:00 and 2024-03-01T04:35:01.250000+00:00, without a pattern match.
+
+    With the length and two separators in place, the cast accepts nothing but digits between them. The appended
+    zeros make it refuse trailing blanks and zone names too.
     """
-    local = f"try_cast(regexp_replace({text}, {literal(f'Z|{_OFFSET}')}, '') AS timestamp_ntz)"
-    offset = f"cast(coalesce(regexp_substr({text}, {literal(_OFFSET)}), '00:00') AS interval hour to minute)"
-    return f"""CASE WHEN {text} RLIKE {literal(_TIME_TEXT)} THEN CASE
-        WHEN octet_length({text}) <= {len("yyyy-MM-ddTHH:mm")} THEN try_cast({text} AS timestamp_ntz)
-        WHEN endswith({text}, '+00:00') THEN try_cast(substring_index({text}, '+', 1) AS timestamp_ntz)
-        ELSE {local} - {offset} END END"""
+
+    def has(mark: str, place: int) -> str:
+        return f"substr(binary({text}), {place}, 1) = binary('{mark}')"
+
+    return f"""CASE WHEN {text} >= '1' AND {has("-", 5)} THEN try_cast(CASE
+        WHEN octet_length({text}) = 16 AND {has(":", 14)} THEN {text} || ':00'
+        WHEN octet_length({text}) = 32 AND {has(".", 20)} AND endswith({text}, '+00:00')
+            THEN string(substr(binary({text}), 1, 26)) || '0000000'
+        END AS timestamp_ntz) END"""
+
+
+def _parse_any_time(text: str) -> str:
+    has_offset = f"contains({text}, '+') OR substring_index({text}, '-', 3) != {text}"
+    local = f"try_cast(left({text}, length(rtrim({text})) - 6) AS timestamp_ntz)"
+    return f"""CASE WHEN {text} RLIKE {literal(_TIME_TEXT)} THEN IF({has_offset},
+        {local} - try_cast(substr(rtrim({text}), -6) AS interval hour to minute),
+        try_cast(substring_index({text}, 'Z', 1) AS timestamp_ntz)) END"""
 
 
 def micros_between(start: str, end: str) -> str:

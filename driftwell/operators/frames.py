@@ -2,15 +2,18 @@
 
 import json
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from driftwell.files import Files
 from driftwell.functions.syntax import quoted
 
 MEGABYTE = 1 << 20
 TINY_INPUT_BYTES = 64 << 10
+FEW_FILES = 32
 # Parsing whole documents costs so much more than moving them that far larger inputs are worth spreading.
 PAYLOAD_SPREAD_BYTES = 1024 * MEGABYTE
 
@@ -31,18 +34,22 @@ def with_computed(frame: DataFrame, **expressions: str) -> DataFrame:
 
 
 def spread(frame: DataFrame, keys: Sequence[str], below_bytes: int = 32 * MEGABYTE) -> DataFrame:
-    """Share a small input among all cores ahead of costly per-row work.
+    """Share a small input that lies mostly in one file among all cores, ahead of costly per-row work.
 
-    A few well-compressed megabytes are one Parquet row group, and so one task. Larger inputs split by
-    themselves and are not shuffled.
+    A few well-compressed megabytes are one Parquet row group, and so one task. Larger inputs, and those in many
+    files, split by themselves and are not shuffled.
     """
     if frame.isStreaming:
         return frame
     size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     if not TINY_INPUT_BYTES < size < below_bytes:
         return frame
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(min(cores, 4 * size // TINY_INPUT_BYTES), *keys)
+    tasks = min(frame.sparkSession.sparkContext.defaultParallelism, 4 * size // TINY_INPUT_BYTES)
+    paths = [unquote(uri) for uri in frame.inputFiles()]
+    if not 0 < len(paths) <= FEW_FILES:
+        return frame
+    sizes = [Files(frame.sparkSession, path).size(path) for path in paths]
+    return frame.repartition(tasks, *keys) if max(sizes) > 2 * sum(sizes) / tasks else frame
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -56,6 +63,16 @@ def report_frame(spark: SparkSession, records: Sequence[Mapping], schema: str) -
     return frame if records else frame.limit(0)
 
 
+def write_counted(
+    frame: DataFrame, path: str, conditions: Sequence[str], partition_by: str | None = None
+) -> list[int]:
+    """Write a frame to a new Parquet folder, and in the same pass count the rows that meet each condition."""
+    counts = Observation()
+    observed = frame.observe(counts, *named(**{condition: f"count_if({condition})" for condition in conditions}))
+    observed.write.parquet(path, partitionBy=partition_by)
+    return [counts.get.get(condition, 0) for condition in conditions]
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null keys match each other. The keys come out once, from the left side."""
     aliases = {key: f"_key_{place}" for place, key in enumerate(keys)}

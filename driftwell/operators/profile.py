@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType, StructField
 
 from driftwell.functions.syntax import column_list, literal, quoted
-from driftwell.operators.frames import named
+from driftwell.operators.frames import named, spread
 from driftwell.operators.schemas import type_name
 
 PREVIEW_ROWS = 500
@@ -33,7 +33,7 @@ def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int)
     columns = [quoted(name) for name in rows.columns]
     # A null leaves a hash unchanged, so where the nulls are is hashed too.
     values = ", ".join(f"{column}, isnull({column})" for column in columns)
-    distinct = rows.groupBy(*columns).agg(*named(_copies="count(1)"))
+    distinct = spread(rows, columns).groupBy(*columns).agg(*named(_copies="count(1)"))
     candidates = distinct.selectExpr(
         "*", f"xxhash64({seed}L, {values}) AS _hash", f"explode(sequence(1, least(_copies, {size}))) AS _copy"
     )
@@ -55,14 +55,16 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 
 def estimate_cardinality(rows: DataFrame) -> DataFrame:
-    """One row per column with its estimated distinct values, from one pass that shuffles only sketches."""
-    estimates = ", ".join(
-        f"""struct({literal(name)} AS column_name, count({quoted(name)}) AS filled_count,
-            hll_sketch_estimate(hll_sketch_agg(
-                IF({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)})), {_SKETCH_BITS})) AS distinct_estimate)"""
-        for name in rows.columns
+    """One row per column with its estimated distinct values. Only sketches of a fixed size are shuffled."""
+    return reduce(DataFrame.union, (_estimate(rows, name) for name in rows.columns))
+
+
+def _estimate(rows: DataFrame, name: str) -> DataFrame:
+    column = quoted(name)
+    sketch = f"hll_sketch_agg(xxhash64({column}), {_SKETCH_BITS})"
+    return rows.where(f"{column} IS NOT NULL").agg(
+        *named(column_name=literal(name), filled_count="count(1)", distinct_estimate=f"hll_sketch_estimate({sketch})")
     )
-    return rows.agg(*named(estimates=f"array({estimates})")).selectExpr("inline(estimates)")
 
 
 def _profile(rows: DataFrame, place: int, field: StructField) -> DataFrame:

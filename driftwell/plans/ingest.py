@@ -151,4 +151,4 @@ def _append_uploads(
         *(typed_value(f"`{place}`", kind) for place, kind in enumerate(columns.values())), "upload_id"
     )
     loads = files.selectExpr("upload_id AS snapshot_id", f"{clock_millis(clock)}L AS timestamp_ms")
-    table.append_loads(rows.toDF(*columns, LOAD_COLUMN), loads, batch=batch)
+    table.append_loads(rows.toDF(*columns, LOAD_COLUMN), loads.hint("rebalance"), batch=batch)

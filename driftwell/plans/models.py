@@ -16,7 +16,7 @@ from driftwell.plans.weather import (
     staged_hours,
     typed_rows,
 )
-from driftwell.session import concurrently
+from driftwell.session import cached, concurrently
 from driftwell.tables.merge import merge_days
 from driftwell.tables.warehouse import BatchId, Warehouse
 
@@ -52,20 +52,16 @@ def publish_staging(raw: DataFrame) -> DataFrame:
 
 def build_models(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Publish the staging view, replace the whole daily table, and read it back newest day first."""
-    table = warehouse.table(DAILY_TABLE)
-    table.overwrite(daily_figures(publish_staging(raw)))
-    daily = table.read()
-    daily.createOrReplaceTempView(DAILY_VIEW)
-    return daily.orderBy("event_date", ascending=False)
+    return _publish_daily(warehouse, publish_staging(raw)).orderBy("event_date", ascending=False)
 
 
 def build_and_check_models(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Build both models, run the declared checks on them and store the results. A failure undoes nothing."""
-    build_models(warehouse, raw)
-    views = {"weather_events": SOURCE_VIEW, STAGING_VIEW: STAGING_VIEW, DAILY_VIEW: DAILY_VIEW}
-    relations = {name: raw.sparkSession.table(view) for name, view in views.items()}
     results = warehouse.table(CHECK_RESULTS_TABLE)
-    results.overwrite(run_checks(relations, MODEL_CHECKS))
+    # The staged rows are far fewer than the raw ones, so they are kept rather than derived again for the checks.
+    with cached(publish_staging(raw)) as hours:
+        relations = {"weather_events": raw, STAGING_VIEW: hours, DAILY_VIEW: _publish_daily(warehouse, hours)}
+        results.overwrite(run_checks(relations, MODEL_CHECKS))
     return results.read()
 
 
@@ -114,3 +110,11 @@ def with_merge_action(after: DataFrame, before: DataFrame) -> DataFrame:
     action = f"CASE WHEN earlier IS NULL THEN 'inserted' WHEN earlier = {revision} THEN 'unchanged' ELSE 'updated' END"
     compared = join_null_safe(after, before.select(*SLOT, *named(earlier=revision)), SLOT, "left")
     return compared.select(*after.columns, *named(merge_action=action))
+
+
+def _publish_daily(warehouse: Warehouse, hours: DataFrame) -> DataFrame:
+    table = warehouse.table(DAILY_TABLE)
+    table.overwrite(daily_figures(hours))
+    daily = table.read()
+    daily.createOrReplaceTempView(DAILY_VIEW)
+    return daily

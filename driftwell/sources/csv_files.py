@@ -20,7 +20,7 @@ from driftwell.functions.numbers import finite
 from driftwell.functions.syntax import quoted
 from driftwell.operators.frames import named, with_computed
 from driftwell.operators.schemas import fold_types
-from driftwell.sources.text_batch import places, refuse, typed_batch
+from driftwell.sources.text_batch import places, refuse, text_schema, typed_batch
 
 RECORDS_PER_FILE = 250_000
 
@@ -53,14 +53,14 @@ def read_csv_files(
     """
     groups = defaultdict(list)
     for file in sorted(_checked_files(spark, path)):
-        groups[tuple(file.header), file.has_line_breaks].append(reader_path(file.path))
+        groups[tuple(file.header), file.is_irregular].append(reader_path(file.path))
     if not groups:
         raise EmptyBatch(f"There are no CSV files under {path}")
     names = list(dict.fromkeys(name for header, _ in groups for name in header))
 
     parts = []
-    for (header, has_line_breaks), paths in groups.items():
-        fields = (_read_whole if has_line_breaks else _read_split)(spark, paths, places(len(header)))
+    for (header, is_irregular), paths in groups.items():
+        fields = (_read_whole if is_irregular else _read_split)(spark, paths, header).toDF(*places(len(header)))
         place_of = dict(zip(header, fields.columns))
         values = (csv_text.value(place_of[name]) if name in place_of else "string(NULL)" for name in names)
         parts.append(fields.selectExpr(*values).toDF(*places(len(names))))
@@ -75,8 +75,8 @@ def read_csv_files(
 
 
 def _checked_files(spark: SparkSession, path: str) -> list[Row]:
-    """Each file's path, header and has_line_breaks, once all are known to be parsable."""
-    lines = spark.read.text(path).selectExpr(
+    """Each file's path, header and is_irregular, once all are known to be parsable."""
+    lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
         "value AS line",
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS split_start",
@@ -84,19 +84,20 @@ def _checked_files(spark: SparkSession, path: str) -> list[Row]:
     )
     findings = named(
         header=csv_text.fields("min_by(line, struct(split_start, line_no))"),
-        has_line_breaks=f"bool_or(NOT {csv_text.is_well_formed('line')})",
+        # Spark's reader drops NUL characters inside quotes.
+        is_irregular=f"bool_or(NOT {csv_text.is_well_formed('line')} OR contains(line, char(0)))",
         widest=f"max({csv_text.field_count('line')})",
     )
     files = lines.where("line != ''").groupBy("path").agg(*findings).collect()
-    unsplittable = [reader_path(file.path) for file in files if file.has_line_breaks]
+    unsplittable = [reader_path(file.path) for file in files if file.is_irregular]
     if unsplittable:
         measured = _whole_files(spark, unsplittable).selectExpr(
             "path",
             f"{csv_text.fields('get(records, 0)')} AS header",
-            "true AS has_line_breaks",
+            "true AS is_irregular",
             f"array_max(transform(records, record -> {csv_text.field_count('record')})) AS widest",
         )
-        files = [file for file in files if not file.has_line_breaks] + measured.collect()
+        files = [file for file in files if not file.is_irregular] + measured.collect()
 
     refuse([file.path for file in files if file.header is None], "has an unclosed quote, or text after a closed one")
     refuse(
@@ -114,11 +115,11 @@ def _whole_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return with_computed(texts, records=f"IF({csv_text.is_well_formed('text')}, {csv_text.records('text')}, NULL)")
 
 
-def _read_whole(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def _read_whole(spark: SparkSession, paths: Sequence[str], header: Sequence[str]) -> DataFrame:
     records = _whole_files(spark, paths).selectExpr("explode(slice(records, 2, size(records))) AS record")
     split = with_computed(records, fields=csv_text.fields("record"))
-    return split.selectExpr(*(f"get(fields, {place}) AS {column}" for place, column in enumerate(columns)))
+    return split.selectExpr(*(f"get(fields, {place})" for place in range(len(header))))
 
 
-def _read_split(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    return spark.read.options(**_DIALECT).csv(list(paths), schema=", ".join(f"{column} string" for column in columns))
+def _read_split(spark: SparkSession, paths: Sequence[str], header: Sequence[str]) -> DataFrame:
+    return spark.read.options(**_DIALECT).csv(list(paths), schema=text_schema(header))

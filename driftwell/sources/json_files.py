@@ -1,7 +1,7 @@
 """Folders of JSON files as one batch. A file holds one object per line, or one array of objects.
 
 Spark's own inference sorts columns by name and has other rules for times and large integers, so a first pass
-validates every record and infers the schema. Spark's reader then reads the values.
+validates every record and infers the schema. A second pass reads the values.
 """
 
 from collections import defaultdict
@@ -16,8 +16,7 @@ from driftwell.functions.csv_text import without_byte_order_mark
 from driftwell.functions.inference import inferred_type, is_time_name, json_evidence
 from driftwell.functions.syntax import literal
 from driftwell.operators.frames import named, with_computed
-from driftwell.operators.schemas import schema_of
-from driftwell.sources.text_batch import MAX_COLUMNS, places, refuse, typed_batch
+from driftwell.sources.text_batch import MAX_COLUMNS, places, refuse, text_schema, typed_batch
 
 _OPENS_ARRAY = literal(r"\A\s*\[")
 _NOT_BLANK = literal(r"\S")
@@ -28,18 +27,24 @@ def read_json_files(spark: SparkSession, path: str) -> DataFrame:
 
     Files of lines are split among tasks, whatever their size. An array is read by one task.
     """
-    lines = spark.read.text(path).selectExpr("_metadata.file_path AS path", "value")
+    lines = spark.read.text(path, recursiveFileLookup=True).selectExpr("_metadata.file_path AS path", "value")
     forms = defaultdict(list)
     for file in sorted(lines.groupBy("path").agg(*named(is_array=f"bool_or(value RLIKE {_OPENS_ARRAY})")).collect()):
         forms[file.is_array].append(reader_path(file.path))
-    records = [_records(spark, paths, is_array) for is_array, paths in forms.items()]
-    types = _infer_types(reduce(DataFrame.union, records)) if records else {}
+    records = {is_array: _records(spark, paths, is_array) for is_array, paths in forms.items()}
+    types = _infer_types(reduce(DataFrame.union, records.values())) if records else {}
     if not types:
         raise EmptyBatch(f"The JSON files under {path} have no columns")
 
-    as_text = spark.read.schema(schema_of((name, "string") for name in types))
-    texts = reduce(DataFrame.union, (as_text.json(paths, multiLine=is_array) for is_array, paths in forms.items()))
-    return typed_batch(texts.toDF(*places(len(types))), types)
+    parts = []
+    if line_files := forms.get(False):
+        parts.append(spark.read.schema(text_schema(types)).json(line_files))
+    if forms.get(True):
+        # Spark's multi-line reader would go back to the file for the spelling of every single number.
+        elements = with_computed(records[True], members=json_text.last_of_each_key("record"))
+        values = with_computed(elements, tagged=f"array({', '.join(f'members[{literal(name)}]' for name in types)})")
+        parts.append(values.selectExpr(*(json_text.text(f"tagged[{place}]") for place in range(len(types)))))
+    return typed_batch(reduce(DataFrame.union, (part.toDF(*places(len(types))) for part in parts)), types)
 
 
 def _records(spark: SparkSession, paths: list[str], is_array: bool) -> DataFrame:
@@ -57,9 +62,11 @@ def _infer_types(records: DataFrame) -> dict[str, str]:
         "IF(record IS NULL, path, NULL) AS broken_file",
         f"explode_outer({json_text.last_of_each_key('record')}) AS (name, value)",
     ).selectExpr("*", "monotonically_increasing_id() AS member_no")
+    evidence = json_evidence("kind", "text", is_time_name("name"))
     columns = (
-        members.groupBy("broken_file", "name")
-        .agg(*named(first_seen="min(member_no)", evidence=f"bit_or({json_evidence('value', is_time_name('name'))})"))
+        with_computed(members, kind=json_text.kind("value"), text=json_text.text("value"))
+        .groupBy("broken_file", "name")
+        .agg(*named(first_seen="min(member_no)", evidence=f"bit_or({evidence})"))
         .selectExpr("first_seen", "broken_file", "name", f"{inferred_type('evidence')} AS type")
         .orderBy("broken_file", ascending=False)
         .take(MAX_COLUMNS + 2)

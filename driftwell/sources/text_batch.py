@@ -1,22 +1,29 @@
 """Steps shared by the readers that first take every column of a batch as text."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from driftwell.errors import UnparsableBatch
 from driftwell.functions.inference import typed_value
+from driftwell.operators.schemas import evolve, schema_of
 
 MAX_COLUMNS = 10_000
 
 
 def places(count: int) -> list[str]:
-    """Working names for columns, since those in a file may hold any character or differ only by case."""
+    """Working names for columns, since those in a file may hold any character."""
     if count > MAX_COLUMNS:
         raise UnparsableBatch(f"The batch has more than {MAX_COLUMNS} columns")
     return [f"_c{place}" for place in range(count)]
 
 
+def text_schema(names: Iterable[str]) -> StructType:
+    """A schema of text columns. Raises if two names differ only by case."""
+    return evolve(StructType(), schema_of((name, "string") for name in names))
+
+
 def typed_batch(texts: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Give text columns their names and types. One of unknown type becomes a column of untyped nulls."""
     converted = [typed_value(place, kind) for place, kind in zip(places(len(types)), types.values())]

@@ -117,9 +117,11 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
 
 def with_inferred_fields(parsed: DataFrame) -> DataFrame:
     """Add `fields`: each column's name, type and null_count, from all of its cells."""
-    evidence = f"""aggregate(array_distinct(column.cells), 0, (seen, cell) -> seen | IF(file_format = 'csv',
-        {inference.csv_evidence("cell")},
-        {inference.json_evidence("cell", inference.is_time_name("column.name"))}))"""
+    from_json = inference.json_evidence(
+        json_text.kind("cell"), json_text.text("cell"), inference.is_time_name("column.name")
+    )
+    evidence = f"""aggregate(array_distinct(column.cells), 0,
+        (seen, cell) -> seen | IF(file_format = 'csv', {inference.csv_evidence("cell")}, {from_json}))"""
     return with_computed(
         parsed,
         fields=f"""transform(columns, column -> struct(

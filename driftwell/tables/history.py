@@ -19,6 +19,7 @@ from driftwell.operators.sequences import Sequences, probe
 from driftwell.tables.warehouse import HISTORY_SCHEMA, LOAD_COLUMN, Table, Version
 
 COMMIT_ORDER = ("timestamp_ms", "snapshot_id")
+NEWEST_LOAD = f"max({struct_of(COMMIT_ORDER)})"
 RETENTION_DAYS = 7
 
 
@@ -68,18 +69,22 @@ def snapshot_at_position(log: DataFrame, load_no: int) -> int | None:
     return found.snapshot_id if found else None
 
 
-def classify_snapshots(
-    log: DataFrame, clock: datetime | None = None, retention_days: float = RETENTION_DAYS
-) -> DataFrame:
-    """Add `outcome`: current for each table's newest snapshot however old, else expired or kept by age."""
+def snapshot_outcome(clock: datetime | None, retention_days: float) -> str:
+    """SQL for a load's fate: current if it is its table's `newest`, however old, and else expired or kept by age."""
     if retention_days < 0:
         raise ValueError("retention_days must not be negative")
     cutoff = clock_millis(utc_clock(clock) - timedelta(days=retention_days))
-    position = struct_of(COMMIT_ORDER)
-    newest = group_by_key(log, ["full_name"]).agg(*named(newest=f"max({position})"))
-    outcome = f"""CASE WHEN {position} = newest THEN 'current'
+    return f"""CASE WHEN {struct_of(COMMIT_ORDER)} = newest THEN 'current'
         WHEN timestamp_ms < {cutoff} THEN 'expired' ELSE 'kept' END"""
-    return log.join(newest, "full_name").select("snapshot_id", "full_name", "timestamp_ms", *named(outcome=outcome))
+
+
+def classify_snapshots(
+    log: DataFrame, clock: datetime | None = None, retention_days: float = RETENTION_DAYS
+) -> DataFrame:
+    """Add each snapshot's `outcome` to a log of any number of tables."""
+    newest = group_by_key(log, ["full_name"]).agg(*named(newest=NEWEST_LOAD))
+    outcome = named(outcome=snapshot_outcome(clock, retention_days))
+    return log.join(newest, "full_name").select("snapshot_id", "full_name", "timestamp_ms", *outcome)
 
 
 def table_as_of_time(table: Table, moment: datetime) -> DataFrame:

@@ -2,7 +2,8 @@
 
 import logging
 import math
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -11,10 +12,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from driftwell.errors import CommitFailed
-from driftwell.files import Files
-from driftwell.operators.frames import MEGABYTE, named, report_frame
-from driftwell.session import cached, concurrently
-from driftwell.tables.history import RETENTION_DAYS, classify_snapshots
+from driftwell.files import Files, Usage
+from driftwell.operators.frames import MEGABYTE, report_frame, write_counted
+from driftwell.session import concurrently
+from driftwell.tables.history import NEWEST_LOAD, RETENTION_DAYS, snapshot_outcome
 from driftwell.tables.warehouse import HISTORY_SCHEMA, Table, Version, Warehouse, day_of
 
 log = logging.getLogger(__name__)
@@ -48,12 +49,12 @@ def compact(table: Table) -> Compaction | None:
         log.warning("Not compacting %s: no such table", table.name)
         return None
     usage = {folder: _usage(table, folder) for folder in version.data}
-    files_before = sum(files for files, _ in usage.values())
+    files_before = _total(usage, version.data).files
     chosen = _folders_worth_merging(version, usage)
     if not chosen:
         return Compaction(files_before, 0, files_before)
 
-    file_count, size = map(sum, zip(*(usage[folder] for folder in chosen)))
+    file_count, size = _total(usage, chosen)
     rows = table.read_folders(chosen, version.stored_schema)
     merged = rows if version.day else rows.coalesce(_output_files(table, file_count, size))
     (written, written_rows), expected_rows = concurrently(
@@ -62,7 +63,7 @@ def compact(table: Table) -> Compaction | None:
     if written_rows != expected_rows:
         raise CommitFailed(f"Compaction of {table.name} wrote {written_rows} of {expected_rows} rows")
     table.commit(lambda latest: replace(latest, data=_swapped(latest.data, chosen, written)))
-    files_written = sum(_usage(table, folder)[0] for folder in written)
+    files_written = sum(_usage(table, folder).files for folder in written)
     return Compaction(files_before, file_count, files_before - file_count + files_written)
 
 
@@ -72,21 +73,23 @@ def expire(table: Table, clock: datetime | None = None, retention_days: float =
     The ids of expired loads are set aside, because their rows still belong to every later snapshot.
     """
     version = table.require()
-    history = table.read_folders(version.history, HISTORY_SCHEMA).selectExpr("*", "'' AS full_name")
-    with cached(classify_snapshots(history, clock, retention_days)) as loads:
-        is_expired = "outcome = 'expired'"
-        counts = named(expired=f"count_if({is_expired})", kept=f"count_if(NOT {is_expired})")
-        expiry = Expiry(*loads.agg(*counts).first())
-        if expiry.expired:
-            parts = loads.where(is_expired), loads.where(f"NOT {is_expired}")
-            gone, kept = concurrently(table.spark, [partial(table.write_history, part) for part in parts])
-            table.commit(
-                lambda latest: replace(
-                    latest,
-                    history=_swapped(latest.history, version.history, [kept]),
-                    expired=[*latest.expired, gone],
-                )
-            )
+    if not version.history:
+        return Expiry(0, 0)
+    history = table.read_folders(version.history, HISTORY_SCHEMA)
+    loads = (
+        history.withColumn("newest", history.selectExpr(NEWEST_LOAD).scalar())
+        .selectExpr(*history.columns, f"{snapshot_outcome(clock, retention_days)} = 'expired' AS expired")
+        .hint("rebalance")
+    )
+    folder = table.new_folder("history")
+    expiry = Expiry(*write_counted(loads, table.path_of(folder), ["expired", "NOT expired"], partition_by="expired"))
+    kept = [f"{folder}/expired=false"] if expiry.kept else []
+    gone = [f"{folder}/expired=true"] if expiry.expired else []
+    table.commit(
+        lambda latest: replace(
+            latest, history=_swapped(latest.history, version.history, kept), expired=latest.expired + gone
+        )
+    )
     return expiry
 
 
@@ -117,19 +120,32 @@ def _maintain(table: Table, clock: datetime | None, retention_days: float) -> di
     }
 
 
-def _usage(table: Table, folder: str) -> tuple[int, int]:
+def _usage(table: Table, folder: str) -> Usage:
     path = table.path_of(folder)
     return Files(table.spark, path).usage(path)
 
 
-def _folders_worth_merging(version: Version, usage: dict[str, tuple[int, int]]) -> list[str]:
-    """Folders of small files, unless theirs is the only small file of the table or of its day."""
-    small = [folder for folder, (files, size) in usage.items() if size < files * SMALL_FILE_BYTES]
-    group = {folder: day_of(folder) if version.day else None for folder in small}
-    files_in_group = Counter()
-    for folder in small:
-        files_in_group[group[folder]] += usage[folder][0]
-    return [folder for folder in small if files_in_group[group[folder]] > 1]
+def _folders_worth_merging(version: Version, usage: dict[str, Usage]) -> list[str]:
+    """The folders of small files, of the table or of each of its days, where there is more than one such file.
+
+    A file that outweighs all smaller ones together waits until they have grown, rather than be copied every night.
+    """
+    groups = defaultdict(list)
+    for folder in sorted(usage, key=lambda folder: usage[folder].file_size):
+        if usage[folder].file_size < SMALL_FILE_BYTES:
+            groups[day_of(folder) if version.day else None].append(folder)
+    chosen = []
+    for folders in groups.values():
+        while (rest := _total(usage, folders[:-1])).files > 1 and usage[folders[-1]].file_size > rest.size:
+            folders.pop()
+        if _total(usage, folders).files > 1:
+            chosen += folders
+    return chosen
+
+
+def _total(usage: dict[str, Usage], folders: Iterable[str]) -> Usage:
+    parts = [usage[folder] for folder in folders]
+    return Usage(sum(part.files for part in parts), sum(part.size for part in parts))
 
 
 def _output_files(table: Table, file_count: int, size: int) -> int:

@@ -18,14 +18,14 @@ from datetime import date, datetime
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from driftwell.errors import CommitFailed, SchemaConflict, UnknownTable
 from driftwell.files import Files
 from driftwell.functions.times import clock_millis
-from driftwell.operators.frames import empty_frame, named
+from driftwell.operators.frames import empty_frame, named, write_counted
 from driftwell.operators.schemas import Drift, column_types, evolve, fold_types, measure_drift, schema_of
 from driftwell.session import concurrently, scratch_folder
 
@@ -234,6 +234,10 @@ class Table:
 
         self.commit(created)
 
+    @staticmethod
+    def new_folder(kind: str) -> str:
+        return f"{kind}/{uuid.uuid4().hex}"
+
     def path_of(self, folder: str) -> str:
         """Where a folder of a version lies. Only adopted ones are recorded with a scheme."""
         return folder if ":" in folder else f"{self.folder}/{folder}"
@@ -245,21 +249,18 @@ class Table:
 
     def write_rows(self, rows: DataFrame, day: str | None = None) -> tuple[list[str], int]:
         """Write rows into new folders, unseen until committed, and count them in the same pass."""
-        folder = f"data/{uuid.uuid4().hex}"
+        folder = self.new_folder("data")
         if day:
             # Rebalancing gives a quiet day one file and splits a busy day among many tasks.
             rows = rows.withColumn(_DAY_COLUMN, F.expr(day)).hint("rebalance", _DAY_COLUMN)
-        written = Observation()
-        writer = rows.observe(written, *named(rows="count(1)")).write
-        writer.parquet(self.path_of(folder), partitionBy=_DAY_COLUMN if day else None)
-        count = written.get.get("rows", 0)
+        (count,) = write_counted(rows, self.path_of(folder), ["true"], partition_by=_DAY_COLUMN if day else None)
         if day:
             names = self._files.names(self.path_of(folder))
             return [f"{folder}/{name}" for name in names if name.startswith(_DAY_COLUMN)], count
         return [folder] if count else [], count
 
     def write_history(self, loads: DataFrame) -> str:
-        folder = f"history/{uuid.uuid4().hex}"
+        folder = self.new_folder("history")
         loads.to(HISTORY_SCHEMA).write.parquet(self.path_of(folder))
         return folder
 

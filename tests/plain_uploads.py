@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 NULLS = {"", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "#N/A", "<NA>"}
+TIME_TEXT = re.compile(r" *\d{4}-\d\d-\d\d([T ](?!24)\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:[0-5]\d)?)? *", re.ASCII)
 
 
 class Number(str):
@@ -85,6 +86,16 @@ def json_cell(value) -> tuple:
     return {str: "string", bool: "boolean"}.get(type(value), "nested"), _text(value), None
 
 
+def parse_time(value) -> datetime | None:
+    if type(value) is not str or not TIME_TEXT.fullmatch(value):
+        return None
+    try:
+        time = datetime.fromisoformat(value.strip())
+    except ValueError:
+        return None
+    return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
+
+
 def _parse_csv(text: str):
     # A carriage return by itself is an ordinary character, which the csv module would take for a line end.
     masked = re.sub(r"\r(?!\n)", "\ue000", text)
@@ -128,17 +139,7 @@ def _column_type(name: str, cells: list, file_format: str) -> str:
         return "boolean"
     lower = name.lower()
     is_dated = lower.endswith(("_at", "_time")) or lower[:9] == "timestamp" or lower in ("date", "datetime", "modified")
-    return "timestamp" if file_format == "json" and is_dated and all(map(_time, values)) else "string"
-
-
-def _time(value) -> datetime | None:
-    if type(value) is str and re.fullmatch(r" *\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:\d\d)?)? *", value):
-        try:
-            time = datetime.fromisoformat(value.strip())
-        except ValueError:
-            return None
-        return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
-    return None
+    return "timestamp" if file_format == "json" and is_dated and all(map(parse_time, values)) else "string"
 
 
 def _changes(stored: dict[str, str], offered: dict[str, str]) -> list[tuple]:
@@ -166,8 +167,8 @@ def _fits(stored: dict[str, str], offered: dict[str, str]) -> bool:
 
 
 def _converted(cell, kind: str):
-    convert = {"long": int, "double": float, "timestamp": _time, "boolean": lambda value: _text(value).lower() == "true"}
-    return None if cell is None else convert.get(kind, _text)(cell)
+    convert = {"long": int, "double": float, "timestamp": parse_time, "boolean": lambda text: text.lower() == "true"}
+    return None if cell is None else convert.get(kind, str)(_text(cell))
 
 
 def _text(value) -> str:

@@ -28,7 +28,7 @@ def landing(tmp_path):
 
 def test_each_csv_file_is_read_by_its_own_header(warehouse, landing):
     path = landing(
-        a="﻿\nid,price,seen,ok,blank\r\n1,2,2024-03-01,TRUE,NA\r\n,3\r\n",
+        a="\ufeff\nid,price,seen,ok,blank\r\n1,2,2024-03-01,TRUE,NA\r\n,3\r\n",
         b='note,price,id\r\n"two\r\nlines, ""quoted""",2.5,2\r\n5" pipe,,3\r\n',
         c="note\nnote\n",
     )
@@ -94,7 +94,7 @@ def test_an_empty_batch_is_refused(warehouse, landing, load, text):
 def test_json_lines_and_arrays_load_as_one_batch(warehouse, landing):
     path = landing(
         a='{"z":1,"sent_at":"2024-03-10T02:30Z","code":"7","price":1,"memo":""}\n\n{"z":2,"memo":1.50}\n',
-        b='﻿[\n  {"price": 2.5, "z": 3, "code": "NA", "tags": [1,"x"]},\n  {}\n]\n',
+        b='\ufeff[\n  {"price": 2.5, "z": 3, "code": "NA", "tags": [1,"x"]},\n  {}\n]\n',
     )
     load_json_folder(warehouse.table("t"), path)
 

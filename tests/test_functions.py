@@ -4,11 +4,13 @@ from decimal import Decimal
 
 from driftwell.functions import numbers, times
 from driftwell.functions.syntax import literal
+from tests import plain_uploads
 from tests.support import evaluate
 
 
 def assert_maps(spark, expression: str, cases: dict, kind: str = "string") -> None:
-    assert dict(zip(cases, evaluate(spark, expression, cases, kind))) == cases
+    results = zip(cases, evaluate(spark, expression, cases, kind), strict=True)
+    assert [(value, result, cases[value]) for value, result in results if result != cases[value]] == []
 
 
 def test_time_text_is_read_as_utc(spark):
@@ -38,6 +40,21 @@ def test_other_text_is_no_time(spark):
     assert_maps(spark, times.parse_time("x"), dict.fromkeys(texts))
 
 
+def test_near_misses_of_the_usual_spellings_are_read_like_any_other_text(spark):
+    chance = random.Random(0)
+    marks = [*"0123456789-+:.TZ \t", "  ", "+1", "-01", "UTC", "+01:0", "é"]
+    texts = set()
+    for _ in range(60_000):
+        text = chance.choice(["2024-03-01T05:00", "2024-03-01T04:35:01.250000+00:00"])
+        for mark in chance.choices(marks, k=chance.randint(1, 3)):
+            place = chance.randrange(len(text) - len(mark) + 1)
+            text = text[:place] + mark + text[place + len(mark) :]
+        texts.add(text)
+    expected = {text: plain_uploads.parse_time(text) for text in texts}
+    assert_maps(spark, times.parse_time("x"), expected)
+    assert_maps(spark, times.is_time("x"), {text: time is not None for text, time in expected.items()})
+
+
 def test_time_arithmetic_rounds_down_before_1970(spark):
     moment = datetime(1969, 12, 31, 23, 59, 59, 999_999)
     assert evaluate(spark, times.from_epoch_nanos("x"), [-1, -1000, None], "long") == [moment, moment, None]
