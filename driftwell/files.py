@@ -1,6 +1,8 @@
 """Small operations on paths, through the file systems that Spark itself is configured with."""
 
 import re
+import uuid
+from contextlib import ExitStack
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -42,10 +44,8 @@ class Files:
 
     def names(self, folder: str) -> list[str]:
         """The sorted names directly inside a folder; none if it is absent."""
-        return sorted(status.getPath().getName() for status in self._listing(folder))
-
-    def entry_count(self, folder: str) -> int:
-        return len(self._listing(folder))
+        listing = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
+        return sorted(status.getPath().getName() for status in listing)
 
     def size(self, file: str) -> int:
         return self._system.getFileStatus(self._path(file)).getLen()
@@ -74,11 +74,13 @@ class Files:
         """Rename unless the target exists, and tell whether it happened."""
         return not self.exists(target) and self._system.rename(self._path(source), self._path(target))
 
-    def remove(self, path: str) -> None:
-        self._system.delete(self._path(path), True)
-
-    def remove_on_exit(self, path: str) -> None:
-        self._system.deleteOnExit(self._path(path))
-
-    def _listing(self, folder: str):
-        return self._system.listStatus(self._path(folder)) if self.exists(folder) else []
+    def temporary_folder(self, parent: str, label: str, scope: ExitStack | None) -> str:
+        """Make a folder of a new, unique name. It is removed when `scope` closes, or else with the application."""
+        folder = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        created = self._path(folder)
+        self._system.mkdirs(created)
+        if scope:
+            scope.callback(lambda: self._system.delete(created, True))
+        else:
+            self._system.deleteOnExit(created)
+        return folder

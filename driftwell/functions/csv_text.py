@@ -13,6 +13,7 @@ NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "#N
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _WELL_FORMED = rf"\A{_FIELD}(?:(?:,|\r?\n){_FIELD})*+\z"
+_LEFT_OPEN = rf'\A(?:{_FIELD},)*+"(?:[^"]++|"")*+\z'
 
 
 def without_byte_order_mark(text: str) -> str:
@@ -24,6 +25,11 @@ def is_well_formed(text: str) -> str:
     return f"""(NOT contains({text}, '"') OR {text} RLIKE {literal(_WELL_FORMED)})"""
 
 
+def ends_inside_quotes(line: str) -> str:
+    """Whether a line that starts a record ends within a quoted field."""
+    return f"({line} RLIKE {literal(_LEFT_OPEN)})"
+
+
 def records(text: str) -> str:
     """The records of well-formed text, as an array of strings. Empty lines are skipped."""
     return f"""array_remove(IF(contains({text}, '"'),

@@ -24,7 +24,9 @@ def finite(number: str) -> str:
 
 def to_double(number: str) -> str:
     """A number, or valid number text, as its nearest finite double."""
-    return finite(f"cast({number} AS double)")
+    value = f"cast({number} AS double)"
+    # Infinity minus itself is NaN. With no branch here, Spark evaluates the cast only once.
+    return f"nanvl({value} - ({value} - {value}), NULL)"
 
 
 def to_long(number: str) -> str:

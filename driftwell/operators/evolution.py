@@ -3,7 +3,7 @@
 A *batch* row has full_name (its table), arrival (a struct that orders the loads) and fields (name and type of each
 column; null if the batch cannot be read). Whether a batch loads depends on those before it, but a schema only
 grows. So a shape of batch that has once been accepted or refused stays so, and only the first arrival of each
-shape that would add a column has to be taken in turn. Every batch is then judged in parallel against the result.
+shape that would add a column has to be taken in turn. Every batch is then assessed in parallel against the result.
 """
 
 from collections.abc import Collection, Mapping
@@ -11,7 +11,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 
 from driftwell.functions.syntax import literal
-from driftwell.operators.frames import named, report_frame, with_computed
+from driftwell.operators.frames import broadcast_if_small, named, report_frame, with_computed
 from driftwell.operators.schemas import fits_expression
 from driftwell.session import materialize
 
@@ -46,13 +46,14 @@ def settle_schemas(
             return schemas.drop("unfinished")
 
 
-def judge_batches(batches: DataFrame, schemas: DataFrame) -> DataFrame:
+def assess_batches(batches: DataFrame, schemas: DataFrame) -> DataFrame:
     """Add the table's settled table_fields, and `accepted`: whether the batch loads."""
     fits = f"size(array_except(fields.name, table_fields.name)) = 0 AND NOT {_conflicts('fields', 'table_fields')}"
-    return batches.join(schemas, "full_name", "left").selectExpr("*", f"coalesce({fits}, false) AS accepted")
+    with_schema = batches.join(broadcast_if_small(schemas), "full_name", "left")
+    return with_schema.selectExpr("*", f"coalesce({fits}, false) AS accepted")
 
 
-def with_drift(judged: DataFrame) -> DataFrame:
+def with_drift(assessed: DataFrame) -> DataFrame:
     """Add `drift`: how the batch differs from its table as it stood just before it; null if there was none.
 
     Each entry has column_name, change_kind (new, removed or retyped), change_no, old_type and new_type.
@@ -68,18 +69,18 @@ def with_drift(judged: DataFrame) -> DataFrame:
         {entries(_only_in("earlier", "fields"), "removed", "entry.type", "string(NULL)")},
         {entries(retyped, "retyped", "entry.type", "offered[entry.name]")})"""
     compared = with_computed(
-        judged,
+        assessed,
         earlier="filter(table_fields, stored -> stored.added IS NULL OR stored.added < arrival)",
         offered="map_from_arrays(fields.name, fields.type)",
     )
-    return compared.select(*judged.columns, *named(drift=f"IF(size(earlier) > 0, {changes}, NULL)"))
+    return compared.select(*assessed.columns, *named(drift=f"IF(size(earlier) > 0, {changes}, NULL)"))
 
 
 def _take_earliest_shapes(shapes: DataFrame, schemas: DataFrame, fields_type: str) -> DataFrame:
     """Apply, per table, the next SHAPES_PER_PASS shapes that could still change its schema."""
     so_far = named(table_fields=f"coalesce(table_fields, cast(array() AS {fields_type}))")
     pending = (
-        shapes.join(schemas, "full_name", "left")
+        shapes.join(broadcast_if_small(schemas), "full_name", "left")
         .select("full_name", "arrival", "shape", *so_far)
         .where(f"size({_only_in('shape', 'table_fields')}) > 0 AND NOT {_conflicts('shape', 'table_fields')}")
         .selectExpr("*", "row_number() OVER (PARTITION BY full_name ORDER BY arrival) AS turn")

@@ -12,6 +12,7 @@ from driftwell.files import Files
 from driftwell.functions.syntax import quoted
 
 MEGABYTE = 1 << 20
+BROADCAST_BYTES = 8 * MEGABYTE
 TINY_INPUT_BYTES = 64 << 10
 FEW_FILES = 32
 # Parsing whole documents costs so much more than moving them that far larger inputs are worth spreading.
@@ -33,6 +34,19 @@ def with_computed(frame: DataFrame, **expressions: str) -> DataFrame:
     return frame.selectExpr("*", f"inline(array(struct({members})))")
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """Catalyst's estimate of a frame's size, which for a scan of files is their size."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a frame read from files for broadcast if they are small, so that a hot join key is never shuffled.
+
+    A larger one is joined by a shuffle, in which adaptive execution splits the hot keys.
+    """
+    return F.broadcast(stored) if estimated_bytes(stored) <= BROADCAST_BYTES else stored
+
+
 def spread(frame: DataFrame, keys: Sequence[str], below_bytes: int = 32 * MEGABYTE) -> DataFrame:
     """Share a small input that lies mostly in one file among all cores, ahead of costly per-row work.
 
@@ -41,7 +55,7 @@ def spread(frame: DataFrame, keys: Sequence[str], below_bytes: int = 32 * MEGABY
     """
     if frame.isStreaming:
         return frame
-    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    size = estimated_bytes(frame)
     if not TINY_INPUT_BYTES < size < below_bytes:
         return frame
     tasks = min(frame.sparkSession.sparkContext.defaultParallelism, 4 * size // TINY_INPUT_BYTES)

@@ -48,7 +48,7 @@ def fits(batch_type: str, table_type: str) -> bool:
 
 
 def fits_expression(batch_type: str, table_type: str) -> str:
-    """`fits` as a SQL expression, for judging many batches at once."""
+    """`fits` as a SQL expression, for assessing many batches at once."""
     widenings = ", ".join(f"'{narrow}>{wide}'" for narrow, wide in WIDENINGS)
     return f"""({batch_type} IN ('unknown', {table_type}) OR {table_type} = 'string'
         OR concat({batch_type}, '>', {table_type}) IN ({widenings}))"""

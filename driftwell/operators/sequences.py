@@ -44,9 +44,15 @@ class Sequences:
     def is_sliced(self) -> bool:
         return self._cuts is not None
 
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """If no key is long, shuffle by key now, so that a finer grouping and the windows share the shuffle."""
-        return rows if self.is_sliced else rows.repartition(*self.keys)
+    def collapse(self, rows: DataFrame, **aggregates: str) -> DataFrame:
+        """Aggregate rows to one per key and position, which makes the order unique.
+
+        If no key is long, one shuffle serves both this and the windows after it. It is by a hash of the key, kept as
+        `_key_hash`, because Spark does not carry a partitioning by floating-point columns from one to the other.
+        """
+        hashed = rows.select("*", *named(_key_hash=f"xxhash64({column_list(self.keys)})"))
+        placed = hashed if self.is_sliced else hashed.repartition("_key_hash")
+        return placed.groupBy("_key_hash", *self.keys, *self.order).agg(*named(**aggregates))
 
     def scan(
         self,
@@ -66,7 +72,8 @@ class Sequences:
         neighbours |= {name: ("lead", value) for name, value in (following or {}).items()}
         if self.is_sliced:
             return self._scan_slices(rows, running, neighbours)
-        return rows.select("*", *_windows(self.keys, self.order, running, neighbours))
+        keys = ["_key_hash", *self.keys] if "_key_hash" in rows.columns else self.keys
+        return rows.select("*", *_windows(keys, self.order, running, neighbours))
 
     def runs(self, rows: DataFrame, value: str) -> DataFrame:
         """Collapse consecutive rows with an equal `value` into the first of them.

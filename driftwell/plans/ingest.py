@@ -1,6 +1,6 @@
 """Load uploaded files into tables whose schemas grow with them.
 
-Uploads take effect in order of received_at, then upload_id. All of them are parsed, typed and judged before
+Uploads take effect in order of received_at, then upload_id. All of them are parsed, typed and assessed before
 anything is written, and each table then takes its accepted files in one write, as one load per file.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row
 from driftwell.functions.inference import typed_value
 from driftwell.functions.syntax import literal, struct_of
 from driftwell.functions.times import clock_millis
-from driftwell.operators.evolution import judge_batches, settle_schemas, with_drift
+from driftwell.operators.evolution import assess_batches, settle_schemas, with_drift
 from driftwell.operators.frames import named
 from driftwell.operators.sequences import Sequences, probe
 from driftwell.session import concurrently, materialize
@@ -55,9 +55,9 @@ def load_uploads(
     )
     targets = {name: warehouse.table(name) for (name,) in parsed.select("full_name").distinct().collect()}
     existing = {name: _writable_columns(table, batch) for name, table in targets.items() if table.exists()}
-    judged = judge_batches(parsed, settle_schemas(parsed, existing, reserved=[LOAD_COLUMN]))
-    accepted = judged.where("accepted")
-    outcomes = _with_outcome(judged)
+    assessed = assess_batches(parsed, settle_schemas(parsed, existing, reserved=[LOAD_COLUMN]))
+    accepted = assessed.where("accepted")
+    outcomes = _with_outcome(assessed)
 
     writes = [
         partial(_append_uploads, targets[name], fields, accepted, clock, batch)
@@ -80,25 +80,25 @@ def load_files(
 
 
 def rehearse(uploads: DataFrame) -> DataFrame:
-    """Judge uploads as `load_uploads` would for an empty warehouse, without loading any."""
+    """Assess uploads as `load_uploads` would for an empty warehouse, without loading any."""
     shapes = materialize(_typed(uploads).select("upload_id", "full_name", "arrival", "row_count", "fields"))
-    return judge_batches(shapes, settle_schemas(shapes, reserved=[LOAD_COLUMN]))
+    return assess_batches(shapes, settle_schemas(shapes, reserved=[LOAD_COLUMN]))
 
 
-def drift_report(judged: DataFrame) -> DataFrame:
+def drift_report(assessed: DataFrame) -> DataFrame:
     """One row per upload and column that it adds, lacks or retypes."""
-    changes = with_drift(judged).selectExpr("upload_id", "full_name", "inline(drift)")
+    changes = with_drift(assessed).selectExpr("upload_id", "full_name", "inline(drift)")
     return changes.select("upload_id", "column_name", "full_name", "change_kind", "change_no", "old_type", "new_type")
 
 
-def column_report(judged: DataFrame) -> DataFrame:
+def column_report(assessed: DataFrame) -> DataFrame:
     """One row per resulting table and column: its type, the upload that added it, and how full it is."""
     filled = "coalesce(row_count - map_from_arrays(fields.name, fields.null_count)[stored.name], 0)"
     column = named(
         field_id="place + 1", column_name="stored.name", data_type="stored.type", added_by="stored.added.upload_id"
     )
     return (
-        judged.where("accepted")
+        assessed.where("accepted")
         .selectExpr("*", "posexplode(table_fields) AS (place, stored)")
         .groupBy("full_name", *column)
         .agg(*named(filled_rows=f"sum({filled})", null_rows=f"sum(row_count - {filled})"))
@@ -129,14 +129,14 @@ def _writable_columns(table: Table, batch: BatchId | None) -> dict[str, str]:
     return {name: "reserved" if name == version.load_column else kind for name, kind in version.columns.items()}
 
 
-def _with_outcome(judged: DataFrame) -> DataFrame:
+def _with_outcome(assessed: DataFrame) -> DataFrame:
     outcome = named(
         status="CASE WHEN accepted THEN 'loaded' WHEN validity = 'ok' THEN 'conflict' ELSE validity END",
         rows_written="IF(accepted, row_count, 0)",
         column_names="array_join(fields.name, ',')",
         has_drift="array_size(drift) > 0",
     )
-    return with_drift(judged).withColumnRenamed("status", "validity").select("*", *outcome)
+    return with_drift(assessed).withColumnRenamed("status", "validity").select("*", *outcome)
 
 
 def _append_uploads(

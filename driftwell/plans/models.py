@@ -1,7 +1,5 @@
 """Build and store the weather models, in full or from new rows only, and check them."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 
 from driftwell.functions.syntax import struct_of
@@ -18,16 +16,18 @@ from driftwell.plans.weather import (
 )
 from driftwell.session import cached, concurrently
 from driftwell.tables.merge import merge_days
-from driftwell.tables.warehouse import BatchId, Warehouse
+from driftwell.tables.warehouse import BatchId, Day, Warehouse
 
 SOURCE_VIEW = "raw_weather_events"
 STAGING_VIEW = "stg_weather"
 DAILY_VIEW = "fct_weather_daily"
 
-HOURLY_TABLE = "staging.weather_hourly"
 DAILY_TABLE = "marts.fct_weather_daily"
 CHECK_RESULTS_TABLE = "audit.check_results"
 IMPORT_REJECTS_TABLE = "audit.import_rejects"
+# These two are stored by day and kept current by merges, where DAILY_TABLE is replaced by each full build.
+HOURLY_TABLE = "staging.weather_hourly"
+LIVE_DAILY_TABLE = "marts.weather_daily_live"
 
 MODEL_CHECKS = (
     Check("weather_events", "event_time", "not_null"),
@@ -65,7 +65,7 @@ def build_and_check_models(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     return results.read()
 
 
-def merge_hours(warehouse: Warehouse, hours: DataFrame, batch: BatchId | None = None) -> list[date | None]:
+def merge_hours(warehouse: Warehouse, hours: DataFrame, batch: BatchId | None = None) -> list[Day]:
     """Merge staged rows into the stored hourly table, and return the days they touched.
 
     A row replaces the stored one only if it outranks it, so order, lateness and repeats make no difference.
@@ -73,17 +73,14 @@ def merge_hours(warehouse: Warehouse, hours: DataFrame, batch: BatchId | None =
     return merge_days(warehouse.table(HOURLY_TABLE), hours, latest_hours, "event_date", batch)
 
 
-def refresh_daily(warehouse: Warehouse, hours: DataFrame, batch: BatchId | None = None) -> list[date | None]:
+def refresh_daily(warehouse: Warehouse, hours: DataFrame, batch: BatchId | None = None) -> list[Day]:
     """Merge staged rows into the hourly table, then rebuild the daily figures of the days they touched.
 
     Days are rebuilt rather than adjusted, since a revised hour can lower a maximum.
     """
-    daily = warehouse.table(DAILY_TABLE)
-    if daily.exists() and daily.version().day is None:
-        raise ValueError(f"{DAILY_TABLE} comes from full builds, which keep no hourly table to refresh it from")
     days = merge_hours(warehouse, hours, batch)
     figures = daily_figures(warehouse.table(HOURLY_TABLE).read(days))
-    daily.overwrite(figures, day="event_date", days=days, batch=batch)
+    warehouse.table(LIVE_DAILY_TABLE).overwrite(figures, day="event_date", days=days, batch=batch)
     return days
 
 

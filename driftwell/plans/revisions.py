@@ -1,7 +1,7 @@
 """How forecasts change: versions, conflicts, late loads, restated days and forecast error.
 
-These jobs need every revision rather than the newest, so each first collapses repeated rows and then uses
-`Sequences` or a join, which can both split a slot that was fetched very often.
+These jobs need every revision rather than the newest. They walk each slot's revisions with `Sequences`, which
+splits a slot that was fetched very often among tasks.
 """
 
 from datetime import datetime
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from driftwell.functions import times
 from driftwell.functions.syntax import struct_of
 from driftwell.operators.frames import named
-from driftwell.operators.latest import group_by_key, keep_latest, latest_then_and_now
+from driftwell.operators.latest import latest_then_and_now
 from driftwell.operators.sequences import Sequences, probe
 from driftwell.plans.weather import LOCATION, METRICS, REVISION_RANK, SLOT, all_present, is_plausible, typed_rows
 from driftwell.tables.history import loads_until_time, with_commit_time
@@ -29,11 +29,11 @@ def dated_rows(raw: DataFrame, *keep: str) -> DataFrame:
 def versions(raw: DataFrame) -> DataFrame:
     """Each slot's successive sets of metric values, with the fetch times between which each was current."""
     fetches = Sequences(dated_rows(probe(raw)), SLOT, ["fetched_at"])
-    revisions = keep_latest(fetches.gather(dated_rows(raw).drop("timezone")), REVISION, list(METRICS))
-    return fetches.runs(revisions, struct_of(METRICS)).selectExpr(
+    revisions = fetches.collapse(dated_rows(raw), metrics=f"max({struct_of(METRICS)})")
+    return fetches.runs(revisions, "metrics").selectExpr(
         *SLOT,
         "run_no AS version_no",
-        *METRICS,
+        "metrics.*",
         "fetched_at AS valid_from",
         "run_next.fetched_at AS valid_to",
         "run_length AS revision_count",
@@ -42,14 +42,14 @@ def versions(raw: DataFrame) -> DataFrame:
 
 def conflicts(raw: DataFrame) -> DataFrame:
     """Revisions that share a fetch time but disagree, and whether the disagreement reaches the reports."""
-    counts = named(variant_count=f"count(DISTINCT {struct_of(METRICS)})", record_count="count(1)")
-    revisions = dated_rows(raw).groupBy(*REVISION).agg(*counts)
-    # Taking whole rows keeps both branches on the same columns, so they share the scan and its shuffles.
-    newest = group_by_key(revisions, SLOT).agg(*named(newest="max(struct(fetched_at, variant_count, record_count))"))
+    fetches = Sequences(dated_rows(probe(raw)), SLOT, ["fetched_at"])
+    revisions = fetches.collapse(
+        dated_rows(raw), variant_count=f"count(DISTINCT {struct_of(METRICS)})", record_count="count(1)"
+    )
     return (
-        revisions.where("variant_count > 1")
-        .join(newest, list(SLOT))
-        .selectExpr(*REVISION, "variant_count", "record_count", "fetched_at = newest.fetched_at AS is_latest")
+        fetches.scan(revisions, following={"next_fetch": "fetched_at"})
+        .where("variant_count > 1")
+        .selectExpr(*REVISION, "variant_count", "record_count", "next_fetch IS NULL AS is_latest")
     )
 
 
@@ -101,7 +101,7 @@ def lateness(raw: DataFrame, log: DataFrame, late_after_ms: int = LATE_AFTER_MS)
         return with_commit_time(dated_rows(rows, "snapshot_id"), log).select(*SLOT, *order)
 
     commits = Sequences(committed(probe(raw)), SLOT, order)
-    arrivals = commits.gather(committed(raw)).groupBy(*SLOT, *order).count()
+    arrivals = commits.collapse(committed(raw), count="count(1)")
     # Within one commit fetch times ascend, so a greater one seen so far was committed strictly earlier.
     scanned = commits.scan(arrivals, running={"newest_so_far": ("max", "fetched_at")})
     delay = f"timestamp_ms - {times.epoch_millis('fetched_at')}"
@@ -121,22 +121,23 @@ def forecast_pairs(raw: DataFrame) -> DataFrame:
 
     An hour is settled by its newest revision, if that was fetched once the hour had begun.
     """
+
+    def with_lead(rows: DataFrame) -> DataFrame:
+        return dated_rows(rows).select("*", *named(lead_micros=times.micros_between("fetched_at", "event_ts")))
+
+    newest_first = Sequences(with_lead(probe(raw)), SLOT, ["lead_micros", "fetched_at"])
     # These are the first two tie-breakers, so the other metrics cannot change them and need not be read.
-    metrics = ["temperature_2m", "relative_humidity_2m"]
-    revisions = keep_latest(dated_rows(raw).select(*REVISION, *metrics), REVISION, metrics)
-    settled = group_by_key(revisions, SLOT).agg(*named(settled="max(struct(fetched_at, temperature_2m))"))
-    plausible = [is_plausible("temperature_2m", value) for value in ("temperature_2m", "settled.temperature_2m")]
-    # One condition over both sides stays at the join, which lets both sides share the scan and first shuffle.
-    is_pair = f"IF(settled.fetched_at >= event_ts, fetched_at < event_ts AND {' AND '.join(plausible)}, false)"
+    revisions = newest_first.collapse(with_lead(raw), forecast="max(struct(temperature_2m, relative_humidity_2m))")
+    plausible = (is_plausible("temperature_2m", f"{side}.temperature_2m") for side in ("forecast", "settled"))
     return (
-        revisions.join(settled, list(SLOT))
-        .where(is_pair)
+        newest_first.scan(revisions, running={"settled": ("min", "struct(lead_micros, forecast.temperature_2m)")})
+        .where(f"lead_micros > 0 AND settled.lead_micros <= 0 AND {' AND '.join(plausible)}")
         .selectExpr(
             *REVISION,
-            "temperature_2m AS forecast_temperature",
-            "relative_humidity_2m AS forecast_humidity",
+            "forecast.temperature_2m AS forecast_temperature",
+            "forecast.relative_humidity_2m AS forecast_humidity",
             "settled.temperature_2m AS settled_temperature",
-            f"{times.micros_between('fetched_at', 'event_ts')} div {times.HOUR} AS lead_hours",
+            f"lead_micros div {times.HOUR} AS lead_hours",
         )
     )
 

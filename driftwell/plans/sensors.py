@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from driftwell.functions.times import floor_to_hour
-from driftwell.operators.frames import named
+from driftwell.operators.frames import broadcast_if_small, named
 from driftwell.operators.latest import keep_latest
 from driftwell.operators.sequences import Sequences, probe
 from driftwell.plans.revisions import dated_rows
@@ -25,11 +25,11 @@ def with_known_forecast(readings: DataFrame, raw: DataFrame) -> DataFrame:
 
     slots = Sequences(timeline(probe(readings), probe(raw)), SLOT, ["ts"])
     # Temperature is the first tie-breaker, so of revisions fetched together the warmest wins.
-    happenings = named(
+    moments = slots.collapse(
+        timeline(readings, raw),
         is_asked="bool_or(NOT is_revision)",
         revision="IF(bool_or(is_revision), struct(ts AS fetched_at, max(temperature_2m) AS value), NULL)",
     )
-    moments = slots.gather(timeline(readings, raw)).groupBy(*SLOT, "ts").agg(*happenings)
     known = slots.scan(moments, running={"known": ("max", "revision")}).where("is_asked")
     return (
         _in_slots(readings)
@@ -59,7 +59,7 @@ def calibration_lines(readings: DataFrame, raw: DataFrame) -> DataFrame:
         )
     )
     return (
-        pairs.join(materialize(lines), "device_id")
+        pairs.join(broadcast_if_small(materialize(lines)), "device_id")
         .groupBy("device_id", "slope", "intercept")
         .agg(*named(pair_count="count(1)", residual_rms="sqrt(avg(pow(y - (slope * x + intercept), 2)))"))
         .select("device_id", "pair_count", "slope", "intercept", "residual_rms")

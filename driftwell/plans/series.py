@@ -7,8 +7,7 @@ year, however much of the raw table it fills.
 from pyspark.sql import DataFrame
 
 from driftwell.functions.times import epoch_hour, floor_to_hour, from_epoch_hour
-from driftwell.operators.frames import named
-from driftwell.operators.latest import group_by_key
+from driftwell.operators.frames import broadcast_if_small, named
 from driftwell.plans.weather import LOCATION, SLOT, all_present, is_plausible
 from driftwell.session import materialize
 
@@ -89,14 +88,14 @@ def anomaly_scores(hours: DataFrame) -> DataFrame:
     centred = counts.selectExpr(
         "*", f"percentile(temperature_2m, 0.5, count) OVER (PARTITION BY {', '.join(peers)}) AS centre"
     )
-    usual = group_by_key(centred, peers).agg(
+    usual = centred.groupBy(*peers).agg(
         *named(
             usual_temperature="max(centre)",
             usual_deviation="percentile(abs(temperature_2m - centre), 0.5, count)",
         )
     )
     score = f"(temperature_2m - usual_temperature) / greatest(usual_deviation, {MIN_DEVIATION}D)"
-    return readings.join(materialize(usual), peers).select(
+    return readings.join(broadcast_if_small(materialize(usual)), peers).select(
         *SLOT, "temperature_2m", "usual_temperature", "usual_deviation", *named(anomaly_score=score)
     )
 

@@ -4,16 +4,15 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from driftwell.functions.syntax import struct_of
 from driftwell.functions.times import clock_literal, utc_clock
-from driftwell.operators.frames import named
+from driftwell.operators.frames import broadcast_if_small, named
 from driftwell.operators.sequences import Sequences, probe
-from driftwell.session import materialize
-from driftwell.tables.history import COMMIT_ORDER, RETENTION_DAYS, classify_snapshots
+from driftwell.tables.history import NEWEST_LOAD, RETENTION_DAYS, classify_snapshots
 from driftwell.tables.maintenance import SMALL_FILE_BYTES, TARGET_FILE_BYTES
 from driftwell.tables.warehouse import Warehouse
 
 LOG_TABLE = "audit.table_snapshots"
+EXPIRED_TABLE = "audit.expired_snapshots"
 ORPHAN_GRACE = timedelta(days=1)
 
 _LOAD = ["snapshot_id", "full_name"]
@@ -21,7 +20,7 @@ _LOAD = ["snapshot_id", "full_name"]
 
 def inventory(catalog: DataFrame, log: DataFrame, files: DataFrame) -> DataFrame:
     """Every registered table with its namespace, current snapshot and use of storage."""
-    loads = log.groupBy("full_name").agg(*named(snapshot_count="count(1)", newest=f"max({struct_of(COMMIT_ORDER)})"))
+    loads = log.groupBy("full_name").agg(*named(snapshot_count="count(1)", newest=NEWEST_LOAD))
     storage = files.groupBy("full_name").agg(
         *named(
             file_count="count(1)",
@@ -81,7 +80,7 @@ def find_orphans(
         WHEN logged IS NULL THEN 'unlogged_load' END"""
     return (
         files.where(f"modified_at < {clock_literal(utc_clock(clock) - grace)}")
-        .join(catalog.selectExpr("full_name", "true AS registered"), "full_name", "left")
+        .join(broadcast_if_small(catalog).selectExpr("full_name", "true AS registered"), "full_name", "left")
         .join(log.selectExpr(*_LOAD, "true AS logged"), _LOAD, "left")
         .select("file_path", "full_name", "size_bytes", "modified_at", *named(reason=reason))
         .where("reason IS NOT NULL")
@@ -91,7 +90,11 @@ def find_orphans(
 def expire_log(
     warehouse: Warehouse, log: DataFrame, clock: datetime | None = None, retention_days: float = RETENTION_DAYS
 ) -> DataFrame:
-    """Store a log of many tables without its expired snapshots, and return every snapshot's outcome."""
-    outcomes = materialize(classify_snapshots(log, clock, retention_days))
+    """Store a log of many tables without its expired snapshots, and return every snapshot's outcome.
+
+    The expired ones are set aside in a table of their own, because their rows still belong to later snapshots.
+    """
+    outcomes = classify_snapshots(log, clock, retention_days)
+    warehouse.table(EXPIRED_TABLE).append(outcomes.where("outcome = 'expired'").drop("outcome"), clock=clock)
     warehouse.table(LOG_TABLE).overwrite(outcomes.where("outcome != 'expired'").drop("outcome"))
     return outcomes

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from driftwell.functions.numbers import finite
 from driftwell.functions.syntax import let, literal, struct_of
-from driftwell.operators.frames import join_null_safe, named, with_computed
+from driftwell.operators.frames import broadcast_if_small, join_null_safe, named, with_computed
 from driftwell.operators.latest import keep_latest
 from driftwell.plans.ingest import ARRIVAL
 from driftwell.session import materialize
@@ -49,7 +49,7 @@ def unusual_uploads(profiled: DataFrame, threshold: float = UNUSUAL_SCORE) -> Da
     The measures are the row count (on a log scale) and each column's share of nulls and mean value or text length.
     A score is the distance from the table's median in robust standard deviations, discounted for a file with fewer
     values than usual, whose means are noisier. Files that cannot be read are unusual without a score, and a measure
-    seen in only a few uploads is not judged.
+    seen in only a few uploads is not scored.
     """
     keys = ["full_name", "column_name", "measure"]
     measures = _measures(profiled)
@@ -63,7 +63,8 @@ def unusual_uploads(profiled: DataFrame, threshold: float = UNUSUAL_SCORE) -> Da
     least_spread = ", ".join(f"'{measure}', {spread}D" for measure, spread in _MIN_SPREAD.items())
     spread = f"""greatest((deciles[2] - deciles[0]) / {_DECILE_SPAN}, map({least_spread})[measure],
         {_MIN_RELATIVE_SPREAD} * abs(deciles[1]), 1e-9)"""
-    scored = join_null_safe(measures, materialize(norms.where(f"peers >= {MIN_PEER_UPLOADS}")), keys, "inner").select(
+    learnt = broadcast_if_small(materialize(norms.where(f"peers >= {MIN_PEER_UPLOADS}")))
+    scored = join_null_safe(measures, learnt, keys, "inner").select(
         *("upload_id", "measure", "column_name", "observed"),
         *named(
             anomaly_score=f"abs(level - deciles[1]) / {spread} * sqrt(least(support / usual_support, 1))",
@@ -122,7 +123,7 @@ def rename_suggestions(profiled: DataFrame, min_score: float = MIN_RENAME_SCORE)
     )
     suggestions = (
         columns.selectExpr("full_name", "column.name AS new_column", "beside")
-        .join(candidates, ["full_name", "new_column"])
+        .join(broadcast_if_small(candidates), ["full_name", "new_column"])
         .groupBy(*candidates.columns)
         .agg(*named(upload_count="count(1)", shared_uploads="count_if(array_contains(beside, old_column))"))
         .selectExpr("* EXCEPT (likeness)", "likeness * (1 - shared_uploads / upload_count) AS score")

@@ -73,7 +73,7 @@ def incremental_daily_refresh(
     )
     models.refresh_daily(warehouse, arrived)
     touched = arrived.select(*DAY_KEY).distinct().selectExpr("*", "true AS has_arrivals")
-    daily = join_null_safe(warehouse.table(models.DAILY_TABLE).read(), touched, DAY_KEY, "left")
+    daily = join_null_safe(warehouse.table(models.LIVE_DAILY_TABLE).read(), touched, DAY_KEY, "left")
     return daily.selectExpr("* EXCEPT (has_arrivals)", "has_arrivals IS NOT NULL AS touched")
 
 

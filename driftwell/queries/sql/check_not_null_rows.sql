@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH assessed AS (
     SELECT *, CASE
             WHEN event_time IS NULL THEN 'no_time'
             WHEN event_time IN (SELECT event_time FROM {{typed_events}} WHERE event_ts IS NULL) THEN 'bad_time'
@@ -6,4 +6,4 @@ WITH judged AS (
         END AS reason
     FROM weather_events
 )
-FROM judged WHERE reason IS NOT NULL
+FROM assessed WHERE reason IS NOT NULL

@@ -2,7 +2,7 @@ WITH loads AS (
     SELECT epoch_ms(timestamp_ms) AS committed_at, NULL AS fetched_at, 0 AS hour_count
     FROM table_snapshots WHERE full_name = 'raw.weather_events'
     UNION ALL
-    SELECT fetched_at, fetched_at, hour_count FROM {{judged_responses}} WHERE reason IS NULL
+    SELECT fetched_at, fetched_at, hour_count FROM {{assessed_responses}} WHERE reason IS NULL
 ), nights AS (
     SELECT run_at, count(fetched_at) AS responses, count(committed_at) AS ever_loaded,
         greatest(count(*) FILTER (committed_at >= run_at - INTERVAL 7 DAY), least(count(committed_at), 1)) AS kept,

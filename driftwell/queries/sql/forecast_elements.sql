@@ -3,7 +3,7 @@ WITH variables AS (
     SELECT fetch_id, fetched_at, (doc ->> 'latitude')::DOUBLE AS latitude, (doc ->> 'longitude')::DOUBLE AS longitude,
         CASE WHEN json_type(doc, '$.timezone') = 'VARCHAR' THEN doc ->> 'timezone' ELSE 'UTC' END AS timezone,
         unnest(json_keys(doc, '$.hourly')) AS variable_name, unnest(json_extract(doc, '$.hourly.*')) AS series
-    FROM {{judged_responses}}
+    FROM {{assessed_responses}}
     WHERE reason IS NULL
 ), elements AS (
     SELECT * EXCLUDE (series), unnest(series::JSON[]) AS element, generate_subscripts(series::JSON[], 1)::INT AS slot_no

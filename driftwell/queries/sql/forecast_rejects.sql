@@ -1,3 +1,3 @@
 SELECT fetch_id, location_id, fetched_at, http_status, reason
-FROM {{judged_responses}}
+FROM {{assessed_responses}}
 WHERE reason IS NOT NULL

@@ -1,5 +1,5 @@
 WITH answers AS (
-    FROM {{judged_responses}}
+    FROM {{assessed_responses}}
     WHERE fetched_at <= TIMESTAMP '2024-03-12 12:00:00'
     QUALIFY row_number() OVER (PARTITION BY location_id ORDER BY fetched_at DESC, fetch_id DESC) = 1
 )

@@ -3,5 +3,5 @@ SELECT location_id, count(fetch_id) AS attempt_count, count(fetch_id) FILTER (re
     (epoch_us(TIMESTAMP '2024-03-14') - epoch_us(last_good_at)) // 1000000 AS age_seconds,
     CASE WHEN good_count = 0 THEN 'never' WHEN age_seconds <= 21600 THEN 'fresh' ELSE 'stale' END AS freshness
 FROM locations
-LEFT JOIN (FROM {{judged_responses}} WHERE fetched_at <= TIMESTAMP '2024-03-14') USING (location_id)
+LEFT JOIN (FROM {{assessed_responses}} WHERE fetched_at <= TIMESTAMP '2024-03-14') USING (location_id)
 GROUP BY location_id

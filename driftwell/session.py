@@ -1,7 +1,6 @@
 """The Spark session, and scratch space that outlives the loss of an executor."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
@@ -42,14 +41,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
     It is removed when the enclosing `scratch_scope` ends, or else with the application.
     """
-    folder = f"{_shared_folder(spark).rstrip('/')}/driftwell-{label}-{uuid.uuid4().hex}"
-    files = Files(spark, folder)
-    files.make_folder(folder)
-    if scope := _scope.get():
-        scope.callback(files.remove, folder)
-    else:
-        files.remove_on_exit(folder)
-    return folder
+    shared = _shared_folder(spark)
+    return Files(spark, shared).temporary_folder(shared, f"driftwell-{label}", _scope.get())
 
 
 @contextmanager

@@ -1,8 +1,8 @@
 """Folders of CSV files as one batch, where every file is read by its own header.
 
 Spark's reader alone would match a reordered header by position and pass over broken quoting. So a first pass over
-the lines finds each file's header and checks it. Files with one record per line, of any size, are then split and
-read by Spark's reader. A file with quoted line breaks cannot be split, and is read as one string.
+the lines finds each file's header and checks it. Files with one record per line then go to Spark's reader, and
+those with quoted line breaks to `csv_records`. Large files of either kind are split among tasks.
 """
 
 from collections import defaultdict
@@ -12,17 +12,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import DoubleType, FloatType
 
-from driftwell.errors import EmptyBatch
+from driftwell.errors import EmptyBatch, UnparsableBatch
 from driftwell.files import reader_path
 from driftwell.functions import csv_text
 from driftwell.functions.inference import csv_evidence, inferred_type
 from driftwell.functions.numbers import finite
 from driftwell.functions.syntax import quoted
-from driftwell.operators.frames import named, with_computed
+from driftwell.operators.frames import MEGABYTE, broadcast_if_small, named, report_frame, with_computed
 from driftwell.operators.schemas import fold_types
-from driftwell.sources.text_batch import places, refuse, text_schema, typed_batch
+from driftwell.session import materialize
+from driftwell.sources.csv_records import as_records, cut_records, stitch_records
+from driftwell.sources.text_batch import places, text_schema, typed_batch
 
 RECORDS_PER_FILE = 250_000
+WHOLE_FILE_BYTES = 64 * MEGABYTE
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -51,19 +54,15 @@ def read_csv_files(
     Columns not named in `types` get the narrowest type that fits all their values. Times stay text unless
     `infer_times` is set.
     """
-    groups = defaultdict(list)
-    for file in sorted(_checked_files(spark, path)):
-        groups[tuple(file.header), file.is_irregular].append(reader_path(file.path))
+    groups = _read_by_header(spark, path)
     if not groups:
         raise EmptyBatch(f"There are no CSV files under {path}")
-    names = list(dict.fromkeys(name for header, _ in groups for name in header))
-
+    names = list(dict.fromkeys(name for group in groups for name in group.columns))
     parts = []
-    for (header, is_irregular), paths in groups.items():
-        fields = (_read_whole if is_irregular else _read_split)(spark, paths, header).toDF(*places(len(header)))
-        place_of = dict(zip(header, fields.columns))
+    for group in groups:
+        place_of = dict(zip(group.columns, places(len(group.columns))))
         values = (csv_text.value(place_of[name]) if name in place_of else "string(NULL)" for name in names)
-        parts.append(fields.selectExpr(*values).toDF(*places(len(names))))
+        parts.append(group.toDF(*place_of.values()).selectExpr(*values).toDF(*places(len(names))))
     texts = reduce(DataFrame.union, parts)
 
     known = dict(types or {})
@@ -74,52 +73,62 @@ def read_csv_files(
     return typed_batch(texts, {name: known[name] for name in names})
 
 
-def _checked_files(spark: SparkSession, path: str) -> list[Row]:
-    """Each file's path, header and is_irregular, once all are known to be parsable."""
-    lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
-        "value AS line",
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS line_no",
-    )
-    findings = named(
-        header=csv_text.fields("min_by(line, struct(split_start, line_no))"),
+def _read_by_header(spark: SparkSession, path: str) -> list[DataFrame]:
+    """Check all files, and return their data records as one frame of text columns per kind of file and header."""
+    by_line, small, large = [], [], []
+    for file in _inspect(as_records(spark.read.text(path, recursiveFileLookup=True)), "file_size"):
         # Spark's reader drops NUL characters inside quotes.
-        is_irregular=f"bool_or(NOT {csv_text.is_well_formed('line')} OR contains(line, char(0)))",
-        widest=f"max({csv_text.field_count('line')})",
-    )
-    files = lines.where("line != ''").groupBy("path").agg(*findings).collect()
-    unsplittable = [reader_path(file.path) for file in files if file.is_irregular]
-    if unsplittable:
-        measured = _whole_files(spark, unsplittable).selectExpr(
-            "path",
-            f"{csv_text.fields('get(records, 0)')} AS header",
-            "true AS is_irregular",
-            f"array_max(transform(records, record -> {csv_text.field_count('record')})) AS widest",
-        )
-        files = [file for file in files if not file.is_irregular] + measured.collect()
-
-    refuse([file.path for file in files if file.header is None], "has an unclosed quote, or text after a closed one")
-    refuse(
-        [file.path for file in files if len(set(file.header) - {""}) < len(file.header)],
-        "has an empty or repeated column name",
+        if file.is_well_formed and not file.has_nul:
+            by_line.append(file)
+        else:
+            (small if file.file_size <= WHOLE_FILE_BYTES else large).append(file)
+
+    groups = [
+        spark.read.options(**_DIALECT).csv(_paths(files), schema=text_schema(header))
+        for header, files in _validated(by_line).items()
+    ]
+    if small:
+        for header, files in _validated(_inspect(cut_records(spark, _paths(small)))).items():
+            groups.append(_split(cut_records(spark, _paths(files)).where("position > 0"), header))
+    if large:
+        records = stitch_records(spark, _paths(large))
+        for header, files in _validated(_inspect(records)).items():
+            starts = report_frame(spark, [file.asDict() for file in files], "path string, header_position long")
+            data = records.join(broadcast_if_small(materialize(starts)), "path").where("position > header_position")
+            groups.append(_split(data, header))
+    return groups
+
+
+def _inspect(records: DataFrame, *file_columns: str) -> list[Row]:
+    """One row of findings per file: no more rows than Spark's own listing of the files has."""
+    findings = named(
+        header=csv_text.fields("min_by(record, position)"),
+        header_position="min(position)",
+        is_well_formed=f"bool_and({csv_text.is_well_formed('record')})",
+        has_nul="bool_or(contains(record, char(0)))",
+        widest=f"max({csv_text.field_count('record')})",
     )
-    refuse([file.path for file in files if file.widest > len(file.header)], "has a record longer than its header")
-    return files
+    return sorted(records.where("record != ''").groupBy("path", *file_columns).agg(*findings).collect())
 
 
-def _whole_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    texts = spark.read.text(list(paths), wholetext=True).selectExpr(
-        "_metadata.file_path AS path", f"{csv_text.without_byte_order_mark('value')} AS text"
-    )
-    return with_computed(texts, records=f"IF({csv_text.is_well_formed('text')}, {csv_text.records('text')}, NULL)")
+def _validated(files: Sequence[Row]) -> dict[tuple[str, ...], list[Row]]:
+    """The files grouped by header. Raises if any is unparsable."""
+    groups = defaultdict(list)
+    for file in files:
+        if not file.is_well_formed:
+            raise UnparsableBatch(f"{file.path} has an unclosed quote, or text after a closed one")
+        if len(set(file.header) - {""}) < len(file.header):
+            raise UnparsableBatch(f"{file.path} has an empty or repeated column name")
+        if file.widest > len(file.header):
+            raise UnparsableBatch(f"{file.path} has a record longer than its header")
+        groups[tuple(file.header)].append(file)
+    return groups
 
 
-def _read_whole(spark: SparkSession, paths: Sequence[str], header: Sequence[str]) -> DataFrame:
-    records = _whole_files(spark, paths).selectExpr("explode(slice(records, 2, size(records))) AS record")
-    split = with_computed(records, fields=csv_text.fields("record"))
-    return split.selectExpr(*(f"get(fields, {place})" for place in range(len(header))))
+def _paths(files: Sequence[Row]) -> list[str]:
+    return [reader_path(file.path) for file in files]
 
 
-def _read_split(spark: SparkSession, paths: Sequence[str], header: Sequence[str]) -> DataFrame:
-    return spark.read.options(**_DIALECT).csv(list(paths), schema=text_schema(header))
+def _split(records: DataFrame, header: Sequence[str]) -> DataFrame:
+    split = with_computed(records, fields=csv_text.fields("record"))
+    return split.selectExpr(*(f"get(fields, {place})" for place in range(len(header)))).toDF(*header)

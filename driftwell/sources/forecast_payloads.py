@@ -76,9 +76,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
 def reading(value: str, kind: str) -> str:
     """A tagged value as string, long or double. Null if it is of another JSON type, or too large."""
-    if kind == "string":
-        return json_text.string_text(value)
-    return (to_long if kind == "long" else to_double)(json_text.number_text(value))
+    return _converted(_text_for(value, kind), kind)
 
 
 def hourly_rows(parsed: DataFrame, extra: Mapping[str, tuple[str, str]] | None = None) -> DataFrame:
@@ -91,11 +89,10 @@ def hourly_rows(parsed: DataFrame, extra: Mapping[str, tuple[str, str]] | None =
     series = ", ".join(f"coalesce(hourly[{literal(variable)}], array())" for variable in variables)
     stamped = with_computed(parsed.where("reason IS NULL"), stamp=f"concat({iso_text('fetched_at')}, '+00:00')")
     hours = stamped.selectExpr("*", f"inline(arrays_zip(sequence(1, hour_count), {series}))")
-    values = [
-        f"{reading(f'`{place}`', kind)} AS {quoted(column)}"
-        for place, (column, kind) in enumerate(variables.values(), 1)
-    ]
-    return hours.selectExpr(
+    columns = dict(enumerate(variables.values(), 1))
+    texts = [f"{_text_for(f'`{place}`', kind)} AS text_{place}" for place, (_, kind) in columns.items()]
+    values = [f"{_converted(f'text_{place}', kind)} AS {quoted(name)}" for place, (name, kind) in columns.items()]
+    return hours.selectExpr("*", *texts).selectExpr(
         "fetch_id",
         "`0` AS slot_no",
         *values[: len(usual)],
@@ -125,3 +122,11 @@ def variable_readings(parsed: DataFrame) -> DataFrame:
             "fetched_at",
         )
     )
+
+
+def _text_for(value: str, kind: str) -> str:
+    return json_text.string_text(value) if kind == "string" else json_text.number_text(value)
+
+
+def _converted(text: str, kind: str) -> str:
+    return text if kind == "string" else to_long(text) if kind == "long" else to_double(text)

@@ -9,14 +9,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftwell.errors import EmptyBatch
+from driftwell.errors import EmptyBatch, UnparsableBatch
 from driftwell.files import reader_path
 from driftwell.functions import json_text
 from driftwell.functions.csv_text import without_byte_order_mark
 from driftwell.functions.inference import inferred_type, is_time_name, json_evidence
 from driftwell.functions.syntax import literal
 from driftwell.operators.frames import named, with_computed
-from driftwell.sources.text_batch import MAX_COLUMNS, places, refuse, text_schema, typed_batch
+from driftwell.sources.text_batch import MAX_COLUMNS, places, text_schema, typed_batch
 
 _OPENS_ARRAY = literal(r"\A\s*\[")
 _NOT_BLANK = literal(r"\S")
@@ -71,5 +71,6 @@ def _infer_types(records: DataFrame) -> dict[str, str]:
         .orderBy("broken_file", ascending=False)
         .take(MAX_COLUMNS + 2)
     )
-    refuse([column.broken_file for column in columns if column.broken_file], "does not hold valid JSON records")
+    if columns and columns[0].broken_file:
+        raise UnparsableBatch(f"{columns[0].broken_file} does not hold valid JSON records")
     return {column.name: column.type for column in sorted(columns) if column.name is not None}

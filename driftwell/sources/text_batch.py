@@ -1,6 +1,6 @@
 """Steps shared by the readers that first take every column of a batch as text."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -28,9 +28,3 @@ def typed_batch(texts: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Give text columns their names and types. One of unknown type becomes a column of untyped nulls."""
     converted = [typed_value(place, kind) for place, kind in zip(places(len(types)), types.values())]
     return texts.selectExpr(*converted).toDF(*types)
-
-
-def refuse(files: Sequence[str], problem: str) -> None:
-    """Raise if any file has a problem, naming the first."""
-    if files:
-        raise UnparsableBatch(f"{min(files)} {problem}")

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from driftwell.errors import UnknownSnapshot
 from driftwell.functions.syntax import struct_of
 from driftwell.functions.times import clock_millis, utc_clock
-from driftwell.operators.frames import named
-from driftwell.operators.latest import group_by_key
+from driftwell.operators.frames import broadcast_if_small, named
 from driftwell.operators.sequences import Sequences, probe
+from driftwell.session import materialize
 from driftwell.tables.warehouse import HISTORY_SCHEMA, LOAD_COLUMN, Table, Version
 
 COMMIT_ORDER = ("timestamp_ms", "snapshot_id")
@@ -82,7 +82,7 @@ def classify_snapshots(
     log: DataFrame, clock: datetime | None = None, retention_days: float = RETENTION_DAYS
 ) -> DataFrame:
     """Add each snapshot's `outcome` to a log of any number of tables."""
-    newest = group_by_key(log, ["full_name"]).agg(*named(newest=NEWEST_LOAD))
+    newest = broadcast_if_small(materialize(log.groupBy("full_name").agg(*named(newest=NEWEST_LOAD))))
     outcome = named(outcome=snapshot_outcome(clock, retention_days))
     return log.join(newest, "full_name").select("snapshot_id", "full_name", "timestamp_ms", *outcome)
 

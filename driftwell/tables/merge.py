@@ -1,13 +1,13 @@
 """Incremental updates of tables stored by day. Only the days that new rows touch are read or rewritten."""
 
 from collections.abc import Callable
-from datetime import date
 
 from pyspark.sql import DataFrame
 
-from driftwell.operators.frames import join_null_safe
+from driftwell.functions.syntax import column_list, struct_of
+from driftwell.operators.frames import named
 from driftwell.session import cached
-from driftwell.tables.warehouse import BatchId, Table, day_of
+from driftwell.tables.warehouse import BatchId, Day, Table, day_of
 
 
 def merge_days(
@@ -16,7 +16,7 @@ def merge_days(
     combine: Callable[[DataFrame], DataFrame],
     day: str,
     batch: BatchId | None = None,
-) -> list[date | None]:
+) -> list[Day]:
     """Merge rows into a keyed table and return the days they touched.
 
     `incoming` has the table's columns and one row per key. `combine` reduces stored and incoming rows together
@@ -36,12 +36,15 @@ def append_unseen(table: Table, incoming: DataFrame, day: str, batch: BatchId |
 
     The table is its own memory, so a repeat is known however late it comes, and no state grows beside it.
     """
-    if not table.exists():
-        return table.append(incoming.distinct(), day=day, batch=batch).rows_written
-    with cached(incoming.distinct()) as rows:
-        unseen = join_null_safe(rows, table.read(_days_of(rows, day)), rows.columns, "left_anti")
-        return table.append(unseen, batch=batch).rows_written
-
-
-def _days_of(rows: DataFrame, day: str) -> list[date | None]:
-    return [row[0] for row in rows.selectExpr(day).distinct().collect()]
+    version = table.version()
+    # Structs compare with null equal to null, and the leading hash makes the join's sort cheap.
+    whole = named(row_hash=f"xxhash64({column_list(incoming.columns)})", whole_row=struct_of(incoming.columns))
+    unseen = incoming.select(*whole).distinct()
+    if version.data:
+        stored = table.read(_days_of(incoming, version.day) if version.day else None)
+        unseen = unseen.join(stored.select(*whole), unseen.columns, "left_anti")
+    return table.append(unseen.select("whole_row.*"), day=day, batch=batch).rows_written
+
+
+def _days_of(rows: DataFrame, day: str) -> list[Day]:
+    return [row[0] for row in rows.select(*named(day=day)).distinct().selectExpr("string(day)").collect()]

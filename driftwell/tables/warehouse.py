@@ -12,9 +12,10 @@ and nothing is ever overwritten or deleted.
 import json
 import secrets
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from datetime import date, datetime
+from datetime import datetime
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -37,6 +38,9 @@ COMMIT_ATTEMPTS = 5
 _DAY_COLUMN = "_day"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
+# A date as yyyy-MM-dd, or None for the rows that have none.
+type Day = str | None
+
 
 class BatchId(NamedTuple):
     """A stream's micro-batch. A table remembers the last one it took, so a replay changes nothing."""
@@ -81,7 +85,7 @@ class Version:
     def holds(self, batch: BatchId | None) -> bool:
         return batch is not None and self.batches.get(batch.stream, -1) >= batch.number
 
-    def folders_of(self, days: Collection[date | None] | None) -> list[str]:
+    def folders_of(self, days: Collection[Day] | None) -> list[str]:
         """The data folders of the given days, or all of them."""
         if days is None:
             return self.data
@@ -91,10 +95,10 @@ class Version:
         return [folder for folder in self.data if day_of(folder) in wanted]
 
 
-def day_of(folder: str) -> date | None:
+def day_of(folder: str) -> Day:
     """The day that a folder of a table stored by day holds."""
     name = folder.rpartition("=")[2]
-    return None if name == _NULL_DAY else date.fromisoformat(name)
+    return None if name == _NULL_DAY else name
 
 
 class Table:
@@ -108,7 +112,7 @@ class Table:
 
     def version(self, before: BatchId | None = None) -> Version:
         """The newest version, or the newest that does not yet hold the batch `before`."""
-        for number in range(self._files.entry_count(f"{self.folder}/versions"), 0, -1):
+        for number in range(self._newest_number(), 0, -1):
             version = Version(**json.loads(self._files.read_text(self._version_path(number))))
             if not version.holds(before):
                 return version
@@ -124,7 +128,7 @@ class Table:
             raise UnknownTable(f"Table {self.name} does not exist")
         return version
 
-    def read(self, days: Collection[date | None] | None = None, with_load: bool = False) -> DataFrame:
+    def read(self, days: Collection[Day] | None = None, with_load: bool = False) -> DataFrame:
         """All rows, or those of some days. Rows written before a column was added read null in it."""
         version = self.require()
         return self.read_folders(version.folders_of(days), version.stored_schema if with_load else version.schema)
@@ -191,7 +195,7 @@ class Table:
         rows: DataFrame,
         *,
         day: str | None = None,
-        days: Collection[date | None] | None = None,
+        days: Collection[Day] | None = None,
         batch: BatchId | None = None,
     ) -> None:
         """Replace the whole table, or only the given `days` of one stored by the date expression `day`."""
@@ -277,6 +281,17 @@ class Table:
                 return
         raise CommitFailed(f"Other writers keep changing {self.name}")
 
+    def _newest_number(self) -> int:
+        """Versions are numbered without gaps, so a few look-ups find the newest among any number of them."""
+
+        def is_free(number: int) -> bool:
+            return not self._files.exists(self._version_path(number))
+
+        limit = 1
+        while not is_free(limit):
+            limit *= 2
+        return bisect_left(range(limit), True, lo=limit // 2 + 1, key=is_free) - 1
+
     def _version_path(self, number: int) -> str:
         return f"{self.folder}/versions/{number:010d}.json"
 

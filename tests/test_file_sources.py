@@ -10,6 +10,7 @@ import pytest
 from driftwell.errors import EmptyBatch, UnknownTable, UnparsableBatch
 from driftwell.functions.csv_text import NULL_TOKENS
 from driftwell.plans.bulk import load_csv_folder, load_json_folder
+from driftwell.sources import csv_files
 from driftwell.sources.csv_files import read_csv_files, write_csv_files
 from driftwell.sources.parquet_files import read_parquet_tree, read_partitioned, write_partitioned
 from tests.support import assert_same_rows, frame, session_setting
@@ -26,6 +27,15 @@ def landing(tmp_path):
     return write
 
 
+@pytest.fixture(params=["small_files", "large_files"])
+def file_sizes(request, monkeypatch):
+    """Run a test once as it is, and once with every file counting as too large for one task."""
+    if request.param == "large_files":
+        request.getfixturevalue("thin_slices")
+        monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
+
+
+@pytest.mark.usefixtures("file_sizes")
 def test_each_csv_file_is_read_by_its_own_header(warehouse, landing):
     path = landing(
         a="\ufeff\nid,price,seen,ok,blank\r\n1,2,2024-03-01,TRUE,NA\r\n,3\r\n",
@@ -53,6 +63,7 @@ def test_csv_times_are_inferred_on_request(spark, landing):
     assert_same_rows(read_csv_files(spark, landing(a="t\n2024-03-01\n"), infer_times=True), [(datetime(2024, 3, 1),)])
 
 
+@pytest.mark.usefixtures("file_sizes")
 @pytest.mark.parametrize("marks", [',"\\ #x雨🌧\t\0', ',"\\ x\r\n'], ids=["one_line", "line_breaks"])
 def test_csv_round_trip_across_splits(spark, tmp_path, marks):
     chance = random.Random(6)
@@ -71,6 +82,7 @@ def test_one_late_value_decides_a_type(spark, landing):
 
 
 # The files in the next two tests are deliberately broken.
+@pytest.mark.usefixtures("file_sizes")
 @pytest.mark.parametrize("text", ["a,b\n1,2,3\n", 'a,b\n1,"open\n', 'a,b\n"x"y,1\n', "a,a\n1,2\n", 'a\n"x\ny",2\n'])
 def test_one_unparsable_csv_file_stops_the_batch(warehouse, landing, text):
     with pytest.raises(UnparsableBatch, match="bad"):

@@ -53,15 +53,15 @@ def test_a_refresh_rerun_after_a_stop_lowers_a_maximum_and_spares_other_days(spa
     first = raw_rows(spark, {"temperature_2m": 9.0}, {"event_time": "2024-03-02T05:00", "temperature_2m": 5.0})
     revised = staged_hours(raw_rows(spark, {"temperature_2m": 4.0, "fetched_at": "2024-03-09"}))
     models.refresh_daily(warehouse, staged_hours(first))
-    daily = warehouse.table(models.DAILY_TABLE)
-    untouched = daily.read([date(2024, 3, 2)]).inputFiles()
+    daily = warehouse.table(models.LIVE_DAILY_TABLE)
+    untouched = daily.read(["2024-03-02"]).inputFiles()
 
-    with stopping_before_commit(models.DAILY_TABLE):
+    with stopping_before_commit(models.LIVE_DAILY_TABLE):
         models.refresh_daily(warehouse, revised)
     assert column(daily.read(), "max_temperature_2m") == [5.0, 9.0]
     models.refresh_daily(warehouse, revised)
     assert_same_rows(daily.read().select("max_temperature_2m", "hourly_records"), [(4.0, 1), (5.0, 1)])
-    assert daily.read([date(2024, 3, 2)]).inputFiles() == untouched
+    assert daily.read(["2024-03-02"]).inputFiles() == untouched
 
 
 def test_a_backfill_sets_aside_rows_without_a_key(spark, warehouse):

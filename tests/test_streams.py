@@ -44,7 +44,7 @@ def dealt(lake: str, name: str) -> list:
     ("follow", "source", "table", "statement"),
     [
         (weather_streams.follow_latest_hours, RAW_TABLE, models.HOURLY_TABLE, "weather_staging"),
-        (weather_streams.follow_daily_figures, RAW_TABLE, models.DAILY_TABLE, "weather_daily"),
+        (weather_streams.follow_daily_figures, RAW_TABLE, models.LIVE_DAILY_TABLE, "weather_daily"),
         (weather_streams.follow_without_repeats, RAW_TABLE, RAW_TABLE, "rows_without_repeats"),
         (weather_streams.follow_alerts, RAW_TABLE, alerts.ALERTS_TABLE, "weather_alerts"),
         (ingest_streams.follow_feed_health, "forecast_responses", ingest_streams.HEALTH_TABLE, "hourly_feed_health"),

@@ -188,10 +188,10 @@ def test_a_merge_rewrites_only_the_days_it_touches(spark, warehouse):
 
     table, monday, tuesday = warehouse.table("days"), date(2024, 3, 4), date(2024, 3, 5)
     merge((monday, 1), (tuesday, 5), (None, 1))
-    monday_files = table.read([monday]).inputFiles()
+    monday_files = table.read([str(monday)]).inputFiles()
     with stopping_before_commit("raw.days"):
         merge((monday, 9))
 
-    assert set(merge((tuesday, 2), (None, 2))) == {tuesday, None}
+    assert set(merge((tuesday, 2), (None, 2))) == {str(tuesday), None}
     assert_same_rows(table.read(), [(monday, 1), (tuesday, 5), (None, 2)])
-    assert table.read([monday]).inputFiles() == monday_files
+    assert table.read([str(monday)]).inputFiles() == monday_files
