@@ -128,6 +128,20 @@ def _profile(warehouse: Warehouse, options: argparse.Namespace) -> int:
     return _show(profile_columns(warehouse.table(options.table).read()).orderBy("column_no"))
 
 
+def _sql(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    """Run a Spark SQL query, in which the table namespace.name is called namespace_name."""
+    warehouse.publish_views()
+    return _show(warehouse.spark.sql(options.query))
+
+
+def _unused(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    """List the folders that no table reads any more."""
+    for table in warehouse.tables(options.namespace):
+        for folder in maintenance.unused_folders(table):
+            print(folder)
+    return 0
+
+
 def _show(rows: DataFrame, failure: str | None = None) -> int:
     rows.show(SHOWN_ROWS, truncate=False)
     return int(failure is not None and not rows.where(failure).isEmpty())
@@ -173,6 +187,8 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--once", action="store_true", help="work off the files that are there, then stop")
 
     add("tables", _tables).add_argument("namespace", nargs="?")
+    add("unused", _unused).add_argument("namespace", nargs="?")
+    add("sql", _sql).add_argument("query")
     add("history", _history).add_argument("table")
     add("profile", _profile).add_argument("table")
 

@@ -16,6 +16,7 @@ _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
 _UP_TO_SCALAR = rf'\G((?:[^"\d-]++|"{_STRING_BODY}"\s*+:)*+)'
 _SCALAR = rf'{_UP_TO_SCALAR}(?:"({_STRING_BODY})"|({_NUMBER})(?!\s*+:))'
 _TAGGED_SCALAR = rf'{_UP_TO_SCALAR}(?:(")~({_STRING_BODY}")|"([^~]++)~")'
+_QUOTE_OR_OTHER_ESCAPE = r'"|\\(?!u005C|uD[89A-F])'
 
 
 def parse(text: str, shape: str = "string") -> str:
@@ -80,4 +81,15 @@ def text(value: str) -> str:
     """Any value as text: strings decoded, numbers and booleans as written, nested values as compact JSON."""
     return f"""CASE WHEN startswith({value}, '~') THEN substr({value}, 2)
         WHEN endswith({value}, '~') THEN substring_index({value}, '~', 1)
-        ELSE regexp_replace({value}, {literal(_TAGGED_SCALAR)}, '$1$2$3$4') END"""
+        WHEN {value} IS NULL OR {value} IN ('true', 'false') THEN {value}
+        ELSE {_unescape_astral(f"regexp_replace({value}, {literal(_TAGGED_SCALAR)}, '$1$2$3$4')")} END"""
+
+
+def _unescape_astral(json: str) -> str:
+    """Restore the characters beyond 16 bits, such as emoji, which `from_json` escapes within nested values.
+
+    All other escapes and quotes are escaped once more, and the result is read as one JSON string.
+    """
+    guarded = f"replace({json}, {literal(r'\\')}, {literal(r'\\')})"
+    escaped = f"regexp_replace({guarded}, {literal(_QUOTE_OR_OTHER_ESCAPE)}, {literal(r'\\$0')})"
+    return f"""from_json('["' || {escaped} || '"]', 'array<string>')[0]"""

@@ -25,7 +25,8 @@ def k_means(rows: DataFrame, features: Sequence[str], k: int, start: str) -> Dat
     sums = named(size="count(1)", total=f"array({', '.join(f'sum({feature})' for feature in features)})")
     assignment, proposal = "0", start
     for _ in range(MAX_STEPS):
-        moves = sorted(rows.select("*", *named(old=assignment, new=proposal)).groupBy("old", "new").agg(*sums).collect())
+        assigned = rows.select("*", *named(old=assignment, new=proposal))
+        moves = sorted(assigned.groupBy("old", "new").agg(*sums).collect())
         stayed = sum(move.size for move in moves if move.old == move.new)
         same_clusters = {move.new for move in moves} == {move.old for move in moves}
         if same_clusters and stayed >= SETTLED_SHARE * sum(move.size for move in moves):

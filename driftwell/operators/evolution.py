@@ -57,6 +57,7 @@ def with_drift(assessed: DataFrame) -> DataFrame:
     """Add `drift`: how the batch differs from its table as it stood just before it; null if there was none.
 
     Each entry has column_name, change_kind (new, removed or retyped), change_no, old_type and new_type.
+    `misfits` names the batch's columns that do not fit that table.
     """
 
     def entries(fields: str, kind: str, old_type: str, new_type: str) -> str:
@@ -73,7 +74,10 @@ def with_drift(assessed: DataFrame) -> DataFrame:
         earlier="filter(table_fields, stored -> stored.added IS NULL OR stored.added < arrival)",
         offered="map_from_arrays(fields.name, fields.type)",
     )
-    return compared.select(*assessed.columns, *named(drift=f"IF(size(earlier) > 0, {changes}, NULL)"))
+    findings = named(
+        drift=f"IF(size(earlier) > 0, {changes}, NULL)", misfits=f"filter(fields, field -> {_misfit('earlier')}).name"
+    )
+    return compared.select(*assessed.columns, *findings)
 
 
 def _take_earliest_shapes(shapes: DataFrame, schemas: DataFrame, fields_type: str) -> DataFrame:
@@ -110,5 +114,9 @@ def _only_in(fields: str, others: str) -> str:
 
 
 def _conflicts(fields: str, table: str) -> str:
-    return f"""exists({fields}, field -> exists({table}, stored -> lower(stored.name) = lower(field.name)
-        AND NOT (stored.name = field.name AND {fits_expression("field.type", "stored.type")})))"""
+    return f"exists({fields}, field -> {_misfit(table)})"
+
+
+def _misfit(table: str) -> str:
+    return f"""exists({table}, stored -> lower(stored.name) = lower(field.name)
+        AND NOT (stored.name = field.name AND {fits_expression("field.type", "stored.type")}))"""

@@ -32,6 +32,7 @@ REJECTS_TABLE = "audit.upload_rejects"
 RECEIPT_COLUMNS = ("upload_id", "full_name", "status", "rows_written", "column_names", "has_drift")
 ARRIVAL = ("received_at", "upload_id")
 
+_SUMMARY = ("full_name", "arrival", "status", "problem", "row_count", "fields")
 # Parsed files are kept in a folder per table, so that each table's write reads only its own.
 _TABLE_FOLDER = "concat('t', md5({}))"
 
@@ -47,7 +48,7 @@ def load_uploads(
     parsed = materialize(
         _typed(uploads).selectExpr(
             *uploads.columns,
-            *("full_name", "arrival", "status", "row_count", "fields"),
+            *_SUMMARY,
             f"map_from_entries(transform(columns, column -> (column.name, {cell_texts('column.cells')}))) AS texts",
             f"{_TABLE_FOLDER.format('full_name')} AS table_folder",
         ),
@@ -63,11 +64,11 @@ def load_uploads(
         partial(_append_uploads, targets[name], fields, accepted, clock, batch)
         for name, fields in accepted.select("full_name", "table_fields").distinct().collect()
     ]
-    rejects = outcomes.where("NOT accepted").select(*uploads.columns, "status")
+    rejects = outcomes.where("NOT accepted").select(*uploads.columns, "status", "reason", "misfit_columns")
     writes.append(partial(warehouse.table(REJECTS_TABLE).append, rejects, clock=clock, batch=batch))
     concurrently(warehouse.spark, writes)
 
-    receipts = outcomes.select(*RECEIPT_COLUMNS, "file_name", "drift")
+    receipts = outcomes.select(*RECEIPT_COLUMNS, "file_name", "reason", "drift")
     warehouse.table(RECEIPTS_TABLE).append(receipts, clock=clock, batch=batch)
     return receipts
 
@@ -81,7 +82,7 @@ def load_files(
 
 def rehearse(uploads: DataFrame) -> DataFrame:
     """Assess uploads as `load_uploads` would for an empty warehouse, without loading any."""
-    shapes = materialize(_typed(uploads).select("upload_id", "full_name", "arrival", "row_count", "fields"))
+    shapes = materialize(_typed(uploads).select("upload_id", "file_name", *_SUMMARY))
     return assess_batches(shapes, settle_schemas(shapes, reserved=[LOAD_COLUMN]))
 
 
@@ -91,6 +92,12 @@ def drift_report(assessed: DataFrame) -> DataFrame:
     return changes.select("upload_id", "column_name", "full_name", "change_kind", "change_no", "old_type", "new_type")
 
 
+def reject_report(assessed: DataFrame) -> DataFrame:
+    """One row per upload that does not load, with the reason and the columns that do not fit its table."""
+    rejects = _with_outcome(assessed).where("NOT accepted")
+    return rejects.select("upload_id", "full_name", "file_name", "status", "reason", "misfit_columns")
+
+
 def column_report(assessed: DataFrame) -> DataFrame:
     """One row per resulting table and column: its type, the upload that added it, and how full it is."""
     filled = "coalesce(row_count - map_from_arrays(fields.name, fields.null_count)[stored.name], 0)"
@@ -135,6 +142,8 @@ def _with_outcome(assessed: DataFrame) -> DataFrame:
         rows_written="IF(accepted, row_count, 0)",
         column_names="array_join(fields.name, ',')",
         has_drift="array_size(drift) > 0",
+        reason="IF(accepted, NULL, coalesce(problem, IF(size(misfits) > 0, 'misfit_columns', 'clashing_names')))",
+        misfit_columns="nullif(array_join(misfits, ','), '')",
     )
     return with_drift(assessed).withColumnRenamed("status", "validity").select("*", *outcome)
 

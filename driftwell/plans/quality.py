@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from driftwell.functions.numbers import finite
 from driftwell.functions.times import parse_time
 from driftwell.operators.frames import named, spread, with_computed
-from driftwell.plans.weather import EVENT_ID, LOCATION, PLAUSIBLE_RANGES, SLOT, all_present, typed_rows
+from driftwell.plans.weather import EVENT_ID, LOCATION, PLAUSIBLE_RANGES, RAW_SLOT, SLOT, all_present, typed_rows
 from driftwell.session import concurrently
 from driftwell.tables.warehouse import Warehouse
 
@@ -22,7 +22,7 @@ def quarantine(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
         WHEN {parse_time("event_time")} IS NULL THEN 'bad_time'
         WHEN {finite("latitude")} IS NULL OR {finite("longitude")} IS NULL THEN 'no_location' END"""
     failing = with_computed(raw, reason=reason).where("reason IS NOT NULL")
-    passing = with_computed(spread(raw, ["event_time", *LOCATION]), reason=reason).where("reason IS NULL")
+    passing = with_computed(spread(raw, RAW_SLOT), reason=reason).where("reason IS NULL")
     quarantined, clean = warehouse.table(QUARANTINE_TABLE), warehouse.table(CLEAN_TABLE)
     concurrently(
         warehouse.spark, [lambda: quarantined.overwrite(failing), lambda: clean.overwrite(passing.drop("reason"))]
@@ -33,7 +33,8 @@ def quarantine(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 def repeated_slots(raw: DataFrame) -> DataFrame:
     """The event_ids that occur more than once before revisions are resolved, with their rows and loads."""
     counts = named(record_count="count(1)", load_count="count(DISTINCT snapshot_id)")
-    slots = typed_rows(raw, ["snapshot_id"]).where(all_present(SLOT)).groupBy(*SLOT).agg(*counts)
+    typed = typed_rows(raw.select(*RAW_SLOT, "snapshot_id"), keep=["snapshot_id"])
+    slots = typed.where(all_present(SLOT)).groupBy(*SLOT).agg(*counts)
     return slots.where("record_count > 1").select(*named(event_id=EVENT_ID), "record_count", "load_count")
 
 

@@ -36,6 +36,7 @@ PLAUSIBLE_RANGES = {
 
 LOCATION = ("latitude", "longitude")
 SLOT = ("event_ts", *LOCATION)
+RAW_SLOT = ("event_time", *LOCATION)
 DAY_KEY = ("event_date", *LOCATION)
 REVISION_RANK = ("fetched_at", *METRICS, "timezone")
 TYPED_COLUMNS = ("event_ts", *METRICS, *LOCATION, "timezone", "fetched_at")
@@ -74,7 +75,7 @@ def typed_rows(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """
     stored = {field.name: field.dataType for field in raw.schema}
     timed = with_computed(
-        spread(raw.where("event_time IS NOT NULL"), ["event_time", *(name for name in LOCATION if name in stored)]),
+        spread(raw.where("event_time IS NOT NULL"), [name for name in RAW_SLOT if name in stored]),
         _event_ts=_time_from("event_time", stored["event_time"]),
         _fetched_at=_time_from("fetched_at", stored.get("fetched_at")),
     )
@@ -100,11 +101,6 @@ def staged_hours(raw: DataFrame) -> DataFrame:
     return latest_hours(typed_rows(raw))
 
 
-def located_hours(raw: DataFrame) -> DataFrame:
-    """The staged rows that have a time and a place."""
-    return latest_hours(typed_rows(raw).where(all_present(SLOT)))
-
-
 def daily_figures(hours: DataFrame) -> DataFrame:
     """The daily model: one row per day and location, with null keys as groups of their own."""
     return hours.groupBy(*DAY_KEY).agg(*named(**DAILY_MEASURES))

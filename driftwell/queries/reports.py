@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftwell.operators.nearest import nearest_points
 from driftwell.plans import dashboard, geography, learning, sensors, series
-from driftwell.plans.weather import RAW_TABLE, daily_figures, staged_hours
+from driftwell.plans.weather import RAW_SLOT, RAW_TABLE, daily_figures, staged_hours
 from driftwell.sources.dataset import read_dataset
 
 TRAINING_CUTOFF = datetime(2024, 3, 4)
@@ -61,7 +61,7 @@ def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of hours missing from each location's series."""
-    return series.hour_gaps(_hours(spark, data_dir))
+    return series.hour_gaps(staged_hours(read_dataset(spark, data_dir, RAW_TABLE).select(*RAW_SLOT)))
 
 
 def fill_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,4 +14,5 @@ WHERE event_date IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
     first_records != final_records
     OR coalesce(abs(first_temperature - final_temperature) > 1e-6, first_temperature IS DISTINCT FROM final_temperature)
     OR coalesce(
-        abs(first_precipitation - final_precipitation) > 1e-6, first_precipitation IS DISTINCT FROM final_precipitation))
+        abs(first_precipitation - final_precipitation) > 1e-6,
+        first_precipitation IS DISTINCT FROM final_precipitation))

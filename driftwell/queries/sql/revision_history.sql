@@ -1,5 +1,6 @@
 WITH compared AS (
-    SELECT *, (temperature_2m, relative_humidity_2m, wind_speed_10m, precipitation, surface_pressure, weather_code) AS metrics,
+    SELECT *, (temperature_2m, relative_humidity_2m, wind_speed_10m, precipitation, surface_pressure, weather_code)
+            AS metrics,
         metrics IS DISTINCT FROM lag(metrics) OVER (PARTITION BY event_ts, latitude, longitude ORDER BY fetched_at)
             AS changed
     FROM {{distinct_revisions}}

@@ -55,6 +55,11 @@ def evolve_table_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.column_report(ingest.rehearse(_uploads(spark, data_dir)))
 
 
+def upload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each refused file is refused, so that its sender can repair it."""
+    return ingest.reject_report(ingest.rehearse(_uploads(spark, data_dir)))
+
+
 def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored receipts of loading all files into an empty warehouse."""
     warehouse = Warehouse.temporary(spark)

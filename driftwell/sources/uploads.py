@@ -46,10 +46,17 @@ _COLUMNS = f"""CASE layout
             label -> struct(label AS key, string(NULL) AS value))).value AS cells))
     END"""
 
-_STATUS = """CASE
-    WHEN layout IS NULL OR exists(columns, column -> size(column.cells) != size(columns[0].cells)) THEN 'unparsable'
-    WHEN size(get(columns, 0).cells) > 0 THEN 'ok'
-    ELSE 'empty' END"""
+_PROBLEM = f"""CASE
+    WHEN text IS NULL THEN 'not_utf8'
+    WHEN layout IS NULL AND file_format = 'csv' THEN CASE
+        WHEN csv_rows IS NULL THEN 'bad_quoting'
+        WHEN size(csv_rows) = 0 THEN 'no_header'
+        WHEN NOT {csv_text.is_header("csv_rows[0]")} THEN 'bad_header'
+        ELSE 'long_record' END
+    WHEN layout IS NULL THEN IF(document IS NULL, 'bad_json', 'not_a_table')
+    WHEN exists(columns, column -> size(column.cells) != size(columns[0].cells)) THEN 'ragged_arrays'
+    WHEN coalesce(array_size(get(columns, 0).cells), 0) = 0 THEN 'no_data' END"""
+_STATUS = "CASE WHEN problem IS NULL THEN 'ok' WHEN problem = 'no_data' THEN 'empty' ELSE 'unparsable' END"
 
 
 def uploads_from_files(
@@ -78,7 +85,7 @@ def uploads_from_files(
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
-    """Add each file's full_name, file_format and status: ok, empty or unparsable.
+    """Add each file's full_name, file_format, status (ok, empty or unparsable) and, unless ok, its `problem`.
 
     An ok file also gets layout, row_count, `columns` (its names, each with an array of cells) and, in the labels
     layout, row_labels. CSV cells are text, and JSON cells are tagged values (see `json_text`).
@@ -100,11 +107,13 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     parts = "coalesce(json_elements, map_values(json_members))"
     files = with_computed(files, layout=_LAYOUT, objects=f"transform({parts}, part -> {json_text.members('part')})")
     files = with_computed(files, inner_keys="array_distinct(flatten(transform(objects, part -> map_keys(part))))")
-    files = with_computed(files, columns=_COLUMNS).selectExpr("*", f"{_STATUS} AS status")
+    files = with_computed(files, columns=_COLUMNS)
+    files = with_computed(files, problem=_PROBLEM).selectExpr("*", f"{_STATUS} AS status")
     return files.select(
         *uploads.columns,
         "file_format",
         "status",
+        "problem",
         *named(
             full_name=TARGET,
             layout="IF(status = 'ok', layout, NULL)",

@@ -99,6 +99,19 @@ def sweep(warehouse: Warehouse, clock: datetime | None = None, retention_days: f
     return report_frame(warehouse.spark, concurrently(warehouse.spark, jobs), SWEEP_SCHEMA)
 
 
+def unused_folders(table: Table) -> list[str]:
+    """The table's own folders that its newest version does not read: replaced ones, and those of stopped jobs.
+
+    A running job's folder is among them until it commits, and a running query may still read a replaced one. So
+    this only reports them, and removing those of a safe age is left to whoever owns the storage.
+    """
+    version = table.require()
+    in_use = {"/".join(folder.split("/")[:2]) for folder in (*version.data, *version.history, *version.expired)}
+    files = Files(table.spark, table.folder)
+    folders = (f"{kind}/{name}" for kind in ("data", "history") for name in files.names(table.path_of(kind)))
+    return [table.path_of(folder) for folder in folders if folder not in in_use]
+
+
 def _maintain(table: Table, clock: datetime | None, retention_days: float) -> dict:
     try:
         compaction = compact(table)

@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from driftwell.errors import CommitFailed, SchemaConflict, UnknownTable
 from driftwell.files import Files
+from driftwell.functions.syntax import quoted
 from driftwell.functions.times import clock_millis
 from driftwell.operators.frames import empty_frame, named, write_counted
 from driftwell.operators.schemas import Drift, column_types, evolve, fold_types, measure_drift, schema_of
@@ -331,6 +332,11 @@ class Warehouse:
         )
         return [table for table in found if table.exists()]
 
+    def publish_views(self) -> None:
+        """Name each table's present version as a view of the session, for SQL: raw.events as raw_events."""
+        for table in self.tables():
+            table.read().createOrReplaceTempView(quoted(table.name.replace(".", "_", 1)))
+
     def _namespace_folder(self, namespace: str) -> str:
         return f"{self.root}/{_escaped(namespace)}.db"
 

@@ -103,8 +103,8 @@ def _parse_csv(text: str):
     header, *records = [[cell.replace("\ue000", "\r") for cell in record] for record in lines if record]
     if "" in header or len(set(header)) < len(header) or any(len(record) > len(header) for record in records):
         raise ValueError("bad header")
-    padded = [record + [""] * len(header) for record in records]
-    columns = {name: [None if row[place] in NULLS else row[place] for row in padded] for place, name in enumerate(header)}
+    padded = [[None if cell in NULLS else cell for cell in record] + [None] * len(header) for record in records]
+    columns = {name: [row[place] for row in padded] for place, name in enumerate(header)}
     return "csv", range(1, len(records) + 1), columns
 
 
@@ -143,12 +143,11 @@ def _column_type(name: str, cells: list, file_format: str) -> str:
 
 
 def _changes(stored: dict[str, str], offered: dict[str, str]) -> list[tuple]:
+    known = {name: kind for name, kind in offered.items() if kind != "unknown"}
     kinds = {
-        "new": [(name, None, kind.replace("unknown", "string")) for name, kind in offered.items() if name not in stored],
+        "new": [(name, None, known.get(name, "string")) for name in offered if name not in stored],
         "removed": [(name, kind, None) for name, kind in stored.items() if name not in offered],
-        "retyped": [
-            (name, kind, offered[name]) for name, kind in stored.items() if offered.get(name, kind) not in (kind, "unknown")
-        ],
+        "retyped": [(name, kind, known[name]) for name, kind in stored.items() if known.get(name, kind) != kind],
     }
     return [
         (name, kind, number, old, new)

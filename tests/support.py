@@ -38,9 +38,9 @@ def raw_rows(spark: SparkSession, *rows: dict) -> DataFrame:
 
 def upload(upload_id: int, file_name: str, payload: str, **others) -> dict:
     """An upload to the default table, received `upload_id` minutes after the start."""
-    received_at = START + timedelta(minutes=upload_id)
     unset = dict.fromkeys(["target_namespace", "target_table", "content_type"])
-    return unset | {"upload_id": upload_id, "received_at": received_at, "file_name": file_name, "payload": payload} | others
+    arrival = {"upload_id": upload_id, "received_at": START + timedelta(minutes=upload_id)}
+    return unset | arrival | {"file_name": file_name, "payload": payload} | others
 
 
 def uploads(spark: SparkSession, *rows: dict) -> DataFrame:
@@ -133,15 +133,9 @@ def physical_plan(rows: DataFrame) -> str:
 
 
 def _sort_key(row: tuple) -> list:
-    return [
-        (0,) if value is None else (2,) if value != value else (1, _coarse(value) if isinstance(value, float) else value)
-        for value in row
-    ]
-
-
-def _coarse(number: float) -> float:
-    """Round so that sums which differ only in their last digits sort alike."""
-    return round(number + 1.234e-8, 6)
+    """Nulls first and NaN last. Floats are rounded, so that sums differing only in their last digits sort alike."""
+    coarse = (round(value + 1.234e-8, 6) if isinstance(value, float) else value for value in row)
+    return [(0,) if value is None else (2,) if value != value else (1, value) for value in coarse]
 
 
 def _same_value(left, right) -> bool:

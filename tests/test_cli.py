@@ -31,6 +31,7 @@ def test_files_are_loaded_browsed_and_maintained(run, warehouse, tmp_path):
     past = run("preview", "events", "--snapshot", snapshot_id)[1]
     assert "early" in past and "later" not in past
     assert "distinct_count" in run("profile", "events")[1]
+    assert "|3 " in run("sql", "SELECT sum(id) FROM raw_events")[1]
     assert run("history", "absent") == (2, "Table raw.absent does not exist\n")
 
 

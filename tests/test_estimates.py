@@ -118,7 +118,8 @@ def test_corrected_forecasts_match_a_line_over_lead_time_or_better(spark, lake):
     assert_same_rows(result.drop("corrected_temperature"), held_out.select("* EXCLUDE (lead_hours)").fetchall())
 
     errors = "lead_hours, forecast_temperature - settled_temperature AS error"
-    training, test = pairs.filter(f"event_ts < '{reports.TRAINING_CUTOFF}'").select(errors).df(), held_out.select(errors).df()
+    training = pairs.filter(f"event_ts < '{reports.TRAINING_CUTOFF}'").select(errors).df()
+    test = held_out.select(errors).df()
     line_misses = test.error - np.polyval(np.polyfit(training.lead_hours, training.error, 1), test.lead_hours)
     misses = [row.corrected_temperature - row.settled_temperature for row in result.collect()]
     assert np.linalg.norm(misses) <= 1.05 * np.linalg.norm(line_misses)

@@ -97,7 +97,9 @@ def test_one_unparsable_json_file_stops_the_batch(warehouse, landing, text):
     assert not Path(warehouse.root).exists()
 
 
-@pytest.mark.parametrize(("load", "text"), [(load_csv_folder, "a,b\n"), (load_csv_folder, ""), (load_json_folder, "[]")])
+@pytest.mark.parametrize(
+    ("load", "text"), [(load_csv_folder, "a,b\n"), (load_csv_folder, ""), (load_json_folder, "[]")]
+)
 def test_an_empty_batch_is_refused(warehouse, landing, load, text):
     with pytest.raises(EmptyBatch):
         load(warehouse.table("t"), landing(a=text))

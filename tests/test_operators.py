@@ -88,8 +88,8 @@ def test_cells_link_across_tiles(spark):
 
 def distance_m(a: tuple, b: tuple) -> int:
     (lat_a, lon_a), (lat_b, lon_b) = (map(math.radians, point) for point in (a, b))
-    haversine = math.sin((lat_b - lat_a) / 2) ** 2 + math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_b - lon_a) / 2) ** 2
-    return round(2 * 6_371_000 * math.asin(math.sqrt(haversine)))
+    north, east = math.sin((lat_b - lat_a) / 2), math.sin((lon_b - lon_a) / 2)
+    return round(2 * 6_371_000 * math.asin(math.sqrt(north**2 + math.cos(lat_a) * math.cos(lat_b) * east**2)))
 
 
 @pytest.mark.parametrize("crowd", [10_000, 4], ids=["one_level", "narrowed"])
@@ -110,8 +110,9 @@ def test_nearest_point_equals_a_search_of_all_points(spark, monkeypatch, crowd):
         expected.append((number, *point, distance) if distance <= 50_000 else (number, None, None, None))
 
     invalid = [(None, 1.0), (math.nan, 17.0), (10.0, 380.0)]
+    numbered = [(number, *place) for number, place in enumerate([(91.0, 0.0), *places], -1)]
     found = nearest.nearest_points(
-        frame(spark, "id int, latitude double, longitude double", [(n, *p) for n, p in enumerate([(91.0, 0.0), *places], -1)]),
+        frame(spark, "id int, latitude double, longitude double", numbered),
         "id",
         frame(spark, "latitude double, longitude double", points * 2 + invalid),
         50_000,

@@ -65,7 +65,7 @@ def test_stored_readings_decode_to_their_source(spark, rough_lake):
         return f"{site.get('latitude')} {site.get('longitude')}"
 
     def converted(row: dict, converters: dict) -> list:
-        return [value if value is None or name not in converters else converters[name](value) for name, value in row.items()]
+        return [x if x is None or name not in converters else converters[name](x) for name, x in row.items()]
 
     from_stored = {
         "battery_v": Decimal,

@@ -73,7 +73,8 @@ def test_uploads_get_the_same_receipts_when_their_batch_is_replayed(replay, ware
 
 def test_a_timed_stream_runs_at_once_and_then_waits(spark, warehouse, tmp_path):
     responses(spark, forecast()).write.parquet(str(tmp_path / "landing" / "first"))
-    stream = ingest_streams.follow_forecasts(warehouse, Landing(str(tmp_path / "landing"), str(tmp_path / "checkpoint")))
+    landing = Landing(str(tmp_path / "landing"), str(tmp_path / "checkpoint"))
+    stream = ingest_streams.follow_forecasts(warehouse, landing)
     try:
         for _ in range(120):
             if stream.lastProgress or stream.awaitTermination(0.5):

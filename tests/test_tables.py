@@ -114,6 +114,15 @@ def test_a_stopped_compaction_leaves_the_table_whole(warehouse):
     assert column(table.read(), "id") == [0, 1]
 
 
+def test_replaced_folders_are_reported_as_unused(warehouse):
+    table = warehouse.table("events")
+    load_daily(table, 2)
+    before = table.version()
+    assert maintenance.unused_folders(table) == []
+    sweep(warehouse, day(30))
+    assert maintenance.unused_folders(table) == sorted(map(table.path_of, before.data + before.history))
+
+
 def during_next_write(table: Table, other_job):
     """Run another job after the table's next write has begun and before it commits."""
     write_rows = table.write_rows

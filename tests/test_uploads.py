@@ -10,6 +10,7 @@ from driftwell.operators import evolution
 from driftwell.plans import ingest
 from driftwell.queries import uploads as queries
 from driftwell.sources.dataset import dataset_path, read_dataset
+from driftwell.sources.uploads import parse_uploads
 from driftwell.tables.warehouse import LOAD_COLUMN
 from tests import plain_uploads
 from tests.support import assert_same_rows, column, upload, uploads
@@ -40,6 +41,7 @@ AWKWARD_JSON = [
     '{"a":1}\n{"a":2}\n',
     '\ufeff [ {"b" : 1.50, "a":"1", "b":2e3} , {"c":[1.0, {"z":"~x~", "y":null, "~":"\\"~"}], "a":""} ]\n',
     '[{"a":"~","b":"5~","c":"true","d":true,"e":"{not nested}","f":"\\u00e9\\ud83c\\udf27\\\\"}]',
+    '[{"a":["🌧é",{"🌧":"\\\\uD83C \\"\\n"}]}]',
     '[{"a":12345678901234567890,"b":-0,"c":1E400,"":null}]',
     '[{"seen_at":"2024-03-10T02:30+01:00","Date":"2024-02-30","timestamp_ms":5,"at":"2024-01-01"}]',
     '{"a":[1,null],"b":["x",[2]],"a":[3,4]}',
@@ -56,12 +58,13 @@ def random_uploads(count: int) -> list[dict]:
         names = chance.sample(["a", "A", "b", "c", "d_at", "e", "f", "g"], chance.randint(1, 3))
         cells = {name: chance.choices([*chance.choice(values), None], k=3) for name in names}
         quoted = [['"' + str(cell).replace('"', '""') + '"' for cell in row] for row in zip(*cells.values())]
+        labelled = {name: dict(enumerate(row, chance.randint(8, 9))) for name, row in cells.items()}
         file_name, text = chance.choice(
             [
                 ("f.csv", "\n".join(map(",".join, [names, *quoted]))),
                 ("f.json", json.dumps(cells)),
                 ("f.json", json.dumps([dict(zip(names, row)) for row in zip(*cells.values())], indent=1)),
-                ("f.json", json.dumps({name: dict(enumerate(row, chance.randint(8, 9))) for name, row in cells.items()})),
+                ("f.json", json.dumps(labelled)),
             ]
         )
         if chance.random() < 0.4:
@@ -104,10 +107,10 @@ def cells(files, *layouts):
 
 
 def test_validation(spark, lake, files):
-    expected = [
-        (file.upload_id, file.file_format, file.status, file.layout, len(file.labels) or None, len(file.columns) or None)
-        for file in files
-    ]
+    expected = []
+    for file in files:
+        shape = (file.layout, len(file.labels) or None, len(file.columns) or None)
+        expected.append((file.upload_id, file.file_format, file.status, *shape))
     assert_same_rows(queries.validate_uploads(spark, lake), expected)
 
 
@@ -183,6 +186,37 @@ def test_a_refused_file_leaves_no_column_behind(spark, warehouse):
     assert warehouse.table("raw.events").version().columns == {"id": "long", "note": "string"}
 
 
+def test_each_refused_file_is_told_why(spark):
+    # Deliberately broken files, after one that creates the table.
+    cases = [
+        ("f.csv", "id,price\n1,2.5\n", None, None),
+        ("f.csv", "", "no_header", None),
+        ("f.csv", 'id\n"1', "bad_quoting", None),
+        ("f.csv", "id,id\n1,2", "bad_header", None),
+        ("f.csv", "id\n1,2", "long_record", None),
+        ("f.csv", "id\n", "no_data", None),
+        ("f.json", "[{", "bad_json", None),
+        ("f.json", "[1]", "not_a_table", None),
+        ("f.json", '{"a":[1],"b":[]}', "ragged_arrays", None),
+        ("f.csv", "ID,note,price\n1,x,free", "misfit_columns", "ID,price"),
+        ("f.csv", "note,Note\nx,y", "clashing_names", None),
+    ]
+    sent = uploads(spark, *(upload(number, *case[:2]) for number, case in enumerate(cases)))
+    rejects = ingest.reject_report(ingest.rehearse(sent)).select("upload_id", "reason", "misfit_columns")
+    assert_same_rows(rejects, [(number, *case[2:]) for number, case in enumerate(cases) if number])
+
+
+def test_large_files_are_parsed_whole(spark):
+    count = 100_000
+    texts = {
+        "f.csv": "a,b\n" + '1,"x""\ny"\n' * count,
+        "records.json": json.dumps([{"a": 1, "b": 'x"'}] * count),
+        "labels.json": json.dumps({"a": dict.fromkeys(range(count), 1), "b": {"0": '\\"' * count}}),
+    }
+    parsed = parse_uploads(uploads(spark, *(upload(number, *file) for number, file in enumerate(texts.items()))))
+    assert column(parsed, "row_count") == [count] * 3
+
+
 def test_files_load_into_an_existing_table(warehouse, tmp_path):
     (tmp_path / "first.csv").write_text("id,price\n1,2.5\n")
     (tmp_path / "second file.json").write_text('[{"price": 3, "id": 2, "unit": "kg"}]')
