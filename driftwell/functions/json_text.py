@@ -16,6 +16,7 @@ _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
 _UP_TO_SCALAR = rf'\G((?:[^"\d-]++|"{_STRING_BODY}"\s*+:)*+)'
 _SCALAR = rf'{_UP_TO_SCALAR}(?:"({_STRING_BODY})"|({_NUMBER})(?!\s*+:))'
 _TAGGED_SCALAR = rf'{_UP_TO_SCALAR}(?:(")~({_STRING_BODY}")|"([^~]++)~")'
+_BACKSLASH, _BACKSLASH_ESCAPE = "\\", r"\u005C"
 _QUOTE_OR_OTHER_ESCAPE = r'"|\\(?!u005C|uD[89A-F])'
 
 
@@ -90,6 +91,6 @@ def _unescape_astral(json: str) -> str:
 
     All other escapes and quotes are escaped once more, and the result is read as one JSON string.
     """
-    guarded = f"replace({json}, {literal(r'\\')}, {literal(r'\\')})"
+    guarded = f"replace({json}, {literal(_BACKSLASH * 2)}, {literal(_BACKSLASH_ESCAPE * 2)})"
     escaped = f"regexp_replace({guarded}, {literal(_QUOTE_OR_OTHER_ESCAPE)}, {literal(r'\\$0')})"
     return f"""from_json('["' || {escaped} || '"]', 'array<string>')[0]"""
