@@ -1,6 +1,7 @@
 """The command line: one subcommand per job, all working on one warehouse."""
 
 import argparse
+import logging
 import sys
 import uuid
 from collections.abc import Callable, Sequence
@@ -39,6 +40,8 @@ type Command = Callable[[Warehouse, argparse.Namespace], int]
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a file, check or table failed, and 2 if the job was refused."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig()
+    logging.getLogger("driftwell").setLevel(logging.INFO)
     try:
         return options.command(Warehouse(build_session(), options.warehouse), options)
     except DriftwellError as error:

@@ -13,7 +13,8 @@ from driftwell.operators.frames import named
 from driftwell.operators.latest import group_by_key
 from driftwell.plans.weather import REVISION_RANK, SLOT, all_present, typed_rows
 from driftwell.tables.merge import merge_days
-from driftwell.tables.warehouse import BatchId, Warehouse
+from driftwell.tables.versions import BatchId
+from driftwell.tables.warehouse import Warehouse
 
 WATCH_TABLE = "staging.alert_watch"
 ALERTS_TABLE = "marts.weather_alerts"
@@ -37,7 +38,7 @@ def update_alerts(warehouse: Warehouse, raw: DataFrame, batch: BatchId | None =
     """Take in raw rows, in any order and with any repeats, and rewrite the alerts of the days they touch."""
     watch = warehouse.table(WATCH_TABLE)
     days = merge_days(watch, _combined(_observations(raw)), _combined, _DAY, batch)
-    warehouse.table(ALERTS_TABLE).overwrite(_alerts(watch.read(days)), day=_DAY, days=days, batch=batch)
+    warehouse.table(ALERTS_TABLE).replace_days(_alerts(watch.read(days)), _DAY, batch)
 
 
 def _observations(raw: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from driftwell.errors import EmptyBatch
 from driftwell.operators.schemas import TABLE_TYPES, column_types
 from driftwell.sources.csv_files import read_csv_files
 from driftwell.sources.json_files import read_json_files
-from driftwell.tables.warehouse import Receipt, Table
+from driftwell.tables.table import Receipt, Table
 
 
 def load_csv_folder(

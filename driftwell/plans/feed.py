@@ -19,7 +19,9 @@ from driftwell.sources.forecast_service import ForecastService, build_requests
 from driftwell.sources.text_batch import MAX_COLUMNS
 from driftwell.tables.history import RETENTION_DAYS
 from driftwell.tables.maintenance import compact, expire
-from driftwell.tables.warehouse import LOAD_COLUMN, BatchId, Receipt, Table, Warehouse
+from driftwell.tables.table import Receipt, Table
+from driftwell.tables.versions import LOAD_COLUMN, BatchId
+from driftwell.tables.warehouse import Warehouse
 
 REJECTS_TABLE = "audit.forecast_rejects"
 REJECT_COLUMNS = ("fetch_id", "location_id", "fetched_at", "http_status", "reason")

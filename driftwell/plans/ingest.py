@@ -25,7 +25,9 @@ from driftwell.sources.uploads import (
     uploads_from_files,
     with_inferred_fields,
 )
-from driftwell.tables.warehouse import DEFAULT_NAMESPACE, LOAD_COLUMN, BatchId, Table, Warehouse
+from driftwell.tables.table import Table
+from driftwell.tables.versions import LOAD_COLUMN, BatchId
+from driftwell.tables.warehouse import DEFAULT_NAMESPACE, Warehouse
 
 RECEIPTS_TABLE = "audit.upload_receipts"
 REJECTS_TABLE = "audit.upload_rejects"

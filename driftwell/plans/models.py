@@ -16,7 +16,8 @@ from driftwell.plans.weather import (
 )
 from driftwell.session import cached, concurrently
 from driftwell.tables.merge import merge_days
-from driftwell.tables.warehouse import BatchId, Day, Warehouse
+from driftwell.tables.versions import BatchId, Day
+from driftwell.tables.warehouse import Warehouse
 
 SOURCE_VIEW = "raw_weather_events"
 STAGING_VIEW = "stg_weather"
@@ -80,7 +81,7 @@ def refresh_daily(warehouse: Warehouse, hours: DataFrame, batch: BatchId | None
     """
     days = merge_hours(warehouse, hours, batch)
     figures = daily_figures(warehouse.table(HOURLY_TABLE).read(days))
-    warehouse.table(LIVE_DAILY_TABLE).overwrite(figures, day="event_date", days=days, batch=batch)
+    warehouse.table(LIVE_DAILY_TABLE).replace_days(figures, "event_date", batch)
     return days
 
 

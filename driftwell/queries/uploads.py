@@ -6,7 +6,8 @@ from driftwell.operators.schemas import schema_of
 from driftwell.plans import ingest, upload_insights
 from driftwell.sources import uploads
 from driftwell.sources.dataset import read_dataset
-from driftwell.tables.warehouse import DEFAULT_NAMESPACE, LOAD_COLUMN, Warehouse
+from driftwell.tables.versions import LOAD_COLUMN
+from driftwell.tables.warehouse import DEFAULT_NAMESPACE, Warehouse
 
 # The columns that readers of the default table rely on.
 EVENT_COLUMNS = {

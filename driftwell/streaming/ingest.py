@@ -11,7 +11,8 @@ from driftwell.sources.forecast_payloads import RESPONSES_SCHEMA
 from driftwell.sources.uploads import UPLOADS_SCHEMA
 from driftwell.streaming.runner import Landing, start_stream
 from driftwell.tables.merge import merge_days
-from driftwell.tables.warehouse import BatchId, Warehouse
+from driftwell.tables.versions import BatchId
+from driftwell.tables.warehouse import Warehouse
 
 HEALTH_TABLE = "audit.feed_health"
 

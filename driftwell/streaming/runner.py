@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from driftwell.files import Files
 from driftwell.session import scratch_scope
-from driftwell.tables.warehouse import BatchId
+from driftwell.tables.versions import BatchId
 
 DEFAULT_INTERVAL = "5 minutes"
 

@@ -9,7 +9,8 @@ from driftwell.plans.models import merge_hours, refresh_daily
 from driftwell.plans.weather import RAW_TABLE, staged_hours
 from driftwell.streaming.runner import Landing, start_stream
 from driftwell.tables.merge import append_unseen
-from driftwell.tables.warehouse import BatchId, Warehouse
+from driftwell.tables.versions import BatchId
+from driftwell.tables.warehouse import Warehouse
 
 RAW_SCHEMA = """event_time string, temperature_2m double, relative_humidity_2m long, wind_speed_10m double,
     precipitation double, weather_code long, surface_pressure double, latitude double, longitude double,

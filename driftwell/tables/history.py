@@ -16,7 +16,8 @@ from driftwell.functions.times import clock_millis, utc_clock
 from driftwell.operators.frames import broadcast_if_small, named
 from driftwell.operators.sequences import Sequences, probe
 from driftwell.session import materialize
-from driftwell.tables.warehouse import HISTORY_SCHEMA, LOAD_COLUMN, Table, Version
+from driftwell.tables.table import HISTORY_SCHEMA, Table
+from driftwell.tables.versions import LOAD_COLUMN, Version
 
 COMMIT_ORDER = ("timestamp_ms", "snapshot_id")
 NEWEST_LOAD = f"max({struct_of(COMMIT_ORDER)})"

@@ -16,7 +16,9 @@ from driftwell.files import Files, Usage
 from driftwell.operators.frames import MEGABYTE, report_frame, write_counted
 from driftwell.session import concurrently
 from driftwell.tables.history import NEWEST_LOAD, RETENTION_DAYS, snapshot_outcome
-from driftwell.tables.warehouse import HISTORY_SCHEMA, Table, Version, Warehouse, day_of
+from driftwell.tables.table import HISTORY_SCHEMA, Table
+from driftwell.tables.versions import Version, day_of
+from driftwell.tables.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -64,6 +66,7 @@ def compact(table: Table) -> Compaction | None:
         raise CommitFailed(f"Compaction of {table.name} wrote {written_rows} of {expected_rows} rows")
     table.commit(lambda latest: replace(latest, data=_swapped(latest.data, chosen, written)))
     files_written = sum(_usage(table, folder).files for folder in written)
+    log.info("Rewrote %d files of %s as %d", file_count, table.name, files_written)
     return Compaction(files_before, file_count, files_before - file_count + files_written)
 
 

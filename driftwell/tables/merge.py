@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from driftwell.functions.syntax import column_list, struct_of
 from driftwell.operators.frames import named
 from driftwell.session import cached
-from driftwell.tables.warehouse import BatchId, Day, Table, day_of
+from driftwell.tables.table import Table
+from driftwell.tables.versions import BatchId, Day
 
 
 def merge_days(
@@ -22,12 +23,13 @@ def merge_days(
     `incoming` has the table's columns and one row per key. `combine` reduces stored and incoming rows together
     to one row per key. `day` is a SQL expression that gives a key's date.
     """
-    if not table.exists():
-        table.overwrite(incoming, day=day, batch=batch)
-        return [day_of(folder) for folder in table.version().data]
+    version = table.version()
+    if not version.data:
+        return table.replace_days(incoming, day, batch, read_at=version)
     with cached(incoming):
         days = _days_of(incoming, day)
-        table.overwrite(combine(table.read(days).unionByName(incoming)), day=day, days=days, batch=batch)
+        stored = table.read_folders(version.folders_of(days), version.schema)
+        table.replace_days(combine(stored.unionByName(incoming)), day, batch, read_at=version)
     return days
 
 

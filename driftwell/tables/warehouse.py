@@ -1,300 +1,15 @@
-"""Tables of plain Parquet folders.
+"""The catalog of tables: <root>/<namespace>.db/<table>.tbl."""
 
-Spark writes every change into a new folder. A small JSON file then names the schema and the folders that make
-up the table, and readers follow the newest such file. A job that stops midway therefore leaves nothing visible,
-and nothing is ever overwritten or deleted.
-
-    <root>/<namespace>.db/<table>.tbl/data/<write id>/      rows
-                                      history/<write id>/   (snapshot_id, timestamp_ms) per load
-                                      versions/<n>.json
-"""
-
-import json
-import secrets
-import uuid
-from bisect import bisect_left
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from datetime import datetime
-from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
-from driftwell.errors import CommitFailed, SchemaConflict, UnknownTable
 from driftwell.files import Files
 from driftwell.functions.syntax import quoted
-from driftwell.functions.times import clock_millis
-from driftwell.operators.frames import empty_frame, named, write_counted
-from driftwell.operators.schemas import Drift, column_types, evolve, fold_types, measure_drift, schema_of
-from driftwell.session import concurrently, scratch_folder
+from driftwell.session import scratch_folder
+from driftwell.tables.table import Table
 
 DEFAULT_NAMESPACE = "raw"
-LOAD_COLUMN = "_snapshot_id"
-HISTORY_SCHEMA = schema_of([("snapshot_id", "long"), ("timestamp_ms", "long")])
-COMMIT_ATTEMPTS = 5
-
-_DAY_COLUMN = "_day"
-_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
-
-# A date as yyyy-MM-dd, or None for the rows that have none.
-type Day = str | None
-
-
-class BatchId(NamedTuple):
-    """A stream's micro-batch. A table remembers the last one it took, so a replay changes nothing."""
-
-    stream: str
-    number: int
-
-
-@dataclass(frozen=True)
-class Receipt:
-    """The outcome of an append. `drift` is measured before new columns are added, and is None for a new table."""
-
-    table: str
-    rows_written: int
-    columns: list[str]
-    drift: Drift | None = None
-    snapshot_id: int | None = None
-
-
-@dataclass(frozen=True)
-class Version:
-    """What a table consists of. Number 0 is the table before its first write."""
-
-    number: int = 0
-    columns: dict[str, str] = field(default_factory=dict)
-    load_column: str = LOAD_COLUMN
-    day: str | None = None
-    data: list[str] = field(default_factory=list)
-    history: list[str] = field(default_factory=list)
-    expired: list[str] = field(default_factory=list)
-    batches: dict[str, int] = field(default_factory=dict)
-
-    @property
-    def schema(self) -> StructType:
-        return schema_of(self.columns.items())
-
-    @property
-    def stored_schema(self) -> StructType:
-        """The schema with the column that ties each row to its load."""
-        return schema_of({**self.columns, self.load_column: "long"}.items())
-
-    def holds(self, batch: BatchId | None) -> bool:
-        return batch is not None and self.batches.get(batch.stream, -1) >= batch.number
-
-    def folders_of(self, days: Collection[Day] | None) -> list[str]:
-        """The data folders of the given days, or all of them."""
-        if days is None:
-            return self.data
-        if self.data and self.day is None:
-            raise ValueError("The table is not stored by day")
-        wanted = set(days)
-        return [folder for folder in self.data if day_of(folder) in wanted]
-
-
-def day_of(folder: str) -> Day:
-    """The day that a folder of a table stored by day holds."""
-    name = folder.rpartition("=")[2]
-    return None if name == _NULL_DAY else name
-
-
-class Table:
-    """A handle on a table, which need not exist yet. Frames read from it keep seeing the version they began on."""
-
-    def __init__(self, spark: SparkSession, name: str, folder: str):
-        self.spark = spark
-        self.name = name
-        self.folder = folder
-        self._files = Files(spark, folder)
-
-    def version(self, before: BatchId | None = None) -> Version:
-        """The newest version, or the newest that does not yet hold the batch `before`."""
-        for number in range(self._newest_number(), 0, -1):
-            version = Version(**json.loads(self._files.read_text(self._version_path(number))))
-            if not version.holds(before):
-                return version
-        return Version()
-
-    def exists(self) -> bool:
-        return self._files.exists(self._version_path(1))
-
-    def require(self) -> Version:
-        """The newest version of a table that must exist."""
-        version = self.version()
-        if not version.number:
-            raise UnknownTable(f"Table {self.name} does not exist")
-        return version
-
-    def read(self, days: Collection[Day] | None = None, with_load: bool = False) -> DataFrame:
-        """All rows, or those of some days. Rows written before a column was added read null in it."""
-        version = self.require()
-        return self.read_folders(version.folders_of(days), version.stored_schema if with_load else version.schema)
-
-    def history(self) -> DataFrame:
-        """One row per load that has not expired: snapshot_id, timestamp_ms and the table's full_name."""
-        return self.read_folders(self.require().history, HISTORY_SCHEMA).withColumn("full_name", F.lit(self.name))
-
-    def append(
-        self,
-        rows: DataFrame,
-        *,
-        clock: datetime | None = None,
-        day: str | None = None,
-        batch: BatchId | None = None,
-    ) -> Receipt:
-        """Append rows as one load, creating the table or adding columns as needed. Zero rows are a load too.
-
-        `day`, a SQL expression that gives a date, makes a new table keep one folder per day.
-        """
-        if LOAD_COLUMN in (name.lower() for name in rows.columns):
-            raise SchemaConflict(f"The column name {LOAD_COLUMN} is reserved")
-        snapshot_id = secrets.randbits(63)
-        load = self.spark.range(1, numPartitions=1).select(
-            *named(snapshot_id=f"{snapshot_id}L", timestamp_ms=f"{clock_millis(clock)}L")
-        )
-        stamped = rows.withColumn(LOAD_COLUMN, F.expr(f"{snapshot_id}L"))
-        return replace(self.append_loads(stamped, load, day=day, batch=batch), snapshot_id=snapshot_id)
-
-    def append_loads(
-        self, rows: DataFrame, loads: DataFrame, *, day: str | None = None, batch: BatchId | None = None
-    ) -> Receipt:
-        """Append many loads in one write. Each row names its load in LOAD_COLUMN, and `loads` is their history."""
-        start = self.version()
-        rows = fold_types(rows)
-        offered = StructType([column for column in rows.schema if column.name != LOAD_COLUMN])
-        if start.holds(batch):
-            return Receipt(self.name, 0, offered.names)
-        if start.load_column in offered.names:
-            raise SchemaConflict(f"Column {start.load_column!r} of {self.name} is filled in by each load")
-        day = start.day if start.number else day
-
-        def evolved(version: Version) -> Version:
-            return replace(version, columns=column_types(evolve(version.schema, offered)), day=day)
-
-        target = evolved(start)
-        aligned = rows.withColumnRenamed(LOAD_COLUMN, start.load_column).to(target.stored_schema)
-        (data, count), history = concurrently(
-            self.spark, [lambda: self.write_rows(aligned, day), lambda: self.write_history(loads)]
-        )
-
-        def with_loads(latest: Version) -> Version:
-            grown = evolved(latest)
-            if not target.columns.items() <= grown.columns.items():
-                raise CommitFailed(f"Another writer gave a new column of {self.name} a different type")
-            return replace(grown, data=latest.data + data, history=[*latest.history, history])
-
-        self.commit(with_loads, batch)
-        drift = measure_drift(start.schema, offered) if start.number else None
-        return Receipt(self.name, count, offered.names, drift)
-
-    def overwrite(
-        self,
-        rows: DataFrame,
-        *,
-        day: str | None = None,
-        days: Collection[Day] | None = None,
-        batch: BatchId | None = None,
-    ) -> None:
-        """Replace the whole table, or only the given `days` of one stored by the date expression `day`."""
-        start = self.version()
-        if start.holds(batch):
-            return
-        rows = fold_types(rows)
-        schema = evolve(StructType() if days is None else start.schema, rows.schema)
-        data, _ = self.write_rows(rows.to(schema), day)
-        if days is not None and not {day_of(folder) for folder in data} <= set(days):
-            raise CommitFailed(f"Some rows for {self.name} lie outside the days being replaced")
-
-        def with_rows(latest: Version) -> Version:
-            if days is None:
-                return Version(columns=column_types(schema), day=day, data=data, batches=latest.batches)
-            replaced = set(latest.folders_of(days))
-            if replaced != set(start.folders_of(days)):
-                raise CommitFailed(f"Another writer changed the same days of {self.name}")
-            kept = [folder for folder in latest.data if folder not in replaced]
-            return replace(latest, columns=column_types(schema), day=day, data=kept + data)
-
-        self.commit(with_rows, batch)
-
-    def adopt(self, path: str, loads: DataFrame, load_column: str = "snapshot_id") -> None:
-        """Create the table from existing Parquet files, which stay where they are and are never changed."""
-        rows = self.spark.read.parquet(path)
-        folded = fold_types(rows)
-        data = [Files(self.spark, path).qualified(path)] if folded is rows else self.write_rows(folded)[0]
-        first = Version(
-            columns=column_types(folded.schema),
-            load_column=load_column,
-            data=data,
-            history=[self.write_history(loads)],
-        )
-
-        def created(latest: Version) -> Version:
-            if latest.number:
-                raise CommitFailed(f"Table {self.name} already exists")
-            return first
-
-        self.commit(created)
-
-    @staticmethod
-    def new_folder(kind: str) -> str:
-        return f"{kind}/{uuid.uuid4().hex}"
-
-    def path_of(self, folder: str) -> str:
-        """Where a folder of a version lies. Only adopted ones are recorded with a scheme."""
-        return folder if ":" in folder else f"{self.folder}/{folder}"
-
-    def read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*map(self.path_of, folders))
-
-    def write_rows(self, rows: DataFrame, day: str | None = None) -> tuple[list[str], int]:
-        """Write rows into new folders, unseen until committed, and count them in the same pass."""
-        folder = self.new_folder("data")
-        if day:
-            # Rebalancing gives a quiet day one file and splits a busy day among many tasks.
-            rows = rows.withColumn(_DAY_COLUMN, F.expr(day)).hint("rebalance", _DAY_COLUMN)
-        (count,) = write_counted(rows, self.path_of(folder), ["true"], partition_by=_DAY_COLUMN if day else None)
-        if day:
-            names = self._files.names(self.path_of(folder))
-            return [f"{folder}/{name}" for name in names if name.startswith(_DAY_COLUMN)], count
-        return [folder] if count else [], count
-
-    def write_history(self, loads: DataFrame) -> str:
-        folder = self.new_folder("history")
-        loads.to(HISTORY_SCHEMA).write.parquet(self.path_of(folder))
-        return folder
-
-    def commit(self, change: Callable[[Version], Version], batch: BatchId | None = None) -> None:
-        """Apply a change to the newest version and publish the result by renaming one file into place."""
-        self._files.make_folder(f"{self.folder}/versions")
-        for _ in range(COMMIT_ATTEMPTS):
-            latest = self.version()
-            batches = {**latest.batches, batch.stream: batch.number} if batch else latest.batches
-            version = replace(change(latest), number=latest.number + 1, batches=batches)
-            draft = f"{self.folder}/draft-{uuid.uuid4().hex}.json"
-            self._files.write_text(draft, json.dumps(asdict(version)))
-            if self._files.rename(draft, self._version_path(version.number)):
-                return
-        raise CommitFailed(f"Other writers keep changing {self.name}")
-
-    def _newest_number(self) -> int:
-        """Versions are numbered without gaps, so a few look-ups find the newest among any number of them."""
-
-        def is_free(number: int) -> bool:
-            return not self._files.exists(self._version_path(number))
-
-        limit = 1
-        while not is_free(limit):
-            limit *= 2
-        return bisect_left(range(limit), True, lo=limit // 2 + 1, key=is_free) - 1
-
-    def _version_path(self, number: int) -> str:
-        return f"{self.folder}/versions/{number:010d}.json"
 
 
 class Warehouse:

@@ -18,7 +18,8 @@ def spark():
         # Clocks go forward here on 10 March 2024, so any use of the session's zone shows in the results.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    # Two attempts per task, so that a test can lose one.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

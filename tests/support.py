@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from driftwell.sources.forecast_payloads import RESPONSES_SCHEMA
 from driftwell.sources.uploads import UPLOADS_SCHEMA
 from driftwell.streaming.weather import RAW_SCHEMA
-from driftwell.tables.warehouse import Table
+from driftwell.tables.table import Table
 from tests.lakes import connect
 
 START = datetime(2024, 3, 1)

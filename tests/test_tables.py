@@ -3,6 +3,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark import TaskContext
 
 from driftwell.errors import CommitFailed, SchemaConflict, UnknownSnapshot, UnknownTable
 from driftwell.operators.latest import keep_latest
@@ -12,7 +13,9 @@ from driftwell.tables import maintenance
 from driftwell.tables.history import table_as_of_snapshot, table_as_of_time
 from driftwell.tables.maintenance import compact, expire, sweep
 from driftwell.tables.merge import merge_days
-from driftwell.tables.warehouse import BatchId, Table, Warehouse
+from driftwell.tables.table import Table
+from driftwell.tables.versions import BatchId
+from driftwell.tables.warehouse import Warehouse
 from tests.support import START, assert_same_rows, column, frame, stopping_before_commit
 
 
@@ -53,6 +56,17 @@ def test_refused_and_stopped_appends_change_nothing(spark, warehouse):
     assert_same_rows(table.read(), [(0,)])
 
 
+def test_a_task_lost_midway_doubles_neither_rows_nor_their_count(spark, warehouse):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    table = warehouse.table("events")
+    receipt = table.append(spark.range(0, 50_000, 1, 2).mapInArrow(fail_once, "id long"))
+    assert receipt.rows_written == table.read().count() == table.read().distinct().count() == 50_000
+
+
 def test_a_batch_is_taken_once_per_stream(spark, warehouse):
     table = warehouse.table("events")
     batches = [BatchId("a", 0), BatchId("a", 0), BatchId("b", 0), BatchId("a", 1)]
@@ -204,3 +218,15 @@ def test_a_merge_rewrites_only_the_days_it_touches(spark, warehouse):
     assert set(merge((tuesday, 2), (None, 2))) == {str(tuesday), None}
     assert_same_rows(table.read(), [(monday, 1), (tuesday, 5), (None, 2)])
     assert table.read([str(monday)]).inputFiles() == monday_files
+
+
+def test_a_merge_that_was_overtaken_is_refused(spark, warehouse):
+    def merge(table: Table, count: int) -> None:
+        incoming = frame(spark, "day date, count long", [(date(2024, 3, 4), count)])
+        merge_days(table, incoming, lambda both: both.groupBy("day").sum().toDF("day", "count"), "day")
+
+    slow = warehouse.table("days")
+    merge(slow, 1)
+    with during_next_write(slow, lambda: merge(warehouse.table("days"), 10)), pytest.raises(CommitFailed):
+        merge(slow, 100)
+    assert column(slow.read(), "count") == [11]

@@ -11,7 +11,7 @@ from driftwell.plans import ingest
 from driftwell.queries import uploads as queries
 from driftwell.sources.dataset import dataset_path, read_dataset
 from driftwell.sources.uploads import parse_uploads
-from driftwell.tables.warehouse import LOAD_COLUMN
+from driftwell.tables.versions import LOAD_COLUMN
 from tests import plain_uploads
 from tests.support import assert_same_rows, column, upload, uploads
 
