@@ -10,28 +10,28 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from driftwell.errors import DriftwellError
-from driftwell.operators.profile import PREVIEW_ROWS, preview, profile_columns
+from driftwell.operators.profile import PREVIEW_LIMITS, PREVIEW_ROWS, preview, profile_columns
 from driftwell.plans import bulk, dashboard, feed, ingest, models
 from driftwell.plans.weather import RAW_TABLE
 from driftwell.session import build_session
 from driftwell.sources.forecast_service import LiveService
 from driftwell.sources.uploads import DEFAULT_TABLE
-from driftwell.streaming.ingest import follow_feed_health, follow_forecasts, follow_uploads
+from driftwell.streaming import ingest as streams
+from driftwell.streaming import weather as weather_streams
 from driftwell.streaming.runner import DEFAULT_INTERVAL, Landing
-from driftwell.streaming.weather import follow_alerts, follow_daily_figures, follow_latest_hours, follow_without_repeats
 from driftwell.tables import history, maintenance
 from driftwell.tables.warehouse import DEFAULT_NAMESPACE, Warehouse
 
 SHOWN_ROWS = 2_000
 
 STREAMS = {
-    "forecasts": follow_forecasts,
-    "uploads": follow_uploads,
-    "feed-health": follow_feed_health,
-    "latest-hours": follow_latest_hours,
-    "daily": follow_daily_figures,
-    "without-repeats": follow_without_repeats,
-    "alerts": follow_alerts,
+    "forecasts": streams.follow_forecasts,
+    "uploads": streams.follow_uploads,
+    "feed-health": streams.follow_feed_health,
+    "latest-hours": weather_streams.follow_latest_hours,
+    "daily": weather_streams.follow_daily_figures,
+    "without-repeats": weather_streams.follow_without_repeats,
+    "alerts": weather_streams.follow_alerts,
 }
 
 type Command = Callable[[Warehouse, argparse.Namespace], int]
@@ -55,6 +55,12 @@ def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> int:
     return _show(receipts, failure="status != 'loaded'")
 
 
+def _watch(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    """Keep loading the CSV and JSON files that are dropped into a folder."""
+    streams.follow_files(warehouse, _landing(options), options.namespace, options.table).awaitTermination()
+    return 0
+
+
 def _load(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Load a folder of large files as one batch."""
     load_folder = bulk.load_json_folder if options.format == "json" else bulk.load_csv_folder
@@ -73,6 +79,13 @@ def _poll(warehouse: Warehouse, options: argparse.Namespace) -> int:
     return _show(feed.poll_report(locations, responses).groupBy("outcome").count())
 
 
+def _feed(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    """Poll every location now and then every five minutes, and load the answers."""
+    locations, service = warehouse.spark.read.parquet(options.locations), LiveService(options.url)
+    streams.follow_service(warehouse, locations, service, options.checkpoint, options.interval).awaitTermination()
+    return 0
+
+
 def _build(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Build the staging view and the daily table, and run the data checks."""
     if options.responses:
@@ -97,8 +110,7 @@ def _maintain(warehouse: Warehouse, options: argparse.Namespace) -> int:
 
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Follow a landing folder of Parquet files."""
-    landing = Landing(options.landing, options.checkpoint, None if options.once else options.interval)
-    STREAMS[options.job](warehouse, landing).awaitTermination()
+    STREAMS[options.job](warehouse, _landing(options)).awaitTermination()
     return 0
 
 
@@ -145,6 +157,10 @@ def _unused(warehouse: Warehouse, options: argparse.Namespace) -> int:
     return 0
 
 
+def _landing(options: argparse.Namespace) -> Landing:
+    return Landing(options.landing, options.checkpoint, None if options.once else options.interval)
+
+
 def _show(rows: DataFrame, failure: str | None = None) -> int:
     rows.show(SHOWN_ROWS, truncate=False)
     return int(failure is not None and not rows.where(failure).isEmpty())
@@ -155,26 +171,35 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--warehouse", required=True, help="root folder of the tables, on any Hadoop file system")
     commands = parser.add_subparsers(required=True)
 
-    def add(name: str, command: Command) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+    target, service, landing = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    target.add_argument("--namespace", default=DEFAULT_NAMESPACE)
+    target.add_argument("--table", default=DEFAULT_TABLE)
+    service.add_argument("locations", help="Parquet with location_id, latitude and longitude")
+    service.add_argument("--url", required=True, help="address of the forecast service")
+    landing.add_argument("landing")
+    landing.add_argument("--checkpoint", required=True)
+    landing.add_argument("--interval", default=DEFAULT_INTERVAL)
+    landing.add_argument("--once", action="store_true", help="work off the files that are there, then stop")
+
+    def add(name: str, command: Command, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, parents=shared, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         return subparser
 
-    sub = add("ingest", _ingest)
-    sub.add_argument("paths", nargs="+")
-    sub.add_argument("--namespace", default=DEFAULT_NAMESPACE)
-    sub.add_argument("--table", default=DEFAULT_TABLE)
+    add("ingest", _ingest, target).add_argument("paths", nargs="+")
+    add("watch", _watch, landing, target)
 
     sub = add("load", _load)
     sub.add_argument("format", choices=["csv", "json"])
     sub.add_argument("path")
     sub.add_argument("table")
 
-    sub = add("poll", _poll)
-    sub.add_argument("locations", help="Parquet with location_id, latitude and longitude")
-    sub.add_argument("--url", required=True, help="address of the forecast service")
-    sub.add_argument("--landing", help="write the responses here instead of loading them")
+    add("poll", _poll, service).add_argument("--landing", help="write the responses here instead of loading them")
+    sub = add("feed", _feed, service)
+    sub.add_argument("--checkpoint", required=True)
+    sub.add_argument("--interval", default=DEFAULT_INTERVAL)
 
+    add("stream", _stream, landing).add_argument("--job", choices=STREAMS, required=True)
     add("build", _build).add_argument("--responses", help="Parquet of forecast responses to load first")
     add("report", _report).add_argument("view", choices=["figures", "temperature", "precipitation"])
 
@@ -182,13 +207,6 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--clock", type=datetime.fromisoformat)
     sub.add_argument("--retention-days", type=float, default=history.RETENTION_DAYS)
 
-    sub = add("stream", _stream)
-    sub.add_argument("job", choices=STREAMS)
-    sub.add_argument("landing")
-    sub.add_argument("checkpoint")
-    sub.add_argument("--interval", default=DEFAULT_INTERVAL)
-    sub.add_argument("--once", action="store_true", help="work off the files that are there, then stop")
-
     add("tables", _tables).add_argument("namespace", nargs="?")
     add("unused", _unused).add_argument("namespace", nargs="?")
     add("sql", _sql).add_argument("query")
@@ -197,7 +215,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = add("preview", _preview)
     sub.add_argument("table")
-    sub.add_argument("--limit", type=int, default=PREVIEW_ROWS)
+    sub.add_argument("--limit", type=int, choices=PREVIEW_LIMITS, default=PREVIEW_ROWS, metavar="50..2000")
     past = sub.add_mutually_exclusive_group()
     past.add_argument("--snapshot", type=int)
     past.add_argument("--at", type=datetime.fromisoformat)

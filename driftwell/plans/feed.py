@@ -14,7 +14,13 @@ from driftwell.operators.frames import named, report_frame
 from driftwell.plans.models import DAILY_TABLE, build_and_check_models
 from driftwell.plans.weather import RAW_TABLE
 from driftwell.session import cached, concurrently, materialize
-from driftwell.sources.forecast_payloads import HOURLY_VARIABLES, TIME_VARIABLE, hourly_rows, parse_responses
+from driftwell.sources.forecast_payloads import (
+    FEED_COLUMNS,
+    HOURLY_VARIABLES,
+    TIME_VARIABLE,
+    hourly_rows,
+    parse_responses,
+)
 from driftwell.sources.forecast_service import ForecastService, build_requests
 from driftwell.sources.text_batch import MAX_COLUMNS
 from driftwell.tables.history import RETENTION_DAYS
@@ -25,11 +31,6 @@ from driftwell.tables.warehouse import Warehouse
 
 REJECTS_TABLE = "audit.forecast_rejects"
 REJECT_COLUMNS = ("fetch_id", "location_id", "fetched_at", "http_status", "reason")
-FEED_COLUMNS = (
-    *("fetch_id", "slot_no", "event_time"),
-    *HOURLY_VARIABLES,
-    *("latitude", "longitude", "timezone", "fetched_at"),
-)
 NIGHTLY_SCHEMA = "run_at timestamp_ntz, loads_added long, loads_expired long, loads_kept long, table_rows long"
 
 

@@ -4,6 +4,7 @@ Uploads take effect in order of received_at, then upload_id. All of them are par
 anything is written, and each table then takes its accepted files in one write, as one load per file.
 """
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
@@ -21,8 +22,8 @@ from driftwell.sources.uploads import (
     DEFAULT_TABLE,
     TARGET,
     cell_texts,
+    files_as_uploads,
     parse_uploads,
-    uploads_from_files,
     with_inferred_fields,
 )
 from driftwell.tables.table import Table
@@ -79,7 +80,8 @@ def load_files(
     warehouse: Warehouse, paths: Sequence[str], namespace: str = DEFAULT_NAMESPACE, table: str = DEFAULT_TABLE
 ) -> DataFrame:
     """Load CSV and JSON files into one table, oldest first, and return their receipts."""
-    return load_uploads(warehouse, uploads_from_files(warehouse.spark, paths, namespace, table))
+    files = warehouse.spark.read.format("binaryFile").load(list(paths))
+    return load_uploads(warehouse, files_as_uploads(files, namespace, table, delivery=uuid.uuid4().hex))
 
 
 def rehearse(uploads: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from driftwell.plans import feed, feed_health
 from driftwell.plans.weather import RAW_TABLE
 from driftwell.sources.dataset import dataset_path, read_dataset, read_log
-from driftwell.sources.forecast_payloads import parse_responses, variable_readings
+from driftwell.sources.forecast_payloads import FEED_COLUMNS, parse_responses, variable_readings
 from driftwell.sources.forecast_service import ForecastService, RecordedService
 from driftwell.tables.warehouse import Warehouse
 
@@ -19,7 +19,7 @@ def forecast_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new raw table filled with the hours of all good responses."""
     warehouse = Warehouse.temporary(spark)
     feed.load_responses(warehouse, _responses(spark, data_dir))
-    return warehouse.table(RAW_TABLE).read().select(*feed.FEED_COLUMNS)
+    return warehouse.table(RAW_TABLE).read().select(*FEED_COLUMNS)
 
 
 def forecast_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

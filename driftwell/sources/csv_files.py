@@ -17,17 +17,18 @@ from driftwell.files import reader_path
 from driftwell.functions import csv_text
 from driftwell.functions.inference import csv_evidence, inferred_type
 from driftwell.functions.numbers import finite
-from driftwell.functions.syntax import quoted
-from driftwell.operators.frames import MEGABYTE, broadcast_if_small, named, report_frame, with_computed
+from driftwell.functions.syntax import literal, quoted
+from driftwell.operators.frames import MEGABYTE, named, with_computed
 from driftwell.operators.schemas import fold_types
-from driftwell.session import materialize
-from driftwell.sources.csv_records import as_records, cut_records, stitch_records
+from driftwell.sources.csv_records import cut_records, read_lines, stitch_records
 from driftwell.sources.text_batch import places, text_schema, typed_batch
 
 RECORDS_PER_FILE = 250_000
 WHOLE_FILE_BYTES = 64 * MEGABYTE
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Spark's reader drops NUL characters inside quotes, ends a record at a lone carriage return and skips blank lines.
+_SUITS_READER = r"NOT contains(record, char(0)) AND NOT contains(record, '\r') AND record RLIKE r'[^\x00- ]'"
 
 
 def write_csv_files(rows: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> None:
@@ -76,9 +77,8 @@ def read_csv_files(
 def _read_by_header(spark: SparkSession, path: str) -> list[DataFrame]:
     """Check all files, and return their data records as one frame of text columns per kind of file and header."""
     by_line, small, large = [], [], []
-    for file in _inspect(as_records(spark.read.text(path, recursiveFileLookup=True)), "file_size"):
-        # Spark's reader drops NUL characters inside quotes.
-        if file.is_well_formed and not file.has_nul:
+    for file in _inspect(read_lines(spark, [path]), "file_size"):
+        if file.is_well_formed and file.suits_reader:
             by_line.append(file)
         else:
             (small if file.file_size <= WHOLE_FILE_BYTES else large).append(file)
@@ -93,9 +93,8 @@ def _read_by_header(spark: SparkSession, path: str) -> list[DataFrame]:
     if large:
         records = stitch_records(spark, _paths(large))
         for header, files in _validated(_inspect(records)).items():
-            starts = report_frame(spark, [file.asDict() for file in files], "path string, header_position long")
-            data = records.join(broadcast_if_small(materialize(starts)), "path").where("position > header_position")
-            groups.append(_split(data, header))
+            paths = ", ".join(literal(file.path) for file in files)
+            groups.append(_split(records.where(f"position > 0 AND path IN ({paths})"), header))
     return groups
 
 
@@ -103,9 +102,8 @@ def _inspect(records: DataFrame, *file_columns: str) -> list[Row]:
     """One row of findings per file: no more rows than Spark's own listing of the files has."""
     findings = named(
         header=csv_text.fields("min_by(record, position)"),
-        header_position="min(position)",
         is_well_formed=f"bool_and({csv_text.is_well_formed('record')})",
-        has_nul="bool_or(contains(record, char(0)))",
+        suits_reader=f"bool_and({_SUITS_READER})",
         widest=f"max({csv_text.field_count('record')})",
     )
     return sorted(records.where("record != ''").groupBy("path", *file_columns).agg(*findings).collect())

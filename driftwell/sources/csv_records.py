@@ -1,30 +1,28 @@
-"""The records of CSV files whose quoted fields hold line breaks, as rows of path, position and record."""
+"""The lines and records of CSV files, as rows of path, position and record."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from driftwell.functions import csv_text
-from driftwell.functions.syntax import literal
 from driftwell.operators.frames import named
 from driftwell.operators.sequences import Sequences, probe
 from driftwell.session import materialize
 
-_FINAL_RETURN = literal(r"\r\z")
 
-
-def as_records(lines: DataFrame) -> DataFrame:
-    """Take each line of a text scan as a record."""
-    return lines.selectExpr(
+def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Every line of the files under some paths: as written in `line`, and without its line end in `record`."""
+    return spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_size AS file_size",
         "struct(_metadata.file_block_start AS split, monotonically_increasing_id() AS line) AS position",
-        "value AS record",
+        "value AS line",
+        f"{_without_final_return('value')} AS record",
     )
 
 
 def cut_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """For files small enough to be one string each. A file with broken quoting comes out as a single record."""
+    """Records, numbered from 0, of files small enough to be one string. A file with broken quoting is one record."""
     texts = spark.read.text(list(paths), wholetext=True).selectExpr(
         "_metadata.file_path AS path", f"{csv_text.without_byte_order_mark('value')} AS text"
     )
@@ -33,27 +31,31 @@ def cut_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def stitch_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """For files of any size: their lines are read in parallel, and those of one record are joined up again.
+    """Records, numbered from 0, of files of any size: lines are read in parallel and then joined up.
 
     A line is tried as starting both outside and inside quotes. If it ends alike either way, it settles the state;
     otherwise it keeps the state or flips it. The last settled state and the flips since tell where records end.
     """
     outcomes = named(
-        opens=csv_text.ends_inside_quotes("record"), stays_open=csv_text.ends_inside_quotes("""('"' || record)""")
+        opens=csv_text.ends_inside_quotes("line"), stays_open=csv_text.ends_inside_quotes("""('"' || line)""")
     )
-    lines = materialize(as_records(spark.read.text(list(paths), lineSep="\n")).select("*", *outcomes))
+    lines = materialize(read_lines(spark, paths).select("path", "position", "line", *outcomes))
     files = Sequences(probe(lines), ["path"], ["position"])
 
     flipped = files.scan(lines, running={"flips": ("sum", "int(opens AND NOT stays_open)")})
     settling = "IF(opens = stays_open, struct(position, int(opens) - flips AS base), NULL)"
-    closed = files.scan(flipped, running={"settled": ("max", settling)}).selectExpr(
-        "path", "position", "record", "1 - pmod(coalesce(settled.base, 0) + flips, 2) AS closes"
+    marked = materialize(
+        files.scan(flipped, running={"settled": ("max", settling)})
+        .selectExpr("path", "position", "line", "1 - pmod(coalesce(settled.base, 0) + flips, 2) AS closes")
+        .where(f"closes = 0 OR {_without_final_return('line')} != ''")
     )
-    joined = "array_join(sort_array(collect_list(struct(position, record))).record, '\\n')"
     return materialize(
-        files.scan(materialize(closed), running={"closed": ("sum", "closes")})
+        files.scan(marked, running={"closed": ("sum", "closes")})
         .groupBy("path", *named(record_no="closed - closes"))
-        .agg(*named(record=f"regexp_replace({joined}, {_FINAL_RETURN}, '')"))
-        .where("record != ''")
-        .withColumnRenamed("record_no", "position")
+        .agg(*named(text="array_join(sort_array(collect_list(struct(position, line))).line, '\\n')"))
+        .select("path", *named(position="record_no", record=_without_final_return("text")))
     )
+
+
+def _without_final_return(text: str) -> str:
+    return f"IF(endswith({text}, '\\r'), left({text}, length({text}) - 1), {text})"

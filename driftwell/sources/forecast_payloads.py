@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from driftwell.functions import json_text
 from driftwell.functions.numbers import to_double, to_long
-from driftwell.functions.syntax import let, literal, quoted
+from driftwell.functions.syntax import let, literal
 from driftwell.functions.times import iso_text
 from driftwell.operators.frames import PAYLOAD_SPREAD_BYTES, named, spread, with_computed
 
@@ -26,6 +26,11 @@ HOURLY_VARIABLES = {
     "surface_pressure": "double",
 }
 TIME_VARIABLE = "time"
+FEED_COLUMNS = (
+    *("fetch_id", "slot_no", "event_time"),
+    *HOURLY_VARIABLES,
+    *("latitude", "longitude", "timezone", "fetched_at"),
+)
 
 _PAYLOAD = "struct<latitude string, longitude string, timezone string, hourly {}>"
 
@@ -89,19 +94,13 @@ def hourly_rows(parsed: DataFrame, extra: Mapping[str, tuple[str, str]] | None =
     series = ", ".join(f"coalesce(hourly[{literal(variable)}], array())" for variable in variables)
     stamped = with_computed(parsed.where("reason IS NULL"), stamp=f"concat({iso_text('fetched_at')}, '+00:00')")
     hours = stamped.selectExpr("*", f"inline(arrays_zip(sequence(1, hour_count), {series}))")
-    columns = dict(enumerate(variables.values(), 1))
-    texts = [f"{_text_for(f'`{place}`', kind)} AS text_{place}" for place, (_, kind) in columns.items()]
-    values = [f"{_converted(f'text_{place}', kind)} AS {quoted(name)}" for place, (name, kind) in columns.items()]
-    return hours.selectExpr("*", *texts).selectExpr(
-        "fetch_id",
-        "`0` AS slot_no",
-        *values[: len(usual)],
-        "grid_latitude AS latitude",
-        "grid_longitude AS longitude",
-        "timezone",
-        "stamp AS fetched_at",
-        *values[len(usual) :],
-    )
+    texts, columns = [], {"fetch_id": "fetch_id", "slot_no": "`0`"}
+    for place, (name, kind) in enumerate(variables.values(), 1):
+        texts.append(f"{_text_for(f'`{place}`', kind)} AS text_{place}")
+        columns[name] = _converted(f"text_{place}", kind)
+    columns.update(latitude="grid_latitude", longitude="grid_longitude", timezone="timezone", fetched_at="stamp")
+    names = [*FEED_COLUMNS, *(name for name in columns if name not in FEED_COLUMNS)]
+    return hours.selectExpr("*", *texts).selectExpr(*(columns[name] for name in names)).toDF(*names)
 
 
 def variable_readings(parsed: DataFrame) -> DataFrame:

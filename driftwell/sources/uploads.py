@@ -5,10 +5,7 @@ and payload, the whole file as text. Every file brings its own columns, so it is
 row, with no shuffle. Files too large for a row go through `csv_files` or `json_files` instead.
 """
 
-import secrets
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from driftwell.functions import csv_text, inference, json_text
 from driftwell.functions.syntax import literal
@@ -19,6 +16,7 @@ from driftwell.tables.warehouse import DEFAULT_NAMESPACE
 DEFAULT_TABLE = "events"
 UPLOADS_SCHEMA = """upload_id long, received_at timestamp_ntz, target_namespace string, target_table string,
     file_name string, content_type string, payload string"""
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 TARGET = f"concat(coalesce(target_namespace, '{DEFAULT_NAMESPACE}'), '.', coalesce(target_table, '{DEFAULT_TABLE}'))"
 
@@ -59,26 +57,28 @@ _PROBLEM = f"""CASE
 _STATUS = "CASE WHEN problem IS NULL THEN 'ok' WHEN problem = 'no_data' THEN 'empty' ELSE 'unparsable' END"
 
 
-def uploads_from_files(
-    spark: SparkSession, paths: Sequence[str], namespace: str = DEFAULT_NAMESPACE, table: str = DEFAULT_TABLE
-) -> DataFrame:
-    """Files or folders as uploads to one table, received when last modified. Ids are new on every call."""
-    files = spark.read.format("binaryFile").load(list(paths))
+def files_as_uploads(files: DataFrame, namespace: str, table: str, delivery: str) -> DataFrame:
+    """A binaryFile scan as uploads to one table, received when last modified.
+
+    An upload's id is a hash of its path and the name of the `delivery`, so a file sent again is a new upload.
+    """
     scanned = files.selectExpr(
-        f"{_WITHOUT_SCHEME.format('_metadata.file_path')} AS path",
+        f"{_WITHOUT_SCHEME.format('path')} AS path",
         f"{without_zone('modificationTime')} AS received_at",
         "try_validate_utf8(string(content)) AS payload",
     )
     # A scan passes over files of zero bytes, but they need a receipt too.
-    listed = report_frame(spark, [{"uri": uri} for uri in files.inputFiles()], "uri string").selectExpr(
-        f"{_WITHOUT_SCHEME.format('uri')} AS path", f"{clock_literal()} AS received_at", "'' AS payload"
+    listed = report_frame(files.sparkSession, [{"uri": uri} for uri in files.inputFiles()], "uri string").selectExpr(
+        f"url_decode(replace({_WITHOUT_SCHEME.format('uri')}, '+', '%2B')) AS path",
+        f"{clock_literal()} AS received_at",
+        "'' AS payload",
     )
     return scanned.union(listed.join(scanned, "path", "left_anti")).selectExpr(
-        f"shiftrightunsigned(xxhash64({secrets.randbits(63)}L, path), 1) AS upload_id",
+        f"shiftrightunsigned(xxhash64({literal(delivery)}, path), 1) AS upload_id",
         "received_at",
         f"{literal(namespace)} AS target_namespace",
         f"{literal(table)} AS target_table",
-        "url_decode(replace(substring_index(path, '/', -1), '+', '%2B')) AS file_name",
+        "substring_index(path, '/', -1) AS file_name",
         "string(NULL) AS content_type",
         "payload",
     )

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from driftwell.operators.frames import named
-from driftwell.plans.feed import load_responses
+from driftwell.plans.feed import load_responses, poll
 from driftwell.plans.feed_health import HEALTH_COUNTS, hourly_health
 from driftwell.plans.ingest import load_uploads
 from driftwell.sources.forecast_payloads import RESPONSES_SCHEMA
-from driftwell.sources.uploads import UPLOADS_SCHEMA
-from driftwell.streaming.runner import Landing, start_stream
+from driftwell.sources.forecast_service import ForecastService
+from driftwell.sources.uploads import BINARY_FILE_SCHEMA, DEFAULT_TABLE, UPLOADS_SCHEMA, files_as_uploads
+from driftwell.streaming.runner import DEFAULT_INTERVAL, Landing, run_on_batches, start_stream
 from driftwell.tables.merge import merge_days
 from driftwell.tables.versions import BatchId
-from driftwell.tables.warehouse import Warehouse
+from driftwell.tables.warehouse import DEFAULT_NAMESPACE, Warehouse
 
 HEALTH_TABLE = "audit.feed_health"
 
@@ -26,8 +27,35 @@ def follow_forecasts(warehouse: Warehouse, landing: Landing) -> StreamingQuery:
     return start_stream(warehouse.spark, landing, RESPONSES_SCHEMA, load)
 
 
+def follow_service(
+    warehouse: Warehouse,
+    locations: DataFrame,
+    service: ForecastService,
+    checkpoint: str,
+    interval: str = DEFAULT_INTERVAL,
+) -> StreamingQuery:
+    """Poll every location at the start and then once per interval, and load the answers."""
+
+    def poll_and_load(_: DataFrame, batch: BatchId) -> None:
+        load_responses(warehouse, poll(locations, service), batch=batch)
+
+    ticks = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return run_on_batches(ticks, poll_and_load, checkpoint, interval)
+
+
+def follow_files(
+    warehouse: Warehouse, landing: Landing, namespace: str = DEFAULT_NAMESPACE, table: str = DEFAULT_TABLE
+) -> StreamingQuery:
+    """Load the CSV and JSON files dropped into a folder into one table. Files of zero bytes go unnoticed."""
+
+    def load(files: DataFrame, batch: BatchId) -> None:
+        load_uploads(warehouse, files_as_uploads(files, namespace, table, delivery=batch.stream), batch=batch)
+
+    return start_stream(warehouse.spark, landing, BINARY_FILE_SCHEMA, load, file_format="binaryFile")
+
+
 def follow_uploads(warehouse: Warehouse, landing: Landing) -> StreamingQuery:
-    """Load arriving uploads. The stream's own schema is fixed, while the tables it feeds appear and grow."""
+    """Load uploads that arrive as Parquet rows, each naming its table. The tables appear and grow meanwhile."""
 
     def load(uploads: DataFrame, batch: BatchId) -> None:
         load_uploads(warehouse, uploads, batch=batch)

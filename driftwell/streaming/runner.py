@@ -1,4 +1,4 @@
-"""Run a job on each micro-batch of a landing folder, exactly once."""
+"""Run a job on each micro-batch of a stream, exactly once."""
 
 import json
 from collections.abc import Callable
@@ -13,10 +13,12 @@ from driftwell.tables.versions import BatchId
 
 DEFAULT_INTERVAL = "5 minutes"
 
+type BatchJob = Callable[[DataFrame, BatchId], object]
+
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder in which Parquet files arrive, and the checkpoint from which a stream over it resumes.
+    """A folder in which files arrive, and the checkpoint from which a stream over it resumes.
 
     A batch runs at the start and then once per `interval`, and never overlaps the one before. With no interval the
     stream works off the files that are there and stops.
@@ -29,20 +31,24 @@ class Landing:
 
 
 def start_stream(
-    spark: SparkSession, landing: Landing, schema: str, job: Callable[[DataFrame, BatchId], object]
+    spark: SparkSession, landing: Landing, schema: str, job: BatchJob, file_format: str = "parquet"
 ) -> StreamingQuery:
-    """Start the stream. Spark may run a batch again after a stop, so `job` must pass the id on to its writes."""
+    """Run a job on each batch of files that land."""
+    reader = spark.readStream.format(file_format).schema(schema).option("recursiveFileLookup", True)
+    if landing.max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", landing.max_files_per_batch)
+    return run_on_batches(reader.load(landing.folder), job, landing.checkpoint, landing.interval)
+
+
+def run_on_batches(stream: DataFrame, job: BatchJob, checkpoint: str, interval: str | None) -> StreamingQuery:
+    """Start a stream. Spark may run a batch again after a stop, so `job` must pass its id on to every write."""
 
     def run_batch(rows: DataFrame, number: int) -> None:
         with scratch_scope():
-            job(rows, BatchId(_stream_id(spark, landing.checkpoint), number))
+            job(rows, BatchId(_stream_id(stream.sparkSession, checkpoint), number))
 
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if landing.max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", landing.max_files_per_batch)
-    trigger = {"processingTime": landing.interval} if landing.interval else {"availableNow": True}
-    writer = reader.parquet(landing.folder).writeStream.foreachBatch(run_batch).trigger(**trigger)
-    return writer.option("checkpointLocation", landing.checkpoint).start()
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return stream.writeStream.foreachBatch(run_batch).trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
 def _stream_id(spark: SparkSession, checkpoint: str) -> str:

@@ -1,7 +1,7 @@
 import pytest
 
 from driftwell import cli
-from tests.support import forecast, responses
+from tests.support import assert_same_rows, forecast, responses
 
 
 @pytest.fixture
@@ -37,6 +37,14 @@ def test_files_are_loaded_browsed_and_maintained(run, warehouse, tmp_path):
 
 def test_responses_are_streamed_built_and_reported(spark, run, tmp_path):
     responses(spark, forecast()).write.parquet(str(tmp_path / "landing"))
-    assert run("stream", "forecasts", tmp_path / "landing", tmp_path / "checkpoint", "--once")[0] == 0
+    assert run("stream", tmp_path / "landing", "--job=forecasts", "--checkpoint", tmp_path / "state", "--once")[0] == 0
     assert run("build")[0] == 0
     assert "3.0 °C" in run("report", "figures")[1]
+
+
+def test_dropped_files_are_loaded_once(run, warehouse, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for name, text in {"a.csv": "id\n1\n", "b.json": '[{"id": 2, "note": "x"}]'}.items():
+        (tmp_path / "inbox" / name).write_text(text)
+        assert run("watch", tmp_path / "inbox", "--checkpoint", tmp_path / "state", "--once")[0] == 0
+    assert_same_rows(warehouse.table("events").read(), [(1, None), (2, "x")])

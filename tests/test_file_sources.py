@@ -59,6 +59,11 @@ def test_each_csv_file_is_read_by_its_own_header(warehouse, landing):
     )
 
 
+@pytest.mark.parametrize("value", ["  ", "lone\rreturn"])
+def test_only_empty_lines_are_skipped_and_only_line_feeds_end_records(spark, landing, value):
+    assert_same_rows(read_csv_files(spark, landing(a=f"note\r\n\r\n{value}\n")), [(value,)])
+
+
 def test_csv_times_are_inferred_on_request(spark, landing):
     assert_same_rows(read_csv_files(spark, landing(a="t\n2024-03-01\n"), infer_times=True), [(datetime(2024, 3, 1),)])
 

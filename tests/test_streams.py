@@ -7,11 +7,13 @@ from driftwell.plans import alerts, feed, ingest, models
 from driftwell.plans.weather import RAW_TABLE
 from driftwell.queries import expected_sql
 from driftwell.sources.dataset import dataset_path
+from driftwell.sources.forecast_payloads import FEED_COLUMNS
+from driftwell.sources.forecast_service import RecordedService
 from driftwell.streaming import ingest as ingest_streams
 from driftwell.streaming import weather as weather_streams
 from driftwell.streaming.runner import Landing
 from tests import plain_uploads
-from tests.support import assert_matches_sql, assert_same_rows, forecast, responses, stopping_before_commit
+from tests.support import assert_matches_sql, assert_same_rows, forecast, frame, responses, stopping_before_commit
 
 
 @pytest.fixture
@@ -57,7 +59,7 @@ def test_a_stream_ends_with_the_batch_result(replay, rough_lake, follow, source,
 def test_no_response_is_loaded_or_rejected_twice(replay, warehouse, rough_lake):
     rejects = replay(ingest_streams.follow_forecasts, dealt(rough_lake, "forecast_responses"), feed.REJECTS_TABLE)
     raw = warehouse.table(RAW_TABLE).read()
-    assert_matches_sql(raw.select(*feed.FEED_COLUMNS), expected_sql("forecast_ingest"), rough_lake)
+    assert_matches_sql(raw.select(*FEED_COLUMNS), expected_sql("forecast_ingest"), rough_lake)
     assert_matches_sql(rejects.select(*feed.REJECT_COLUMNS), expected_sql("forecast_rejects"), rough_lake)
 
 
@@ -71,12 +73,19 @@ def test_uploads_get_the_same_receipts_when_their_batch_is_replayed(replay, ware
         assert warehouse.table(name).read().count() == len(rows)
 
 
-def test_a_timed_stream_runs_at_once_and_then_waits(spark, warehouse, tmp_path):
-    responses(spark, forecast()).write.parquet(str(tmp_path / "landing" / "first"))
-    landing = Landing(str(tmp_path / "landing"), str(tmp_path / "checkpoint"))
-    stream = ingest_streams.follow_forecasts(warehouse, landing)
+@pytest.mark.parametrize("source", ["landing", "service"])
+def test_a_timed_stream_runs_at_once_and_then_waits(spark, warehouse, tmp_path, source):
+    answers = responses(spark, forecast())
+    landing = Landing(str(tmp_path / "landing"), str(tmp_path / "checkpoint"), interval="1000 days")
+    if source == "landing":
+        answers.write.parquet(f"{landing.folder}/first")
+        stream = ingest_streams.follow_forecasts(warehouse, landing)
+    else:
+        places = frame(spark, "location_id long, latitude double, longitude double", [(1, 48.0, 18.0)])
+        service = RecordedService(answers)
+        stream = ingest_streams.follow_service(warehouse, places, service, landing.checkpoint, landing.interval)
     try:
-        for _ in range(120):
+        for _ in range(240):
             if stream.lastProgress or stream.awaitTermination(0.5):
                 break
         assert stream.isActive

@@ -186,6 +186,14 @@ def test_a_refused_file_leaves_no_column_behind(spark, warehouse):
     assert warehouse.table("raw.events").version().columns == {"id": "long", "note": "string"}
 
 
+def test_any_column_name_can_be_stored(spark, warehouse):
+    names = ["", "0", "a.b", "`tick`", "it's", "${env:HOME}", "upload_id", "texts", "größe 🌧", "a,b;{c}=\n"]
+    ingest.load_uploads(warehouse, uploads(spark, upload(1, "f.json", json.dumps([{name: name for name in names}]))))
+    stored = warehouse.table("raw.events").read()
+    assert stored.columns == names
+    assert_same_rows(stored, [names])
+
+
 def test_each_refused_file_is_told_why(spark):
     # Deliberately broken files, after one that creates the table.
     cases = [
