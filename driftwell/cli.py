@@ -80,7 +80,7 @@ def _poll(warehouse: Warehouse, options: argparse.Namespace) -> int:
 
 
 def _feed(warehouse: Warehouse, options: argparse.Namespace) -> int:
-    """Poll every location now and then every five minutes, and load the answers."""
+    """Poll every location at the start and every five minutes, and load the answers."""
     locations, service = warehouse.spark.read.parquet(options.locations), LiveService(options.url)
     streams.follow_service(warehouse, locations, service, options.checkpoint, options.interval).awaitTermination()
     return 0

@@ -1,7 +1,8 @@
 """Load uploaded files into tables whose schemas grow with them.
 
 Uploads take effect in order of received_at, then upload_id. All of them are parsed, typed and assessed before
-anything is written, and each table then takes its accepted files in one write, as one load per file.
+anything is written, and each table then takes its accepted files in one write. Every file is logged as a load
+of its own, under its upload_id, and those written together share their commit time.
 """
 
 import uuid

@@ -5,7 +5,6 @@ the lines finds each file's header and checks it. Files with one record per line
 those with quoted line breaks to `csv_records`. Large files of either kind are split among tasks.
 """
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -17,7 +16,7 @@ from driftwell.files import reader_path
 from driftwell.functions import csv_text
 from driftwell.functions.inference import csv_evidence, inferred_type
 from driftwell.functions.numbers import finite
-from driftwell.functions.syntax import literal, quoted
+from driftwell.functions.syntax import quoted
 from driftwell.operators.frames import MEGABYTE, named, with_computed
 from driftwell.operators.schemas import fold_types
 from driftwell.sources.csv_records import cut_records, read_lines, stitch_records
@@ -29,6 +28,9 @@ WHOLE_FILE_BYTES = 64 * MEGABYTE
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Spark's reader drops NUL characters inside quotes, ends a record at a lone carriage return and skips blank lines.
 _SUITS_READER = r"NOT contains(record, char(0)) AND NOT contains(record, '\r') AND record RLIKE r'[^\x00- ]'"
+_PROBLEM = f"""CASE WHEN NOT is_well_formed THEN 'an unclosed quote, or text after a closed one'
+    WHEN NOT {csv_text.is_header("header")} THEN 'an empty or repeated column name'
+    WHEN widest > size(header) THEN 'a record longer than its header' END"""
 
 
 def write_csv_files(rows: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> None:
@@ -76,57 +78,53 @@ def read_csv_files(
 
 def _read_by_header(spark: SparkSession, path: str) -> list[DataFrame]:
     """Check all files, and return their data records as one frame of text columns per kind of file and header."""
-    by_line, small, large = [], [], []
-    for file in _inspect(read_lines(spark, [path]), "file_size"):
-        if file.is_well_formed and file.suits_reader:
-            by_line.append(file)
+    frames, small, large = [], [], []
+    lines = read_lines(spark, [path]).selectExpr("*", f"file_size > {WHOLE_FILE_BYTES} AS is_large")
+    for group in _file_groups(lines, "is_large"):
+        if group.suits_reader:
+            schema = text_schema(_valid_header(group))
+            frames.append(spark.read.options(**_DIALECT).csv(_paths(group), schema=schema))
         else:
-            (small if file.file_size <= WHOLE_FILE_BYTES else large).append(file)
-
-    groups = [
-        spark.read.options(**_DIALECT).csv(_paths(files), schema=text_schema(header))
-        for header, files in _validated(by_line).items()
-    ]
+            (large if group.is_large else small).extend(_paths(group))
     if small:
-        for header, files in _validated(_inspect(cut_records(spark, _paths(small)))).items():
-            groups.append(_split(cut_records(spark, _paths(files)).where("position > 0"), header))
+        for group in _file_groups(cut_records(spark, small)):
+            frames.append(_split(cut_records(spark, _paths(group)), _valid_header(group)))
     if large:
-        records = stitch_records(spark, _paths(large))
-        for header, files in _validated(_inspect(records)).items():
-            paths = ", ".join(literal(file.path) for file in files)
-            groups.append(_split(records.where(f"position > 0 AND path IN ({paths})"), header))
-    return groups
-
-
-def _inspect(records: DataFrame, *file_columns: str) -> list[Row]:
-    """One row of findings per file: no more rows than Spark's own listing of the files has."""
-    findings = named(
-        header=csv_text.fields("min_by(record, position)"),
-        is_well_formed=f"bool_and({csv_text.is_well_formed('record')})",
-        suits_reader=f"bool_and({_SUITS_READER})",
-        widest=f"max({csv_text.field_count('record')})",
+        records = stitch_records(spark, large)
+        for group in _file_groups(records):
+            frames.append(_split(records.where(records.path.isin(group.uris)), _valid_header(group)))
+    return frames
+
+
+def _file_groups(records: DataFrame, *traits: str) -> list[Row]:
+    """The files grouped by header and by what is wrong with them. Their names are all that is collected."""
+    is_well_formed = f"bool_and({csv_text.is_well_formed('record')})"
+    files = (
+        records.where("record != ''")
+        .groupBy("path", *traits)
+        .agg(
+            *named(
+                header=csv_text.fields("min_by(record, position)"),
+                is_well_formed=is_well_formed,
+                suits_reader=f"{is_well_formed} AND bool_and({_SUITS_READER})",
+                widest=f"max({csv_text.field_count('record')})",
+            )
+        )
     )
-    return sorted(records.where("record != ''").groupBy("path", *file_columns).agg(*findings).collect())
+    groups = files.groupBy("header", "suits_reader", *traits, *named(problem=_PROBLEM))
+    return sorted(groups.agg(*named(uris="sort_array(collect_list(path))")).collect(), key=lambda group: group.uris)
 
 
-def _validated(files: Sequence[Row]) -> dict[tuple[str, ...], list[Row]]:
-    """The files grouped by header. Raises if any is unparsable."""
-    groups = defaultdict(list)
-    for file in files:
-        if not file.is_well_formed:
-            raise UnparsableBatch(f"{file.path} has an unclosed quote, or text after a closed one")
-        if len(set(file.header) - {""}) < len(file.header):
-            raise UnparsableBatch(f"{file.path} has an empty or repeated column name")
-        if file.widest > len(file.header):
-            raise UnparsableBatch(f"{file.path} has a record longer than its header")
-        groups[tuple(file.header)].append(file)
-    return groups
+def _valid_header(group: Row) -> list[str]:
+    if group.problem:
+        raise UnparsableBatch(f"{group.uris[0]} has {group.problem}")
+    return group.header
 
 
-def _paths(files: Sequence[Row]) -> list[str]:
-    return [reader_path(file.path) for file in files]
+def _paths(group: Row) -> list[str]:
+    return [reader_path(uri) for uri in group.uris]
 
 
 def _split(records: DataFrame, header: Sequence[str]) -> DataFrame:
-    split = with_computed(records, fields=csv_text.fields("record"))
+    split = with_computed(records.where("position > 0"), fields=csv_text.fields("record"))
     return split.selectExpr(*(f"get(fields, {place})" for place in range(len(header)))).toDF(*header)

@@ -121,7 +121,7 @@ class Table:
 
         self.commit(with_loads, batch)
         drift = measure_drift(start.schema, offered) if start.number else None
-        log.info("Appended %d rows to %s with columns %s; drift: %s", count, self.name, offered.names, drift)
+        log.info("Appended %d rows of %d columns to %s; drift: %s", count, len(offered), self.name, drift)
         return Receipt(self.name, count, offered.names, drift)
 
     def overwrite(self, rows: DataFrame) -> None:
