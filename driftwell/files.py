@@ -8,6 +8,8 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+MEGABYTE = 1 << 20
+
 
 def reader_path(uri: str) -> str:
     """Turn a file URI reported by a scan into a path that readers take literally, not as a glob."""
@@ -29,8 +31,10 @@ class Files:
     """The file system that holds `root`: local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._system = self._path(root).getFileSystem(self._settings)
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -50,6 +54,11 @@ class Files:
     def size(self, file: str) -> int:
         return self._system.getFileStatus(self._path(file)).getLen()
 
+    def rows_per_row_group(self, parquet_file: str) -> list[int]:
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        footer = reader.readFooter(self._settings, self._path(parquet_file))
+        return [group.getRowCount() for group in footer.getBlocks().toArray()]
+
     def usage(self, path: str) -> Usage:
         """The data files at or under a path."""
         summary = self._system.getContentSummary(self._path(path))

@@ -25,9 +25,10 @@ def is_well_formed(text: str) -> str:
     return f"""(NOT contains({text}, '"') OR {text} RLIKE {literal(_WELL_FORMED)})"""
 
 
-def ends_inside_quotes(line: str) -> str:
-    """Whether a line that starts a record ends within a quoted field."""
-    return f"({line} RLIKE {literal(_LEFT_OPEN)})"
+def ends_inside_quotes(line: str, starts_inside: bool) -> str:
+    """Whether a line ends within a quoted field, given whether it starts within one."""
+    text = f"""('"' || {line})""" if starts_inside else line
+    return f"""IF(contains({line}, '"'), {text} RLIKE {literal(_LEFT_OPEN)}, {starts_inside})"""
 
 
 def records(text: str) -> str:

@@ -11,7 +11,8 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 
 from driftwell.functions.syntax import literal
-from driftwell.operators.frames import broadcast_if_small, named, report_frame, with_computed
+from driftwell.operators.frames import named, report_frame, with_computed
+from driftwell.operators.placement import broadcast_if_small
 from driftwell.operators.schemas import fits_expression
 from driftwell.session import materialize
 

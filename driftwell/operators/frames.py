@@ -2,22 +2,13 @@
 
 import json
 from collections.abc import Mapping, Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from driftwell.files import Files
 from driftwell.functions.syntax import quoted
 
-MEGABYTE = 1 << 20
-BROADCAST_BYTES = 8 * MEGABYTE
-TINY_INPUT_BYTES = 64 << 10
-FEW_FILES = 32
-# Parsing whole documents costs so much more than moving them that far larger inputs are worth spreading.
-PAYLOAD_SPREAD_BYTES = 1024 * MEGABYTE
-
 
 def named(**expressions: str) -> list[Column]:
     """SQL expressions as columns with the given names."""
@@ -34,38 +25,6 @@ def with_computed(frame: DataFrame, **expressions: str) -> DataFrame:
     return frame.selectExpr("*", f"inline(array(struct({members})))")
 
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """Catalyst's estimate of a frame's size, which for a scan of files is their size."""
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a frame read from files for broadcast if they are small, so that a hot join key is never shuffled.
-
-    A larger one is joined by a shuffle, in which adaptive execution splits the hot keys.
-    """
-    return F.broadcast(stored) if estimated_bytes(stored) <= BROADCAST_BYTES else stored
-
-
-def spread(frame: DataFrame, keys: Sequence[str], below_bytes: int = 32 * MEGABYTE) -> DataFrame:
-    """Share a small input that lies mostly in one file among all cores, ahead of costly per-row work.
-
-    A few well-compressed megabytes are one Parquet row group, and so one task. Larger inputs, and those in many
-    files, split by themselves and are not shuffled.
-    """
-    if frame.isStreaming:
-        return frame
-    size = estimated_bytes(frame)
-    if not TINY_INPUT_BYTES < size < below_bytes:
-        return frame
-    tasks = min(frame.sparkSession.sparkContext.defaultParallelism, 4 * size // TINY_INPUT_BYTES)
-    paths = [unquote(uri) for uri in frame.inputFiles()]
-    if not 0 < len(paths) <= FEW_FILES:
-        return frame
-    sizes = [Files(frame.sparkSession, path).size(path) for path in paths]
-    return frame.repartition(tasks, *keys) if max(sizes) > 2 * sum(sizes) / tasks else frame
-
-
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).limit(0).drop("id").to(schema.toNullable())
 

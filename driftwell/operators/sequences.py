@@ -5,6 +5,7 @@ order. Windows run within each slice, and one summary row per slice carries tota
 cuts. A sample decides only where the cuts fall: any choice of cuts gives the same, exact result.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -15,9 +16,10 @@ from driftwell.operators.frames import join_null_safe, named
 from driftwell.session import materialize
 
 ROWS_PER_PROBE = 1_000
-ROWS_PER_SLICE = 200_000
+ROWS_PER_SLICE = 100_000
 MAX_CUTS = 2**15 - 1
 
+_POINTS_PER_CUT = 20
 # How a running aggregate within a slice combines with that of the slices before it.
 _COMBINE = {
     "sum": "coalesce({0} + {1}, {0}, {1})",
@@ -111,9 +113,13 @@ class Sequences:
         long_points = long_keys.agg(F.sum("count")).first()[0]
         if not long_points:
             return None
-        share = min(1 / points_per_slice, MAX_CUTS / 2 / long_points)
-        cuts = join_null_safe(points.sample(share, seed=1), long_keys, self.keys, "left_semi").limit(MAX_CUTS)
-        return materialize(cuts.groupBy(*self.keys).agg(*named(_cuts="sort_array(collect_set(_at))")))
+        # Taking every n-th of a denser sample gives slices of even size.
+        share = min(1.0, _POINTS_PER_CUT * min(1 / points_per_slice, MAX_CUTS / 2 / long_points))
+        sample = join_null_safe(points.sample(share, seed=1), long_keys, self.keys, "left_semi")
+        stride = min(_POINTS_PER_CUT, math.ceil(points_per_slice))
+        cuts = f"array_distinct(filter(sort_array(collect_list(_at)), (point, n) -> (n + 1) % {stride} = 0))"
+        per_key = sample.limit(MAX_CUTS * stride).groupBy(*self.keys).agg(*named(_cuts=cuts))
+        return materialize(per_key.where("size(_cuts) > 0"))
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Add `_slice`, the number of cuts at or before the row, by binary search. Short keys get null."""
@@ -124,7 +130,8 @@ class Sequences:
         return joined.select(*rows.columns, *named(_slice=f"IF(_cuts IS NULL, NULL, {search})"))
 
     def _scan_slices(self, rows: DataFrame, running: Mapping, neighbours: Mapping) -> DataFrame:
-        sliced = self._with_slice(rows)
+        # Stored, because the rows are read twice and are usually costly to derive.
+        sliced = materialize(self._with_slice(rows))
         slice_keys = [*self.keys, "_slice"]
         # Boxing tells a neighbour whose value is null from no neighbour in this slice.
         boxed = {name: (shift, f"struct({value} AS value)") for name, (shift, value) in neighbours.items()}

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from driftwell.functions.numbers import finite
 from driftwell.functions.times import parse_time
-from driftwell.operators.frames import named, spread, with_computed
+from driftwell.operators.frames import named, with_computed
+from driftwell.operators.placement import spread
 from driftwell.plans.weather import EVENT_ID, LOCATION, PLAUSIBLE_RANGES, RAW_SLOT, SLOT, all_present, typed_rows
 from driftwell.session import concurrently
 from driftwell.tables.warehouse import Warehouse
@@ -22,7 +23,7 @@ def quarantine(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
         WHEN {parse_time("event_time")} IS NULL THEN 'bad_time'
         WHEN {finite("latitude")} IS NULL OR {finite("longitude")} IS NULL THEN 'no_location' END"""
     failing = with_computed(raw, reason=reason).where("reason IS NOT NULL")
-    passing = with_computed(spread(raw, RAW_SLOT), reason=reason).where("reason IS NULL")
+    passing = with_computed(spread(raw), reason=reason).where("reason IS NULL")
     quarantined, clean = warehouse.table(QUARANTINE_TABLE), warehouse.table(CLEAN_TABLE)
     concurrently(
         warehouse.spark, [lambda: quarantined.overwrite(failing), lambda: clean.overwrite(passing.drop("reason"))]

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from driftwell.functions.times import floor_to_hour
-from driftwell.operators.frames import broadcast_if_small, named
+from driftwell.operators.frames import named
 from driftwell.operators.latest import keep_latest
+from driftwell.operators.placement import broadcast_if_small
 from driftwell.operators.sequences import Sequences, probe
 from driftwell.plans.revisions import dated_rows
 from driftwell.plans.weather import LOCATION, SLOT, all_present, is_plausible, typed_rows

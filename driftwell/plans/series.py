@@ -7,7 +7,8 @@ year, however much of the raw table it fills.
 from pyspark.sql import DataFrame
 
 from driftwell.functions.times import epoch_hour, floor_to_hour, from_epoch_hour
-from driftwell.operators.frames import broadcast_if_small, named
+from driftwell.operators.frames import named
+from driftwell.operators.placement import broadcast_if_small
 from driftwell.plans.weather import LOCATION, SLOT, all_present, is_plausible
 from driftwell.session import materialize
 

@@ -5,7 +5,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 
 from driftwell.functions.times import clock_literal, utc_clock
-from driftwell.operators.frames import broadcast_if_small, named
+from driftwell.operators.frames import named
+from driftwell.operators.placement import broadcast_if_small
 from driftwell.operators.sequences import Sequences, probe
 from driftwell.tables.history import NEWEST_LOAD, RETENTION_DAYS, classify_snapshots
 from driftwell.tables.maintenance import SMALL_FILE_BYTES, TARGET_FILE_BYTES

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 
 from driftwell.functions.numbers import finite
 from driftwell.functions.syntax import let, literal, struct_of
-from driftwell.operators.frames import broadcast_if_small, join_null_safe, named, with_computed
+from driftwell.operators.frames import join_null_safe, named, with_computed
 from driftwell.operators.latest import keep_latest
+from driftwell.operators.placement import broadcast_if_small
 from driftwell.plans.ingest import ARRIVAL
 from driftwell.session import materialize
 from driftwell.sources.uploads import cell_texts, parse_uploads, with_inferred_fields

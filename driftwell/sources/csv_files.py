@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import DoubleType, FloatType
 
 from driftwell.errors import EmptyBatch, UnparsableBatch
-from driftwell.files import reader_path
+from driftwell.files import MEGABYTE, reader_path
 from driftwell.functions import csv_text
 from driftwell.functions.inference import csv_evidence, inferred_type
 from driftwell.functions.numbers import finite
 from driftwell.functions.syntax import quoted
-from driftwell.operators.frames import MEGABYTE, named, with_computed
+from driftwell.operators.frames import named, with_computed
 from driftwell.operators.schemas import fold_types
 from driftwell.sources.csv_records import cut_records, read_lines, stitch_records
 from driftwell.sources.text_batch import places, text_schema, typed_batch

@@ -37,14 +37,15 @@ def stitch_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     otherwise it keeps the state or flips it. The last settled state and the flips since tell where records end.
     """
     outcomes = named(
-        opens=csv_text.ends_inside_quotes("line"), stays_open=csv_text.ends_inside_quotes("""('"' || line)""")
+        opens=csv_text.ends_inside_quotes("line", starts_inside=False),
+        stays_open=csv_text.ends_inside_quotes("line", starts_inside=True),
     )
     lines = materialize(read_lines(spark, paths).select("path", "position", "line", *outcomes))
     files = Sequences(probe(lines), ["path"], ["position"])
 
     flipped = files.scan(lines, running={"flips": ("sum", "int(opens AND NOT stays_open)")})
     settling = "IF(opens = stays_open, struct(position, int(opens) - flips AS base), NULL)"
-    marked = materialize(
+    marked = (
         files.scan(flipped, running={"settled": ("max", settling)})
         .selectExpr("path", "position", "line", "1 - pmod(coalesce(settled.base, 0) + flips, 2) AS closes")
         .where(f"closes = 0 OR {_without_final_return('line')} != ''")

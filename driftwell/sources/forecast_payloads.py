@@ -11,7 +11,8 @@ from driftwell.functions import json_text
 from driftwell.functions.numbers import to_double, to_long
 from driftwell.functions.syntax import let, literal
 from driftwell.functions.times import iso_text
-from driftwell.operators.frames import PAYLOAD_SPREAD_BYTES, named, spread, with_computed
+from driftwell.operators.frames import named, with_computed
+from driftwell.operators.placement import spread
 
 RESPONSES_SCHEMA = """fetch_id long, location_id long, fetched_at timestamp_ntz, http_status int, error_text string,
     payload string"""
@@ -62,7 +63,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
                 (name, series) -> {json_text.elements("series")}) AS hourly))""",
     )
     parsed = with_computed(
-        spread(responses, ["fetch_id"], PAYLOAD_SPREAD_BYTES),
+        spread(responses),
         forecast=f"IF(http_status BETWEEN 200 AND 299, coalesce({nested}, {stepwise}), NULL)",
     )
     parsed = with_computed(parsed, hourly=json_text.last_of_each_key("forecast.hourly"))

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from driftwell.functions import csv_text, inference, json_text
 from driftwell.functions.syntax import literal
 from driftwell.functions.times import clock_literal, without_zone
-from driftwell.operators.frames import PAYLOAD_SPREAD_BYTES, named, report_frame, spread, with_computed
+from driftwell.operators.frames import named, report_frame, with_computed
+from driftwell.operators.placement import spread
 from driftwell.tables.warehouse import DEFAULT_NAMESPACE
 
 DEFAULT_TABLE = "events"
@@ -91,7 +92,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     layout, row_labels. CSV cells are text, and JSON cells are tagged values (see `json_text`).
     """
     files = with_computed(
-        spread(uploads, ["upload_id"], PAYLOAD_SPREAD_BYTES),
+        spread(uploads),
         file_format=_FILE_FORMAT,
         text=csv_text.without_byte_order_mark("payload"),
     )

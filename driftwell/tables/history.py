@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from driftwell.errors import UnknownSnapshot
 from driftwell.functions.syntax import struct_of
 from driftwell.functions.times import clock_millis, utc_clock
-from driftwell.operators.frames import broadcast_if_small, named
+from driftwell.operators.frames import named
+from driftwell.operators.placement import broadcast_if_small
 from driftwell.operators.sequences import Sequences, probe
 from driftwell.session import materialize
 from driftwell.tables.table import HISTORY_SCHEMA, Table

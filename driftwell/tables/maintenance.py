@@ -12,8 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from driftwell.errors import CommitFailed
-from driftwell.files import Files, Usage
-from driftwell.operators.frames import MEGABYTE, report_frame, write_counted
+from driftwell.files import MEGABYTE, Files, Usage
+from driftwell.operators.frames import report_frame, write_counted
 from driftwell.session import concurrently
 from driftwell.tables.history import NEWEST_LOAD, RETENTION_DAYS, snapshot_outcome
 from driftwell.tables.table import HISTORY_SCHEMA, Table

@@ -5,19 +5,19 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from driftwell.operators import frames
-from driftwell.plans.weather import RAW_TABLE
+from driftwell.operators import placement
 from driftwell.queries import feed, history, models, reports, uploads
 from driftwell.session import SHARED_FOLDER_SETTING, concurrently, materialize, scratch_folder, scratch_scope
 from driftwell.sources.dataset import read_dataset
-from tests.support import physical_plan, session_setting
+from tests.support import column, physical_plan, session_setting
 
 
 @pytest.fixture
 def plan_of(spark, medium_lake, monkeypatch):
     """A query's plan as it is for inputs too large to be spread."""
-    monkeypatch.setattr(frames, "FEW_FILES", 0)
+    monkeypatch.setattr(placement, "SPREAD_MAX_FILES", 0)
     return lambda query: physical_plan(query(spark, medium_lake))
 
 
@@ -53,21 +53,28 @@ def test_rankings_are_trimmed_before_their_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(reports.daily_extremes))
 
 
-def test_only_small_inputs_in_few_files_are_spread(spark, medium_lake):
-    raw = read_dataset(spark, medium_lake, RAW_TABLE)
-    assert frames.spread(raw, ["event_time"], below_bytes=1_000) is raw
-    in_parts = materialize(raw.repartition(spark.sparkContext.defaultParallelism))
-    assert frames.spread(in_parts, ["event_time"]) is in_parts
+def test_one_row_group_is_spread_evenly_whatever_its_keys(spark):
+    rows = spark.range(0, 80_000, 1, 1).selectExpr("id", "'same' AS key")
+    cores = min(spark.sparkContext.defaultParallelism, 8)
+    per_task = placement.spread(materialize(rows)).groupBy(F.spark_partition_id()).count()
+    assert max(column(per_task, "count")) <= 2 * 80_000 / cores
+
+    stored = materialize(rows)
+    for derived in (rows, stored.distinct(), stored.groupBy("id").count(), stored.join(rows, "id", "left")):
+        assert placement.spread(derived).columns == derived.columns
+        assert placement.spread(derived).count() == 80_000
+    in_parts = materialize(rows.repartition(cores))
+    assert placement.spread(in_parts) is in_parts
 
 
 def test_a_large_frame_is_not_broadcast(spark, medium_lake, monkeypatch):
     def join_plan() -> str:
         places = read_dataset(spark, medium_lake, "locations")
-        return physical_plan(places.join(frames.broadcast_if_small(places), "location_id"))
+        return physical_plan(places.join(placement.broadcast_if_small(places), "location_id"))
 
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         assert "BroadcastHashJoin" in join_plan()
-        monkeypatch.setattr(frames, "BROADCAST_BYTES", 100)
+        monkeypatch.setattr(placement, "BROADCAST_BYTES", 100)
         assert "BroadcastHashJoin" not in join_plan()
 
 
