@@ -8,6 +8,7 @@ from pyspark.sql.types import NumericType, StructField
 
 from driftwell.functions.syntax import column_list, literal, quoted
 from driftwell.operators.frames import named
+from driftwell.operators.placement import spread
 from driftwell.operators.schemas import type_name
 
 PREVIEW_ROWS = 500
@@ -33,7 +34,7 @@ def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int)
     columns = [quoted(name) for name in rows.columns]
     # A null leaves a hash unchanged, so where the nulls are is hashed too.
     values = ", ".join(f"{column}, isnull({column})" for column in columns)
-    distinct = rows.groupBy(*columns).agg(*named(_copies="count(1)"))
+    distinct = spread(rows).groupBy(*columns).agg(*named(_copies="count(1)"))
     candidates = distinct.selectExpr(
         "*", f"xxhash64({seed}L, {values}) AS _hash", f"explode(sequence(1, least(_copies, {size}))) AS _copy"
     )
