@@ -13,7 +13,7 @@ from driftwell.functions.times import clock_literal, epoch_millis, utc_clock
 from driftwell.operators.frames import named, report_frame
 from driftwell.plans.models import DAILY_TABLE, build_and_check_models
 from driftwell.plans.weather import RAW_TABLE
-from driftwell.session import cached, concurrently, materialize
+from driftwell.session import concurrently, materialize, stored_briefly
 from driftwell.sources.forecast_payloads import (
     FEED_COLUMNS,
     HOURLY_VARIABLES,
@@ -70,7 +70,7 @@ def load_responses(
 ) -> Receipt:
     """Append the hours of all good responses to the raw table as one load, and record the bad responses."""
     raw = warehouse.table(table)
-    with cached(_parsed(responses)) as parsed:
+    with stored_briefly(_parsed(responses)) as parsed:
         rows = hourly_rows(parsed, _extra_columns(parsed, raw))
         jobs = [lambda: raw.append(rows, clock=clock, batch=batch), lambda: record_rejects(warehouse, parsed, batch)]
         return concurrently(warehouse.spark, jobs)[0]

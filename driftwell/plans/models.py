@@ -14,7 +14,7 @@ from driftwell.plans.weather import (
     staged_hours,
     typed_rows,
 )
-from driftwell.session import cached, concurrently
+from driftwell.session import concurrently, stored_briefly
 from driftwell.tables.merge import merge_days
 from driftwell.tables.versions import BatchId, Day
 from driftwell.tables.warehouse import Warehouse
@@ -60,7 +60,7 @@ def build_and_check_models(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Build both models, run the declared checks on them and store the results. A failure undoes nothing."""
     results = warehouse.table(CHECK_RESULTS_TABLE)
     # The staged rows are far fewer than the raw ones, so they are kept rather than derived again for the checks.
-    with cached(publish_staging(raw)) as hours:
+    with stored_briefly(publish_staging(raw)) as hours:
         relations = {"weather_events": raw, STAGING_VIEW: hours, DAILY_VIEW: _publish_daily(warehouse, hours)}
         results.overwrite(run_checks(relations, MODEL_CHECKS))
     return results.read()

@@ -72,12 +72,10 @@ def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame for several actions. Its lineage stays, so lost blocks are recomputed."""
-    try:
-        yield frame.persist()
-    finally:
-        frame.unpersist()
+def stored_briefly(frame: DataFrame) -> Iterator[DataFrame]:
+    """Materialize a frame for the several actions of a block, and free the space afterwards."""
+    with scratch_scope():
+        yield materialize(frame)
 
 
 def concurrently[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

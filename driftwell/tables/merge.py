@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from driftwell.functions.syntax import column_list, struct_of
 from driftwell.operators.frames import named
-from driftwell.session import cached
+from driftwell.session import stored_briefly
 from driftwell.tables.table import Table
 from driftwell.tables.versions import BatchId, Day
 
@@ -26,10 +26,10 @@ def merge_days(
     version = table.version()
     if not version.data:
         return table.replace_days(incoming, day, batch, read_at=version)
-    with cached(incoming):
-        days = _days_of(incoming, day)
+    with stored_briefly(incoming) as arrived:
+        days = _days_of(arrived, day)
         stored = table.read_folders(version.folders_of(days), version.schema)
-        table.replace_days(combine(stored.unionByName(incoming)), day, batch, read_at=version)
+        table.replace_days(combine(stored.unionByName(arrived)), day, batch, read_at=version)
     return days
 
 
