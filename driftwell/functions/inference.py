@@ -16,6 +16,7 @@ _TIME_NAME = r"(?i)_at\z|_time\z|\Atimestamp|\A(?:date|datetime|modified)\z"
 
 
 def is_time_name(name: str) -> str:
+    """Whether a column is named like one that holds times."""
     return f"({name} RLIKE {literal(_TIME_NAME)})"
 
 

@@ -41,10 +41,12 @@ def to_long(number: str) -> str:
 
 
 def parse_double(text: str) -> str:
+    """Any text as a finite double, or null."""
     return f"IF({is_number(text)}, {to_double(text)}, NULL)"
 
 
 def parse_long(text: str) -> str:
+    """Any text as a whole number, with halves going away from zero, or null."""
     return f"IF({is_number(text)}, {to_long(text)}, NULL)"
 
 

@@ -56,6 +56,7 @@ def _parse_any_time(text: str) -> str:
 
 
 def micros_between(start: str, end: str) -> str:
+    """The microseconds from one time to another."""
     return f"(({end} - {start}) div {_MICROSECOND})"
 
 
@@ -73,6 +74,7 @@ def from_epoch_nanos(nanos: str) -> str:
 
 
 def epoch_millis(time: str) -> str:
+    """Milliseconds since 1970, rounded down."""
     return _floor_div(epoch_micros(time), 1000)
 
 
@@ -112,8 +114,10 @@ def utc_clock(moment: datetime | None = None) -> datetime:
 
 
 def clock_literal(moment: datetime | None = None) -> str:
+    """A moment, by default now, as a SQL literal."""
     return f"TIMESTAMP_NTZ '{utc_clock(moment).isoformat(' ')}'"
 
 
 def clock_millis(moment: datetime | None = None) -> int:
+    """A moment, by default now, in milliseconds since 1970."""
     return (utc_clock(moment) - datetime(1970, 1, 1)) // timedelta(milliseconds=1)

@@ -26,6 +26,7 @@ def with_computed(frame: DataFrame, **expressions: str) -> DataFrame:
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame of no rows that the optimizer knows to be empty."""
     return spark.range(0).limit(0).drop("id").to(schema.toNullable())
 
 

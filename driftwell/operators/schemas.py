@@ -35,6 +35,7 @@ def type_name(data_type: T.DataType) -> str:
 
 
 def column_types(schema: T.StructType) -> dict[str, str]:
+    """Each column's type name, in column order."""
     return {field.name: type_name(field.dataType) for field in schema}
 
 
@@ -44,6 +45,7 @@ def schema_of(columns: Iterable[tuple[str, str]]) -> T.StructType:
 
 
 def fits(batch_type: str, table_type: str) -> bool:
+    """Whether a batch's column may be loaded into a table's."""
     return batch_type in ("unknown", table_type) or table_type == "string" or (batch_type, table_type) in WIDENINGS
 
 

@@ -8,7 +8,7 @@ cuts. A sample decides only where the cuts fall: any choice of cuts gives the sa
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftwell.functions.syntax import column_list, struct_of
@@ -34,7 +34,10 @@ def probe(rows: DataFrame) -> DataFrame:
 
 
 class Sequences:
-    """The rows of each key, in ascending `order`. The order must be unique within a key."""
+    """The rows of each key, in ascending `order`. The order must be unique within a key.
+
+    Making one runs a small job on `probed`, a `probe` of the rows, to find the long keys.
+    """
 
     def __init__(self, probed: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys = list(keys)
@@ -156,7 +159,9 @@ class Sequences:
         return join_null_safe(within, carried, slice_keys, "left").select(*rows.columns, *named(**results))
 
 
-def _windows(keys, order, running: Mapping, neighbours: Mapping, until: str = "CURRENT ROW") -> list:
+def _windows(
+    keys: Sequence[str], order: Sequence[str], running: Mapping, neighbours: Mapping, until: str = "CURRENT ROW"
+) -> list[Column]:
     window = f"PARTITION BY {column_list(keys)} ORDER BY {column_list(order)}"
     frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {until}"
     return named(

@@ -23,6 +23,8 @@ _DAY = "date(event_ts)"
 
 
 class Rule(NamedTuple):
+    """A metric, and the SQL comparison that raises an alert on it."""
+
     metric: str
     condition: str
 

@@ -59,6 +59,7 @@ EVENT_ID = f"""md5(concat(cast(event_ts AS string),
 
 
 def all_present(columns: Sequence[str]) -> str:
+    """Whether none of the columns is null."""
     return " AND ".join(f"{column} IS NOT NULL" for column in columns)
 
 

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from driftwell.errors import UnparsableBatch
 from driftwell.functions import csv_text
 from driftwell.operators.frames import named
 from driftwell.operators.sequences import Sequences, probe
@@ -45,11 +46,15 @@ def stitch_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
     flipped = files.scan(lines, running={"flips": ("sum", "int(opens AND NOT stays_open)")})
     settling = "IF(opens = stays_open, struct(position, int(opens) - flips AS base), NULL)"
-    marked = (
+    marked = materialize(
         files.scan(flipped, running={"settled": ("max", settling)})
         .selectExpr("path", "position", "line", "1 - pmod(coalesce(settled.base, 0) + flips, 2) AS closes")
         .where(f"closes = 0 OR {_without_final_return('line')} != ''")
     )
+    # A quote left open would make one record of the whole rest of its file.
+    endings = marked.groupBy("path").agg(*named(closes="max_by(closes, position)"))
+    if left_open := endings.where("closes = 0").first():
+        raise UnparsableBatch(f"{left_open.path} has an unclosed quote")
     return materialize(
         files.scan(marked, running={"closed": ("sum", "closes")})
         .groupBy("path", *named(record_no="closed - closes"))

@@ -26,6 +26,8 @@ Transport = Callable[[str, float], tuple[int, str]]
 
 
 class ForecastService(Protocol):
+    """A source of answers to forecast requests."""
+
     def answer(self, requests: DataFrame, clock: datetime) -> DataFrame:
         """At most one response per row of `requests`, which has location_id and query."""
 

@@ -30,12 +30,16 @@ SWEEP_SCHEMA = """full_name string, status string, row_count long, snapshots_exp
 
 
 class Compaction(NamedTuple):
+    """A table's data files before and after, and how many of the former were replaced."""
+
     files_before: int
     files_rewritten: int
     files_after: int
 
 
 class Expiry(NamedTuple):
+    """How many loads one run expired, and how many it left in the history."""
+
     expired: int
     kept: int
 

@@ -1,5 +1,6 @@
 """The catalog of tables: <root>/<namespace>.db/<table>.tbl."""
 
+import hashlib
 from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
@@ -11,6 +12,8 @@ from driftwell.tables.table import Table
 
 DEFAULT_NAMESPACE = "raw"
 
+_MAX_FOLDER_NAME = 240
+
 
 class Warehouse:
     """A folder of namespaces, each a folder of tables."""
@@ -61,5 +64,9 @@ class Warehouse:
 
 
 def _escaped(name: str) -> str:
-    """A name as one folder name. Names come from uploads, so none may lead out of the warehouse."""
-    return quote(name, safe="").replace("%", "+")
+    """A name as one folder name. Names come from uploads, so none may lead out of the warehouse or fail a batch.
+
+    One too long for a file system is stored, and listed, under its digest.
+    """
+    escaped = quote(name, safe="").replace("%", "+")
+    return escaped if len(escaped) <= _MAX_FOLDER_NAME else hashlib.sha256(name.encode()).hexdigest()

@@ -84,6 +84,12 @@ def test_listing(spark, warehouse):
     assert warehouse.tables("empty") == warehouse.tables("absent") == []
 
 
+def test_a_very_long_name_is_stored_too(spark, warehouse):
+    warehouse.table("雨" * 300).append(spark.range(3))
+    assert warehouse.table("雨" * 300).read().count() == 3
+    assert [table.read().count() for table in warehouse.tables()] == [3]
+
+
 def test_unknown_tables_and_snapshots_are_errors(spark, warehouse, small_lake):
     with pytest.raises(UnknownTable):
         warehouse.table("absent").history()
