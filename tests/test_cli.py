@@ -1,7 +1,8 @@
 import pytest
 
 from driftwell import cli
-from tests.support import assert_same_rows, forecast, responses
+from driftwell.sources.forecast_service import RecordedService
+from tests.support import assert_same_rows, forecast, frame, responses
 
 
 @pytest.fixture
@@ -48,3 +49,15 @@ def test_dropped_files_are_loaded_once(run, warehouse, tmp_path):
         (tmp_path / "inbox" / name).write_text(text)
         assert run("watch", tmp_path / "inbox", "--checkpoint", tmp_path / "state", "--once")[0] == 0
     assert_same_rows(warehouse.table("events").read(), [(1, None), (2, "x")])
+
+
+def test_a_poll_loads_its_answers_or_lands_them(spark, run, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "LiveService", lambda url: RecordedService(responses(spark, forecast())))
+    places = frame(spark, "location_id long, latitude double, longitude double", [(1, 48.0, 18.0), (2, 0.0, 0.0)])
+    places.write.parquet(str(tmp_path / "places"))
+    poll = ("poll", tmp_path / "places", "--url", "https://forecasts.invalid")
+
+    assert "no_answer" in run(*poll, "--landing", tmp_path / "landing")[1]
+    assert list(tmp_path.glob("landing/*/*.parquet")) and not warehouse.tables()
+    assert run(*poll)[0] == 0
+    assert warehouse.table("weather_events").read().count() == 2
