@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 
 from driftwell.functions.numbers import floor_double
 from driftwell.operators.frames import named
+from driftwell.operators.skew import join_salted
 from driftwell.session import materialize
 
-# A graph with no more edges than this is finished by a single task.
-LOCAL_EDGES = 500_000
-
 
 def grid_components(cells: DataFrame, tile_sizes: Mapping[str, int]) -> DataFrame:
     """Label distinct grid cells, so that those linked by a chain of touching cells share a `component`.
@@ -52,23 +50,29 @@ def grid_components(cells: DataFrame, tile_sizes: Mapping[str, int]) -> DataFram
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """From undirected (source, target) edges between string ids, give each linked `node` a `component`.
+    """From undirected (source, target) edges, give each linked `node` a `component`, which is one of its nodes.
 
-    In each step every node joins the one with the lowest hash among itself and its neighbours. The hash changes
-    from step to step, so the graph shrinks by a constant factor however long its chains are (Bögeholz, Brand and
-    Todor, "In-database connected component analysis", 2020).
+    In each step, every partition of the edges is reduced to stars around its nodes of lowest hash, and each node is
+    merged into the lowest of its centres. The hash changes from step to step, so the graph shrinks by a constant
+    factor however long its chains are (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     steps = []
     edges = _simplified(edges)
-    while edges.count() > LOCAL_EDGES:
-        ends = edges.selectExpr("explode(array(source, target)) AS node", "source", "target")
-        ranked = (f"struct(xxhash64({len(steps)}, {end}) AS rank, {end} AS id)" for end in ("source", "target"))
-        step = materialize(ends.groupBy("node").agg(*named(component=f"min(least({', '.join(ranked)})).id")))
-        edges = _simplified(_relabelled(_relabelled(edges, "source", step), "target", step))
+    while not edges.isEmpty():
+        rank = f"xxhash64({len(steps)}, {{}})".format
+        ranked = edges.select("*", *named(source_rank=rank("source"), target_rank=rank("target")))
+        stars = materialize(ranked.mapInPandas(_as_stars, edges.schema))
+        lowest = named(component=f"min(struct({rank('target')}, target)).target")
+        step = materialize(stars.groupBy(F.col("source").alias("node")).agg(*lowest))
+        # A node is the source of one edge per partition at most, but a centre may be the target of any number.
+        merged = join_salted(stars, step.toDF("target", "merged_target"), ["target"], spread_by="source")
+        merged = merged.join(step.toDF("source", "merged_source"), "source")
+        edges = _simplified(merged.selectExpr("merged_source AS source", "merged_target AS target"))
         steps.append(step)
-    labels = edges.coalesce(1).mapInPandas(_label_small_graph, "node string, component string")
+    labels = steps.pop() if steps else edges.toDF("node", "component")
     for step in reversed(steps):
-        labels = materialize(_relabelled(step, "component", labels))
+        later = join_salted(step, labels.toDF("component", "later"), ["component"], spread_by="node", how="left")
+        labels = materialize(later.selectExpr("node", "coalesce(later, component) AS component"))
     return labels
 
 
@@ -77,16 +81,15 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return materialize(ordered.where("source != target").distinct())
 
 
-def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    joined = rows.join(labels.toDF(column, "_label"), column, "left")
-    return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
-
-
-def _label_small_graph(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _as_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Replace a partition's edges by one from each node to the lowest-ranked node that they link it to."""
     if frames := list(batches):
-        numbers, nodes = pd.factorize(pd.concat(frames).to_numpy().ravel(), sort=True)
-        roots = _lowest_linked(len(nodes), numbers[0::2], numbers[1::2])
-        yield pd.DataFrame({"node": nodes, "component": nodes[roots]})
+        edges = pd.concat(frames)
+        ends = edges[["source", "target"]].to_numpy().ravel()
+        by_rank = np.argsort(edges[["source_rank", "target_rank"]].to_numpy().ravel())
+        numbers = np.empty_like(by_rank)
+        numbers[by_rank], nodes = pd.factorize(ends[by_rank])
+        yield pd.DataFrame({"source": nodes, "target": nodes[_lowest_linked(len(nodes), numbers[0::2], numbers[1::2])]})
 
 
 def _label_cells(offsets: np.ndarray, sizes: list[int]) -> np.ndarray:

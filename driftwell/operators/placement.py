@@ -49,6 +49,14 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartitionById(tasks, F.expr(f"int(_metadata.row_index div {run})"))
 
 
+def is_plain_scan(frame: DataFrame) -> bool:
+    """Whether a frame only selects and filters rows of files, so that each run gives a partition the same rows."""
+    plan = frame._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter") and plan.deterministic():
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation" and bool(frame.inputFiles())
+
+
 def _estimated_bytes(frame: DataFrame) -> int:
     """Catalyst's estimate of a frame's size, which for a scan of files is their size."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -10,10 +10,11 @@ import pytest
 from driftwell.errors import EmptyBatch, UnknownTable, UnparsableBatch
 from driftwell.functions.csv_text import NULL_TOKENS
 from driftwell.plans.bulk import load_csv_folder, load_json_folder
+from driftwell.session import session_setting
 from driftwell.sources import csv_files
 from driftwell.sources.csv_files import read_csv_files, write_csv_files
 from driftwell.sources.parquet_files import read_parquet_tree, read_partitioned, write_partitioned
-from tests.support import assert_same_rows, frame, session_setting
+from tests.support import assert_same_rows, frame
 
 
 @pytest.fixture

@@ -5,12 +5,14 @@ from collections import Counter
 
 import pytest
 
-from driftwell.operators import components, nearest
+from driftwell.operators import components, nearest, skew
 from driftwell.operators.checks import Check, run_checks
 from driftwell.operators.clustering import k_means
+from driftwell.operators.frames import named
 from driftwell.operators.latest import keep_latest
 from driftwell.operators.profile import estimate_cardinality, preview, profile_columns, sample_per_group
 from driftwell.operators.sequences import Sequences, probe
+from driftwell.session import materialize, session_setting
 from tests.support import assert_same_rows, column, frame, linked_groups
 
 
@@ -69,14 +71,29 @@ def groups_by_label(rows) -> set[frozenset]:
     return set(map(frozenset, groups.values()))
 
 
-def test_long_chains_and_stars_contract_to_their_components(spark, monkeypatch):
-    monkeypatch.setattr(components, "LOCAL_EDGES", 20)
+@pytest.mark.parametrize("coalesce", ["true", "false"], ids=["one_partition", "many_partitions"])
+def test_long_chains_and_stars_contract_to_their_components(spark, coalesce):
     chain = [(f"c{n}", f"c{n + 1}") for n in range(200)]
     star = [(f"s{n}", "s0") for n in range(100)]
     edges = frame(spark, "source string, target string", [*chain, *star, *star, ("p0", "p1")])
     sizes = {"c": 201, "s": 100, "p": 2}
     expected = {frozenset((f"{prefix}{n}",) for n in range(size)) for prefix, size in sizes.items()}
-    assert groups_by_label(components.connected_components(edges).collect()) == expected
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", coalesce):
+        assert groups_by_label(components.connected_components(edges).collect()) == expected
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("join", [skew.join_groups, skew.join_salted])
+def test_look_ups_equal_a_plain_join_and_spread_a_hot_key(spark, join, how):
+    rows = spark.range(60_000).selectExpr("CASE WHEN id % 3 = 0 THEN 1 WHEN id % 7 > 0 THEN id END AS key", "id")
+    groups = materialize(rows.groupBy("key").agg(*named(first="min(id)", members="count(*)")).where("key % 5 > 0"))
+    with (
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        session_setting(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
+        joined = join(rows, groups, ["key"], spread_by="id", how=how).selectExpr("*", "spark_partition_id()").collect()
+    assert_same_rows([row[:-1] for row in joined], rows.join(groups, "key", how))
+    assert max(Counter(row[-1] for row in joined if row.key == 1).values()) < 10_000
 
 
 def test_cells_link_across_tiles(spark):

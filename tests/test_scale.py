@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from driftwell.operators import placement
 from driftwell.queries import feed, history, models, reports, uploads
-from driftwell.session import SHARED_FOLDER_SETTING, concurrently, materialize, scratch_folder, scratch_scope
+from driftwell.session import SHARED_FOLDER_SETTING, concurrently, materialize, scratch_folder, scratch_scope, session_setting
 from driftwell.sources.dataset import read_dataset
-from tests.support import column, physical_plan, session_setting
+from tests.support import column, physical_plan
 
 
 @pytest.fixture
