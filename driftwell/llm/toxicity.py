@@ -36,6 +36,8 @@ MIN_SIGNIFICANCE = 7
 _SAVINGS, _COSTS = 6, 4
 # Zstandard stores tiny inputs as they are, and looks for no match in the last bytes of a block.
 _PADDING = b"\xff" * 32
+# Added to every text's length, so that being short does not by itself count against one.
+_SHORT_TEXT_WINDOWS = 50
 _PRIOR_WINDOWS = 2
 _RIDGE = 0.3
 _NEWTON_STEPS = 50
@@ -55,11 +57,11 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int =
     """Fit a model on the documents that `labels` marks by doc_id as `toxic` (1) or not (0).
 
     At most `max_examples` labelled doc_ids are used, chosen by hash. Labels with a null are ignored. Equal texts count
-    once, and as toxic if any of their labels says so. Without a toxic example, the model scores every text 0.
+    once, and as toxic if any of their labels says so. Without examples of both kinds, every text scores 0.
     """
     with scratch_scope():
         examples = store(_examples(documents, labels, max_examples))
-        if examples.where("toxic = 1").isEmpty():
+        if examples.select("toxic").distinct().count() < 2:
             return ToxicityModel("", "", (0.0,) * (_SAVINGS * _COSTS), 0.0, -math.inf)
         counts = store(_document_frequencies(examples))
         without_fold = [_dictionaries(counts, set(range(FOLDS)) - {fold}) for fold in range(FOLDS)]
@@ -147,7 +149,7 @@ def _evidence(weights: np.ndarray) -> float:
     """The weight of the heaviest stretch of windows, less what chance gives a text so long, on a flattening scale."""
     running = np.cumsum(weights)
     heaviest = (running - np.minimum.accumulate(np.minimum(running - weights, 0))).max()
-    return math.asinh(heaviest - math.log(len(weights)))
+    return math.asinh(heaviest - math.log(len(weights) + _SHORT_TEXT_WINDOWS))
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
