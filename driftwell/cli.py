@@ -10,11 +10,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from driftwell.errors import DriftwellError
+from driftwell.operators.frames import report_frame
 from driftwell.operators.profile import PREVIEW_LIMITS, PREVIEW_ROWS, preview, profile_columns
-from driftwell.plans import bulk, dashboard, feed, ingest, models
+from driftwell.plans import bulk, dashboard, feed, ingest, models, retraction
 from driftwell.plans.weather import RAW_TABLE
 from driftwell.session import build_session
+from driftwell.sources.folders import FORMATS
 from driftwell.sources.forecast_service import LiveService
+from driftwell.sources.parquet_files import read_parquet_tree
 from driftwell.sources.uploads import DEFAULT_TABLE
 from driftwell.streaming import ingest as streams
 from driftwell.streaming import weather as weather_streams
@@ -52,7 +55,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Load CSV and JSON files into a table, each as a load of its own."""
     receipts = ingest.load_files(warehouse, options.paths, options.namespace, options.table)
-    return _show(receipts, failure="status != 'loaded'")
+    return _show(options, receipts, failure="status != 'loaded'")
 
 
 def _watch(warehouse: Warehouse, options: argparse.Namespace) -> int:
@@ -63,8 +66,7 @@ def _watch(warehouse: Warehouse, options: argparse.Namespace) -> int:
 
 def _load(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Load a folder of large files as one batch."""
-    load_folder = bulk.load_json_folder if options.format == "json" else bulk.load_csv_folder
-    print(load_folder(warehouse.table(options.table), options.path))
+    print(bulk.load_folder(warehouse.table(_target(options)), options.path, options.format))
     return 0
 
 
@@ -75,14 +77,20 @@ def _poll(warehouse: Warehouse, options: argparse.Namespace) -> int:
     if options.landing:
         responses.write.parquet(f"{options.landing}/{uuid.uuid4().hex}")
     else:
-        feed.load_responses(warehouse, responses)
-    return _show(feed.poll_report(locations, responses).groupBy("outcome").count())
+        feed.load_responses(warehouse, responses, _target(options))
+    return _show(options, feed.poll_report(locations, responses).groupBy("outcome").count())
 
 
 def _feed(warehouse: Warehouse, options: argparse.Namespace) -> int:
-    """Poll every location at the start and every five minutes, and load the answers."""
-    locations, service = warehouse.spark.read.parquet(options.locations), LiveService(options.url)
-    streams.follow_service(warehouse, locations, service, options.checkpoint, options.interval).awaitTermination()
+    """Keep loading forecasts, polled or landed, and compact and expire every table each night."""
+    target, upkeep = _target(options), feed.Upkeep(options.retention_days, clock=options.clock)
+    if options.landing:
+        stream = streams.follow_forecasts(warehouse, _landing(options), target, upkeep)
+    else:
+        locations, url = options.poll
+        polled = warehouse.spark.read.parquet(locations), LiveService(url)
+        stream = streams.follow_service(warehouse, *polled, options.checkpoint, options.interval, target, upkeep)
+    stream.awaitTermination()
     return 0
 
 
@@ -90,7 +98,15 @@ def _build(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Build the staging view and the daily table, and run the data checks."""
     if options.responses:
         feed.load_responses(warehouse, warehouse.spark.read.parquet(options.responses))
-    return _show(models.build_and_check_models(warehouse, warehouse.table(RAW_TABLE).read()), failure="NOT passed")
+    raw = read_parquet_tree(warehouse.spark, options.source) if options.source else warehouse.table(RAW_TABLE).read()
+    return _show(options, models.build_and_check_models(warehouse, raw), failure="NOT passed")
+
+
+def _retract(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    """Quarantine loads of the raw table, by default those that break the data checks, and rebuild the models."""
+    named_loads = report_frame(warehouse.spark, [{"snapshot_id": load} for load in options.loads], "snapshot_id long")
+    loads = named_loads if options.loads else retraction.bad_loads(warehouse)
+    return _show(options, retraction.retract_loads(warehouse, loads), failure="NOT passed")
 
 
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> int:
@@ -100,12 +116,13 @@ def _report(warehouse: Warehouse, options: argparse.Namespace) -> int:
         "temperature": dashboard.highs_and_lows,
         "precipitation": dashboard.precipitation_totals,
     }
-    return _show(views[options.view](warehouse.table(models.DAILY_TABLE).read()))
+    return _show(options, views[options.view](warehouse.table(models.DAILY_TABLE).read()))
 
 
 def _maintain(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Compact every table and expire its old history."""
-    return _show(maintenance.sweep(warehouse, options.clock, options.retention_days), failure="status = 'failed'")
+    swept = maintenance.sweep(warehouse, options.clock, options.retention_days)
+    return _show(options, swept, failure="status = 'failed'")
 
 
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> int:
@@ -122,12 +139,13 @@ def _tables(warehouse: Warehouse, options: argparse.Namespace) -> int:
 
 
 def _history(warehouse: Warehouse, options: argparse.Namespace) -> int:
-    """List a table's snapshots, newest first."""
-    return _show(warehouse.table(options.table).history().orderBy(*history.COMMIT_ORDER, ascending=False))
+    """List a table's snapshots, newest first, with its size and columns as of each."""
+    snapshots = history.describe_snapshots(warehouse.table(options.table))
+    return _show(options, snapshots.orderBy("load_no", ascending=False))
 
 
 def _preview(warehouse: Warehouse, options: argparse.Namespace) -> int:
-    """Show some rows of a table, as it is or as it was."""
+    """Show some rows of a table, or with --output write them all, as it is or as it was."""
     table = warehouse.table(options.table)
     if options.snapshot is not None:
         rows = history.table_as_of_snapshot(table, options.snapshot)
@@ -135,18 +153,18 @@ def _preview(warehouse: Warehouse, options: argparse.Namespace) -> int:
         rows = history.table_as_of_time(table, options.at)
     else:
         rows = table.read()
-    return _show(preview(rows, options.limit))
+    return _show(options, rows if options.output else preview(rows, options.limit))
 
 
 def _profile(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Describe a table's columns."""
-    return _show(profile_columns(warehouse.table(options.table).read()).orderBy("column_no"))
+    return _show(options, profile_columns(warehouse.table(options.table).read()).orderBy("column_no"))
 
 
 def _sql(warehouse: Warehouse, options: argparse.Namespace) -> int:
-    """Run a Spark SQL query, in which the table namespace.name is called namespace_name."""
-    warehouse.publish_views()
-    return _show(warehouse.spark.sql(options.query))
+    """Run a Spark SQL query. A table is called namespace.name, or also namespace_name."""
+    warehouse.register()
+    return _show(options, warehouse.spark.sql(options.query))
 
 
 def _unused(warehouse: Warehouse, options: argparse.Namespace) -> int:
@@ -161,51 +179,69 @@ def _landing(options: argparse.Namespace) -> Landing:
     return Landing(options.landing, options.checkpoint, None if options.once else options.interval)
 
 
-def _show(rows: DataFrame, failure: str | None = None) -> int:
-    rows.show(SHOWN_ROWS, truncate=False)
+def _target(options: argparse.Namespace) -> str:
+    return f"{options.namespace}.{options.table}"
+
+
+def _show(options: argparse.Namespace, rows: DataFrame, failure: str | None = None) -> int:
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        rows.show(SHOWN_ROWS, truncate=False)
     return int(failure is not None and not rows.where(failure).isEmpty())
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="driftwell", description=__doc__)
     parser.add_argument("--warehouse", required=True, help="root folder of the tables, on any Hadoop file system")
+    parser.add_argument("--output", help="a new Parquet folder for the whole result, which is then not shown")
     commands = parser.add_subparsers(required=True)
 
-    target, service, landing = (argparse.ArgumentParser(add_help=False) for _ in range(3))
-    target.add_argument("--namespace", default=DEFAULT_NAMESPACE)
-    target.add_argument("--table", default=DEFAULT_TABLE)
-    service.add_argument("locations", help="Parquet with location_id, latitude and longitude")
-    service.add_argument("--url", required=True, help="address of the forecast service")
-    landing.add_argument("landing")
-    landing.add_argument("--checkpoint", required=True)
-    landing.add_argument("--interval", default=DEFAULT_INTERVAL)
-    landing.add_argument("--once", action="store_true", help="work off the files that are there, then stop")
+    def target(default_table: str) -> argparse.ArgumentParser:
+        shared = argparse.ArgumentParser(add_help=False)
+        shared.add_argument("--namespace", default=DEFAULT_NAMESPACE)
+        shared.add_argument("--table", default=default_table)
+        return shared
+
+    files, forecasts = target(DEFAULT_TABLE), target(RAW_TABLE.partition(".")[2])
+    stream, upkeep = (argparse.ArgumentParser(add_help=False) for _ in range(2))
+    stream.add_argument("--checkpoint", required=True)
+    stream.add_argument("--interval", default=DEFAULT_INTERVAL)
+    stream.add_argument("--once", action="store_true", help="work off the files that are there, then stop")
+    upkeep.add_argument("--clock", type=datetime.fromisoformat)
+    upkeep.add_argument("--retention-days", type=float, default=history.RETENTION_DAYS)
 
     def add(name: str, command: Command, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, parents=shared, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         return subparser
 
-    add("ingest", _ingest, target).add_argument("paths", nargs="+")
-    add("watch", _watch, landing, target)
+    add("ingest", _ingest, files).add_argument("paths", nargs="+")
+    add("watch", _watch, stream, files).add_argument("landing")
 
-    sub = add("load", _load)
-    sub.add_argument("format", choices=["csv", "json"])
+    sub = add("load", _load, files)
     sub.add_argument("path")
-    sub.add_argument("table")
+    sub.add_argument("--format", choices=FORMATS, help="of all files; by default each file's name tells")
 
-    add("poll", _poll, service).add_argument("--landing", help="write the responses here instead of loading them")
-    sub = add("feed", _feed, service)
-    sub.add_argument("--checkpoint", required=True)
-    sub.add_argument("--interval", default=DEFAULT_INTERVAL)
+    sub = add("poll", _poll, forecasts)
+    sub.add_argument("locations", help="Parquet with location_id, latitude and longitude")
+    sub.add_argument("--url", required=True, help="address of the forecast service")
+    sub.add_argument("--landing", help="write the responses here instead of loading them")
 
-    add("stream", _stream, landing).add_argument("--job", choices=STREAMS, required=True)
-    add("build", _build).add_argument("--responses", help="Parquet of forecast responses to load first")
-    add("report", _report).add_argument("view", choices=["figures", "temperature", "precipitation"])
+    source = add("feed", _feed, stream, forecasts, upkeep).add_mutually_exclusive_group(required=True)
+    source.add_argument("--poll", nargs=2, metavar=("LOCATIONS", "URL"), help="ask the service, as `poll` does")
+    source.add_argument("--landing", help="follow a folder of responses")
+
+    sub = add("stream", _stream, stream)
+    sub.add_argument("landing")
+    sub.add_argument("--job", choices=STREAMS, required=True)
 
-    sub = add("maintain", _maintain)
-    sub.add_argument("--clock", type=datetime.fromisoformat)
-    sub.add_argument("--retention-days", type=float, default=history.RETENTION_DAYS)
+    source = add("build", _build).add_mutually_exclusive_group()
+    source.add_argument("--responses", help="Parquet of forecast responses to load first")
+    source.add_argument("--source", help="a tree of Parquet files of any schemas, to use in place of the raw table")
+    add("retract", _retract).add_argument("loads", nargs="*", type=int, metavar="snapshot_id")
+    add("report", _report).add_argument("view", choices=["figures", "temperature", "precipitation"])
+    add("maintain", _maintain, upkeep)
 
     add("tables", _tables).add_argument("namespace", nargs="?")
     add("unused", _unused).add_argument("namespace", nargs="?")

@@ -6,6 +6,7 @@ from contextlib import ExitStack
 from typing import NamedTuple
 from urllib.parse import unquote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 MEGABYTE = 1 << 20
@@ -16,16 +17,17 @@ def reader_path(uri: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
 
 
+def task_file_system(uri: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for a URI, for code inside tasks, which cannot reach Spark's."""
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 class Usage(NamedTuple):
     """A number of data files and their bytes."""
 
     files: int
     size: int
 
-    @property
-    def file_size(self) -> float:
-        return self.size / max(self.files, 1)
-
 
 class Files:
     """The file system that holds `root`: local disk, HDFS or an object store."""
@@ -64,6 +66,15 @@ class Files:
         summary = self._system.getContentSummary(self._path(path))
         return Usage(summary.getFileCount() - self.exists(f"{path}/_SUCCESS"), summary.getLength())
 
+    def data_files(self, path: str) -> dict[str, int]:
+        """The size of each data file at or under a path, by what its own path adds to that one."""
+        root, sizes = self.qualified(path), {}
+        listing = self._system.listFiles(self._path(path), True)
+        while listing.hasNext():
+            status = listing.next()
+            sizes[status.getPath().toString().removeprefix(root)] = status.getLen()
+        return {name: size for name, size in sorted(sizes.items()) if not re.search(r"/[_.][^/=]*(/|$)", name)}
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -79,9 +90,9 @@ class Files:
         finally:
             stream.close()
 
-    def rename(self, source: str, target: str) -> bool:
-        """Rename unless the target exists, and tell whether it happened."""
-        return not self.exists(target) and self._system.rename(self._path(source), self._path(target))
+    def rename(self, source: str, target: str) -> None:
+        """Rename a folder. If the target is a folder that holds anything, that stays as it is."""
+        self._system.rename(self._path(source), self._path(target))
 
     def temporary_folder(self, parent: str, label: str, scope: ExitStack | None) -> str:
         """Make a folder of a new, unique name. It is removed when `scope` closes, or else with the application."""

@@ -9,6 +9,14 @@ from driftwell.functions.syntax import literal
 from driftwell.functions.times import is_time, parse_time
 
 _LONG, _DOUBLE, _BOOLEAN, _TIME, _TEXT = 1, 2, 4, 8, 16
+_TYPES = {
+    0: "unknown",
+    _LONG: "long",
+    _DOUBLE: "double",
+    _LONG | _DOUBLE: "double",
+    _BOOLEAN: "boolean",
+    _TIME: "timestamp",
+}
 
 _BOOLEAN_TEXT = r"(?i)\A(?:true|false)\z"
 # Names under which a JSON column of time text becomes a timestamp.
@@ -41,9 +49,13 @@ def json_evidence(kind: str, text: str, may_be_time: str) -> str:
 
 def inferred_type(evidence: str) -> str:
     """The narrowest type for the combined evidence; unknown if the column has no values."""
-    types = f"""map(0, 'unknown', {_LONG}, 'long', {_DOUBLE}, 'double', {_LONG | _DOUBLE}, 'double',
-        {_BOOLEAN}, 'boolean', {_TIME}, 'timestamp')"""
-    return f"coalesce({types}[{evidence}], 'string')"
+    types = ", ".join(f"{seen}, '{name}'" for seen, name in _TYPES.items())
+    return f"coalesce(map({types})[{evidence}], 'string')"
+
+
+def type_of_evidence(evidence: int) -> str:
+    """`inferred_type` for evidence that has been collected."""
+    return _TYPES.get(evidence, "string")
 
 
 def typed_value(text: str, type_name: str) -> str:

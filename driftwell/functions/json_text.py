@@ -24,17 +24,19 @@ def parse(text: str, shape: str = "string") -> str:
     """Read text as `shape`, a type whose leaves are tagged values.
 
     The result is null unless the text is exactly one valid JSON document of that shape. `from_json` ignores
-    whatever follows the first value, so the document is wrapped in an object whose last member must be next.
+    whatever follows the first value, so the document is wrapped in an object whose last member must be next. That
+    member is named after the text's digest, which the text cannot hold.
     """
     tagged = f"""regexp_replace({text}, {literal(_SCALAR)}, '$1"$3~$2"')"""
-    wrapped = f"""concat('{{"parts":{{"document":', {tagged}, ',"end of document":null}}}}')"""
+    wrapped = f"""concat('{{"parts":{{"document":', {tagged}, ',"', end_mark, '":null}}}}')"""
     schema = literal(f"parts map<string, {shape}>, fault string")
-    return let(
+    document = let(
         "wrapper",
         f"from_json({wrapped}, {schema}, {_STRICT})",
-        """IF(wrapper.fault IS NULL AND map_keys(wrapper.parts) = array('document', 'end of document'),
+        """IF(wrapper.fault IS NULL AND map_keys(wrapper.parts) = array('document', end_mark),
             wrapper.parts['document'], NULL)""",
     )
+    return let("end_mark", f"md5({text})", document)
 
 
 def elements(value: str) -> str:

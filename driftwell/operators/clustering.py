@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 
 from driftwell.operators.frames import named
 
-MAX_STEPS = 300
 SETTLED_SHARE = 0.99
 _NEGLIGIBLE = 1e-24
 
@@ -23,14 +22,15 @@ def k_means(rows: DataFrame, features: Sequence[str], k: int, start: str) -> Dat
     closest to the mean of its own cluster, and no cluster is empty that need not be.
     """
     sums = named(size="count(1)", total=f"array({', '.join(f'sum({feature})' for feature in features)})")
-    assignment, proposal = "0", start
-    for _ in range(MAX_STEPS):
+    assignment, proposal, tried = "0", start, set()
+    while proposal not in tried:
+        tried.add(assignment)
         assigned = rows.select("*", *named(old=assignment, new=proposal))
         moves = sorted(assigned.groupBy("old", "new").agg(*sums).collect())
         stayed = sum(move.size for move in moves if move.old == move.new)
         same_clusters = {move.new for move in moves} == {move.old for move in moves}
         if same_clusters and stayed >= SETTLED_SHARE * sum(move.size for move in moves):
-            break
+            return rows.select("*", *named(cluster_no=assignment))
         centres = {
             cluster: np.sum([move.total for move in moves if move.new == cluster], axis=0)
             / sum(move.size for move in moves if move.new == cluster)
@@ -38,7 +38,7 @@ def k_means(rows: DataFrame, features: Sequence[str], k: int, start: str) -> Dat
         }
         _reseed_empty(rows, features, centres, k)
         assignment, proposal = proposal, f"{_closest(features, centres)}.cluster_no"
-    return rows.select("*", *named(cluster_no=assignment))
+    raise ArithmeticError("The clusters go round in a circle instead of settling")
 
 
 def _closest(features: Sequence[str], centres: dict[int, np.ndarray]) -> str:

@@ -6,11 +6,11 @@ grows. So a shape of batch that has once been accepted or refused stays so, and
 shape that would add a column has to be taken in turn. Every batch is then assessed in parallel against the result.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from driftwell.functions.syntax import literal
+from driftwell.functions.names import folded_expression
 from driftwell.operators.frames import named, report_frame, with_computed
 from driftwell.operators.placement import broadcast_if_small
 from driftwell.operators.schemas import fits_expression
@@ -19,23 +19,18 @@ from driftwell.session import materialize
 SHAPES_PER_PASS = 1_000
 
 
-def settle_schemas(
-    batches: DataFrame, existing: Mapping[str, Mapping[str, str]] | None = None, reserved: Collection[str] = ()
-) -> DataFrame:
+def settle_schemas(batches: DataFrame, existing: Mapping[str, Sequence[Mapping]] | None = None) -> DataFrame:
     """Each table's schema after all batches: full_name and table_fields (name, type, added).
 
-    `existing` gives the column types of tables that are already there. `added` is the arrival of the batch that
-    brought the column, and null for those. No batch may bring a column whose lower-cased name is `reserved`.
+    `added` is the arrival of the batch that brought the column, and null if none of these did. `existing` gives the
+    table_fields of tables that are already there.
     """
     arrival_type = batches.schema["arrival"].dataType.simpleString()
     fields_type = f"array<struct<name string, type string, added {arrival_type}>>"
-    tables = [
-        {"full_name": table, "table_fields": [{"name": name, "type": kind} for name, kind in columns.items()]}
-        for table, columns in (existing or {}).items()
-    ]
+    tables = [{"full_name": table, "table_fields": fields} for table, fields in (existing or {}).items()]
     schemas = report_frame(batches.sparkSession, tables, f"full_name string, table_fields {fields_type}")
 
-    names = f"transform(fields, field -> lower(field.name)) || array({', '.join(map(literal, reserved))})"
+    names = f"transform(fields, field -> {folded_expression('field.name')})"
     shapes = (
         batches.where(f"array_size(array_distinct({names})) = array_size({names})")
         .groupBy("full_name", *named(shape="transform(fields, field -> (field.name AS name, field.type AS type))"))
@@ -119,5 +114,5 @@ def _conflicts(fields: str, table: str) -> str:
 
 
 def _misfit(table: str) -> str:
-    return f"""exists({table}, stored -> lower(stored.name) = lower(field.name)
+    return f"""exists({table}, stored -> {folded_expression("stored.name")} = {folded_expression("field.name")}
         AND NOT (stored.name = field.name AND {fits_expression("field.type", "stored.type")}))"""

@@ -18,12 +18,17 @@ _LEAST_TASKS = 8
 _RUNS_PER_TASK = 2
 
 
+def is_small(stored: DataFrame) -> bool:
+    """Whether a frame read from files may be broadcast."""
+    return _estimated_bytes(stored) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a frame read from files for broadcast if they are small, so that a hot join key is never shuffled.
 
     A larger one is joined by a shuffle, in which adaptive execution splits the hot keys.
     """
-    return F.broadcast(stored) if _estimated_bytes(stored) <= BROADCAST_BYTES else stored
+    return F.broadcast(stored) if is_small(stored) else stored
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -42,8 +47,8 @@ def spread(scan: DataFrame) -> DataFrame:
     tasks = min(scan.sparkSession.sparkContext.defaultParallelism, _LEAST_TASKS + total // MEGABYTE)
 
     row_groups = Files(scan.sparkSession, largest).rows_per_row_group(largest)
-    readers = min(len(row_groups), math.ceil(sizes[largest] / _SMALLEST_SPLIT_BYTES))
-    if not readers or sizes[largest] / readers <= 2 * total / tasks:
+    busiest_reader = max(min(sizes[largest], _SMALLEST_SPLIT_BYTES), sizes[largest] / max(len(row_groups), 1))
+    if not row_groups or busiest_reader < 2 * total / tasks:
         return scan
     run = math.ceil(sum(row_groups) / (tasks * _RUNS_PER_TASK))
     return scan.repartitionById(tasks, F.expr(f"int(_metadata.row_index div {run})"))

@@ -6,10 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType, StructField
 
-from driftwell.functions.syntax import column_list, literal, quoted
+from driftwell.functions.syntax import literal, quoted, struct_of
 from driftwell.operators.frames import named
-from driftwell.operators.placement import spread
+from driftwell.operators.placement import broadcast_if_small
 from driftwell.operators.schemas import type_name
+from driftwell.session import materialize
 
 PREVIEW_ROWS = 500
 PREVIEW_LIMITS = range(50, 2001)
@@ -29,22 +30,24 @@ def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int)
 
     Every row draws an exponential waiting time from a hash of its values, and the earliest are kept. Copies of a
     row would all draw alike, so they are counted instead: the k-th earliest of n draws is the one before it plus
-    a fresh draw divided by n - k + 1. No row needs more than `size` draws, however many copies it has.
+    a fresh draw divided by n - k + 1. No row needs more than `size` draws, however many copies it has. Only the keys
+    and the hashes are shuffled, and the winners' rows are fetched afterwards.
     """
     columns = [quoted(name) for name in rows.columns]
     # A null leaves a hash unchanged, so where the nulls are is hashed too.
     values = ", ".join(f"{column}, isnull({column})" for column in columns)
-    distinct = spread(rows).groupBy(*columns).agg(*named(_copies="count(1)"))
-    candidates = distinct.selectExpr(
-        "*", f"xxhash64({seed}L, {values}) AS _hash", f"explode(sequence(1, least(_copies, {size}))) AS _copy"
-    )
+    hashed = rows.select("*", *named(_group=struct_of(keys), _hash=f"xxhash64({seed}L, {values})"))
+    distinct = hashed.groupBy("_group", "_hash").agg(*named(_copies="count(1)"))
+    candidates = distinct.selectExpr("*", f"explode(sequence(1, least(_copies, {size}))) AS _copy")
 
     def step(k: str) -> str:
         return f"-ln((shiftrightunsigned(xxhash64(_hash, {k}), 11) + 1) / {2**53}D) / (_copies - {k} + 1)"
 
     waited = f"IF(_copy = 1, {step('1L')}, aggregate(sequence(1, _copy), 0D, (sum, k) -> sum + {step('k')}))"
-    rank = f"row_number() OVER (PARTITION BY {column_list(keys)} ORDER BY {waited}, _hash)"
-    return candidates.select(*columns, *named(_rank=rank)).where(f"_rank <= {size}").drop("_rank")
+    ranked = candidates.select("*", *named(_rank=f"row_number() OVER (PARTITION BY _group ORDER BY {waited}, _hash)"))
+    winners = materialize(ranked.where(f"_rank <= {size}").groupBy("_group", "_hash").agg(*named(_wins="count(1)")))
+    fetched = hashed.join(broadcast_if_small(winners), ["_group", "_hash"]).distinct()
+    return fetched.selectExpr(*columns, "explode(sequence(1, _wins)) AS _copy").drop("_copy")
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -57,15 +60,15 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 def estimate_cardinality(rows: DataFrame) -> DataFrame:
     """One row per column with its estimated distinct values. Only sketches of a fixed size are shuffled."""
-    return reduce(DataFrame.union, (_estimate(rows, name) for name in rows.columns))
+    estimates = ", ".join(map(_estimate, rows.columns))
+    return rows.agg(*named(estimates=f"array({estimates})")).selectExpr("inline(estimates)")
 
 
-def _estimate(rows: DataFrame, name: str) -> DataFrame:
+def _estimate(name: str) -> str:
     column = quoted(name)
-    sketch = f"hll_sketch_agg(xxhash64({column}), {_SKETCH_BITS})"
-    return rows.where(f"{column} IS NOT NULL").agg(
-        *named(column_name=literal(name), filled_count="count(1)", distinct_estimate=f"hll_sketch_estimate({sketch})")
-    )
+    sketch = f"hll_sketch_agg(IF({column} IS NULL, NULL, xxhash64({column})), {_SKETCH_BITS})"
+    return f"""struct({literal(name)} AS column_name, count({column}) AS filled_count,
+        hll_sketch_estimate({sketch}) AS distinct_estimate)"""
 
 
 def _profile(rows: DataFrame, place: int, field: StructField) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from driftwell.errors import SchemaConflict
+from driftwell.functions.names import folded
 from driftwell.functions.times import from_epoch_nanos, without_zone
 
 TABLE_TYPES = {
@@ -90,10 +91,10 @@ def measure_drift(table: T.StructType, batch: T.StructType) -> Drift:
 def evolve(table: T.StructType, batch: T.StructType) -> T.StructType:
     """The table's schema with the batch's new columns at the end. Raises if the batch does not fit."""
     columns = column_types(table)
-    spellings = {name.lower(): name for name in columns}
+    spellings = {folded(name): name for name in columns}
     for name, offered in column_types(batch).items():
-        if spellings.setdefault(name.lower(), name) != name:
-            raise SchemaConflict(f"Column {name!r} differs only by case from {spellings[name.lower()]!r}")
+        if spellings.setdefault(folded(name), name) != name:
+            raise SchemaConflict(f"Column {name!r} differs only by case from {spellings[folded(name)]!r}")
         stored = columns.setdefault(name, "string" if offered == "unknown" else offered)
         if not fits(offered, stored):
             raise SchemaConflict(f"Column {name!r} is {stored} in the table but {offered} in the batch")
@@ -109,14 +110,14 @@ def fold_types(rows: DataFrame, nanosecond_columns: Collection[str] = ()) -> Dat
     if not nanosecond_columns and all(field.dataType in _TYPE_NAMES for field in rows.schema):
         return rows
     places = [f"_{place}" for place in range(len(rows.columns))]
-    folded = [
-        from_epoch_nanos(place) if field.name in nanosecond_columns else _folded(place, field.dataType)
+    converted = [
+        from_epoch_nanos(place) if field.name in nanosecond_columns else _as_table_type(place, field.dataType)
         for place, field in zip(places, rows.schema)
     ]
-    return rows.toDF(*places).selectExpr(*folded).toDF(*rows.columns)
+    return rows.toDF(*places).selectExpr(*converted).toDF(*rows.columns)
 
 
-def _folded(column: str, data_type: T.DataType) -> str:
+def _as_table_type(column: str, data_type: T.DataType) -> str:
     match data_type:
         case T.ByteType() | T.ShortType():
             return f"cast({column} AS int)"

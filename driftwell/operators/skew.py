@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftwell.functions.syntax import struct_of
+from driftwell.functions.syntax import quoted, struct_of
 from driftwell.operators.frames import named
 from driftwell.session import shuffle_partitions
 
@@ -19,7 +19,8 @@ def join_groups(
     """Give rows the columns of their group, by an "inner" or a "left" join.
 
     `groups` is stored, and has one narrow row per key with the number of its `members`. Hot groups are broadcast,
-    and their rows then pass through the shuffle salted by the expression `spread_by`. `rows` is read once.
+    and their rows, like those with a null key, pass through the shuffle salted by the expression `spread_by`. `rows` is
+    read once.
     """
     total = groups.agg(F.sum("members")).first()[0] or 0
     is_hot = f"members > {total // HOT_SHARE}"
@@ -28,7 +29,8 @@ def join_groups(
     others = groups.select(*keys, *named(_other=group, _salt=f"IF({is_hot}, NULL, 0L)"))
 
     salted = rows.join(F.broadcast(hot), list(keys), "left")
-    salted = salted.select("*", *named(_salt=f"IF(_hot IS NULL, 0L, xxhash64({spread_by}))"))
+    is_open = " AND ".join(["_hot IS NULL", *(f"{quoted(key)} IS NOT NULL" for key in keys)])
+    salted = salted.select("*", *named(_salt=f"IF({is_open}, 0L, xxhash64({spread_by}))"))
     joined = salted.join(others, [*keys, "_salt"], "left").select("*", *named(_group="coalesce(_hot, _other)"))
     matched = joined if how == "left" else joined.where("_group IS NOT NULL")
     return matched.select(*rows.columns, "_group.*")

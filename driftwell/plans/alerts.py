@@ -39,7 +39,7 @@ RULES = {
 def update_alerts(warehouse: Warehouse, raw: DataFrame, batch: BatchId | None = None) -> None:
     """Take in raw rows, in any order and with any repeats, and rewrite the alerts of the days they touch."""
     watch = warehouse.table(WATCH_TABLE)
-    days = merge_days(watch, _combined(_observations(raw)), _combined, _DAY, batch)
+    days = merge_days(watch, _combined(_observations(raw)), SLOT, _combined, _DAY, batch)
     warehouse.table(ALERTS_TABLE).replace_days(_alerts(watch.read(days)), _DAY, batch)
 
 

@@ -1,39 +1,33 @@
-"""Load a whole folder of large CSV or JSON files as a single batch."""
+"""Load a whole folder of large CSV and JSON files as a single batch."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftwell.errors import EmptyBatch
 from driftwell.operators.schemas import TABLE_TYPES, column_types
-from driftwell.sources.csv_files import read_csv_files
-from driftwell.sources.json_files import read_json_files
+from driftwell.session import scratch_scope
+from driftwell.sources.folders import read_folder
 from driftwell.tables.table import Receipt, Table
 
 
-def load_csv_folder(
+def load_folder(
     table: Table,
     path: str,
+    file_format: str | None = None,
     types: Mapping[str, str] | None = None,
     blank_types: Mapping[str, str] | None = None,
     infer_times: bool = False,
 ) -> Receipt:
-    """Validate, type and append the CSV files under a path. Nothing is written if any is unparsable.
+    """Validate, type and append the files under a path, as `read_folder` reads them.
 
-    `types` fixes the types of some columns. `blank_types` applies only to columns without any value, which
-    otherwise take the table's type, or string.
+    Nothing is written if any file is unparsable, or there are no rows. `blank_types` applies only to columns without
+    any value, which otherwise take the table's type, or string.
     """
-    return _append_batch(table, read_csv_files(table.spark, path, types, infer_times), blank_types or {})
-
-
-def load_json_folder(table: Table, path: str, blank_types: Mapping[str, str] | None = None) -> Receipt:
-    """Validate, type and append the JSON files under a path, as `load_csv_folder` does for CSV."""
-    return _append_batch(table, read_json_files(table.spark, path), blank_types or {})
-
-
-def _append_batch(table: Table, rows: DataFrame, blank_types: Mapping[str, str]) -> Receipt:
-    if rows.isEmpty():
-        raise EmptyBatch(f"The batch for {table.name} has no rows")
-    blank = [name for name, kind in column_types(rows.schema).items() if kind == "unknown" and name in blank_types]
-    return table.append(rows.withColumns({name: F.lit(None).cast(TABLE_TYPES[blank_types[name]]) for name in blank}))
+    with scratch_scope():
+        rows = read_folder(table.spark, path, file_format, types, infer_times)
+        blank = [name for name, kind in column_types(rows.schema).items() if kind == "unknown"]
+        if blank == rows.columns and rows.isEmpty():
+            raise EmptyBatch(f"The batch for {table.name} has no rows")
+        given = {name: kind for name, kind in (blank_types or {}).items() if name in blank}
+        return table.append(rows.withColumns({name: F.lit(None).cast(TABLE_TYPES[given[name]]) for name in given}))

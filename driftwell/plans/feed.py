@@ -1,38 +1,44 @@
 """The forecast feed: poll locations, load the answers, and run the chain to daily figures."""
 
-import hashlib
 from collections.abc import Sequence
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from driftwell.errors import SchemaConflict
-from driftwell.functions import json_text
 from driftwell.functions.syntax import literal
-from driftwell.functions.times import clock_literal, epoch_millis, utc_clock
+from driftwell.functions.times import clock_literal, clock_millis, epoch_millis, utc_clock
 from driftwell.operators.frames import named, report_frame
+from driftwell.operators.sequences import Sequences, probe
+from driftwell.plans.further_variables import FurtherVariables, leftover_values, place_variables
 from driftwell.plans.models import DAILY_TABLE, build_and_check_models
 from driftwell.plans.weather import RAW_TABLE
-from driftwell.session import concurrently, materialize, stored_briefly
-from driftwell.sources.forecast_payloads import (
-    FEED_COLUMNS,
-    HOURLY_VARIABLES,
-    TIME_VARIABLE,
-    hourly_rows,
-    parse_responses,
-)
+from driftwell.session import concurrently, materialize, scratch_scope, stored_briefly
+from driftwell.sources.forecast_payloads import hourly_rows, parse_responses
 from driftwell.sources.forecast_service import ForecastService, build_requests
-from driftwell.sources.text_batch import MAX_COLUMNS
 from driftwell.tables.history import RETENTION_DAYS
-from driftwell.tables.maintenance import compact, expire
+from driftwell.tables.maintenance import compact, expire, sweep
 from driftwell.tables.table import Receipt, Table
-from driftwell.tables.versions import LOAD_COLUMN, BatchId
+from driftwell.tables.versions import LOAD_COLUMN, LOAD_TIME_COLUMN, BatchId
 from driftwell.tables.warehouse import Warehouse
 
-REJECTS_TABLE = "audit.forecast_rejects"
+LEFTOVERS_TABLE = "audit:forecast_leftovers"
+REJECTS_TABLE = "audit:forecast_rejects"
 REJECT_COLUMNS = ("fetch_id", "location_id", "fetched_at", "http_status", "reason")
 NIGHTLY_SCHEMA = "run_at timestamp_ntz, loads_added long, loads_expired long, loads_kept long, table_rows long"
 
+_DAY_MS = 86_400_000
+_NIGHTS_PER_BATCH = 1 << 22
+
+
+@dataclass(frozen=True)
+class Upkeep:
+    """A feed's nightly sweep at `hour` UTC. Without a `clock` to start from, the first response sets it."""
+
+    retention_days: float = RETENTION_DAYS
+    hour: int = 2
+    clock: datetime | None = None
+
 
 def poll(locations: DataFrame, service: ForecastService, clock: datetime | None = None) -> DataFrame:
     """Ask the service once for every location, and return its responses."""
@@ -71,9 +77,42 @@ def load_responses(
     """Append the hours of all good responses to the raw table as one load, and record the bad responses."""
     raw = warehouse.table(table)
     with stored_briefly(_parsed(responses)) as parsed:
-        rows = hourly_rows(parsed, _extra_columns(parsed, raw))
-        jobs = [lambda: raw.append(rows, clock=clock, batch=batch), lambda: record_rejects(warehouse, parsed, batch)]
-        return concurrently(warehouse.spark, jobs)[0]
+
+        def append() -> Receipt:
+            further = _further_variables(warehouse, parsed, raw, batch)
+            return raw.append(hourly_rows(parsed, further.columns), clock=clock, batch=batch)
+
+        return concurrently(warehouse.spark, [append, lambda: record_rejects(warehouse, parsed, batch)])[0]
+
+
+def load_with_upkeep(warehouse: Warehouse, responses: DataFrame, table: str, upkeep: Upkeep, batch: BatchId) -> None:
+    """Load a stream's batch of responses, and sweep the warehouse whenever the feed's clock passes the nightly hour.
+
+    The clock is the greatest fetched_at so far, by fetch_id. Each good response is one load, under its fetch_id and at
+    the clock. As one job does both in turn, the tables have a single writer.
+    """
+    target, clock_table = warehouse.table(table), warehouse.table(f"audit:clock_of_{table.replace('.', '_')}")
+    if clock_table.version().holds(batch):
+        return
+    clock = clock_table.read().first().clock_ms if clock_table.exists() else upkeep.clock and clock_millis(upkeep.clock)
+    hour_ms = upkeep.hour * _DAY_MS // 24
+    with scratch_scope():
+        timed = materialize(_with_clock(responses, clock, hour_ms), partition_by="night_ms")
+        _, further, nights = concurrently(
+            warehouse.spark,
+            [
+                lambda: record_rejects(warehouse, timed, batch),
+                lambda: _further_variables(warehouse, timed, target, _step(batch, 0)),
+                lambda: sorted(timed.groupBy("night_ms").max("clock_ms").collect()),
+            ],
+        )
+        for number, (night_ms, last_ms) in enumerate(nights):
+            if not target.version().holds(step := _step(batch, number)):
+                if clock is not None and clock < night_ms:
+                    sweep(warehouse, datetime(1970, 1, 1) + timedelta(milliseconds=night_ms), upkeep.retention_days)
+                _append_each(target, timed.where(f"night_ms = {night_ms}"), further, "fetch_id", "clock_ms", step)
+            clock = last_ms
+    clock_table.overwrite(report_frame(warehouse.spark, [{"clock_ms": clock}], "clock_ms long"), batch)
 
 
 def responses_to_daily(warehouse: Warehouse, responses: DataFrame, clock: datetime | None = None) -> DataFrame:
@@ -96,11 +135,11 @@ def catch_up(
     nights_passed = " + ".join(["0", *(f"int(fetched_at >= {clock_literal(night)})" for night in nights)])
     parsed = materialize(_parsed(responses).selectExpr("*", f"{nights_passed} AS period"), partition_by="period")
     good = parsed.where("reason IS NULL")
-    _, extra, loads_per_period = concurrently(
+    _, further, loads_per_period = concurrently(
         warehouse.spark,
         [
             lambda: record_rejects(warehouse, parsed),
-            lambda: _extra_columns(good, raw),
+            lambda: _further_variables(warehouse, good, raw),
             lambda: dict(good.groupBy("period").count().collect()),
         ],
     )
@@ -108,9 +147,7 @@ def catch_up(
 
     def load(period: int) -> int:
         if period in loads_per_period or not raw.exists():
-            due = good.where(f"period = {period}")
-            loads = due.select(*named(snapshot_id=load_id, timestamp_ms=epoch_millis("fetched_at")))
-            raw.append_loads(hourly_rows(due, extra).selectExpr("*", f"{load_id} AS {LOAD_COLUMN}"), loads)
+            _append_each(raw, good.where(f"period = {period}"), further, load_id, epoch_millis("fetched_at"))
         return loads_per_period.get(period, 0)
 
     report = []
@@ -137,30 +174,35 @@ def _parsed(responses: DataFrame) -> DataFrame:
     return parsed.selectExpr("* EXCEPT (text)", "IF(reason IS NULL, NULL, text) AS payload")
 
 
-def _extra_columns(parsed: DataFrame, table: Table) -> dict[str, tuple[str, str]]:
-    """The column name and type for each hourly variable beyond the usual ones."""
-    usual = ", ".join(literal(name) for name in (TIME_VARIABLE, *HOURLY_VARIABLES))
+def _with_clock(responses: DataFrame, start_ms: int | None, hour_ms: int) -> DataFrame:
+    """Parsed responses with the feed's `clock_ms` after each, and as `night_ms` the last nightly hour up to then."""
+    responses = responses.selectExpr("*", "0 AS feed")
+    start = "NULL" if start_ms is None else f"{start_ms}L"
+    clock = {"clock_ms": ("max", f"greatest({epoch_millis('fetched_at')}, {start})")}
+    timed = Sequences(probe(responses), ["feed"], ["fetch_id"]).scan(_parsed(responses), running=clock)
+    return timed.select("*", *named(night_ms=f"clock_ms - pmod(clock_ms - {hour_ms}, {_DAY_MS})"))
 
-    def holds(kind: str) -> str:
-        return f"bool_or(exists(series, value -> {json_text.kind('value')} = '{kind}'))"
 
-    variables = (
-        parsed.selectExpr(f"explode(map_filter(hourly, (name, series) -> name NOT IN ({usual}))) AS (name, series)")
-        .groupBy("name")
-        .agg(*named(kind=f"IF({holds('string')} AND NOT {holds('number')}, 'string', 'double')"))
-        .orderBy("name")
-        .take(MAX_COLUMNS + 1)
-    )
-    if len(variables) > MAX_COLUMNS:
-        raise SchemaConflict(f"The responses would add more than {MAX_COLUMNS} columns to {table.name}")
-    version = table.version()
-    taken = {*FEED_COLUMNS, LOAD_COLUMN, version.load_column}
-    columns = {name: _column_name(name, taken) for name, _ in variables}
-    return {name: (columns[name], version.columns.get(columns[name], kind)) for name, kind in variables}
-
-
-def _column_name(variable: str, taken: set[str]) -> str:
-    """The variable's own name, with a stable suffix if that is taken or could clash with another by case."""
-    if variable and variable == variable.lower() and variable not in taken:
-        return variable
-    return f"{variable}_{hashlib.sha256(variable.encode()).hexdigest()[:6]}"
+def _step(batch: BatchId, night: int) -> BatchId:
+    """A batch commits once for each night that it spans, and a replay must know how far it got."""
+    return BatchId(f"{batch.stream} by night", batch.number * _NIGHTS_PER_BATCH + night)
+
+
+def _append_each(
+    table: Table, parsed: DataFrame, further: FurtherVariables, load_id: str, time_ms: str, batch: BatchId | None = None
+) -> None:
+    """Append each good response as a load of its own, whose id and time are expressions over the response."""
+    rows = hourly_rows(parsed, further.columns, **{LOAD_COLUMN: load_id, LOAD_TIME_COLUMN: time_ms})
+    loads = parsed.where("reason IS NULL").select(*named(snapshot_id=load_id, timestamp_ms=time_ms))
+    table.append_loads(rows, loads, batch=batch)
+
+
+def _further_variables(
+    warehouse: Warehouse, parsed: DataFrame, table: Table, batch: BatchId | None = None
+) -> FurtherVariables:
+    """Choose the columns for further variables, and store the values that are left over."""
+    further = place_variables(parsed, table.version(before=batch))
+    if further.has_leftovers:
+        leftovers = leftover_values(parsed, further).selectExpr(f"{literal(table.name)} AS full_name", "*")
+        warehouse.table(LEFTOVERS_TABLE).append(leftovers, batch=batch)
+    return further

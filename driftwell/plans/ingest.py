@@ -2,21 +2,23 @@
 
 Uploads take effect in order of received_at, then upload_id. All of them are parsed, typed and assessed before
 anything is written, and each table then takes its accepted files in one write. Every file is logged as a load
-of its own, under its upload_id, and those written together share their commit time.
+of its own, under its upload_id and at the time it was received, or at that of the table's newest load if that is later.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from driftwell.functions.inference import typed_value
 from driftwell.functions.syntax import literal, struct_of
-from driftwell.functions.times import clock_millis
+from driftwell.functions.times import epoch_micros, epoch_millis
 from driftwell.operators.evolution import assess_batches, settle_schemas, with_drift
 from driftwell.operators.frames import named
+from driftwell.operators.placement import broadcast_if_small
 from driftwell.operators.sequences import Sequences, probe
 from driftwell.session import concurrently, materialize
 from driftwell.sources.uploads import (
@@ -28,15 +30,16 @@ from driftwell.sources.uploads import (
     with_inferred_fields,
 )
 from driftwell.tables.table import Table
-from driftwell.tables.versions import LOAD_COLUMN, BatchId
+from driftwell.tables.versions import LOAD_COLUMN, LOAD_TIME_COLUMN, BatchId
 from driftwell.tables.warehouse import DEFAULT_NAMESPACE, Warehouse
 
-RECEIPTS_TABLE = "audit.upload_receipts"
-REJECTS_TABLE = "audit.upload_rejects"
+RECEIPTS_TABLE = "audit:upload_receipts"
+REJECTS_TABLE = "audit:upload_rejects"
 RECEIPT_COLUMNS = ("upload_id", "full_name", "status", "rows_written", "column_names", "has_drift")
 ARRIVAL = ("received_at", "upload_id")
 
-_SUMMARY = ("full_name", "arrival", "status", "problem", "row_count", "fields")
+_RECEIPT = (*RECEIPT_COLUMNS, "file_name", "reason", "drift")
+_SUMMARY = ("upload_id", "file_name", "full_name", "arrival", "status", "problem", "row_count", "fields")
 # Parsed files are kept in a folder per table, so that each table's write reads only its own.
 _TABLE_FOLDER = "concat('t', md5({}))"
 
@@ -47,33 +50,34 @@ def load_uploads(
     """Load uploads and return a receipt for each, with its drift report.
 
     The status is loaded, conflict, empty or unparsable. Receipts are also stored, after the rows they speak of,
-    and so are the files that did not load.
+    and so are the files that did not load. An upload_id that a table has already taken is passed over, so a run that
+    was stopped can be repeated.
     """
     parsed = materialize(
         _typed(uploads).selectExpr(
-            *uploads.columns,
             *_SUMMARY,
             f"map_from_entries(transform(columns, column -> (column.name, {cell_texts('column.cells')}))) AS texts",
             f"{_TABLE_FOLDER.format('full_name')} AS table_folder",
         ),
         partition_by="table_folder",
     )
-    targets = {name: warehouse.table(name) for (name,) in parsed.select("full_name").distinct().collect()}
-    existing = {name: _writable_columns(table, batch) for name, table in targets.items() if table.exists()}
-    assessed = assess_batches(parsed, settle_schemas(parsed, existing, reserved=[LOAD_COLUMN]))
+    schemas = settle_schemas(parsed, _existing_fields(warehouse, parsed, batch))
+    assessed = assess_batches(parsed, schemas)
     accepted = assessed.where("accepted")
-    outcomes = _with_outcome(assessed)
-
-    writes = [
-        partial(_append_uploads, targets[name], fields, accepted, clock, batch)
-        for name, fields in accepted.select("full_name", "table_fields").distinct().collect()
-    ]
-    rejects = outcomes.where("NOT accepted").select(*uploads.columns, "status", "reason", "misfit_columns")
-    writes.append(partial(warehouse.table(REJECTS_TABLE).append, rejects, clock=clock, batch=batch))
-    concurrently(warehouse.spark, writes)
-
-    receipts = outcomes.select(*RECEIPT_COLUMNS, "file_name", "reason", "drift")
-    warehouse.table(RECEIPTS_TABLE).append(receipts, clock=clock, batch=batch)
+
+    def record_rejects() -> DataFrame:
+        outcomes = materialize(_with_outcome(assessed).select(*_RECEIPT, "misfit_columns"))
+        refused = outcomes.where("status != 'loaded'").select("upload_id", "status", "reason", "misfit_columns")
+        _record(warehouse.table(REJECTS_TABLE), uploads.join(broadcast_if_small(refused), "upload_id"), clock, batch)
+        return outcomes.select(*_RECEIPT)
+
+    def append_all() -> None:
+        targets = accepted.select("full_name", "table_fields").distinct().collect()
+        writes = [partial(_append_uploads, warehouse.table(name), fields, accepted, batch) for name, fields in targets]
+        concurrently(warehouse.spark, writes)
+
+    receipts, _ = concurrently(warehouse.spark, [record_rejects, append_all])
+    _record(warehouse.table(RECEIPTS_TABLE), receipts, clock, batch)
     return receipts
 
 
@@ -87,8 +91,8 @@ def load_files(
 
 def rehearse(uploads: DataFrame) -> DataFrame:
     """Assess uploads as `load_uploads` would for an empty warehouse, without loading any."""
-    shapes = materialize(_typed(uploads).select("upload_id", "file_name", *_SUMMARY))
-    return assess_batches(shapes, settle_schemas(shapes, reserved=[LOAD_COLUMN]))
+    shapes = materialize(_typed(uploads).select(*_SUMMARY))
+    return assess_batches(shapes, settle_schemas(shapes))
 
 
 def drift_report(assessed: DataFrame) -> DataFrame:
@@ -135,10 +139,33 @@ def _typed(uploads: DataFrame) -> DataFrame:
     return with_inferred_fields(parse_uploads(uploads)).selectExpr("*", f"{struct_of(ARRIVAL)} AS arrival")
 
 
-def _writable_columns(table: Table, batch: BatchId | None) -> dict[str, str]:
-    """The table's columns before this batch, so that a replay reaches the same receipts."""
-    version = table.version(before=batch)
-    return {name: "reserved" if name == version.load_column else kind for name, kind in version.columns.items()}
+def _existing_fields(warehouse: Warehouse, parsed: DataFrame, batch: BatchId | None) -> dict[str, list[Mapping]]:
+    """The columns that the target tables have already, told so that a second run reaches the same receipts."""
+    if not warehouse.namespaces():
+        return {}
+    targets = parsed.select("full_name").distinct().collect()
+    versions = {name: warehouse.table(name).version(before=batch) for (name,) in targets}
+    founders = set() if batch else {load for version in versions.values() for load in version.added_by.values()}
+    repeated = parsed.where(parsed.upload_id.isin(*founders)).select("arrival.*").collect()
+    arrivals = {arrival.upload_id: arrival.asDict() for arrival in repeated}
+    return {
+        table: [
+            {
+                "name": name,
+                "type": "reserved" if name == version.load_column else kind,
+                "added": arrivals.get(version.added_by.get(name)),
+            }
+            for name, kind in version.columns.items()
+        ]
+        for table, version in versions.items()
+    }
+
+
+def _record(table: Table, rows: DataFrame, clock: datetime | None, batch: BatchId | None) -> None:
+    """Append a row for each upload that the table does not have yet. A stream's batch is known by its number."""
+    if batch is None and table.exists():
+        rows = rows.join(table.read(), "upload_id", "left_anti")
+    table.append(rows, clock=clock, batch=batch)
 
 
 def _with_outcome(assessed: DataFrame) -> DataFrame:
@@ -153,16 +180,25 @@ def _with_outcome(assessed: DataFrame) -> DataFrame:
     return with_drift(assessed).withColumnRenamed("status", "validity").select("*", *outcome)
 
 
-def _append_uploads(
-    table: Table, fields: Sequence[Row], accepted: DataFrame, clock: datetime | None, batch: BatchId | None
-) -> None:
+def _append_uploads(table: Table, fields: Sequence[Row], accepted: DataFrame, batch: BatchId | None) -> None:
     """Turn the table's accepted files into typed rows, matching cells to columns by name, and append them."""
-    columns = {field.name: field.type for field in fields if field.type != "reserved"}
     name = literal(table.name)
     files = accepted.where(f"table_folder = {_TABLE_FOLDER.format(name)} AND full_name = {name}")
+    committed = F.expr(epoch_millis("arrival.received_at"))
+    if table.exists():
+        committed = F.greatest(committed, F.lit(table.history().agg(F.max("timestamp_ms")).first()[0]))
+        if batch is None:
+            logged = table.history(with_expired=True).selectExpr("snapshot_id AS upload_id")
+            repeated = materialize(logged.join(files, "upload_id", "left_semi"))
+            files = files.join(broadcast_if_small(repeated), "upload_id", "left_anti")
+    files = files.withColumn("timestamp_ms", committed)
+
+    columns = {field.name: field.type for field in fields if field.type != "reserved"}
     arrays = ", ".join(f"coalesce(texts[{literal(column)}], array())" for column in columns)
-    rows = files.selectExpr("upload_id", f"inline(arrays_zip({arrays}))").selectExpr(
-        *(typed_value(f"`{place}`", kind) for place, kind in enumerate(columns.values())), "upload_id"
+    rows = files.selectExpr("upload_id", "timestamp_ms", f"inline(arrays_zip({arrays}))").selectExpr(
+        *(typed_value(f"`{place}`", kind) for place, kind in enumerate(columns.values())), "upload_id", "timestamp_ms"
     )
-    loads = files.selectExpr("upload_id AS snapshot_id", f"{clock_millis(clock)}L AS timestamp_ms")
-    table.append_loads(rows.toDF(*columns, LOAD_COLUMN), loads.hint("rebalance"), batch=batch)
+    received = epoch_micros("arrival.received_at")
+    loads = files.select("timestamp_ms", *named(snapshot_id="upload_id", received_us=received)).hint("rebalance")
+    first_loads = {field.name: field.added.upload_id for field in fields if field.added}
+    table.append_loads(rows.toDF(*columns, LOAD_COLUMN, LOAD_TIME_COLUMN), loads, first_loads, batch=batch)

@@ -18,7 +18,6 @@ from driftwell.session import materialize
 
 FOLDS = 5
 MIN_GAIN = 0.02
-MIN_PAIRS_PER_TERM = 30
 PRIOR_EXAMPLES = 30
 
 # Terms of the error model. The first two alone are the straight line over lead time.
@@ -76,8 +75,7 @@ def fit_error_model(pairs: DataFrame) -> np.ndarray:
     def held_out_error(terms: int) -> float:
         return sum(_squared_error(fold, _least_squares(total - fold, terms)) for fold in folds)
 
-    enough = len(folds) > 1 and total[0, 0] >= MIN_PAIRS_PER_TERM * len(ERROR_TERMS)
-    is_better = enough and held_out_error(len(ERROR_TERMS)) < (1 - MIN_GAIN) * held_out_error(2)
+    is_better = held_out_error(len(ERROR_TERMS)) < (1 - MIN_GAIN) * held_out_error(2)
     return _least_squares(total, len(ERROR_TERMS) if is_better else 2)
 
 

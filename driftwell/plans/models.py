@@ -24,8 +24,8 @@ STAGING_VIEW = "stg_weather"
 DAILY_VIEW = "fct_weather_daily"
 
 DAILY_TABLE = "marts.fct_weather_daily"
-CHECK_RESULTS_TABLE = "audit.check_results"
-IMPORT_REJECTS_TABLE = "audit.import_rejects"
+CHECK_RESULTS_TABLE = "audit:check_results"
+IMPORT_REJECTS_TABLE = "audit:import_rejects"
 # These two are stored by day and kept current by merges, where DAILY_TABLE is replaced by each full build.
 HOURLY_TABLE = "staging.weather_hourly"
 LIVE_DAILY_TABLE = "marts.weather_daily_live"
@@ -67,11 +67,11 @@ def build_and_check_models(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 
 
 def merge_hours(warehouse: Warehouse, hours: DataFrame, batch: BatchId | None = None) -> list[Day]:
-    """Merge staged rows into the stored hourly table, and return the days they touched.
+    """Merge staged rows into the stored hourly table, and return the days to be refreshed.
 
     A row replaces the stored one only if it outranks it, so order, lateness and repeats make no difference.
     """
-    return merge_days(warehouse.table(HOURLY_TABLE), hours, latest_hours, "event_date", batch)
+    return merge_days(warehouse.table(HOURLY_TABLE), hours, SLOT, latest_hours, "event_date", batch)
 
 
 def refresh_daily(warehouse: Warehouse, hours: DataFrame, batch: BatchId | None = None) -> list[Day]:

@@ -4,30 +4,36 @@ from pyspark.sql import DataFrame
 
 from driftwell.functions.numbers import finite
 from driftwell.functions.times import parse_time
-from driftwell.operators.frames import named, with_computed
+from driftwell.operators.frames import named, with_computed, write_counted
 from driftwell.operators.placement import spread
+from driftwell.operators.schemas import fold_types
 from driftwell.plans.weather import EVENT_ID, LOCATION, PLAUSIBLE_RANGES, RAW_SLOT, SLOT, all_present, typed_rows
-from driftwell.session import concurrently
 from driftwell.tables.warehouse import Warehouse
 
-QUARANTINE_TABLE = "audit.weather_quarantine"
+QUARANTINE_TABLE = "audit:weather_quarantine"
 CLEAN_TABLE = "staging.weather_clean"
 
 
+def with_failure_reason(raw: DataFrame) -> DataFrame:
+    """Add the `reason` why a raw row would fail a not-null check of the models, or null."""
+    reason = f"""CASE WHEN event_time IS NULL THEN 'no_time'
+        WHEN {parse_time("event_time")} IS NULL THEN 'bad_time'
+        WHEN {finite("latitude")} IS NULL OR {finite("longitude")} IS NULL THEN 'no_location' END"""
+    return with_computed(spread(raw), reason=reason)
+
+
 def quarantine(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Split raw rows into a quarantine table and a clean table, and return the quarantined ones with reasons.
 
-    Models built from the clean table pass every declared check.
+    One write fills both. Models built from the clean table pass every declared check.
     """
-    reason = f"""CASE WHEN event_time IS NULL THEN 'no_time'
-        WHEN {parse_time("event_time")} IS NULL THEN 'bad_time'
-        WHEN {finite("latitude")} IS NULL OR {finite("longitude")} IS NULL THEN 'no_location' END"""
-    failing = with_computed(raw, reason=reason).where("reason IS NOT NULL")
-    passing = with_computed(spread(raw), reason=reason).where("reason IS NULL")
-    quarantined, clean = warehouse.table(QUARANTINE_TABLE), warehouse.table(CLEAN_TABLE)
-    concurrently(
-        warehouse.spark, [lambda: quarantined.overwrite(failing), lambda: clean.overwrite(passing.drop("reason"))]
-    )
+    raw = fold_types(raw)
+    judged, folder = with_failure_reason(raw), warehouse.shared_folder()
+    sides = ["reason IS NULL", "reason IS NOT NULL"]
+    passed, failed = write_counted(judged.selectExpr("*", "reason IS NULL AS passed"), folder, sides, "passed")
+    quarantined = warehouse.table(QUARANTINE_TABLE)
+    quarantined.replace_with([f"{folder}/passed=false"] if failed else [], judged.schema)
+    warehouse.table(CLEAN_TABLE).replace_with([f"{folder}/passed=true"] if passed else [], raw.schema)
     return quarantined.read()
 
 

@@ -7,6 +7,7 @@ from driftwell.operators.frames import named
 from driftwell.operators.latest import keep_latest
 from driftwell.operators.placement import broadcast_if_small
 from driftwell.operators.sequences import Sequences, probe
+from driftwell.operators.skew import join_groups
 from driftwell.plans.revisions import dated_rows
 from driftwell.plans.weather import LOCATION, SLOT, all_present, is_plausible, typed_rows
 from driftwell.session import materialize
@@ -28,17 +29,15 @@ def with_known_forecast(readings: DataFrame, raw: DataFrame) -> DataFrame:
     # Temperature is the first tie-breaker, so of revisions fetched together the warmest wins.
     moments = slots.collapse(
         timeline(readings, raw),
-        is_asked="bool_or(NOT is_revision)",
+        members="count_if(NOT is_revision)",
         revision="IF(bool_or(is_revision), struct(ts AS fetched_at, max(temperature_2m) AS value), NULL)",
     )
-    known = slots.scan(moments, running={"known": ("max", "revision")}).where("is_asked")
-    return (
-        _in_slots(readings)
-        .join(known, [*SLOT, "ts"], "left")
-        .select(
-            *("device_id", "ts", *LOCATION, "temp_c"),
-            *named(forecast_temperature="known.value", forecast_fetched_at="known.fetched_at"),
-        )
+    known = slots.scan(moments, running={"known": ("max", "revision")}).where("members > 0")
+    known = materialize(known.select(*SLOT, "ts", "known", "members"))
+    slotted = _in_slots(readings)
+    return join_groups(slotted, known, [*SLOT, "ts"], spread_by="device_id, ts, temp_c", how="left").select(
+        *("device_id", "ts", *LOCATION, "temp_c"),
+        *named(forecast_temperature="known.value", forecast_fetched_at="known.fetched_at"),
     )
 
 

@@ -10,7 +10,7 @@ from driftwell.functions.times import epoch_hour, floor_to_hour, from_epoch_hour
 from driftwell.operators.frames import named
 from driftwell.operators.placement import broadcast_if_small
 from driftwell.plans.weather import LOCATION, SLOT, all_present, is_plausible
-from driftwell.session import materialize
+from driftwell.session import materialize, shuffle_partitions
 
 MAX_BRIDGED_HOURS = 6
 MIN_DEVIATION = 0.1
@@ -59,8 +59,10 @@ def regular_temperatures(hours: DataFrame, max_bridged_hours: int = MAX_BRIDGED_
         f"coalesce(lead(hour_no) {_BY_HOUR} - hour_no, 1) AS span",
         f"lead(temperature_2m) {_BY_HOUR} - temperature_2m AS rise",
     )
-    # Two steps, so that a mistyped year does not become one enormous array.
-    steps = stretches.selectExpr("*", f"explode(sequence(0, span - 1, {_HOURS_PER_CHUNK})) AS chunk").selectExpr(
+    # Two steps with a shuffle between, so that a mistyped year burdens neither one array nor one task. The count is
+    # explicit, or Spark would merge tasks by the size of the rows before they multiply.
+    chunks = stretches.selectExpr("*", f"explode(sequence(0, span - 1, {_HOURS_PER_CHUNK})) AS chunk")
+    steps = chunks.repartition(shuffle_partitions(hours.sparkSession), *LOCATION, "chunk").selectExpr(
         "*", f"explode(sequence(chunk, least(chunk + {_HOURS_PER_CHUNK}, span) - 1)) AS step"
     )
     bridged = f"span <= {max_bridged_hours}"

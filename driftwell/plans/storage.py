@@ -1,19 +1,21 @@
 """Reports over a lake's catalog, load log and file listing. None of them changes a data file."""
 
 from datetime import datetime, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
+from driftwell.functions.syntax import literal
 from driftwell.functions.times import clock_literal, utc_clock
 from driftwell.operators.frames import named
 from driftwell.operators.placement import broadcast_if_small
 from driftwell.operators.sequences import Sequences, probe
-from driftwell.tables.history import NEWEST_LOAD, RETENTION_DAYS, classify_snapshots
-from driftwell.tables.maintenance import SMALL_FILE_BYTES, TARGET_FILE_BYTES
+from driftwell.session import concurrently
+from driftwell.tables.history import RETENTION_DAYS, commit_position
+from driftwell.tables.maintenance import SMALL_FILE_BYTES, TARGET_FILE_BYTES, expire
 from driftwell.tables.warehouse import Warehouse
 
-LOG_TABLE = "audit.table_snapshots"
-EXPIRED_TABLE = "audit.expired_snapshots"
+LOG_NAMESPACE = "logged"
 ORPHAN_GRACE = timedelta(days=1)
 
 _LOAD = ["snapshot_id", "full_name"]
@@ -21,7 +23,7 @@ _LOAD = ["snapshot_id", "full_name"]
 
 def inventory(catalog: DataFrame, log: DataFrame, files: DataFrame) -> DataFrame:
     """Every registered table with its namespace, current snapshot and use of storage."""
-    loads = log.groupBy("full_name").agg(*named(snapshot_count="count(1)", newest=NEWEST_LOAD))
+    loads = log.groupBy("full_name").agg(*named(snapshot_count="count(1)", newest=f"max({commit_position(log)})"))
     storage = files.groupBy("full_name").agg(
         *named(
             file_count="count(1)",
@@ -91,11 +93,22 @@ def find_orphans(
 def expire_log(
     warehouse: Warehouse, log: DataFrame, clock: datetime | None = None, retention_days: float = RETENTION_DAYS
 ) -> DataFrame:
-    """Store a log of many tables without its expired snapshots, and return every snapshot's outcome.
+    """Expire the snapshots in a log of many tables, and return whether each is now current, kept or expired.
 
-    The expired ones are set aside in a table of their own, because their rows still belong to later snapshots.
+    On the first run each table's log becomes the history of a stored table, called `logged.<full_name>`.
     """
-    outcomes = classify_snapshots(log, clock, retention_days)
-    warehouse.table(EXPIRED_TABLE).append(outcomes.where("outcome = 'expired'").drop("outcome"), clock=clock)
-    warehouse.table(LOG_TABLE).overwrite(outcomes.where("outcome != 'expired'").drop("outcome"))
-    return outcomes
+
+    def outcomes(name: str) -> DataFrame:
+        table = warehouse.table(f"{LOG_NAMESPACE}.{name}")
+        if not table.exists():
+            table.adopt(None, log.where(f"full_name = {literal(name)}"))
+        expire(table, clock, retention_days)
+        loads = table.history(with_expired=True)
+        position = commit_position(loads)
+        outcome = f"CASE WHEN is_expired THEN 'expired' WHEN {position} < newest THEN 'kept' ELSE 'current' END"
+        ranked = loads.withColumn("newest", table.history().selectExpr(f"max({position})").scalar())
+        return ranked.selectExpr("snapshot_id", literal(name), "timestamp_ms", outcome)
+
+    jobs = [partial(outcomes, name) for (name,) in log.select("full_name").distinct().collect()]
+    nothing = log.limit(0).selectExpr("snapshot_id", "full_name", "timestamp_ms", "'' AS outcome")
+    return reduce(DataFrame.union, concurrently(warehouse.spark, jobs), nothing)

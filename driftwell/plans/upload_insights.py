@@ -12,7 +12,6 @@ from driftwell.session import materialize
 from driftwell.sources.uploads import cell_texts, parse_uploads, with_inferred_fields
 
 UNUSUAL_SCORE = 4.0
-MIN_PEER_UPLOADS = 8
 MIN_RENAME_SCORE = 0.6
 
 # Between its 10th and 90th percentile a normal distribution spans this many standard deviations.
@@ -49,8 +48,8 @@ def unusual_uploads(profiled: DataFrame, threshold: float = UNUSUAL_SCORE) -> Da
 
     The measures are the row count (on a log scale) and each column's share of nulls and mean value or text length.
     A score is the distance from the table's median in robust standard deviations, discounted for a file with fewer
-    values than usual, whose means are noisier. Files that cannot be read are unusual without a score, and a measure
-    seen in only a few uploads is not scored.
+    values than usual, whose means are noisier. The fewer uploads have a measure, the wider its spread is taken to
+    be. Files that cannot be read are unusual without a score. A file with no other to compare with gets null for both.
     """
     keys = ["full_name", "column_name", "measure"]
     measures = _measures(profiled)
@@ -63,19 +62,19 @@ def unusual_uploads(profiled: DataFrame, threshold: float = UNUSUAL_SCORE) -> Da
     )
     least_spread = ", ".join(f"'{measure}', {spread}D" for measure, spread in _MIN_SPREAD.items())
     spread = f"""greatest((deciles[2] - deciles[0]) / {_DECILE_SPAN}, map({least_spread})[measure],
-        {_MIN_RELATIVE_SPREAD} * abs(deciles[1]), 1e-9)"""
-    learnt = broadcast_if_small(materialize(norms.where(f"peers >= {MIN_PEER_UPLOADS}")))
+        {_MIN_RELATIVE_SPREAD} * abs(deciles[1]), 1e-9) * sqrt((peers + 1) / (peers - 1))"""
+    learnt = broadcast_if_small(materialize(norms.where("peers > 1")))
     scored = join_null_safe(measures, learnt, keys, "inner").select(
         *("upload_id", "measure", "column_name", "observed"),
         *named(
-            anomaly_score=f"abs(level - deciles[1]) / {spread} * sqrt(least(support / usual_support, 1))",
+            anomaly_score=f"abs(level - deciles[1]) / ({spread}) * sqrt(least(support / usual_support, 1))",
             usual="IF(measure = 'row_count', round(exp(deciles[1])), deciles[1])",
         ),
     )
     worst = keep_latest(scored, ["upload_id"], ["anomaly_score"])
     return profiled.join(worst, "upload_id", "left").selectExpr(
         *("upload_id", "full_name", "status", "row_count"),
-        f"status != 'ok' OR coalesce(anomaly_score >= {threshold}, false) AS is_unusual",
+        f"status != 'ok' OR anomaly_score >= {threshold} AS is_unusual",
         *("anomaly_score", "measure", "column_name", "observed", "usual"),
     )
 

@@ -5,16 +5,24 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwell.errors import UnknownTable
 from driftwell.plans import learning, revisions
 from driftwell.plans.weather import RAW_TABLE, staged_hours
 from driftwell.queries.reports import TRAINING_CUTOFF
-from driftwell.sources.dataset import read_dataset, read_log
+from driftwell.sources.dataset import has_dataset, read_dataset, read_log
 from driftwell.tables import history
 
 
 def load_history(spark: SparkSession, data_dir: str, table: str = RAW_TABLE) -> DataFrame:
-    """A table's loads in commit order, with the rows each added. An unknown table is an error."""
-    rows, log = _rows_and_log(spark, data_dir, table)
+    """A table's loads in commit order, with the rows each added.
+
+    The raw table and those in the catalog are known, with or without loads. Any other is an error.
+    """
+    is_asked_for = F.col("full_name") == table
+    if table != RAW_TABLE and read_dataset(spark, data_dir, "catalog_tables").where(is_asked_for).isEmpty():
+        raise UnknownTable(f"Table {table} is not in the catalog of {data_dir}")
+    log = read_log(spark, data_dir, table)
+    rows = read_dataset(spark, data_dir, table) if has_dataset(spark, data_dir, table) else log.limit(0)
     return history.describe_loads(log, rows)
 
 

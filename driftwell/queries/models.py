@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftwell.functions.times import clock_literal
 from driftwell.operators.frames import join_null_safe
-from driftwell.plans import models, quality
+from driftwell.plans import models, quality, retraction
 from driftwell.plans.weather import DAY_KEY, RAW_TABLE, staged_hours, typed_rows
 from driftwell.session import concurrently, materialize
-from driftwell.sources.dataset import read_dataset, read_log
+from driftwell.sources.dataset import dataset_path, read_dataset, read_log
 from driftwell.sources.forecast_payloads import hourly_rows, parse_responses
 from driftwell.tables.history import loads_until_time, rows_of_loads
 from driftwell.tables.warehouse import Warehouse
@@ -82,6 +82,16 @@ def check_not_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quarantine(Warehouse.temporary(spark), read_dataset(spark, data_dir, RAW_TABLE))
 
 
+def retract_bad_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily table after the loads that break the data checks were taken out of the raw table."""
+    warehouse = Warehouse.temporary(spark)
+    raw = warehouse.table(RAW_TABLE)
+    raw.adopt(dataset_path(data_dir, RAW_TABLE), loads=None)
+    models.build_models(warehouse, raw.read())
+    retraction.retract_loads(warehouse, retraction.bad_loads(warehouse))
+    return retraction.repaired_days(warehouse)
+
+
 def check_unique_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slot ids that occur more than once in the raw table."""
     return quality.repeated_slots(read_dataset(spark, data_dir, RAW_TABLE))

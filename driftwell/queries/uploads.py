@@ -1,12 +1,19 @@
 """Uploaded CSV and JSON files: validation, parsing, schemas, drift and loading."""
 
+from datetime import datetime
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
+from driftwell.operators.frames import empty_frame
 from driftwell.operators.schemas import schema_of
 from driftwell.plans import ingest, upload_insights
+from driftwell.queries.tables import MAINTENANCE_CLOCK
+from driftwell.session import concurrently
 from driftwell.sources import uploads
 from driftwell.sources.dataset import read_dataset
-from driftwell.tables.versions import LOAD_COLUMN
+from driftwell.tables.history import describe_snapshots
+from driftwell.tables.maintenance import sweep
 from driftwell.tables.warehouse import DEFAULT_NAMESPACE, Warehouse
 
 # The columns that readers of the default table rely on.
@@ -19,6 +26,11 @@ EVENT_COLUMNS = {
     "currency": "string",
     "is_test": "boolean",
 }
+SNAPSHOT_COLUMNS = {
+    "full_name": "string",
+    **dict.fromkeys(["load_no", "upload_id", "snapshot_id", "timestamp_ms", "row_count", "filled_cells"], "long"),
+    "column_names": "string",
+}
 
 
 def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,10 +94,23 @@ def read_evolved_table(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, stored in version.columns.items()
         if EVENT_COLUMNS.get(name) == ("double" if stored == "long" else stored)
     ]
-    rows = table.read_folders(version.data, version.stored_schema).selectExpr(f"{LOAD_COLUMN} AS upload_id", *usable)
+    rows = table.read_folders(version.data, version.stored_schema)
+    rows = rows.selectExpr(f"{version.load_column} AS upload_id", *usable)
     return rows.to(schema_of({"upload_id": "long", **EVENT_COLUMNS}.items()))
 
 
+def upload_time_travel(spark: SparkSession, data_dir: str, clock: datetime = MAINTENANCE_CLOCK) -> DataFrame:
+    """The size and columns of each loaded table as of every snapshot that a night's maintenance leaves it."""
+    warehouse = Warehouse.temporary(spark)
+    ingest.load_uploads(warehouse, _uploads(spark, data_dir))
+    sweep(warehouse, clock)
+    tables = [table for namespace in warehouse.namespaces() for table in warehouse.tables(namespace)]
+    described = concurrently(spark, [partial(describe_snapshots, table) for table in tables])
+    schema = schema_of(SNAPSHOT_COLUMNS.items())
+    parts = (part.selectExpr("*", "snapshot_id AS upload_id", "total_rows AS row_count") for part in described)
+    return reduce(DataFrame.union, (part.to(schema) for part in parts), empty_frame(spark, schema))
+
+
 def repeated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files sent to the same table more than once."""
     return ingest.find_resent(_uploads(spark, data_dir))

@@ -1,36 +1,35 @@
 """Folders of CSV files as one batch, where every file is read by its own header.
 
 Spark's reader alone would match a reordered header by position and pass over broken quoting. So a first pass over
-the lines finds each file's header and checks it. Files with one record per line then go to Spark's reader, and
-those with quoted line breaks to `csv_records`. Large files of either kind are split among tasks.
+the lines finds each file's header, checks the file, and notes the types of its values. Files with one record per line
+then go to Spark's reader, and those with quoted line breaks to `csv_records`. Either kind is split among tasks at any
+size. Only the distinct headers are collected, and rows are joined to the header of their file.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
-
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import DoubleType, FloatType
 
-from driftwell.errors import EmptyBatch, UnparsableBatch
-from driftwell.files import MEGABYTE, reader_path
+from driftwell.errors import UnparsableBatch
 from driftwell.functions import csv_text
-from driftwell.functions.inference import csv_evidence, inferred_type
+from driftwell.functions.inference import csv_evidence
 from driftwell.functions.numbers import finite
 from driftwell.functions.syntax import quoted
 from driftwell.operators.frames import named, with_computed
-from driftwell.operators.schemas import fold_types
-from driftwell.sources.csv_records import cut_records, read_lines, stitch_records
-from driftwell.sources.text_batch import places, text_schema, typed_batch
+from driftwell.operators.placement import broadcast_if_small
+from driftwell.operators.schemas import fold_types, schema_of
+from driftwell.session import materialize
+from driftwell.sources.csv_records import read_lines, stitch_records
+from driftwell.sources.text_batch import TextRows, places
 
 RECORDS_PER_FILE = 250_000
-WHOLE_FILE_BYTES = 64 * MEGABYTE
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Spark's reader drops NUL characters inside quotes, ends a record at a lone carriage return and skips blank lines.
 _SUITS_READER = r"NOT contains(record, char(0)) AND NOT contains(record, '\r') AND record RLIKE r'[^\x00- ]'"
-_PROBLEM = f"""CASE WHEN NOT is_well_formed THEN 'an unclosed quote, or text after a closed one'
+_PROBLEM = f"""CASE WHEN NOT is_utf8 THEN 'bytes that are not UTF-8'
+    WHEN NOT is_well_formed THEN 'an unclosed quote, or text after a closed one'
     WHEN NOT {csv_text.is_header("header")} THEN 'an empty or repeated column name'
-    WHEN widest > size(header) THEN 'a record longer than its header' END"""
+    WHEN size(evidence) > size(header) THEN 'a record longer than its header' END"""
 
 
 def write_csv_files(rows: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> None:
@@ -49,82 +48,91 @@ def write_csv_files(rows: DataFrame, folder: str, records_per_file: int = RECORD
     ).csv(folder, mode="append")
 
 
-def read_csv_files(
-    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, infer_times: bool = False
-) -> DataFrame:
-    """Read the files under a path, matching columns by name. Raises if any file is unparsable.
-
-    Columns not named in `types` get the narrowest type that fits all their values. Times stay text unless
-    `infer_times` is set.
+def csv_rows(spark: SparkSession, path: str, chosen: str = "true", infer_times: bool = False) -> list[TextRows]:
+    """The records of the files under a path for which `chosen` holds. Raises if any is unparsable or not UTF-8."""
+    lines = read_lines(spark, path, chosen)
+    files = _surveyed(lines, infer_times)
+    kinds = _kinds_of(files)
+    parts = {}
+    if plain := _sound([kind for kind in kinds if kind.suits_reader]):
+        columns = places(max(len(kind.header) for kind in plain))
+        widest = max(len(fields) for kind in kinds for fields in (kind.header, kind.evidence))
+        reader = spark.read.options(**_DIALECT, recursiveFileLookup=True, maxColumns=max(2 * widest, 20_480))
+        scan = reader.csv(path, schema=schema_of((name, "string") for name in columns)).where(chosen)
+        fields = scan.selectExpr("_metadata.file_path AS path", *columns)
+        parts[plain[0].example] = _by_name(fields, plain, files if len(kinds) > 1 else None)
+    if len(plain) < len(kinds):
+        wanted = broadcast_if_small(files).where("NOT suits_reader")
+        records = stitch_records(lines.join(wanted, "path", "left_semi") if plain else lines)
+        files = _surveyed(records, infer_times)
+        kinds = _sound(_kinds_of(files))
+        split = with_computed(records.where("position > 0"), fields=csv_text.fields("record"))
+        columns = places(max(len(kind.header) for kind in kinds))
+        fields = split.selectExpr("path", *(f"get(fields, {place}) AS {name}" for place, name in enumerate(columns)))
+        parts[kinds[0].example] = _by_name(fields, kinds, files if len(kinds) > 1 else None)
+    return [parts[first_file] for first_file in sorted(parts)]
+
+
+def _surveyed(records: DataFrame, infer_times: bool) -> DataFrame:
+    """One row per file: its header, the `evidence` on each column's type, and what is wrong with it, if anything.
+
+    Records are first grouped by all that they say about their file. The header is the earliest record of the earliest
+    group, so that group's evidence counts only if it has another.
     """
-    groups = _read_by_header(spark, path)
-    if not groups:
-        raise EmptyBatch(f"There are no CSV files under {path}")
-    names = list(dict.fromkeys(name for group in groups for name in group.columns))
-    parts = []
-    for group in groups:
-        place_of = dict(zip(group.columns, places(len(group.columns))))
-        values = (csv_text.value(place_of[name]) if name in place_of else "string(NULL)" for name in names)
-        parts.append(group.toDF(*place_of.values()).selectExpr(*values).toDF(*places(len(names))))
-    texts = reduce(DataFrame.union, parts)
-
-    known = dict(types or {})
-    unknown = {name: place for name, place in zip(names, texts.columns) if name not in known}
-    if unknown:
-        evidence = (f"bit_or({csv_evidence(place, str(infer_times))})" for place in unknown.values())
-        known.update(zip(unknown, texts.selectExpr(*map(inferred_type, evidence)).first()))
-    return typed_batch(texts, {name: known[name] for name in names})
-
-
-def _read_by_header(spark: SparkSession, path: str) -> list[DataFrame]:
-    """Check all files, and return their data records as one frame of text columns per kind of file and header."""
-    frames, small, large = [], [], []
-    lines = read_lines(spark, [path]).selectExpr("*", f"file_size > {WHOLE_FILE_BYTES} AS is_large")
-    for group in _file_groups(lines, "is_large"):
-        if group.suits_reader:
-            schema = text_schema(_valid_header(group))
-            frames.append(spark.read.options(**_DIALECT).csv(_paths(group), schema=schema))
-        else:
-            (large if group.is_large else small).extend(_paths(group))
-    if small:
-        for group in _file_groups(cut_records(spark, small)):
-            frames.append(_split(cut_records(spark, _paths(group)), _valid_header(group)))
-    if large:
-        records = stitch_records(spark, large)
-        for group in _file_groups(records):
-            frames.append(_split(records.where(records.path.isin(group.uris)), _valid_header(group)))
-    return frames
-
-
-def _file_groups(records: DataFrame, *traits: str) -> list[Row]:
-    """The files grouped by header and by what is wrong with them. Their names are all that is collected."""
-    is_well_formed = f"bool_and({csv_text.is_well_formed('record')})"
-    files = (
-        records.where("record != ''")
-        .groupBy("path", *traits)
-        .agg(
-            *named(
-                header=csv_text.fields("min_by(record, position)"),
-                is_well_formed=is_well_formed,
-                suits_reader=f"{is_well_formed} AND bool_and({_SUITS_READER})",
-                widest=f"max({csv_text.field_count('record')})",
-            )
-        )
+    is_well_formed = csv_text.is_well_formed("record")
+    values = f"transform({csv_text.fields('record')}, field -> {csv_text.value('field')})"
+    traits = {
+        "is_utf8": "is_valid_utf8(record)",
+        "is_well_formed": is_well_formed,
+        "suits_reader": _SUITS_READER,
+        "evidence": f"transform({values}, value -> {csv_evidence('value', str(infer_times))})",
+    }
+    alike = with_computed(records.where("record != ''"), **traits).groupBy("path", *traits)
+    groups = alike.agg(*named(earliest="min(struct(position, record))", records="count(*)"))
+    is_header = "records = 1 AND earliest = min(earliest) OVER (PARTITION BY path)"
+    files = groups.select("*", *named(is_header=is_header)).groupBy("path")
+    summary = named(
+        header=csv_text.fields("min(earliest).record"),
+        is_utf8="bool_and(is_utf8)",
+        is_well_formed="bool_and(is_well_formed)",
+        suits_reader="bool_and(is_well_formed AND suits_reader)",
+        evidence=_combined("IF(is_header, NULL, evidence)"),
     )
-    groups = files.groupBy("header", "suits_reader", *traits, *named(problem=_PROBLEM))
-    return sorted(groups.agg(*named(uris="sort_array(collect_list(path))")).collect(), key=lambda group: group.uris)
-
-
-def _valid_header(group: Row) -> list[str]:
-    if group.problem:
-        raise UnparsableBatch(f"{group.uris[0]} has {group.problem}")
-    return group.header
-
-
-def _paths(group: Row) -> list[str]:
-    return [reader_path(uri) for uri in group.uris]
-
-
-def _split(records: DataFrame, header: Sequence[str]) -> DataFrame:
-    split = with_computed(records.where("position > 0"), fields=csv_text.fields("record"))
-    return split.selectExpr(*(f"get(fields, {place})" for place in range(len(header)))).toDF(*header)
+    findings = named(problem=_PROBLEM, kind="xxhash64(header, size(header), suits_reader)")
+    return materialize(files.agg(*summary).select("path", "header", "suits_reader", "evidence", *findings))
+
+
+def _combined(evidence: str) -> str:
+    """An aggregate that ORs arrays of evidence, column by column."""
+    either = "zip_with(seen, more, (a, b) -> coalesce(a | b, a, b))"
+    return f"aggregate(collect_set({evidence}), CAST(array() AS array<int>), (seen, more) -> {either})"
+
+
+def _kinds_of(files: DataFrame) -> list[Row]:
+    """One row for all files that are alike in header, reader and problem, with the first of them as `example`."""
+    alike = files.groupBy("kind", "header", "suits_reader", "problem")
+    kinds = alike.agg(*named(example="min(path)", evidence=_combined("evidence"))).collect()
+    return sorted(kinds, key=lambda kind: kind.example)
+
+
+def _sound(kinds: list[Row]) -> list[Row]:
+    for kind in kinds:
+        if kind.problem:
+            raise UnparsableBatch(f"{kind.example} has {kind.problem}")
+    return kinds
+
+
+def _by_name(fields: DataFrame, kinds: list[Row], files: DataFrame | None) -> TextRows:
+    """Turn fields by position into columns by name. `files` tells each row's kind, unless all rows are of one."""
+    evidence, sources = {}, {}
+    for kind in kinds:
+        seen = dict(zip(kind.header, kind.evidence))
+        for name, place in zip(kind.header, places(len(kind.header))):
+            evidence[name] = evidence.get(name, 0) | seen.get(name, 0)
+            sources.setdefault(name, []).append(f"WHEN {kind.kind}L THEN {place}")
+    if files is None:
+        return TextRows(fields.selectExpr(*map(csv_text.value, places(len(evidence)))), evidence)
+    known = broadcast_if_small(files).where(files.kind.isin([kind.kind for kind in kinds])).select("path", "kind")
+    texts = fields.join(known, "path").selectExpr(*(f"CASE kind {' '.join(cases)} END" for cases in sources.values()))
+    columns = places(len(evidence))
+    return TextRows(texts.toDF(*columns).selectExpr(*map(csv_text.value, columns)), evidence)

@@ -1,7 +1,5 @@
 """The lines and records of CSV files, as rows of path, position and record."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from driftwell.errors import UnparsableBatch
@@ -11,28 +9,19 @@ from driftwell.operators.sequences import Sequences, probe
 from driftwell.session import materialize
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Every line of the files under some paths: as written in `line`, and without its line end in `record`."""
-    return spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).selectExpr(
+def read_lines(spark: SparkSession, path: str, chosen: str) -> DataFrame:
+    """Every line of the `chosen` files under a path: as written in `line`, and without its line end in `record`."""
+    scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(chosen)
+    return scan.selectExpr(
         "_metadata.file_path AS path",
-        "_metadata.file_size AS file_size",
         "struct(_metadata.file_block_start AS split, monotonically_increasing_id() AS line) AS position",
         "value AS line",
         f"{_without_final_return('value')} AS record",
     )
 
 
-def cut_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Records, numbered from 0, of files small enough to be one string. A file with broken quoting is one record."""
-    texts = spark.read.text(list(paths), wholetext=True).selectExpr(
-        "_metadata.file_path AS path", f"{csv_text.without_byte_order_mark('value')} AS text"
-    )
-    records = f"IF({csv_text.is_well_formed('text')}, {csv_text.records('text')}, array(text))"
-    return texts.selectExpr("path", f"posexplode({records}) AS (position, record)")
-
-
-def stitch_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Records, numbered from 0, of files of any size: lines are read in parallel and then joined up.
+def stitch_records(lines: DataFrame) -> DataFrame:
+    """Records, numbered from 0, of files of any size, from lines that were read in parallel.
 
     A line is tried as starting both outside and inside quotes. If it ends alike either way, it settles the state;
     otherwise it keeps the state or flips it. The last settled state and the flips since tell where records end.
@@ -41,7 +30,7 @@ def stitch_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         opens=csv_text.ends_inside_quotes("line", starts_inside=False),
         stays_open=csv_text.ends_inside_quotes("line", starts_inside=True),
     )
-    lines = materialize(read_lines(spark, paths).select("path", "position", "line", *outcomes))
+    lines = materialize(lines.select("path", "position", "line", *outcomes))
     files = Sequences(probe(lines), ["path"], ["position"])
 
     flipped = files.scan(lines, running={"flips": ("sum", "int(opens AND NOT stays_open)")})

@@ -13,12 +13,15 @@ def dataset_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name.removeprefix(f'{DEFAULT_NAMESPACE}.')}.parquet"
 
 
+def has_dataset(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Files(spark, data_dir).exists(dataset_path(data_dir, name))
+
+
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The rows of a table. Raises if the folder does not have it."""
-    path = dataset_path(data_dir, name)
-    if not Files(spark, path).exists(path):
+    if not has_dataset(spark, data_dir, name):
         raise UnknownTable(f"Table {name} does not exist in {data_dir}")
-    return spark.read.parquet(path)
+    return spark.read.parquet(dataset_path(data_dir, name))
 
 
 def read_log(spark: SparkSession, data_dir: str, full_name: str) -> DataFrame:

@@ -85,10 +85,11 @@ def reading(value: str, kind: str) -> str:
     return _converted(_text_for(value, kind), kind)
 
 
-def hourly_rows(parsed: DataFrame, extra: Mapping[str, tuple[str, str]] | None = None) -> DataFrame:
+def hourly_rows(parsed: DataFrame, extra: Mapping[str, tuple[str, str]] | None = None, **stamps: str) -> DataFrame:
     """One raw row per good response and hour, stamped with its place and fetch time.
 
-    `extra` maps further variables to the name and type of their columns.
+    `extra` maps further variables to the name and type of their columns. One of text takes values of any kind.
+    `stamps` are more columns, as expressions over a response.
     """
     usual = {TIME_VARIABLE: ("event_time", "string")} | {name: (name, kind) for name, kind in HOURLY_VARIABLES.items()}
     variables = usual | dict(extra or {})
@@ -97,9 +98,11 @@ def hourly_rows(parsed: DataFrame, extra: Mapping[str, tuple[str, str]] | None =
     hours = stamped.selectExpr("*", f"inline(arrays_zip(sequence(1, hour_count), {series}))")
     texts, columns = [], {"fetch_id": "fetch_id", "slot_no": "`0`"}
     for place, (name, kind) in enumerate(variables.values(), 1):
-        texts.append(f"{_text_for(f'`{place}`', kind)} AS text_{place}")
+        value, takes_anything = f"`{place}`", kind == "string" and place > len(usual)
+        texts.append(f"{json_text.text(value) if takes_anything else _text_for(value, kind)} AS text_{place}")
         columns[name] = _converted(f"text_{place}", kind)
     columns.update(latitude="grid_latitude", longitude="grid_longitude", timezone="timezone", fetched_at="stamp")
+    columns |= stamps
     names = [*FEED_COLUMNS, *(name for name in columns if name not in FEED_COLUMNS)]
     return hours.selectExpr("*", *texts).selectExpr(*(columns[name] for name in names)).toDF(*names)
 
@@ -125,8 +128,11 @@ def variable_readings(parsed: DataFrame) -> DataFrame:
 
 
 def _text_for(value: str, kind: str) -> str:
+    if kind == "boolean":
+        return f"IF({value} IN ('true', 'false'), {value}, NULL)"
     return json_text.string_text(value) if kind == "string" else json_text.number_text(value)
 
 
 def _converted(text: str, kind: str) -> str:
-    return text if kind == "string" else to_long(text) if kind == "long" else to_double(text)
+    conversions = {"string": str, "long": to_long, "double": to_double, "boolean": "boolean({})".format}
+    return conversions[kind](text) if kind in conversions else "NULL"

@@ -1,76 +1,106 @@
-"""Folders of JSON files as one batch. A file holds one object per line, or one array of objects.
+"""Folders of JSON files as one batch. A file holds one object per line, one array of objects, or one table in columns.
 
-Spark's own inference sorts columns by name and has other rules for times and large integers, so a first pass
-validates every record and infers the schema. A second pass reads the values.
+Spark's own inference sorts columns by name and has other rules for times and large integers. So every record is parsed
+once, into scratch space, from which the schema is inferred and the values are read. Files of lines are split among
+tasks. An array of any size is streamed by one task. A table in columns has no record before its end, and is held whole.
 """
 
-from collections import defaultdict
-from functools import reduce
+import itertools
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from driftwell.errors import EmptyBatch, UnparsableBatch
-from driftwell.files import reader_path
+from driftwell.errors import UnparsableBatch
+from driftwell.files import MEGABYTE, task_file_system
 from driftwell.functions import json_text
-from driftwell.functions.csv_text import without_byte_order_mark
-from driftwell.functions.inference import inferred_type, is_time_name, json_evidence
+from driftwell.functions.inference import is_time_name, json_evidence
 from driftwell.functions.syntax import literal
 from driftwell.operators.frames import named, with_computed
-from driftwell.sources.text_batch import MAX_COLUMNS, places, text_schema, typed_batch
+from driftwell.operators.placement import broadcast_if_small
+from driftwell.session import materialize
+from driftwell.sources.json_documents import json_pieces
+from driftwell.sources.text_batch import TextRows
+from driftwell.sources.uploads import parse_uploads
 
-_OPENS_ARRAY = literal(r"\A\s*\[")
+_PIECES_PER_BATCH = 10_000
+_LONGEST_IDLE_LINE = 256 * MEGABYTE
 _NOT_BLANK = literal(r"\S")
 
 
-def read_json_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read the files under a path, with columns in written order. Raises if any file is unparsable.
+def json_rows(spark: SparkSession, path: str, chosen: str = "true") -> list[TextRows]:
+    """The records of the files under a path for which `chosen` holds, with columns in written order.
 
-    Files of lines are split among tasks, whatever their size. An array is read by one task.
+    Raises if any file is unparsable or not UTF-8.
     """
-    lines = spark.read.text(path, recursiveFileLookup=True).selectExpr("_metadata.file_path AS path", "value")
-    forms = defaultdict(list)
-    for file in sorted(lines.groupBy("path").agg(*named(is_array=f"bool_or(value RLIKE {_OPENS_ARRAY})")).collect()):
-        forms[file.is_array].append(reader_path(file.path))
-    records = {is_array: _records(spark, paths, is_array) for is_array, paths in forms.items()}
-    types = _infer_types(reduce(DataFrame.union, records.values())) if records else {}
-    if not types:
-        raise EmptyBatch(f"The JSON files under {path} have no columns")
-
-    parts = []
-    if line_files := forms.get(False):
-        parts.append(spark.read.schema(text_schema(types)).json(line_files))
-    if forms.get(True):
-        # Spark's multi-line reader would go back to the file for the spelling of every single number.
-        elements = with_computed(records[True], members=json_text.last_of_each_key("record"))
-        values = with_computed(elements, tagged=f"array({', '.join(f'members[{literal(name)}]' for name in types)})")
-        parts.append(values.selectExpr(*(json_text.text(f"tagged[{place}]") for place in range(len(types)))))
-    return typed_batch(reduce(DataFrame.union, (part.toDF(*places(len(types))) for part in parts)), types)
-
-
-def _records(spark: SparkSession, paths: list[str], is_array: bool) -> DataFrame:
+    records = materialize(_records(spark, path, chosen))
+    evidence = _evidence(records)
+    if not evidence:
+        return []
+    values = with_computed(records, tagged=f"array({', '.join(f'record[{literal(name)}]' for name in evidence)})")
+    texts = values.selectExpr(*(json_text.text(f"tagged[{place}]") for place in range(len(evidence))))
+    return [TextRows(texts, evidence)]
+
+
+def _records(spark: SparkSession, path: str, chosen: str) -> DataFrame:
     """One row per record: its file's path and its tagged values, or null for whatever is no valid record."""
-    texts = spark.read.text(paths, wholetext=is_array).selectExpr("_metadata.file_path AS path", "value")
-    if not is_array:
-        record = json_text.parse("value", "map<string, string>")
-        return with_computed(texts.where(f"value RLIKE {_NOT_BLANK}"), record=record).drop("value")
-    elements = json_text.parse(without_byte_order_mark("value"), "array<map<string, string>>")
-    return texts.selectExpr("path", f"explode(coalesce({elements}, array(NULL))) AS record")
-
-
-def _infer_types(records: DataFrame) -> dict[str, str]:
-    members = records.selectExpr(
-        "IF(record IS NULL, path, NULL) AS broken_file",
-        f"explode_outer({json_text.last_of_each_key('record')}) AS (name, value)",
-    ).selectExpr("*", "monotonically_increasing_id() AS member_no")
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).where(chosen)
+    files = listing.selectExpr("_metadata.file_path AS path", "length")
+    pieces = materialize(files.mapInArrow(_cut_files, "path string, length long, kind string, text string"))
+    kinds = {row.kind for row in pieces.select("kind").distinct().collect()}
+
+    texts = pieces.where("kind IN ('record', 'broken')").select("path", "text")
+    if "lines" in kinds:
+        texts = _lines(spark, path, chosen, pieces).union(texts)
+    record = json_text.last_of_each_key(json_text.parse("try_validate_utf8(text)", "map<string, string>"))
+    records = texts.select("path", *named(record=record))
+    return records.union(_rows_of_tables(pieces.where("kind = 'columns'"))) if "columns" in kinds else records
+
+
+def _cut_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
+        system, path = task_file_system(file["path"])
+        with system.open_input_stream(path) as stream:
+            for pieces in itertools.batched(json_pieces(stream), _PIECES_PER_BATCH):
+                kinds, texts = (pa.array(column, pa.string()) for column in zip(*pieces))
+                place = {name: pa.repeat(value, len(pieces)) for name, value in file.items()}
+                yield pa.record_batch(place | {"kind": kinds, "text": texts})
+
+
+def _lines(spark: SparkSession, path: str, chosen: str, pieces: DataFrame) -> DataFrame:
+    # A join drops the other files. Those few that could be one enormous line are named, so that they stay closed.
+    enormous = pieces.where(f"kind != 'lines' AND length > {_LONGEST_IDLE_LINE}").select("path").distinct().collect()
+    scan = spark.read.text(path, recursiveFileLookup=True).where(chosen)
+    lines = scan.selectExpr("_metadata.file_path AS path", "value AS text").where(f"text RLIKE {_NOT_BLANK}")
+    wanted = broadcast_if_small(materialize(pieces.where("kind = 'lines'").select("path")))
+    return lines.where(~F.col("path").isin(*(row.path for row in enormous))).join(wanted, "path", "left_semi")
+
+
+def _rows_of_tables(tables: DataFrame) -> DataFrame:
+    unnamed = named(**dict.fromkeys(["file_name", "target_namespace", "target_table"], "''"))
+    parsed = parse_uploads(tables.select("path", *unnamed, *named(content_type="'json'", payload="text")))
+    row = "map_from_arrays(columns.name, transform(columns, column -> column.cells[row_no]))"
+    rows = f"transform(columns[0].cells, (cell, row_no) -> {row})"
+    return parsed.selectExpr("path", f"explode(IF(status = 'unparsable', array(NULL), {rows})) AS record")
+
+
+def _evidence(records: DataFrame) -> dict[str, int]:
+    """What the values of each column say about its type, in the order in which files and records have the columns."""
+    members = records.selectExpr("path", "record IS NULL AS is_broken", "explode_outer(record) AS (name, value)")
+    members = with_computed(
+        members.selectExpr("*", "monotonically_increasing_id() AS member_no"),
+        kind=json_text.kind("value"),
+        text=json_text.text("value"),
+    )
     evidence = json_evidence("kind", "text", is_time_name("name"))
-    columns = (
-        with_computed(members, kind=json_text.kind("value"), text=json_text.text("value"))
-        .groupBy("broken_file", "name")
-        .agg(*named(first_seen="min(member_no)", evidence=f"bit_or({evidence})"))
-        .selectExpr("first_seen", "broken_file", "name", f"{inferred_type('evidence')} AS type")
-        .orderBy("broken_file", ascending=False)
-        .take(MAX_COLUMNS + 2)
+    per_file = members.groupBy("path", "is_broken", "name").agg(
+        *named(first_seen="min(member_no)", evidence=f"bit_or({evidence})")
+    )
+    summary = named(
+        first_seen="min(struct(path, first_seen))", broken="min(IF(is_broken, path, NULL))", evidence="bit_or(evidence)"
     )
-    if columns and columns[0].broken_file:
-        raise UnparsableBatch(f"{columns[0].broken_file} does not hold valid JSON records")
-    return {column.name: column.type for column in sorted(columns) if column.name is not None}
+    columns = sorted(per_file.groupBy("name").agg(*summary).collect(), key=lambda column: column.first_seen)
+    if broken := next((column.broken for column in columns if column.broken), None):
+        raise UnparsableBatch(f"{broken} does not hold valid JSON records in UTF-8")
+    return {column.name: column.evidence for column in columns if column.name is not None}

@@ -7,17 +7,17 @@ from functools import reduce
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from driftwell.errors import UnknownTable
-from driftwell.files import reader_path
+from driftwell.files import reader_path, task_file_system
+from driftwell.functions.names import folded
 from driftwell.functions.syntax import quoted
 from driftwell.operators.schemas import column_types, common_type, fold_types, schema_of
 
-_FOOTER_SCHEMA = "path string, signature string, nanosecond array<string>, unsigned array<string>"
+_FOOTER_SCHEMA = "path string, base string, signature string, nanosecond array<string>, unsigned array<string>"
 
 
 def read_parquet_tree(spark: SparkSession, root: str) -> DataFrame:
@@ -29,18 +29,17 @@ def read_parquet_tree(spark: SparkSession, root: str) -> DataFrame:
     """
     listing = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet").load(root)
     footers = listing.select("_metadata.file_path").mapInPandas(_read_footers, _FOOTER_SCHEMA)
-    groups = defaultdict(list)
-    for footer in sorted(footers.collect()):
-        groups[footer.signature, *_partitioning(footer.path)].append(footer)
+    alike = footers.groupBy("base", "signature", "nanosecond", "unsigned")
+    groups = alike.agg(F.sort_array(F.collect_list("path")).alias("paths")).collect()
     if not groups:
         raise UnknownTable(f"There are no Parquet files under {root}")
 
     parts = []
-    for (_, base, _), files in groups.items():
-        reader = spark.read.option("basePath", reader_path(base)) if base else spark.read
-        rows = reader.parquet(*(reader_path(file.path) for file in files))
-        signed = rows.withColumns({name: F.col(quoted(name)).cast("long") for name in files[0].unsigned})
-        parts.append(fold_types(signed, files[0].nanosecond))
+    for group in sorted(groups, key=lambda group: group.paths[0]):
+        reader = spark.read.option("basePath", reader_path(group.base)) if group.base else spark.read
+        rows = reader.parquet(*map(reader_path, group.paths))
+        signed = rows.withColumns({name: F.col(quoted(name)).cast("long") for name in group.unsigned})
+        parts.append(fold_types(signed, group.nanosecond))
     return union_widening(parts)
 
 
@@ -49,7 +48,7 @@ def union_widening(parts: Sequence[DataFrame]) -> DataFrame:
     spelling, types = {}, defaultdict(set)
     for part in parts:
         for name, kind in column_types(part.schema).items():
-            types[spelling.setdefault(name.lower(), name)].add(kind)
+            types[spelling.setdefault(folded(name), name)].add(kind)
     schema = schema_of((name, common_type(kinds)) for name, kinds in types.items())
     return reduce(DataFrame.union, (part.to(schema) for part in parts))
 
@@ -79,15 +78,18 @@ def _read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _footer(uri: str) -> dict:
-    file_system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    file_system, path = task_file_system(uri)
     footer = pq.read_metadata(path, filesystem=file_system)
     schema = footer.schema.to_arrow_schema()
     # Arrow shows the old 96-bit times as nanoseconds too, but Spark reads those by itself.
     int96 = {column.path for column in footer.schema if column.physical_type == "INT96"}
     times = [field for field in schema if pa.types.is_timestamp(field.type) and field.name not in int96]
+    base, folder_keys = _partitioning(uri)
+    columns = sorted((field.name, str(field.type), field.name in int96) for field in schema)
     return {
         "path": uri,
-        "signature": repr(sorted((field.name, str(field.type), field.name in int96) for field in schema)),
+        "base": base,
+        "signature": repr((folder_keys, columns)),
         "nanosecond": [field.name for field in times if field.type.unit == "ns"],
         "unsigned": [field.name for field in schema if pa.types.is_uint64(field.type)],
     }

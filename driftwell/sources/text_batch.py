@@ -1,30 +1,46 @@
 """Steps shared by the readers that first take every column of a batch as text."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from driftwell.errors import UnparsableBatch
-from driftwell.functions.inference import typed_value
+from driftwell.errors import EmptyBatch
+from driftwell.functions.inference import type_of_evidence, typed_value
 from driftwell.operators.schemas import evolve, schema_of
 
-MAX_COLUMNS = 10_000
+
+class TextRows(NamedTuple):
+    """Rows of text columns, and in the same order each column's name with what its values say about its type."""
+
+    rows: DataFrame
+    evidence: dict[str, int]
 
 
 def places(count: int) -> list[str]:
     """Working names for columns, since those in a file may hold any character."""
-    if count > MAX_COLUMNS:
-        raise UnparsableBatch(f"The batch has more than {MAX_COLUMNS} columns")
     return [f"_c{place}" for place in range(count)]
 
 
-def text_schema(names: Iterable[str]) -> StructType:
-    """A schema of text columns. Raises if two names differ only by case."""
-    return evolve(StructType(), schema_of((name, "string") for name in names))
+def typed_batch(parts: Sequence[TextRows], types: Mapping[str, str] | None = None) -> DataFrame:
+    """Union the parts by column name, in the given `types` or else the narrowest that fit all values.
+
+    A column without values becomes one of untyped nulls. Raises if there is no column, or two differ only by case.
+    """
+    evidence = {}
+    for part in parts:
+        for name, seen in part.evidence.items():
+            evidence[name] = evidence.get(name, 0) | seen
+    if not evidence:
+        raise EmptyBatch("The batch has no columns")
+    evolve(StructType(), schema_of((name, "string") for name in evidence))
+    kinds = {name: (types or {}).get(name) or type_of_evidence(seen) for name, seen in evidence.items()}
 
+    def typed(part: TextRows) -> DataFrame:
+        place_of = dict(zip(part.evidence, places(len(part.evidence))))
+        values = (typed_value(place_of.get(name, "string(NULL)"), kind) for name, kind in kinds.items())
+        return part.rows.toDF(*place_of.values()).selectExpr(*values).toDF(*kinds)
 
-def typed_batch(texts: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Give text columns their names and types. One of unknown type becomes a column of untyped nulls."""
-    converted = [typed_value(place, kind) for place, kind in zip(places(len(types)), types.values())]
-    return texts.selectExpr(*converted).toDF(*types)
+    return reduce(DataFrame.union, map(typed, parts))

@@ -5,12 +5,13 @@ and payload, the whole file as text. Every file brings its own columns, so it is
 row, with no shuffle. Files too large for a row go through `csv_files` or `json_files` instead.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from driftwell.functions import csv_text, inference, json_text
 from driftwell.functions.syntax import literal
 from driftwell.functions.times import clock_literal, without_zone
-from driftwell.operators.frames import named, report_frame, with_computed
+from driftwell.operators.frames import named, with_computed
 from driftwell.operators.placement import spread
 from driftwell.tables.warehouse import DEFAULT_NAMESPACE
 
@@ -69,7 +70,8 @@ def files_as_uploads(files: DataFrame, namespace: str, table: str, delivery: str
         "try_validate_utf8(string(content)) AS payload",
     )
     # A scan passes over files of zero bytes, but they need a receipt too.
-    listed = report_frame(files.sparkSession, [{"uri": uri} for uri in files.inputFiles()], "uri string").selectExpr(
+    uris = pa.table({"uri": pa.array(files.inputFiles(), pa.string())})
+    listed = files.sparkSession.createDataFrame(uris).selectExpr(
         f"url_decode(replace({_WITHOUT_SCHEME.format('uri')}, '+', '%2B')) AS path",
         f"{clock_literal()} AS received_at",
         "'' AS payload",

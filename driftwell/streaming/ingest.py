@@ -4,27 +4,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from driftwell.operators.frames import named
-from driftwell.plans.feed import load_responses, poll
+from driftwell.plans.feed import Upkeep, load_responses, load_with_upkeep, poll
 from driftwell.plans.feed_health import HEALTH_COUNTS, hourly_health
 from driftwell.plans.ingest import load_uploads
+from driftwell.plans.weather import RAW_TABLE
 from driftwell.sources.forecast_payloads import RESPONSES_SCHEMA
 from driftwell.sources.forecast_service import ForecastService
 from driftwell.sources.uploads import BINARY_FILE_SCHEMA, DEFAULT_TABLE, UPLOADS_SCHEMA, files_as_uploads
-from driftwell.streaming.runner import DEFAULT_INTERVAL, Landing, run_on_batches, start_stream
+from driftwell.streaming.runner import DEFAULT_INTERVAL, BatchJob, Landing, run_on_batches, start_stream
 from driftwell.tables.merge import merge_days
 from driftwell.tables.versions import BatchId
 from driftwell.tables.warehouse import DEFAULT_NAMESPACE, Warehouse
 
-HEALTH_TABLE = "audit.feed_health"
+HEALTH_TABLE = "audit:feed_health"
 
 
-def follow_forecasts(warehouse: Warehouse, landing: Landing) -> StreamingQuery:
-    """Append arriving responses to the raw table. Bad ones go to the rejects table and hold up nothing."""
-
-    def load(responses: DataFrame, batch: BatchId) -> None:
-        load_responses(warehouse, responses, batch=batch)
+def follow_forecasts(
+    warehouse: Warehouse, landing: Landing, table: str = RAW_TABLE, upkeep: Upkeep | None = None
+) -> StreamingQuery:
+    """Append arriving responses to a table. Bad ones go to the rejects table and hold up nothing.
 
-    return start_stream(warehouse.spark, landing, RESPONSES_SCHEMA, load)
+    With `upkeep`, the same stream also compacts and expires every table each night.
+    """
+    return start_stream(warehouse.spark, landing, RESPONSES_SCHEMA, _loader(warehouse, table, upkeep))
 
 
 def follow_service(
@@ -33,11 +35,14 @@ def follow_service(
     service: ForecastService,
     checkpoint: str,
     interval: str = DEFAULT_INTERVAL,
+    table: str = RAW_TABLE,
+    upkeep: Upkeep | None = None,
 ) -> StreamingQuery:
-    """Poll every location at the start and then once per interval, and load the answers."""
+    """Poll every location at the start and then once per interval, and load the answers as `follow_forecasts` does."""
+    load = _loader(warehouse, table, upkeep)
 
     def poll_and_load(_: DataFrame, batch: BatchId) -> None:
-        load_responses(warehouse, poll(locations, service), batch=batch)
+        load(poll(locations, service), batch)
 
     ticks = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return run_on_batches(ticks, poll_and_load, checkpoint, interval)
@@ -70,6 +75,13 @@ def follow_feed_health(warehouse: Warehouse, landing: Landing) -> StreamingQuery
         return counts.groupBy("window_start").agg(*named(**{name: f"sum({name})" for name in HEALTH_COUNTS}))
 
     def count(responses: DataFrame, batch: BatchId) -> None:
-        merge_days(warehouse.table(HEALTH_TABLE), hourly_health(responses), add_up, "date(window_start)", batch)
+        counts = hourly_health(responses)
+        merge_days(warehouse.table(HEALTH_TABLE), counts, ["window_start"], add_up, "date(window_start)", batch)
 
     return start_stream(warehouse.spark, landing, RESPONSES_SCHEMA, count)
+
+
+def _loader(warehouse: Warehouse, table: str, upkeep: Upkeep | None) -> BatchJob:
+    if upkeep:
+        return lambda responses, batch: load_with_upkeep(warehouse, responses, table, upkeep, batch)
+    return lambda responses, batch: load_responses(warehouse, responses, table, batch=batch)

@@ -1,29 +1,33 @@
 """Load history and reads of a table's past.
 
 A table that is only appended to needs no copies of its past: a snapshot is the rows of all loads committed up
-to it. A *log* has one row per load: snapshot_id, full_name and timestamp_ms. Commit order is by time, then id.
-Logs grow with the data, so they are joined, not collected.
+to it. A *log* has one row per load: snapshot_id, full_name and timestamp_ms. Commit order is by time, then id,
+and the log of a stored table breaks ties in time more finely. Logs grow with the data, so they are joined, not
+collected.
 """
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from driftwell.errors import UnknownSnapshot
-from driftwell.functions.syntax import struct_of
-from driftwell.functions.times import clock_millis, utc_clock
+from driftwell.functions.syntax import literal, quoted, struct_of
+from driftwell.functions.times import clock_millis
 from driftwell.operators.frames import named
-from driftwell.operators.placement import broadcast_if_small
 from driftwell.operators.sequences import Sequences, probe
-from driftwell.session import materialize
-from driftwell.tables.table import HISTORY_SCHEMA, Table
-from driftwell.tables.versions import LOAD_COLUMN, Version
+from driftwell.tables.table import COMMIT_ORDER, Table
+from driftwell.tables.versions import LOAD_COLUMN
 
-COMMIT_ORDER = ("timestamp_ms", "snapshot_id")
-NEWEST_LOAD = f"max({struct_of(COMMIT_ORDER)})"
 RETENTION_DAYS = 7
 
+_DESCRIPTION = ("snapshot_id", "timestamp_ms", "load_no", "rows_added", "total_rows", "is_current")
+
+
+def commit_position(log: DataFrame) -> str:
+    """SQL for a struct by which the loads of a log sort in commit order."""
+    return struct_of(_order_of(log))
+
 
 def loads_until_time(log: DataFrame, moment: datetime) -> DataFrame:
     """The loads committed at or before a moment."""
@@ -32,11 +36,7 @@ def loads_until_time(log: DataFrame, moment: datetime) -> DataFrame:
 
 def loads_until_snapshot(log: DataFrame, snapshot_id: int) -> DataFrame:
     """A snapshot's load and all before it. Raises if the log does not have it."""
-    found = log.where(F.col("snapshot_id") == snapshot_id).first()
-    if found is None:
-        raise UnknownSnapshot(f"Snapshot {snapshot_id} is unknown or has expired")
-    time = found.timestamp_ms
-    return log.where(f"timestamp_ms < {time} OR (timestamp_ms = {time} AND snapshot_id <= {snapshot_id})")
+    return _loads_until(log, _find_load(log, snapshot_id))
 
 
 def rows_of_loads(rows: DataFrame, loads: DataFrame, load_column: str = "snapshot_id") -> DataFrame:
@@ -52,16 +52,35 @@ def with_commit_time(rows: DataFrame, log: DataFrame) -> DataFrame:
 
 def describe_loads(log: DataFrame, rows: DataFrame, load_column: str = "snapshot_id") -> DataFrame:
     """One table's loads in commit order, with the rows each added and the table's size after it."""
-    added = rows.groupBy(*named(snapshot_id=load_column)).count()
-    loads = log.join(added, "snapshot_id", "left").withColumn("rows_added", F.expr("coalesce(count, 0)"))
-    numbered = _in_commit_order(log).scan(
-        loads,
-        running={"load_no": ("sum", "1"), "total_rows": ("sum", "rows_added")},
-        following={"next_id": "snapshot_id"},
+    numbered = _with_totals(log, rows.groupBy(*named(snapshot_id=load_column)).count())
+    return numbered.select(*_DESCRIPTION).orderBy("load_no")
+
+
+def describe_snapshots(table: Table) -> DataFrame:
+    """`describe_loads` for the snapshots that a stored table has kept. Expired loads count in the totals.
+
+    Adds the table's state as of each: its `filled_cells`, which are those not null, and its `column_names`.
+    """
+    version = table.require()
+    filled = F.size(F.array_remove(F.array(F.lit(True), *(F.isnull(quoted(name)) for name in version.columns)), True))
+    rows = table.read(with_load=True).select(F.col(LOAD_COLUMN).alias("snapshot_id"), filled.alias("filled"))
+    # Columns are only ever added at the end, so the table once had those before the first that came later.
+    places = {}
+    for place, name in enumerate(version.columns):
+        if name in version.added_by:
+            places.setdefault(version.added_by[name], place)
+    brought = ", ".join(f"{load}L, {place}" for load, place in places.items())
+    numbered = _with_totals(
+        table.history(with_expired=True),
+        rows.groupBy("snapshot_id").agg(*named(count="count(*)", filled="sum(filled)")),
+        filled_cells=("sum", "coalesce(filled, 0)"),
+        grown_at=("max", f"map({brought})[snapshot_id]" if places else "int(NULL)"),
     )
-    return numbered.selectExpr(
-        "snapshot_id", "timestamp_ms", "load_no", "rows_added", "total_rows", "next_id IS NULL AS is_current"
-    ).orderBy("load_no")
+    widths = ", ".join(map(str, [*places.values(), len(version.columns)]))
+    width = f"array_min(filter(array({widths}), width -> width > coalesce(grown_at, -1)))"
+    names = f"array_join(slice(array({', '.join(map(literal, version.columns))}), 1, {width}), ',')"
+    kept = numbered.where("NOT is_expired")
+    return kept.select("full_name", *_DESCRIPTION, "filled_cells", *named(column_names=names))
 
 
 def snapshot_at_position(log: DataFrame, load_no: int) -> int | None:
@@ -71,45 +90,52 @@ def snapshot_at_position(log: DataFrame, load_no: int) -> int | None:
     return found.snapshot_id if found else None
 
 
-def snapshot_outcome(clock: datetime | None, retention_days: float) -> str:
-    """SQL for a load's fate: current if it is its table's `newest`, however old, and else expired or kept by age."""
-    if retention_days < 0:
-        raise ValueError("retention_days must not be negative")
-    cutoff = clock_millis(utc_clock(clock) - timedelta(days=retention_days))
-    return f"""CASE WHEN {struct_of(COMMIT_ORDER)} = newest THEN 'current'
-        WHEN timestamp_ms < {cutoff} THEN 'expired' ELSE 'kept' END"""
-
-
-def classify_snapshots(
-    log: DataFrame, clock: datetime | None = None, retention_days: float = RETENTION_DAYS
-) -> DataFrame:
-    """Add each snapshot's `outcome` to a log of any number of tables."""
-    newest = broadcast_if_small(materialize(log.groupBy("full_name").agg(*named(newest=NEWEST_LOAD))))
-    outcome = named(outcome=snapshot_outcome(clock, retention_days))
-    return log.join(newest, "full_name").select("snapshot_id", "full_name", "timestamp_ms", *outcome)
-
-
 def table_as_of_time(table: Table, moment: datetime) -> DataFrame:
     """A stored table as it stood at a moment. Raises if the snapshot of that moment has expired."""
-    version = table.require()
-    loads = loads_until_time(table.read_folders(version.history, HISTORY_SCHEMA), moment)
-    expired = loads_until_time(table.read_folders(version.expired, HISTORY_SCHEMA), moment)
-    if version.expired and loads.isEmpty() and not expired.isEmpty():
+    loads = loads_until_time(table.history(with_expired=True), moment)
+    if table.version().expired and loads.selectExpr("bool_and(is_expired)").first()[0]:
         raise UnknownSnapshot(f"The snapshot of {table.name} at {moment} has expired")
-    return _rows_at(table, version, loads.union(expired))
+    return _rows_at(table, loads, clock_millis(moment))
 
 
 def table_as_of_snapshot(table: Table, snapshot_id: int) -> DataFrame:
     """A stored table as it stood right after a load. Raises if that snapshot is unknown or has expired."""
+    load = _find_load(table.history(), snapshot_id)
+    return _rows_at(table, _loads_until(table.history(with_expired=True), load), load.timestamp_ms)
+
+
+def _rows_at(table: Table, loads: DataFrame, timestamp_ms: int) -> DataFrame:
+    """The rows of some loads, without the columns that later ones added. The time lets the scan skip later files."""
     version = table.require()
-    loads = loads_until_snapshot(table.read_folders(version.history, HISTORY_SCHEMA), snapshot_id)
-    return _rows_at(table, version, loads.union(table.read_folders(version.expired, HISTORY_SCHEMA)))
+    growing = loads.where(F.col("snapshot_id").isin(*set(version.added_by.values())))
+    reached = {load.snapshot_id for load in growing.collect()}
+    columns = [name for name in version.columns if name not in version.added_by or version.added_by[name] in reached]
+    time = version.load_time_column
+    rows = table.read_folders(version.data, version.stored_schema).where(f"{time} IS NULL OR {time} <= {timestamp_ms}")
+    return rows_of_loads(rows, loads, version.load_column).select(*map(quoted, columns or version.columns))
+
+
+def _find_load(log: DataFrame, snapshot_id: int) -> Row:
+    if found := log.where(F.col("snapshot_id") == snapshot_id).first():
+        return found
+    raise UnknownSnapshot(f"Snapshot {snapshot_id} is unknown or has expired")
+
+
+def _loads_until(log: DataFrame, load: Row) -> DataFrame:
+    position = F.struct(*(F.lit(load[name]).cast("long").alias(name) for name in _order_of(log)))
+    return log.where(f"timestamp_ms <= {load.timestamp_ms}").where(F.expr(commit_position(log)) <= position)
+
+
+def _with_totals(log: DataFrame, added: DataFrame, **running: tuple[str, str]) -> DataFrame:
+    loads = log.join(added, "snapshot_id", "left").withColumn("rows_added", F.expr("coalesce(count, 0)"))
+    running |= {"load_no": ("sum", "1"), "total_rows": ("sum", "rows_added")}
+    numbered = _in_commit_order(log).scan(loads, running=running, following={"next_id": "snapshot_id"})
+    return numbered.selectExpr("*", "next_id IS NULL AS is_current")
 
 
-def _rows_at(table: Table, version: Version, loads: DataFrame) -> DataFrame:
-    rows = table.read_folders(version.data, version.stored_schema)
-    return rows_of_loads(rows, loads, version.load_column).drop(LOAD_COLUMN)
+def _order_of(log: DataFrame) -> list[str]:
+    return [name for name in COMMIT_ORDER if name in log.columns]
 
 
 def _in_commit_order(log: DataFrame) -> Sequences:
-    return Sequences(probe(log), ["full_name"], COMMIT_ORDER)
+    return Sequences(probe(log), ["full_name"], _order_of(log))

@@ -2,20 +2,24 @@
 
 import logging
 import math
+import posixpath
+import re
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
 from driftwell.errors import CommitFailed
 from driftwell.files import MEGABYTE, Files, Usage
+from driftwell.functions.times import clock_millis, utc_clock
 from driftwell.operators.frames import report_frame, write_counted
 from driftwell.session import concurrently
-from driftwell.tables.history import NEWEST_LOAD, RETENTION_DAYS, snapshot_outcome
+from driftwell.tables.history import RETENTION_DAYS, commit_position
 from driftwell.tables.table import HISTORY_SCHEMA, Table
 from driftwell.tables.versions import Version, day_of
 from driftwell.tables.warehouse import Warehouse
@@ -47,16 +51,17 @@ class Expiry(NamedTuple):
 def compact(table: Table) -> Compaction | None:
     """Rewrite a table's small files into few large ones. A table that does not exist is skipped.
 
-    Folders of large files are left alone, so the work follows what was loaded since the last run. Rows keep
-    their load, so past snapshots read as before, and loads committed meanwhile stay.
+    Large files are left alone, so the work follows what was loaded since the last run. Rows keep their
+    load, so past snapshots read as before, and loads committed meanwhile stay.
     """
     version = table.version()
     if not version.number:
         log.warning("Not compacting %s: no such table", table.name)
         return None
-    usage = {folder: _usage(table, folder) for folder in version.data}
-    files_before = _total(usage, version.data).files
-    chosen = _folders_worth_merging(version, usage)
+    parts = {folder: _parts_by_size(table, folder) for folder in version.data}
+    usage = {part: used for own in parts.values() for part, used in own.items()}
+    files_before = _total(usage, usage).files
+    chosen = _worth_merging(version, usage)
     if not chosen:
         return Compaction(files_before, 0, files_before)
 
@@ -68,24 +73,34 @@ def compact(table: Table) -> Compaction | None:
     )
     if written_rows != expected_rows:
         raise CommitFailed(f"Compaction of {table.name} wrote {written_rows} of {expected_rows} rows")
-    table.commit(lambda latest: replace(latest, data=_swapped(latest.data, chosen, written)))
+    rewritten = set(chosen)
+    touched = [folder for folder, own in parts.items() if not rewritten.isdisjoint(own)]
+    spared = [part for folder in touched for part in parts[folder] if part not in rewritten]
+    table.commit(lambda latest: replace(latest, data=_swapped(latest.data, touched, spared + written)))
     files_written = sum(_usage(table, folder).files for folder in written)
     log.info("Rewrote %d files of %s as %d", file_count, table.name, files_written)
     return Compaction(files_before, file_count, files_before - file_count + files_written)
 
 
-def expire(table: Table, clock: datetime | None = None, retention_days: float = RETENTION_DAYS) -> Expiry:
+def expire(table: Table, clock: datetime | None = None, retention_days: float = RETENTION_DAYS) -> Expiry | None:
     """Take loads older than the retention out of a table's history, never the newest. Rows stay as they are.
 
-    The ids of expired loads are set aside, because their rows still belong to every later snapshot.
+    The ids of expired loads are set aside, because their rows still belong to every later snapshot. A table that does
+    not exist is skipped.
     """
-    version = table.require()
+    if retention_days < 0:
+        raise ValueError("retention_days must not be negative")
+    version = table.version()
+    if not version.number:
+        log.warning("Not expiring %s: no such table", table.name)
+        return None
     if not version.history:
         return Expiry(0, 0)
     history = table.read_folders(version.history, HISTORY_SCHEMA)
+    position, cutoff = commit_position(history), clock_millis(utc_clock(clock) - timedelta(days=retention_days))
     loads = (
-        history.withColumn("newest", history.selectExpr(NEWEST_LOAD).scalar())
-        .selectExpr(*history.columns, f"{snapshot_outcome(clock, retention_days)} = 'expired' AS expired")
+        history.withColumn("newest", history.selectExpr(f"max({position})").scalar())
+        .selectExpr(*history.columns, f"timestamp_ms < {cutoff} AND {position} < newest AS expired")
         .hint("rebalance")
     )
     folder = table.new_folder("history")
@@ -100,6 +115,25 @@ def expire(table: Table, clock: datetime | None = None, retention_days: float =
     return expiry
 
 
+def remove_loads(table: Table, loads: DataFrame) -> None:
+    """Take the rows of some loads, given by snapshot_id, out of a table. Only folders that hold any are rewritten."""
+    version = table.require()
+    ids = loads.select("snapshot_id").toDF(version.load_column)
+    rows = table.read_folders(version.data, version.stored_schema)
+    located = rows.selectExpr(version.load_column, "regexp_replace(input_file_name(), '[^/]*$', '') AS folder")
+    holding = located.join(ids, ids.columns, "left_semi").select("folder").distinct().collect()
+    folders = [_without_scheme(unquote(row.folder)) for row in holding]
+
+    def holds_any(entry: str) -> bool:
+        path = _without_scheme(Files(table.spark, table.path_of(entry)).qualified(table.path_of(entry)))
+        return any(folder.startswith(f"{path}/") or folder == f"{posixpath.dirname(path)}/" for folder in folders)
+
+    if touched := [entry for entry in version.data if holds_any(entry)]:
+        others = table.read_folders(touched, version.stored_schema).join(ids, ids.columns, "left_anti")
+        written, _ = table.write_rows(others, version.day)
+        table.commit(lambda latest: replace(latest, data=_swapped(latest.data, touched, written)))
+
+
 def sweep(warehouse: Warehouse, clock: datetime | None = None, retention_days: float = RETENTION_DAYS) -> DataFrame:
     """Compact and expire every table, with one status row each. A failing table stops no other."""
     jobs = [partial(_maintain, table, clock, retention_days) for table in warehouse.tables()]
@@ -145,22 +179,27 @@ def _usage(table: Table, folder: str) -> Usage:
     return Files(table.spark, path).usage(path)
 
 
-def _folders_worth_merging(version: Version, usage: dict[str, Usage]) -> list[str]:
-    """The folders of small files, of the table or of each of its days, where there is more than one such file.
+def _without_scheme(path: str) -> str:
+    return re.sub(r"\A\w+:/*", "", path)
 
-    A file that outweighs all smaller ones together waits until they have grown, rather than be copied every night.
-    """
+
+def _parts_by_size(table: Table, folder: str) -> dict[str, Usage]:
+    """The folder itself if its files are all small or all large, and else each of its files."""
+    whole = _usage(table, folder)
+    if whole.size >= SMALL_FILE_BYTES and whole.files > 1:
+        sizes = Files(table.spark, table.path_of(folder)).data_files(table.path_of(folder))
+        if min(sizes.values()) < SMALL_FILE_BYTES <= max(sizes.values()):
+            return {folder + name: Usage(1, size) for name, size in sizes.items()}
+    return {folder: whole}
+
+
+def _worth_merging(version: Version, usage: dict[str, Usage]) -> list[str]:
+    """The parts with small files, of the table or of each of its days, where there is more than one such file."""
     groups = defaultdict(list)
-    for folder in sorted(usage, key=lambda folder: usage[folder].file_size):
-        if usage[folder].file_size < SMALL_FILE_BYTES:
-            groups[day_of(folder) if version.day else None].append(folder)
-    chosen = []
-    for folders in groups.values():
-        while (rest := _total(usage, folders[:-1])).files > 1 and usage[folders[-1]].file_size > rest.size:
-            folders.pop()
-        if _total(usage, folders).files > 1:
-            chosen += folders
-    return chosen
+    for part, (files, size) in usage.items():
+        if size < files * SMALL_FILE_BYTES:
+            groups[day_of(part) if version.day else None].append(part)
+    return [part for parts in groups.values() if _total(usage, parts).files > 1 for part in parts]
 
 
 def _total(usage: dict[str, Usage], folders: Iterable[str]) -> Usage:

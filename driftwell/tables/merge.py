@@ -1,12 +1,14 @@
-"""Incremental updates of tables stored by day. Only the days that new rows touch are read or rewritten."""
+"""Incremental updates of tables stored by day. Only the days that new rows touch are read."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from driftwell.functions.syntax import column_list, struct_of
 from driftwell.operators.frames import named
-from driftwell.session import stored_briefly
+from driftwell.operators.placement import is_small
+from driftwell.session import materialize, scratch_scope
 from driftwell.tables.table import Table
 from driftwell.tables.versions import BatchId, Day
 
@@ -14,23 +16,32 @@ from driftwell.tables.versions import BatchId, Day
 def merge_days(
     table: Table,
     incoming: DataFrame,
+    keys: Sequence[str],
     combine: Callable[[DataFrame], DataFrame],
     day: str,
     batch: BatchId | None = None,
 ) -> list[Day]:
-    """Merge rows into a keyed table and return the days they touched.
+    """Merge rows into a keyed table, rewriting only the days in which a row changes.
 
     `incoming` has the table's columns and one row per key. `combine` reduces stored and incoming rows together
     to one row per key. `day` is a SQL expression that gives a key's date.
+
+    Returns the days for which derived tables must be refreshed. For a stream's batch, replayed or not, these are the
+    days that it changed. Any other run may be finishing one that was stopped, so it returns all the days it touched.
     """
-    version = table.version()
-    if not version.data:
+    version = table.version(before=batch)
+    if not version.data and not table.version().holds(batch):
         return table.replace_days(incoming, day, batch, read_at=version)
-    with stored_briefly(incoming) as arrived:
-        days = _days_of(arrived, day)
-        stored = table.read_folders(version.folders_of(days), version.schema)
-        table.replace_days(combine(stored.unionByName(arrived)), day, batch, read_at=version)
-    return days
+    with scratch_scope():
+        arrived = materialize(incoming)
+        touched = _days_of(arrived, day)
+        met = _narrowed(table.read_folders(version.folders_of(touched), arrived.schema), arrived, keys)
+        changed = _days_of(combine(met.unionByName(arrived)).select(*met.columns).subtract(met), day)
+        if changed:
+            is_changed = F.array_contains(F.lit([name or "" for name in changed]), F.expr(f"nvl(string({day}), '')"))
+            stored = table.read_folders(version.folders_of(changed), arrived.schema)
+            table.replace_days(combine(stored.unionByName(arrived.where(is_changed))), day, batch, read_at=version)
+    return changed if batch else touched
 
 
 def append_unseen(table: Table, incoming: DataFrame, day: str, batch: BatchId | None = None) -> int:
@@ -42,10 +53,22 @@ def append_unseen(table: Table, incoming: DataFrame, day: str, batch: BatchId |
     # Structs compare with null equal to null, and the leading hash makes the join's sort cheap.
     whole = named(row_hash=f"xxhash64({column_list(incoming.columns)})", whole_row=struct_of(incoming.columns))
     unseen = incoming.select(*whole).distinct()
-    if version.data:
-        stored = table.read(_days_of(incoming, version.day) if version.day else None)
-        unseen = unseen.join(stored.select(*whole), unseen.columns, "left_anti")
-    return table.append(unseen.select("whole_row.*"), day=day, batch=batch).rows_written
+    with scratch_scope():
+        if version.data:
+            stored = table.read(_days_of(incoming, version.day) if version.day else None)
+            met = _narrowed(stored, incoming, incoming.columns)
+            unseen = unseen.join(met.select(*whole), unseen.columns, "left_anti")
+        return table.append(unseen.select("whole_row.*"), day=day, batch=batch).rows_written
+
+
+def _narrowed(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep only the stored rows that incoming ones may meet, if the hashes of those are few enough to broadcast."""
+    key_hash = named(_key_hash=f"xxhash64({column_list(keys)})")
+    hashes = materialize(incoming.select(*key_hash))
+    if not is_small(hashes):
+        return stored
+    met = stored.select("*", *key_hash).join(F.broadcast(hashes.distinct()), "_key_hash", "left_semi")
+    return met.drop("_key_hash")
 
 
 def _days_of(rows: DataFrame, day: str) -> list[Day]:

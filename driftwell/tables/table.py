@@ -1,14 +1,14 @@
 """A table of plain Parquet folders, whose schema grows with its loads.
 
     <table>/data/<write id>/      rows
-            history/<write id>/   snapshot_id and timestamp_ms of each load
-            versions/<n>.json     the schema, and which of those folders count
+            history/<write id>/   one row per load
+            versions/<n>/         the schema, and which of those folders count
 """
 
 import logging
 import secrets
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -18,15 +18,18 @@ from pyspark.sql.types import StructType
 
 from driftwell.errors import CommitFailed, SchemaConflict, UnknownTable
 from driftwell.files import Files
+from driftwell.functions.syntax import quoted
 from driftwell.functions.times import clock_millis
 from driftwell.operators.frames import empty_frame, named, write_counted
 from driftwell.operators.schemas import Drift, column_types, evolve, fold_types, measure_drift, schema_of
 from driftwell.session import concurrently
-from driftwell.tables.versions import LOAD_COLUMN, BatchId, Day, Version, Versions, day_of
+from driftwell.tables.versions import LOAD_COLUMN, LOAD_TIME_COLUMN, BatchId, Day, Version, Versions, day_of
 
 log = logging.getLogger(__name__)
 
-HISTORY_SCHEMA = schema_of([("snapshot_id", "long"), ("timestamp_ms", "long")])
+# Loads of one millisecond follow each other by the commit that published them, then by when they were received.
+COMMIT_ORDER = ("timestamp_ms", "commit_no", "received_us", "snapshot_id")
+HISTORY_SCHEMA = schema_of((name, "long") for name in COMMIT_ORDER)
 
 _DAY_COLUMN = "_day"
 
@@ -45,7 +48,8 @@ class Receipt:
 class Table:
     """A handle on a table, which need not exist yet. Frames read from it keep seeing the version they began on."""
 
-    def __init__(self, spark: SparkSession, name: str, folder: str):
+    def __init__(self, spark: SparkSession, name: str, folder: str, before_first_commit: Callable[[], None]):
+        self._before_first_commit = before_first_commit
         self.spark = spark
         self.name = name
         self.folder = folder
@@ -67,13 +71,22 @@ class Table:
         return version
 
     def read(self, days: Collection[Day] | None = None, with_load: bool = False) -> DataFrame:
-        """All rows, or those of some days. Rows written before a column was added read null in it."""
+        """All rows, or those of some days. Rows written before a column was added read null in it.
+
+        `with_load` adds the id of each row's load as LOAD_COLUMN.
+        """
         version = self.require()
-        return self.read_folders(version.folders_of(days), version.stored_schema if with_load else version.schema)
+        if not with_load:
+            return self.read_folders(version.folders_of(days), version.schema)
+        rows = self.read_folders(version.folders_of(days), version.stored_schema)
+        return rows.select(*map(quoted, version.columns), F.col(quoted(version.load_column)).alias(LOAD_COLUMN))
 
-    def history(self) -> DataFrame:
-        """One row per load that has not expired: snapshot_id, timestamp_ms and the table's full_name."""
-        return self.read_folders(self.require().history, HISTORY_SCHEMA).withColumn("full_name", F.lit(self.name))
+    def history(self, with_expired: bool = False) -> DataFrame:
+        """One row per load that has not expired, or per load at all: COMMIT_ORDER, full_name and is_expired."""
+        version = self.require()
+        kept = self.read_folders(version.history, HISTORY_SCHEMA).selectExpr("*", "false AS is_expired")
+        expired = self.read_folders(version.expired if with_expired else [], HISTORY_SCHEMA).selectExpr("*", "true")
+        return kept.union(expired).withColumn("full_name", F.lit(self.name))
 
     def append(
         self, rows: DataFrame, *, clock: datetime | None = None, day: str | None = None, batch: BatchId | None = None
@@ -82,22 +95,29 @@ class Table:
 
         `day`, a SQL expression that gives a date, makes a new table keep one folder per day.
         """
-        if LOAD_COLUMN in (name.lower() for name in rows.columns):
-            raise SchemaConflict(f"The column name {LOAD_COLUMN} is reserved")
-        snapshot_id = secrets.randbits(63)
-        load = self.spark.range(1, numPartitions=1).select(
-            *named(snapshot_id=f"{snapshot_id}L", timestamp_ms=f"{clock_millis(clock)}L")
-        )
-        stamped = rows.withColumn(LOAD_COLUMN, F.expr(f"{snapshot_id}L"))
-        return replace(self.append_loads(stamped, load, day=day, batch=batch), snapshot_id=snapshot_id)
+        snapshot_id, now = secrets.randbits(63), f"{clock_millis(clock)}L"
+        load = self.spark.range(1, numPartitions=1).select(*named(snapshot_id=f"{snapshot_id}L", timestamp_ms=now))
+        stamped = rows.selectExpr("*", f"{snapshot_id}L AS {LOAD_COLUMN}", f"{now} AS {LOAD_TIME_COLUMN}")
+        receipt = self.append_loads(stamped, load, dict.fromkeys(rows.columns, snapshot_id), day=day, batch=batch)
+        return replace(receipt, snapshot_id=snapshot_id)
 
     def append_loads(
-        self, rows: DataFrame, loads: DataFrame, *, day: str | None = None, batch: BatchId | None = None
+        self,
+        rows: DataFrame,
+        loads: DataFrame,
+        first_loads: Mapping[str, int] | None = None,
+        *,
+        day: str | None = None,
+        batch: BatchId | None = None,
     ) -> Receipt:
-        """Append many loads in one write. Each row names its load in LOAD_COLUMN, and `loads` is their history."""
+        """Append many loads in one write. Each row has LOAD_COLUMN and LOAD_TIME_COLUMN, and `loads` is their history.
+
+        `first_loads` tells which of them is the first to have each column.
+        """
         start = self.version()
         rows = fold_types(rows)
-        offered = StructType([column for column in rows.schema if column.name != LOAD_COLUMN])
+        hidden = {LOAD_COLUMN: start.load_column, LOAD_TIME_COLUMN: start.load_time_column}
+        offered = StructType([column for column in rows.schema if column.name not in hidden])
         if start.holds(batch):
             return Receipt(self.name, 0, offered.names)
         if start.load_column in offered.names:
@@ -105,18 +125,21 @@ class Table:
         day = start.day if start.number else day
 
         def evolved(version: Version) -> Version:
-            return replace(version, columns=column_types(evolve(version.schema, offered)), day=day)
+            added = {name: load for name, load in (first_loads or {}).items() if name not in version.columns}
+            columns = column_types(evolve(version.schema, offered))
+            return replace(version, columns=columns, added_by=version.added_by | added, day=day)
 
         target = evolved(start)
-        aligned = rows.withColumnRenamed(LOAD_COLUMN, start.load_column).to(target.stored_schema)
+        aligned = rows.withColumnsRenamed(hidden).to(target.stored_schema)
+        loads = loads.selectExpr("*", f"{start.number + 1}L AS commit_no")
         (data, count), history = concurrently(
             self.spark, [lambda: self.write_rows(aligned, day), lambda: self.write_history(loads)]
         )
 
         def with_loads(latest: Version) -> Version:
             grown = evolved(latest)
-            if not target.columns.items() <= grown.columns.items():
-                raise CommitFailed(f"Another writer gave a new column of {self.name} a different type")
+            if not target.columns.items() <= grown.columns.items() or latest.load_column != start.load_column:
+                raise CommitFailed(f"Another writer gave {self.name} other columns")
             return replace(grown, data=latest.data + data, history=[*latest.history, history])
 
         self.commit(with_loads, batch)
@@ -124,12 +147,15 @@ class Table:
         log.info("Appended %d rows of %d columns to %s; drift: %s", count, len(offered), self.name, drift)
         return Receipt(self.name, count, offered.names, drift)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Replace the whole table, schema and history included."""
         rows = fold_types(rows)
         schema = evolve(StructType(), rows.schema)
-        data, _ = self.write_rows(rows.to(schema))
-        self.commit(lambda _: Version(columns=column_types(schema), data=data))
+        self.replace_with(self.write_rows(rows.to(schema))[0], schema, batch)
+
+    def replace_with(self, folders: list[str], schema: StructType, batch: BatchId | None = None) -> None:
+        """Replace the whole table with folders that are already written."""
+        self.commit(lambda _: Version(columns=column_types(schema), data=folders), batch)
 
     def replace_days(
         self, rows: DataFrame, day: str, batch: BatchId | None = None, read_at: Version | None = None
@@ -140,7 +166,7 @@ class Table:
         refused if another writer has touched the same days since.
         """
         start = read_at or self.version()
-        if start.holds(batch):
+        if self.version().holds(batch):
             return []
         rows = fold_types(rows)
         data, _ = self.write_rows(rows.to(evolve(start.schema, rows.schema)), day)
@@ -156,17 +182,17 @@ class Table:
         self.commit(with_days, batch)
         return days
 
-    def adopt(self, path: str, loads: DataFrame, load_column: str = "snapshot_id") -> None:
-        """Create the table from existing Parquet files, which stay where they are and are never changed."""
-        rows = self.spark.read.parquet(path)
-        folded = fold_types(rows)
-        data = [Files(self.spark, path).qualified(path)] if folded is rows else self.write_rows(folded)[0]
-        first = Version(
-            columns=column_types(folded.schema),
-            load_column=load_column,
-            data=data,
-            history=[self.write_history(loads)],
-        )
+    def adopt(self, path: str | None, loads: DataFrame | None, load_column: str = "snapshot_id") -> None:
+        """Create the table from existing Parquet files and the log of their loads, where either may be missing.
+
+        The files stay where they are and are never changed.
+        """
+        first = Version(load_column=load_column, history=[] if loads is None else [self.write_history(loads)])
+        if path:
+            rows = self.spark.read.parquet(path)
+            folded = fold_types(rows)
+            data = [Files(self.spark, path).qualified(path)] if folded is rows else self.write_rows(folded)[0]
+            first = replace(first, columns=column_types(folded.schema), data=data)
 
         def created(latest: Version) -> Version:
             if latest.number:
@@ -207,4 +233,6 @@ class Table:
 
     def commit(self, change: Callable[[Version], Version], batch: BatchId | None = None) -> None:
         """Make written folders count. `change` gets the newest version, which may be another writer's."""
+        if not self.exists():
+            self._before_first_commit()
         self._versions.publish(change, batch)

@@ -2,7 +2,7 @@
 
 Spark writes every change into a new folder. A small, numbered JSON file then names the schema and the folders of the
 table, and readers follow the newest such file. A job that stops midway therefore leaves nothing visible, and nothing
-is ever overwritten or deleted.
+is ever overwritten or deleted. Of two writers that commit at the same moment, one is refused.
 """
 
 import json
@@ -18,9 +18,12 @@ from driftwell.errors import CommitFailed
 from driftwell.files import Files
 from driftwell.operators.schemas import schema_of
 
-LOAD_COLUMN = "_snapshot_id"
-COMMIT_ATTEMPTS = 5
+# Hidden columns that tie a row to its load, and hold a time in epoch milliseconds before which it was not loaded.
+# Files may bring columns of any name, so these cannot be guessed. A table keeps the names that it was created with.
+LOAD_COLUMN = f"_load_{uuid.uuid4().hex[:12]}"
+LOAD_TIME_COLUMN = f"{LOAD_COLUMN}_ms"
 
+_FILE_NAME = "version.json"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 # A date as yyyy-MM-dd, or None for the rows that have none.
@@ -39,12 +42,15 @@ class Version:
     """What a table consists of. Number 0 is the table before its first write.
 
     `data` lists the folders of rows, and `history` and `expired` those of loads. `day` is the SQL expression by whose
-    date the rows are put into folders, if they are. `batches` has the last batch taken from each stream.
+    date the rows are put into folders, if they are. `batches` has the last batch taken from each stream, and `added_by`
+    the load that brought each column, where that is known.
     """
 
     number: int = 0
     columns: dict[str, str] = field(default_factory=dict)
+    added_by: dict[str, int] = field(default_factory=dict)
     load_column: str = LOAD_COLUMN
+    load_time_column: str = LOAD_TIME_COLUMN
     day: str | None = None
     data: list[str] = field(default_factory=list)
     history: list[str] = field(default_factory=list)
@@ -57,8 +63,8 @@ class Version:
 
     @property
     def stored_schema(self) -> StructType:
-        """The schema with the column that ties each row to its load."""
-        return schema_of({**self.columns, self.load_column: "long"}.items())
+        """The schema with the columns that tie each row to its load."""
+        return schema_of({**self.columns, self.load_column: "long", self.load_time_column: "long"}.items())
 
     def holds(self, batch: BatchId | None) -> bool:
         return batch is not None and self.batches.get(batch.stream, -1) >= batch.number
@@ -74,8 +80,8 @@ class Version:
 
 
 def day_of(folder: str) -> Day:
-    """The day that a folder of a table stored by day holds."""
-    name = folder.rpartition("=")[2]
+    """The day that a folder or file of a table stored by day holds."""
+    name = folder.rpartition("=")[2].partition("/")[0]
     return None if name == _NULL_DAY else name
 
 
@@ -98,16 +104,19 @@ class Versions:
         return Version()
 
     def publish(self, change: Callable[[Version], Version], batch: BatchId | None) -> None:
-        """Apply a change to the newest version and rename the result into place as the next one."""
-        for _ in range(COMMIT_ATTEMPTS):
-            latest = self.newest()
-            batches = {**latest.batches, batch.stream: batch.number} if batch else latest.batches
-            version = replace(change(latest), number=latest.number + 1, batches=batches)
-            draft = f"{self._folder}/draft-{uuid.uuid4().hex}.json"
-            self._files.write_text(draft, json.dumps(asdict(version)))
-            if self._files.rename(draft, self._path(version.number)):
-                return
-        raise CommitFailed(f"Other writers keep adding to {self._folder}")
+        """Apply a change to the newest version and rename the result into place as the next one.
+
+        What is renamed is a folder, because unlike a file it never replaces one that another writer has put there.
+        """
+        latest = self.newest()
+        batches = {**latest.batches, batch.stream: batch.number} if batch else latest.batches
+        version = replace(change(latest), number=latest.number + 1, batches=batches)
+        draft, text = f"{self._folder}/draft-{uuid.uuid4().hex}", json.dumps(asdict(version))
+        path = self._path(version.number)
+        self._files.write_text(f"{draft}/{_FILE_NAME}", text)
+        self._files.rename(draft, path.removesuffix(f"/{_FILE_NAME}"))
+        if not self.has(version.number) or self._files.read_text(path) != text:
+            raise CommitFailed(f"Another writer is adding to {self._folder}")
 
     def _newest_number(self) -> int:
         """Versions are numbered without gaps, so a few look-ups find the newest among any number of them."""
@@ -117,4 +126,4 @@ class Versions:
         return bisect_left(range(limit), True, lo=limit // 2 + 1, key=lambda number: not self.has(number)) - 1
 
     def _path(self, number: int) -> str:
-        return f"{self._folder}/{number:010d}.json"
+        return f"{self._folder}/{number:010d}/{_FILE_NAME}"

@@ -1,18 +1,23 @@
-"""The catalog of tables: <root>/<namespace>.db/<table>.tbl."""
+"""Where tables lie: <root>/<namespace>.db/<table>.tbl, and the jobs' own records in <root>/audit/<table>.tbl."""
 
 import hashlib
+import posixpath
+import re
 from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 
 from driftwell.files import Files
-from driftwell.functions.syntax import quoted
+from driftwell.functions.syntax import literal, quoted
 from driftwell.session import scratch_folder
 from driftwell.tables.table import Table
 
 DEFAULT_NAMESPACE = "raw"
+# Every name that an upload can aim at has a dot, so none is that of an audit table, such as audit:upload_receipts.
+AUDIT_PREFIX = "audit:"
 
 _MAX_FOLDER_NAME = 240
+_DIGEST_MARK = "@"
 
 
 class Warehouse:
@@ -29,44 +34,93 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def table(self, name: str) -> Table:
-        """The table `namespace.table`. A name without a dot lies in the default namespace."""
-        namespace, short_name = name.split(".", 1) if "." in name else (DEFAULT_NAMESPACE, name)
-        folder = f"{self._namespace_folder(namespace)}/{_escaped(short_name)}.tbl"
-        return Table(self.spark, f"{namespace}.{short_name}", folder)
+        """The table `namespace.table` or `audit:table`. Any other name lies in the default namespace."""
+        if "." not in name and name.startswith(AUDIT_PREFIX):
+            namespace, short_name, parent = "", name.removeprefix(AUDIT_PREFIX), f"{self.root}/audit"
+        else:
+            name = name if "." in name else f"{DEFAULT_NAMESPACE}.{name}"
+            namespace, short_name = name.split(".", 1)
+            parent = self._namespace_folder(namespace)
+        folder = f"{parent}/{_escaped(short_name)}.tbl"
+
+        def make_folders() -> None:
+            self._make_folder(parent, namespace)
+            self._make_folder(folder, short_name)
+
+        return Table(self.spark, name, folder, make_folders)
 
     def create_namespace(self, namespace: str = DEFAULT_NAMESPACE) -> None:
         """Create a namespace unless it exists. A table's first write does this too."""
-        self._files.make_folder(self._namespace_folder(namespace))
+        self._make_folder(self._namespace_folder(namespace), namespace)
 
     def namespaces(self) -> list[str]:
         return self._names_in(self.root, ".db")
 
     def tables(self, namespace: str | None = None) -> list[Table]:
-        """The tables of one namespace, or of all."""
-        found = (
-            self.table(f"{space}.{name}")
+        """The tables of one namespace, or those of all and then the audit tables."""
+        names = [
+            f"{space}.{name}"
             for space in (self.namespaces() if namespace is None else [namespace])
             for name in self._names_in(self._namespace_folder(space), ".tbl")
-        )
-        return [table for table in found if table.exists()]
+        ]
+        if namespace is None:
+            names += [AUDIT_PREFIX + name for name in self._names_in(f"{self.root}/audit", ".tbl")]
+        return [table for table in map(self.table, names) if table.exists()]
+
+    def shared_folder(self) -> str:
+        """A new folder for one write that fills several tables."""
+        return self._files.qualified(f"{self.root}/{Table.new_folder('shared')}")
 
-    def publish_views(self) -> None:
-        """Name each table's present version as a view of the session, for SQL: raw.events as raw_events."""
+    def register(self) -> None:
+        """Enter each table's present version in Spark's catalog, so that SQL can list and read it.
+
+        Every table becomes a view of the session, raw.events as raw_events. One with a name that the catalog takes
+        also becomes an external table of that name, unless the catalog has that namespace at another place.
+        """
         for table in self.tables():
-            table.read().createOrReplaceTempView(quoted(table.name.replace(".", "_", 1)))
+            table.read().createOrReplaceTempView(quoted(re.sub("[.:]", "_", table.name, count=1)))
+            if re.fullmatch(r"[a-z0-9_]+\.[a-z0-9_]+", table.name):
+                self._register_table(table)
+
+    def _register_table(self, table: Table) -> None:
+        namespace, short_name = map(quoted, table.name.split("."))
+        home = self._files.qualified(posixpath.dirname(table.folder))
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {literal(home)}")
+        if self.spark.catalog.getDatabase(namespace).locationUri != home:
+            return
+        version = table.version()
+        paths = [self._files.qualified(table.path_of(folder)) for folder in version.data or ["no-rows"]]
+        if not version.data:
+            self._files.make_folder(paths[0])
+        shared = posixpath.commonprefix(paths).rpartition("/")[0]
+        pattern = shared + "/{" + ",".join(path[len(shared) + 1 :] for path in paths) + "}"
+        name = f"{namespace}.{short_name}"
+        if self.spark.catalog.tableExists(name) and self.spark.catalog.getTable(name).tableType == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.catalog.createTable(name, pattern, "parquet", version.schema)
 
     def _namespace_folder(self, namespace: str) -> str:
         return f"{self.root}/{_escaped(namespace)}.db"
 
+    def _make_folder(self, folder: str, name: str) -> None:
+        """A folder that is called after a digest also gets a file with the name itself."""
+        self._files.make_folder(folder)
+        if posixpath.basename(folder).startswith(_DIGEST_MARK) and not self._files.exists(f"{folder}/name"):
+            draft = f"{folder}/{Table.new_folder('drafts')}"
+            self._files.write_text(f"{draft}/text", name)
+            self._files.rename(draft, f"{folder}/name")
+
     def _names_in(self, folder: str, suffix: str) -> list[str]:
-        escaped = (name.removesuffix(suffix) for name in self._files.names(folder) if name.endswith(suffix))
-        return [unquote(name.replace("+", "%")) for name in escaped]
+        names = []
+        for entry in self._files.names(folder):
+            if entry.endswith(suffix) and not entry.startswith(_DIGEST_MARK):
+                names.append(unquote(entry.removesuffix(suffix).replace("+", "%")))
+            elif entry.endswith(suffix) and self._files.exists(path := f"{folder}/{entry}/name/text"):
+                names.append(self._files.read_text(path))
+        return names
 
 
 def _escaped(name: str) -> str:
-    """A name as one folder name. Names come from uploads, so none may lead out of the warehouse or fail a batch.
-
-    One too long for a file system is stored, and listed, under its digest.
-    """
+    """A name as one folder name. Names come from uploads, so none may lead out of the warehouse or fail a batch."""
     escaped = quote(name, safe="").replace("%", "+")
-    return escaped if len(escaped) <= _MAX_FOLDER_NAME else hashlib.sha256(name.encode()).hexdigest()
+    return escaped if len(escaped) <= _MAX_FOLDER_NAME else _DIGEST_MARK + hashlib.sha256(name.encode()).hexdigest()

@@ -14,6 +14,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.ui.showConsoleProgress": "false",
         # Clocks go forward here on 10 March 2024, so any use of the session's zone shows in the results.
         "spark.sql.session.timeZone": "America/New_York",
@@ -24,14 +25,25 @@ def spark():
     return session
 
 
+def given_lake(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_lake() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return given_lake("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_lake() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return given_lake("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_lake() -> str:
+    return given_lake("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -2,7 +2,7 @@ import pytest
 
 from driftwell import cli
 from driftwell.sources.forecast_service import RecordedService
-from tests.support import assert_same_rows, forecast, frame, responses
+from tests.support import assert_same_rows, forecast, frame, raw_rows, responses
 
 
 @pytest.fixture
@@ -23,7 +23,7 @@ def test_files_are_loaded_browsed_and_maintained(run, warehouse, tmp_path):
     assert run("ingest", tmp_path / "first.csv")[0] == 0
     snapshot_id = warehouse.table("events").history().first().snapshot_id
     assert run("ingest", tmp_path / "misfit.csv")[0] == 1
-    assert "rows_written=1" in run("load", "csv", tmp_path / "second.csv", "raw.events")[1]
+    assert "rows_written=1" in run("load", tmp_path / "second.csv", "--table", "events")[1]
     assert run("maintain")[0] == 0
 
     assert run("tables", "raw") == (0, "raw.events\n")
@@ -43,6 +43,26 @@ def test_responses_are_streamed_built_and_reported(spark, run, tmp_path):
     assert "3.0 °C" in run("report", "figures")[1]
 
 
+def test_the_feed_fills_a_chosen_table_of_which_all_rows_can_be_exported(spark, run, tmp_path):
+    responses(spark, *[forecast()] * 1_001).write.parquet(str(tmp_path / "landing"))
+    stream = ("--landing", tmp_path / "landing", "--checkpoint", tmp_path / "state", "--once")
+    assert run("feed", *stream, "--namespace=live", "--table=forecasts", "--retention-days=1")[0] == 0
+    assert run("--output", tmp_path / "all", "preview", "live.forecasts", "--at=2024-04-01")[0] == 0
+    assert spark.read.parquet(str(tmp_path / "all")).count() == 2_002
+
+
+def test_models_are_built_from_a_tree_and_repaired_by_retraction(spark, run, warehouse, tmp_path):
+    raw_rows(spark, {}).drop("temperature_2m").write.parquet(str(tmp_path / "tree" / "old"))
+    newer = raw_rows(spark, {"temperature_2m": 7.0, "fetched_at": "2024-03-02"})
+    newer.selectExpr("* EXCEPT (latitude)", "string(latitude)").write.parquet(str(tmp_path / "tree" / "a" / "new"))
+    assert run("build", "--source", tmp_path / "tree")[0] == 0
+    assert "7.0 °C" in run("report", "figures")[1]
+
+    warehouse.table("weather_events").append(raw_rows(spark, {"temperature_2m": 2.0}))
+    assert run("retract", warehouse.table("weather_events").append(newer).snapshot_id)[0] == 0
+    assert "2.0 °C" in run("report", "figures")[1]
+
+
 def test_dropped_files_are_loaded_once(run, warehouse, tmp_path):
     (tmp_path / "inbox").mkdir()
     for name, text in {"a.csv": "id\n1\n", "b.json": '[{"id": 2, "note": "x"}]'}.items():

@@ -4,11 +4,15 @@ from unittest import mock
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 
+import pytest
+
 from driftwell.plans import feed, models
+from driftwell.plans.further_variables import WIDEST_TABLE
 from driftwell.plans.weather import RAW_TABLE
 from driftwell.sources import forecast_service
-from driftwell.sources.forecast_payloads import hourly_rows, parse_responses
+from driftwell.sources.forecast_payloads import FEED_COLUMNS, hourly_rows, parse_responses
 from driftwell.sources.forecast_service import LiveService
+from driftwell.tables.versions import BatchId
 from tests.support import START, assert_same_rows, column, forecast, frame, responses
 
 PLACE = '"latitude":1,"longitude":2'
@@ -73,9 +77,49 @@ def test_further_variables_become_columns_and_bad_responses_are_kept(spark, ware
         raw.read().select("fetch_id", "latitude", "cloud_cover", "sunrise"),
         [(0, 48.26, None, None), (0, 48.26, None, None), (2, 48.26, 80.0, "06:30"), (2, 48.26, 90.0, None)],
     )
+    others = [name for name in receipt.drift.new_columns if name.lower().startswith(("cloud_cover_", "latitude_"))]
+    assert_same_rows(raw.read().where("fetch_id = 2").select(*others), [(3.0, 1.0), (4.0, 2.0)])
     assert_same_rows(warehouse.table(feed.REJECTS_TABLE).read().select("reason", "payload"), [("bad_json", "<html>")])
 
 
+def further_values(warehouse) -> set[tuple]:
+    """Every value of a further variable as (fetch_id, slot_no, name, text), be it in a column or left over."""
+    rows = [row.asDict() for row in warehouse.table(RAW_TABLE).read().collect()]
+    values = {
+        (row["fetch_id"], row["slot_no"], name, str(value).lower().removesuffix(".0"))
+        for row in rows
+        for name, value in row.items()
+        if name not in FEED_COLUMNS and value is not None
+    }
+    leftovers = warehouse.table(feed.LEFTOVERS_TABLE)
+    return values | {row[1:] for row in (leftovers.read().collect() if leftovers.exists() else [])}
+
+
+@pytest.mark.parametrize("batches", [[[0, 1]], [[0], [1]], [[1], [0]]], ids=["together", "text_first", "numbers_first"])
+def test_further_variables_keep_their_names_and_values(spark, warehouse, batches):
+    sent = [{"uv": ["low", "high"], "is_day": [True, False]}, {"uv": [3, 4], "temperature_850hPa": [-2.5, None]}]
+    for ids in batches:
+        feed.load_responses(warehouse, responses(spark, *(forecast(**sent[n]) for n in ids), first_id=ids[0]))
+    assert further_values(warehouse) == {
+        (fetch_id, slot_no, name, str(value).lower())
+        for fetch_id, hourly in enumerate(sent)
+        for name, series in hourly.items()
+        for slot_no, value in enumerate(series, 1)
+        if value is not None
+    }
+    columns = warehouse.table(RAW_TABLE).version().columns
+    assert (columns["is_day"], columns["temperature_850hPa"]) == ("boolean", "double")
+
+
+def test_a_response_with_endless_variables_is_loaded_with_its_neighbours(spark, warehouse):
+    endless = forecast(**{f"v{number}": [number, None] for number in range(10_001)}, uv=[1, None])
+    for number, payloads in enumerate([[forecast(uv=[2, None]), endless], [forecast(late=[3, None])]]):
+        feed.load_responses(warehouse, responses(spark, *payloads, first_id=2 * number), batch=BatchId("feed", number))
+    raw = warehouse.table(RAW_TABLE).read()
+    assert column(raw.where("slot_no = 1"), "uv") == [None, 1.0, 2.0]
+    assert len(raw.columns) == WIDEST_TABLE and len(further_values(warehouse)) == 10_004
+
+
 def test_loading_responses_twice_leaves_the_daily_figures_unchanged(spark, warehouse):
     for _ in range(2):
         daily = feed.responses_to_daily(warehouse, responses(spark, forecast(), forecast(temperature_2m=[1, 2])))

@@ -1,6 +1,10 @@
+import gzip
+import io
+import json
 import math
 import random
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,13 +13,18 @@ import pytest
 
 from driftwell.errors import EmptyBatch, UnknownTable, UnparsableBatch
 from driftwell.functions.csv_text import NULL_TOKENS
-from driftwell.plans.bulk import load_csv_folder, load_json_folder
+from driftwell.plans.bulk import load_folder
 from driftwell.session import session_setting
-from driftwell.sources import csv_files
-from driftwell.sources.csv_files import read_csv_files, write_csv_files
+from driftwell.sources import json_documents
+from driftwell.sources.csv_files import write_csv_files
+from driftwell.sources.folders import read_folder
 from driftwell.sources.parquet_files import read_parquet_tree, read_partitioned, write_partitioned
 from tests.support import assert_same_rows, frame
 
+load_csv_folder = partial(load_folder, file_format="csv")
+load_json_folder = partial(load_folder, file_format="json")
+read_csv_files = partial(read_folder, file_format="csv")
+
 
 @pytest.fixture
 def landing(tmp_path):
@@ -29,11 +38,10 @@ def landing(tmp_path):
 
 
 @pytest.fixture(params=["small_files", "large_files"])
-def file_sizes(request, monkeypatch):
-    """Run a test once as it is, and once with every file counting as too large for one task."""
+def file_sizes(request):
+    """Run a test once as it is, and once with every file counting as too long for one task."""
     if request.param == "large_files":
         request.getfixturevalue("thin_slices")
-        monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
 
 
 @pytest.mark.usefixtures("file_sizes")
@@ -131,6 +139,48 @@ def test_json_lines_and_arrays_load_as_one_batch(warehouse, landing):
     )
 
 
+def test_each_file_of_a_folder_is_read_in_its_own_format_and_layout(spark, tmp_path):
+    files = {
+        "1.csv": "n,note\n1,NA\n",
+        "2.json": '{"n": [2, 3], "note": ["NA", null]}',
+        "3.json": '{"note": {"a": "x", "b": "y"}, "n": {"b": 5.5}}',
+        "4.json": '{\n  "n": 6,\n  "tags": [1]\n}',
+        "5.jsonl": '{"tags": [2]}\n{"tags": [3]}\n',
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    (tmp_path / "6.json.gz").write_bytes(gzip.compress(b'[{"n": 7}]'))
+    rows = read_folder(spark, str(tmp_path))
+    assert rows.dtypes == [("n", "double"), ("note", "string"), ("tags", "string")]
+    untagged = [(1.0, None), (2.0, "NA"), (3.0, None), (None, "x"), (5.5, "y"), (7.0, None)]
+    tagged = [(6.0, None, "[1]"), (None, None, "[2]"), (None, None, "[3]")]
+    assert_same_rows(rows, [(*row, None) for row in untagged] + tagged)
+
+
+@pytest.mark.parametrize(
+    ("name", "text"),
+    [
+        ("a.csv", "a\ncafé\n"),
+        ("a.csv", 'a\n"ca\nfé"\n'),
+        ("a.json", '[{"a":"é"}]'),
+        ("a.json", "{}\n{}" + " " * 2**21 + '\n{"é":1}'),
+    ],
+    ids=["csv", "quoted_csv", "array", "lines"],
+)
+def test_a_file_that_is_not_utf8_stops_the_batch(spark, tmp_path, name, text):
+    (tmp_path / name).write_bytes(text.encode("latin-1"))
+    with pytest.raises(UnparsableBatch, match="UTF-8"):
+        read_folder(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("block", [1, 7, 1_000])
+def test_an_array_is_cut_into_its_elements_block_by_block(monkeypatch, block):
+    monkeypatch.setattr(json_documents, "BLOCK_CHARACTERS", block)
+    elements = [json.dumps({"n": -1.5e-7 * n, "text": '"],\\ é🌧' * n, "deep": [{"x": None}]}) for n in range(40)]
+    array = io.BytesIO(f"\ufeff [ {' ,\n'.join(elements)}] \n".encode())
+    assert list(json_documents.json_pieces(array)) == [("record", element) for element in elements]
+
+
 def write_parquet(path: Path, **columns: pa.Array) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.table(columns), path)

@@ -1,10 +1,14 @@
 import hashlib
 from datetime import date, datetime
 
-from driftwell.plans import dashboard, models, quality, storage
+import pytest
+
+from driftwell.errors import UnknownSnapshot
+from driftwell.plans import dashboard, models, quality, retraction, storage
 from driftwell.plans.weather import RAW_TABLE, staged_hours, typed_rows
 from driftwell.queries.tables import MAINTENANCE_CLOCK
 from driftwell.sources.dataset import read_dataset
+from driftwell.tables.history import table_as_of_snapshot
 from tests.support import assert_same_rows, column, frame, raw_rows, stopping_before_commit
 
 
@@ -81,7 +85,30 @@ def test_a_backfill_sets_aside_rows_without_a_key(spark, warehouse):
 
 
 def test_a_second_expiry_of_a_log_expires_nothing(spark, warehouse, small_lake):
-    first = storage.expire_log(warehouse, read_dataset(spark, small_lake, "table_snapshots"), MAINTENANCE_CLOCK)
-    second = storage.expire_log(warehouse, warehouse.table(storage.LOG_TABLE).read(), MAINTENANCE_CLOCK)
-    assert "expired" in column(first, "outcome")
-    assert_same_rows(second, first.where("outcome != 'expired'"))
+    log = read_dataset(spark, small_lake, "table_snapshots")
+    with stopping_before_commit(f"{storage.LOG_NAMESPACE}.raw.sensor_data"):
+        storage.expire_log(warehouse, log, MAINTENANCE_CLOCK)
+    first, second = (storage.expire_log(warehouse, log, MAINTENANCE_CLOCK) for _ in range(2))
+    assert_same_rows(second, first)
+    assert first.count() == log.count()
+
+    expired = first.where("outcome = 'expired'").first()
+    table = warehouse.table(f"{storage.LOG_NAMESPACE}.{expired.full_name}")
+    assert expired.snapshot_id not in column(table.history(), "snapshot_id")
+    with pytest.raises(UnknownSnapshot):
+        table_as_of_snapshot(table, expired.snapshot_id)
+
+
+def test_a_retraction_rerun_after_a_stop_brings_back_the_earlier_revision(spark, warehouse):
+    raw = warehouse.table(RAW_TABLE)
+    raw.append(raw_rows(spark, {"temperature_2m": 1.0}))
+    sound_files = raw.read().inputFiles()
+    raw.append(raw_rows(spark, {"temperature_2m": 9.0, "fetched_at": "2024-03-02"}, {"event_time": "soon"}))
+    with stopping_before_commit(RAW_TABLE):
+        retraction.retract_loads(warehouse, retraction.bad_loads(warehouse))
+    for _ in range(2):
+        assert column(retraction.retract_loads(warehouse, retraction.bad_loads(warehouse)), "passed") == [True] * 9
+
+    assert_same_rows(retraction.repaired_days(warehouse).select("max_temperature_2m", "retracted_rows"), [(1.0, 1)])
+    assert warehouse.table(retraction.RETRACTED_TABLE).read().count() == 2
+    assert raw.read().inputFiles() == sound_files

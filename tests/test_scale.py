@@ -8,10 +8,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftwell.operators import placement
-from driftwell.queries import feed, history, models, reports, uploads
-from driftwell.session import SHARED_FOLDER_SETTING, concurrently, materialize, scratch_folder, scratch_scope, session_setting
+from driftwell.plans.series import regular_temperatures
+from driftwell.plans.weather import staged_hours
+from driftwell.queries import feed, history, models, reports, tables, uploads
+from driftwell.session import (
+    SHARED_FOLDER_SETTING,
+    concurrently,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+    session_setting,
+)
 from driftwell.sources.dataset import read_dataset
-from tests.support import column, physical_plan
+from tests.support import column, physical_plan, raw_rows
+
+HASH_KEYS = r"hashpartitioning\((.*), \d+\)"
 
 
 @pytest.fixture
@@ -49,6 +60,30 @@ def test_parsing_needs_neither_a_shuffle_nor_python(plan_of, query):
     assert not re.search("Exchange|Python|Pandas|Arrow", plan)
 
 
+@pytest.mark.parametrize(
+    ("query", "shuffled_by"),
+    [
+        (models.weather_staging, ["_key_hash, event_ts, latitude, longitude"]),
+        (uploads.infer_upload_schemas, []),
+        (tables.approx_column_cardinality, []),
+    ],
+)
+def test_spreading_adds_neither_a_scan_nor_a_shuffle_by_key(spark, medium_lake, query, shuffled_by):
+    plan = re.sub(r"#\d+L?", "", physical_plan(query(spark, medium_lake)))
+    assert plan.count("FileScan") == 1
+    assert [keys.replace("_groupingexpression", "_key_hash") for keys in re.findall(HASH_KEYS, plan)] == shuffled_by
+
+
+def test_a_sample_fetches_its_rows_before_any_is_shuffled(spark, medium_lake):
+    assert "BroadcastHashJoin" in physical_plan(tables.sample_preview(spark, medium_lake)).rpartition("hashpart")[2]
+
+
+def test_a_long_gap_is_filled_by_many_tasks(spark):
+    ends = [{"event_time": f"{year}-01-01T00:00", "temperature_2m": 1.0} for year in (2024, 2124)]
+    filled = regular_temperatures(staged_hours(raw_rows(spark, *ends)))
+    assert max(column(filled.groupBy(F.spark_partition_id()).count(), "count")) < 300_000
+
+
 def test_rankings_are_trimmed_before_their_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(reports.daily_extremes))
 

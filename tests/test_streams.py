@@ -1,17 +1,21 @@
 """Each stream is stopped in the middle of a batch and restarted, and must still end with the batch result."""
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 
 from driftwell.plans import alerts, feed, ingest, models
 from driftwell.plans.weather import RAW_TABLE
 from driftwell.queries import expected_sql
-from driftwell.sources.dataset import dataset_path
+from driftwell.sources.dataset import dataset_path, read_log
 from driftwell.sources.forecast_payloads import FEED_COLUMNS
 from driftwell.sources.forecast_service import RecordedService
 from driftwell.streaming import ingest as ingest_streams
 from driftwell.streaming import weather as weather_streams
 from driftwell.streaming.runner import Landing
+from driftwell.tables.history import describe_snapshots
+from driftwell.tables.versions import Version
 from tests import plain_uploads
 from tests.support import assert_matches_sql, assert_same_rows, forecast, frame, responses, stopping_before_commit
 
@@ -63,6 +67,20 @@ def test_no_response_is_loaded_or_rejected_twice(replay, warehouse, rough_lake):
     assert_matches_sql(rejects.select(*feed.REJECT_COLUMNS), expected_sql("forecast_rejects"), rough_lake)
 
 
+@pytest.mark.parametrize("stopped_table", ["live.forecasts", "audit:clock_of_live_forecasts"])
+def test_the_feed_sweeps_each_night_and_resumes(spark, replay, warehouse, rough_lake, stopped_table):
+    warehouse.table(RAW_TABLE).adopt(dataset_path(rough_lake, RAW_TABLE), read_log(spark, rough_lake, RAW_TABLE))
+    # A table whose files are missing on purpose.
+    warehouse.table("ops.broken").commit(lambda _: Version(columns={"id": "long"}, data=["data/missing"]))
+    sent = pq.read_table(dataset_path(rough_lake, "forecast_responses")).sort_by("fetch_id")
+    follow = partial(ingest_streams.follow_forecasts, table="live.forecasts", upkeep=feed.Upkeep())
+    replay(follow, [sent[:5], sent[5:-20], sent[-20:]], stopped_table)
+
+    raw, live = (describe_snapshots(warehouse.table(name)) for name in (RAW_TABLE, "live.forecasts"))
+    kept = raw.union(live).selectExpr("full_name", "snapshot_id AS load_id", "timestamp_ms", "rows_added", "total_rows")
+    assert_matches_sql(kept, expected_sql("loads_after_nightly_upkeep"), rough_lake)
+
+
 def test_uploads_get_the_same_receipts_when_their_batch_is_replayed(replay, warehouse, medium_lake):
     sent = pq.read_table(dataset_path(medium_lake, "uploads")).sort_by([(name, "ascending") for name in ingest.ARRIVAL])
     expected = plain_uploads.load(sent.to_pylist())

@@ -1,3 +1,6 @@
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from pathlib import Path
 from unittest import mock
@@ -16,7 +19,7 @@ from driftwell.tables.merge import merge_days
 from driftwell.tables.table import Table
 from driftwell.tables.versions import BatchId
 from driftwell.tables.warehouse import Warehouse
-from tests.support import START, assert_same_rows, column, frame, stopping_before_commit
+from tests.support import START, assert_same_rows, column, frame, physical_plan, stopping_before_commit
 
 
 def day(number: int) -> datetime:
@@ -87,7 +90,35 @@ def test_listing(spark, warehouse):
 def test_a_very_long_name_is_stored_too(spark, warehouse):
     warehouse.table("雨" * 300).append(spark.range(3))
     assert warehouse.table("雨" * 300).read().count() == 3
-    assert [table.read().count() for table in warehouse.tables()] == [3]
+    warehouse.table(f"{'雪' * 300}.short").append(spark.range(2))
+    listed = {table.name: table.read().count() for table in warehouse.tables()}
+    assert listed == {f"raw.{'雨' * 300}": 3, f"{'雪' * 300}.short": 2}
+
+
+def test_tables_are_registered_in_the_catalog(spark, warehouse):
+    table = warehouse.table("registered.numbers")
+    warehouse.table("registered.nothing").append(spark.range(0))
+    for days in (1, 2):
+        load_daily(table, days)
+        warehouse.register()
+    assert {entry.name for entry in spark.catalog.listTables("registered") if entry.namespace} == {"numbers", "nothing"}
+    assert [column(spark.table(name), "id") for name in ("registered.numbers", "registered_numbers")] == [[0, 0, 1]] * 2
+    assert spark.table("registered.nothing").collect() == []
+    assert table.read().count() == 3
+
+
+def test_of_writers_that_commit_at_once_all_but_one_are_refused(warehouse):
+    def keep_committing(writer: int) -> list[str]:
+        committed = []
+        for name in (f"c{writer}_{number}" for number in range(25)):
+            with suppress(CommitFailed):
+                warehouse.table("busy").commit(lambda latest: replace(latest, columns=latest.columns | {name: "long"}))
+                committed.append(name)
+        return committed
+
+    with ThreadPoolExecutor(4) as pool:
+        committed = [name for names in pool.map(keep_committing, range(4)) for name in names]
+    assert committed and sorted(warehouse.table("busy").version().columns) == sorted(committed)
 
 
 def test_unknown_tables_and_snapshots_are_errors(spark, warehouse, small_lake):
@@ -99,6 +130,10 @@ def test_unknown_tables_and_snapshots_are_errors(spark, warehouse, small_lake):
         history_queries.read_as_of_snapshot(spark, small_lake, snapshot_id=-1)
 
 
+def test_a_catalogued_table_without_loads_has_an_empty_history(spark, rough_lake):
+    assert history_queries.load_history(spark, rough_lake, "a.b.c").collect() == []
+
+
 def test_past_states_survive_compaction(warehouse):
     table = warehouse.table("events")
     ids = load_daily(table, 4)
@@ -124,6 +159,24 @@ def test_compaction_leaves_large_files_and_missing_tables_alone(spark, warehouse
     assert set(large) < set(table.read().inputFiles())
 
 
+def test_small_files_beside_a_large_one_are_merged(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(maintenance, "SMALL_FILE_BYTES", 10_000)
+    table = warehouse.table("events")
+    table.append(spark.range(0, 50_000, 1, 1).union(spark.range(0, 8, 1, 8)))
+    before = set(table.read().inputFiles())
+    assert compact(table) == (9, 8, 2)
+    assert compact(table) == (2, 0, 2)
+    assert len(before & set(table.read().inputFiles())) == 1
+    assert table.read().count() == 50_008
+    assert maintenance.unused_folders(table) == []
+
+
+def test_a_read_of_the_past_tells_the_scan_its_time(warehouse):
+    table = warehouse.table("events")
+    load_daily(table, 2)
+    assert "LessThanOrEqual(_load" in physical_plan(table_as_of_time(table, day(0)))
+
+
 def test_a_stopped_compaction_leaves_the_table_whole(warehouse):
     table = warehouse.table("events")
     load_daily(table, 2)
@@ -167,6 +220,7 @@ def test_of_two_compactions_at_once_only_one_commits(warehouse):
 
 def test_expiry_hides_snapshots_but_not_their_rows(warehouse):
     table = warehouse.table("events")
+    assert expire(table) is None
     ids = load_daily(table, 4)
 
     assert expire(table, day(9)) == (2, 2)
@@ -213,7 +267,7 @@ def test_adopted_files_keep_their_loads_and_stay_untouched(spark, warehouse, tmp
 def test_a_merge_rewrites_only_the_days_it_touches(spark, warehouse):
     def merge(*rows: tuple) -> list:
         incoming = frame(spark, "day date, version int", rows)
-        return merge_days(table, incoming, lambda both: keep_latest(both, ["day"], ["version"]), "day")
+        return merge_days(table, incoming, ["day"], lambda both: keep_latest(both, ["day"], ["version"]), "day")
 
     table, monday, tuesday = warehouse.table("days"), date(2024, 3, 4), date(2024, 3, 5)
     merge((monday, 1), (tuesday, 5), (None, 1))
@@ -225,11 +279,15 @@ def test_a_merge_rewrites_only_the_days_it_touches(spark, warehouse):
     assert_same_rows(table.read(), [(monday, 1), (tuesday, 5), (None, 2)])
     assert table.read([str(monday)]).inputFiles() == monday_files
 
+    before = table.version()
+    merge((monday, 0), (tuesday, 5))
+    assert table.version() == before
+
 
 def test_a_merge_that_was_overtaken_is_refused(spark, warehouse):
     def merge(table: Table, count: int) -> None:
         incoming = frame(spark, "day date, count long", [(date(2024, 3, 4), count)])
-        merge_days(table, incoming, lambda both: both.groupBy("day").sum().toDF("day", "count"), "day")
+        merge_days(table, incoming, ["day"], lambda both: both.groupBy("day").sum().toDF("day", "count"), "day")
 
     slow = warehouse.table("days")
     merge(slow, 1)

@@ -26,6 +26,7 @@ def test_planted_oddities_are_flagged_and_ordinary_files_are_not(spark):
     scored = unusual_uploads(column_profiles(uploads(spark, *map(readings, range(40)), *planted, lone)))
 
     assert scored.count() == 46
+    assert_same_rows(scored.where("is_unusual IS NULL").select("upload_id"), [(105,)])
     assert_same_rows(
         scored.where("is_unusual").select("upload_id", "measure", "column_name"),
         [

@@ -2,18 +2,23 @@
 
 import json
 import random
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
+from driftwell.errors import UnknownSnapshot
+from driftwell.functions.times import clock_millis
 from driftwell.operators import evolution
 from driftwell.plans import ingest
 from driftwell.queries import uploads as queries
 from driftwell.sources.dataset import dataset_path, read_dataset
 from driftwell.sources.uploads import parse_uploads
-from driftwell.tables.versions import LOAD_COLUMN
+from driftwell.tables.history import table_as_of_snapshot
+from driftwell.tables.maintenance import sweep
+from driftwell.tables.versions import LOAD_COLUMN, BatchId
 from tests import plain_uploads
-from tests.support import assert_same_rows, column, upload, uploads
+from tests.support import START, assert_same_rows, column, stopping_before_commit, upload, uploads
 
 # Awkward and deliberately broken files, made up for these tests.
 AWKWARD_CSV = [
@@ -180,12 +185,80 @@ def test_default_table_hides_columns_of_unexpected_type(spark, tmp_path):
 
 
 def test_a_refused_file_leaves_no_column_behind(spark, warehouse):
-    texts = ["id\n1\n", "id,note\nx,5\n", "id,note\n2,text\n", f"id,{LOAD_COLUMN}\n3,4\n"]
+    texts = ["id\n1\n", "id,note\nx,5\n", "id,note\n2,text\n", "ID,more\n3,4\n"]
     receipts = ingest.load_uploads(warehouse, uploads(spark, *(upload(n, "f.csv", t) for n, t in enumerate(texts))))
     assert [row.status for row in receipts.orderBy("upload_id").collect()] == ["loaded", "conflict"] * 2
     assert warehouse.table("raw.events").version().columns == {"id": "long", "note": "string"}
 
 
+@pytest.mark.parametrize("batch", [None, BatchId("stream", 0)], ids=["batch", "stream"])
+def test_no_upload_harms_another(spark, warehouse, batch):
+    # Hostile files made up for this test. The first two differ in the micro sign and the Greek mu.
+    sent = uploads(
+        spark,
+        upload(0, "f.csv", "pm_\u00b5g\n1\n"),
+        upload(1, "f.csv", "pm_\u03bcg\n2\n"),
+        upload(2, "f.csv", "_snapshot_id,straße,strasse\nx,1,2\n"),
+        upload(3, "f.csv", "status\n5\n", target_namespace="audit", target_table="upload_receipts"),
+        upload(4, "f.csv", "status\n5\n", target_namespace=ingest.RECEIPTS_TABLE, target_table=""),
+        upload(5, "f.json", '[{"a":1}],"end of document":null}} garbage'),
+    )
+    ingest.load_uploads(warehouse, sent, batch=batch)
+    statuses = ["loaded", "conflict", "loaded", "loaded", "loaded", "unparsable"]
+    assert_same_rows(warehouse.table(ingest.RECEIPTS_TABLE).read().select("upload_id", "status"), enumerate(statuses))
+    assert_same_rows(warehouse.table("events").read(), [(1, None, None, None), (None, "x", 1, 2)])
+    assert_same_rows(warehouse.table("audit.upload_receipts").read(), [(5,)])
+
+
+def test_snapshots_follow_arrival_whatever_the_ids(spark, warehouse):
+    first = uploads(
+        spark,
+        upload(9, "f.csv", "n\n1\n", received_at=START),
+        upload(1, "f.csv", "n,note\n2,x\n", received_at=START + timedelta(microseconds=1)),
+        upload(7, "f.csv", "n\n3\n", received_at=START + timedelta(days=1)),
+    )
+    ingest.load_uploads(warehouse, first)
+    ingest.load_uploads(warehouse, uploads(spark, upload(0, "late.csv", "n\n4\n", received_at=START)))
+    table = warehouse.table("events")
+    assert table_as_of_snapshot(table, 9).collect() == [(1,)]
+    assert_same_rows(table_as_of_snapshot(table, 1), [(1, None), (2, "x")])
+
+    sweep(warehouse, START + timedelta(days=8))
+    assert [column(table_as_of_snapshot(table, load), "n") for load in (7, 0)] == [[1, 2, 3], [1, 2, 3, 4]]
+    with pytest.raises(UnknownSnapshot):
+        table_as_of_snapshot(table, 1)
+
+
+def test_a_rerun_after_a_stop_doubles_nothing(spark, warehouse):
+    texts = ["n\n1", "n\nx", "n,m\n2,3", "n,m\n4,5"]
+    sent = uploads(spark, *(upload(n, "f.csv", text) for n, text in enumerate(texts)))
+    with stopping_before_commit(ingest.RECEIPTS_TABLE):
+        ingest.load_uploads(warehouse, sent)
+    for _ in range(2):
+        ingest.load_uploads(warehouse, sent)
+    receipts = warehouse.table(ingest.RECEIPTS_TABLE).read().select("upload_id", "rows_written", "has_drift")
+    assert_same_rows(receipts, [(0, 1, None), (1, 0, True), (2, 1, True), (3, 1, False)])
+    assert column(warehouse.table("events").read(), "n") == [1, 2, 4]
+    assert column(warehouse.table("events").history(), "snapshot_id") == [0, 2, 3]
+    assert column(warehouse.table(ingest.REJECTS_TABLE).read(), "upload_id") == [1]
+
+
+def test_time_travel_equals_loading_one_by_one(spark, lake, outcome):
+    received = dict(read_dataset(spark, lake, "uploads").select("upload_id", "received_at").collect())
+    cutoff = sorted(received.values())[len(received) // 2]
+    expected = []
+    for name, rows in outcome.rows.items():
+        loads = list(dict.fromkeys(upload_id for upload_id, _ in rows))
+        for number, load in enumerate(loads, 1):
+            reached = set(loads[:number])
+            seen = [row for upload_id, row in rows if upload_id in reached]
+            filled = sum(value is not None for row in seen for value in row.values())
+            names = ",".join(column for column, (_, added_by) in outcome.schemas[name].items() if added_by in reached)
+            if clock_millis(received[load]) >= clock_millis(cutoff) or number == len(loads):
+                expected.append((name, number, load, load, clock_millis(received[load]), len(seen), filled, names))
+    assert_same_rows(queries.upload_time_travel(spark, lake, cutoff + timedelta(days=7)), expected)
+
+
 def test_any_column_name_can_be_stored(spark, warehouse):
     names = ["", "0", "a.b", "`tick`", "it's", "${env:HOME}", "upload_id", "texts", "größe 🌧", "a,b;{c}=\n"]
     ingest.load_uploads(warehouse, uploads(spark, upload(1, "f.json", json.dumps([{name: name for name in names}]))))
