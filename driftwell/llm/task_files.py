@@ -6,10 +6,10 @@ from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileType
 from pyspark.sql import SparkSession
 
-from driftwell.files import Files
+from driftwell.files import Files, task_file_system
 
 
 def new_folder(spark: SparkSession, folder: str) -> str:
@@ -26,7 +26,7 @@ def folder_uri(spark: SparkSession, folder: str) -> str:
 
 
 def open_for_ranges(uri: str) -> pa.NativeFile:
-    system, path = _located(uri)
+    system, path = task_file_system(uri)
     return system.open_input_file(path)
 
 
@@ -36,13 +36,9 @@ def published(folder: str, name: str) -> Iterator[pa.NativeFile]:
 
     Attempts of one task write equivalent files, and the first to finish wins. Any other leaves a hidden draft.
     """
-    system, path = _located(folder)
+    system, path = task_file_system(folder)
     draft, target = f"{path}/_draft-{uuid.uuid4().hex}", f"{path}/{name}"
     with system.open_output_stream(draft, buffer_size=1 << 20) as stream:
         yield stream
     if system.get_file_info(target).type == FileType.NotFound:
         system.move(draft, target)
-
-
-def _located(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
