@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftwell.llm.steps import PerWorker, boxed, store, total, unboxed
-from driftwell.llm.words import BLANKS_AND_SIGNS, Words, covered, offsets_of, window_hashes, word_chunks
+from driftwell.llm.words import BLANKS_AND_SIGNS, Words, covered, equal_places, offsets_of, window_hashes, word_chunks
 from driftwell.operators.frames import named
 
 WINDOW_WORDS = 10
@@ -156,7 +156,7 @@ class _Index:
         for length, windows in self._windows.items():
             starts = np.flatnonzero(room >= length)
             starts = starts[unknown_before[starts + length] == unknown_before[starts]]
-            asked, found = _equal_places(window_hashes(word_hashes, length)[starts], windows.hashes)
+            asked, found = equal_places(window_hashes(word_hashes, length)[starts], windows.hashes)
             verified = _same(numbers, starts[asked], self._words, windows.starts[found], length)
             starts, found = starts[asked][verified], found[verified]
 
@@ -168,14 +168,6 @@ class _Index:
         return hit, item_ids
 
 
-def _equal_places(values: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places in `values` and in the sorted `ordered` of every two equal elements."""
-    first = ordered.searchsorted(values)
-    counts = ordered.searchsorted(values, side="right") - first
-    asked = np.repeat(np.arange(len(values)), counts)
-    return asked, first[asked] + np.arange(len(asked)) - offsets_of(counts)[asked]
-
-
 def _same(left: np.ndarray, left_starts: np.ndarray, right: np.ndarray, right_starts: np.ndarray, length: int):
     """Whether the windows that begin at these places of two sequences are equal, pair by pair."""
     return np.all([left[left_starts + shift] == right[right_starts + shift] for shift in range(length)], axis=0)

@@ -4,12 +4,15 @@ Only the groups are wanted, so two sets need no comparison once other links conn
 
 1. Equal texts become one set. A set is left out if too few of its shingles occur in any other to reach the threshold.
 2. Each set is compared with one pivot per signature. That connects a family of near copies in linear work.
-3. Sets are left out again, now by the shingles that occur outside their group. Of the rest, those that share a
-   signature and are still in different groups are compared, so no link is missed.
+3. Sets are left out again, now by the shingles that occur outside their group. Of the rest, any two that share a
+   signature and are still in different groups are compared, so no link is missed. They are not paired off: a set
+   visits the blocks that have its signatures, and is counted against a whole block at once.
 """
 
+import itertools
 from collections.abc import Iterator
 from fractions import Fraction
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +22,20 @@ from pyspark.sql import functions as F
 from driftwell.llm.partenum import signatures
 from driftwell.llm.shared_keys import shared_keys
 from driftwell.llm.steps import boxed, store, stored_result, total, unboxed
-from driftwell.llm.words import offsets_of, slices_of, window_hashes, word_chunks
+from driftwell.llm.words import equal_places, offsets_of, slices_of, window_hashes, word_chunks
 from driftwell.operators.components import connected_components
 from driftwell.operators.frames import join_null_safe, named
-from driftwell.operators.skew import join_groups, join_salted
+from driftwell.operators.skew import join_groups
+from driftwell.session import shuffle_partitions
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-SETS_PER_SALT = 200
+SHINGLES_PER_BLOCK = 500_000
+VISITORS_PER_SALT = 500
 
 _TEXT_KEY = ["text_hash", "text_check"]
 _SHINGLES_PER_CHUNK = 1 << 20
+_EDGES_PER_BATCH = 100_000
 
 
 def similar_groups(
@@ -151,14 +157,15 @@ def _within_reach(sets: DataFrame, owner: str, shared: DataFrame, share: Fractio
 
 def _components(sets: DataFrame, share: Fraction) -> DataFrame:
     """The `component` of each `node` that has a link."""
-    labels = connected_components(_verified(_pairs_with_pivots(sets, share), sets, share))
+    single = sets.withColumn("component", sets.node)
+    labels = connected_components(_links(_visits_to_pivots(sets, share), single, share))
     grouped = sets.drop("shared", "reach").join(labels, "node", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "node"))
     shared = shared_keys(grouped.select("component", "shingles"), _component_entries, total(sets, "size"))
     unsettled = store(_within_reach(grouped, "component", shared, share))
     if unsettled.isEmpty():
         return labels
-    links = store(_verified(_pairs_across_components(unsettled, share), unsettled, share))
+    links = store(_links(_visits_across_components(unsettled, share), unsettled, share))
     return labels if links.isEmpty() else connected_components(links.union(labels))
 
 
@@ -183,19 +190,22 @@ def _signed(sets: DataFrame, share: Fraction, *columns: str) -> DataFrame:
 
 
 @stored_result
-def _pairs_with_pivots(sets: DataFrame, share: Fraction) -> DataFrame:
-    """Pair each set with the lowest node of each of its signatures."""
+def _visits_to_pivots(sets: DataFrame, share: Fraction) -> DataFrame:
+    """Send each set to the lowest node of each of its signatures. A pivot with many visitors hosts several blocks."""
     signed = _signed(sets, share, "node")
-    pivots = store(signed.groupBy("signature").agg(*named(target="min(node)", members="count(*)")).where("members > 1"))
-    pairs = join_groups(signed, pivots, ["signature"], spread_by="node").where("node != target")
-    return pairs.selectExpr("node AS source", "target").distinct()
+    buckets = store(signed.groupBy("signature").agg(*named(pivot="min(node)", members="count(*)")).where("members > 1"))
+    visits = join_groups(signed, buckets, ["signature"], spread_by="node").where("node != pivot")
+    visits = _in_blocks(visits.select("node", "pivot").distinct(), "pivot", _salts("count(*)", sets))
+    hosts = visits.selectExpr("block", "pivot", "false").distinct()
+    return visits.selectExpr("block", "node", "true AS is_visitor").union(hosts)
 
 
 @stored_result
-def _pairs_across_components(sets: DataFrame, share: Fraction) -> DataFrame:
-    """Pair sets of different components that share a signature and whose sizes are within each other's reach.
+def _visits_across_components(sets: DataFrame, share: Fraction) -> DataFrame:
+    """Send each set to the blocks in which another component has one of its signatures, and a size within its reach.
 
-    The largest component of a signature is only looked up, so its members never meet each other.
+    The largest component of a signature only receives visits. Sets are put into blocks by the largest component of
+    their busiest signature, which keeps a family together even where nothing links it.
     """
     signed = _signed(sets, share, "node", "component", "size", "reach")
     parts = signed.groupBy("signature", "component").agg(
@@ -211,27 +221,81 @@ def _pairs_across_components(sets: DataFrame, share: Fraction) -> DataFrame:
         )
     )
     contested = join_groups(signed, store(buckets.where("components > 1")), ["signature"], spread_by="node")
-    contested = contested.where("reach >= least_size AND size <= most_reach")
-    contested = store(contested.select("*", *named(salts=f"ceil(members / {SETS_PER_SALT})")))
+    contested = store(contested.where("reach >= least_size AND size <= most_reach"))
+    families = contested.groupBy("node", "size").agg(*named(family="max(struct(members, largest)).largest"))
+    hosts = _in_blocks(families, "family", f"sum(size) / {SHINGLES_PER_BLOCK}").select("block", "node")
 
-    asking = contested.where("component != largest").selectExpr("*", "explode(sequence(0, salts - 1)) AS salt")
-    asked = contested.selectExpr("signature", "pmod(xxhash64(node), salts) AS salt", "struct(*) AS other")
-    pairs = asking.join(asked, ["signature", "salt"]).where(
-        "(other.component = largest OR other.component < component) AND size <= other.reach AND other.size <= reach"
+    salts = _salts("members", sets)
+    offered = contested.join(hosts, "node").groupBy("signature", "block", "members").agg(
+        *named(host_size="min(size)", host_reach="max(reach)", lowest="min(IF(component = largest, -1, component))")
     )
-    return pairs.selectExpr("node AS source", "other.node AS target").distinct()
+    offered = offered.selectExpr("* EXCEPT (members)", f"explode(sequence(0, {salts} - 1)) AS salt")
+    asking = contested.where("component != largest").selectExpr("*", f"pmod(xxhash64(node), {salts}) AS salt")
+    visits = asking.join(offered, ["signature", "salt"])
+    visits = visits.where("lowest < component AND size <= host_reach AND host_size <= reach").select("block", "node")
+    return visits.distinct().selectExpr("*", "true AS is_visitor").union(hosts.selectExpr("*", "false"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, share: Fraction) -> DataFrame:
-    """The (source, target) pairs whose sets reach the threshold."""
-    sources, targets = (
-        join_salted(pairs, sets.selectExpr(f"node AS {end}", f"shingles AS {end}_set"), [end], spread_by=other)
-        for end, other in (("source", "target"), ("target", "source"))
-    )
+def _salts(visitors: str, sets: DataFrame) -> str:
+    """SQL for the number of tasks that so many visitors are shared among."""
+    return f"least(ceil({visitors} / {VISITORS_PER_SALT}), {shuffle_partitions(sets.sparkSession)})"
+
+
+def _in_blocks(nodes: DataFrame, key: str, blocks_needed: str) -> DataFrame:
+    """Deal the nodes of each key into as many blocks as an aggregate over them asks for."""
+    nodes = store(nodes)
+    counts = store(nodes.groupBy(key).agg(*named(members="count(*)", blocks=f"ceil({blocks_needed})")))
+    block = named(block=f"xxhash64({key}, pmod(xxhash64(node), blocks))")
+    return join_groups(nodes, counts, [key], spread_by="node").select(*nodes.columns, *block)
+
+
+def _links(visits: DataFrame, sets: DataFrame, share: Fraction) -> DataFrame:
+    """Edges (source, target) between the components of a block's visitors and of the hosts that they are similar to."""
     top, bottom = share.as_integer_ratio()
-    common, both = "size(array_intersect(source_set, target_set))", "size(source_set) + size(target_set)"
-    compared = sources.join(targets, ["source", "target"])
-    return compared.where(f"{top + bottom}L * {common} >= {top}L * ({both})").select("source", "target")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hosted, edges = None, set()
+        for (block, is_visitor), rows in itertools.groupby(_unpacked(batches), key=itemgetter(0, 1)):
+            if not is_visitor:
+                hosted, hosts = block, _Hosts(*zip(*(row[2:] for row in rows)))
+            elif block == hosted:
+                for _, _, component, shingles in rows:
+                    overlaps = hosts.overlaps(shingles)
+                    similar = hosts.components[(top + bottom) * overlaps >= top * (hosts.sizes + len(shingles))]
+                    edges.update((component, other) for other in similar.tolist() if other != component)
+                    if len(edges) > _EDGES_PER_BATCH:
+                        yield _drained(edges)
+        yield _drained(edges)
+
+    gathered = visits.join(sets, "node").select("block", "is_visitor", "component", "shingles")
+    hosts_first = gathered.repartition("block").sortWithinPartitions("block", "is_visitor")
+    return hosts_first.mapInArrow(compare, "source long, target long")
+
+
+class _Hosts:
+    """The sets of one block, indexed by shingle."""
+
+    def __init__(self, components: tuple[int, ...], sets: tuple[np.ndarray, ...]):
+        self.components, self.sizes = np.array(components), np.array([len(own) for own in sets])
+        shingles = np.concatenate(sets)
+        order = np.argsort(shingles)
+        self._shingles, self._holders = shingles[order], np.repeat(np.arange(len(sets)), self.sizes)[order]
+
+    def overlaps(self, shingles: np.ndarray) -> np.ndarray:
+        """The size of a set's intersection with each of these."""
+        return np.bincount(self._holders[equal_places(shingles, self._shingles)[1]], minlength=len(self.sizes))
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        *others, sets = batch.columns
+        yield from zip(*(column.to_pylist() for column in others), (own.values.to_numpy() for own in sets))
+
+
+def _drained(edges: set[tuple[int, int]]) -> pa.RecordBatch:
+    sources, targets = np.array(list(edges), np.int64).reshape(-1, 2).T
+    edges.clear()
+    return pa.record_batch({"source": sources, "target": targets})
 
 
 def _leaders(distinct: DataFrame, sets: DataFrame, labels: DataFrame) -> DataFrame:

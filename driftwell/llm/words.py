@@ -86,6 +86,14 @@ def offsets_of(sizes: Iterable[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def equal_places(values: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places in `values` and in the sorted `ordered` of every two equal elements."""
+    first = ordered.searchsorted(values)
+    counts = ordered.searchsorted(values, side="right") - first
+    asked = np.repeat(np.arange(len(values)), counts)
+    return asked, first[asked] + np.arange(len(asked)) - offsets_of(counts)[asked]
+
+
 def window_hashes(values: np.ndarray, length: int) -> np.ndarray:
     """For each place, a hash of the `length` values from there on, or of as many as are left."""
     hashes = values.astype(np.int64)

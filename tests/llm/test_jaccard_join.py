@@ -70,31 +70,35 @@ def test_unrelated_sets_share_no_signature():
 
 @pytest.mark.parametrize(("percent", "length"), [(80, 5), (60, 2)])
 def test_groups_equal_brute_force(spark, monkeypatch, percent, length):
-    monkeypatch.setattr(jaccard_join, "SETS_PER_SALT", 3)
+    monkeypatch.setattr(jaccard_join, "VISITORS_PER_SALT", 3)
+    monkeypatch.setattr(jaccard_join, "SHINGLES_PER_BLOCK", 200)
     rows = [*families(percent), (-1, prose(8, seed=77)), (-2, prose(9, seed=77)), (-3, "A b"), (-4, "a\n B")]
     assert_same_rows(similar_groups(documents(spark, rows), percent / 100, length), brute_force(rows, percent, length))
 
 
-def test_the_last_round_alone_finds_every_link(spark, monkeypatch):
-    no_pairs = spark.range(0).selectExpr("id AS source", "id AS target")
-    monkeypatch.setattr(jaccard_join, "_pairs_with_pivots", lambda *_: no_pairs)
+@pytest.mark.parametrize("shingles_per_block", [1, jaccard_join.SHINGLES_PER_BLOCK])
+def test_the_last_step_alone_finds_every_link(spark, monkeypatch, shingles_per_block):
+    no_visits = spark.range(0).selectExpr("id AS block", "id AS node", "true AS is_visitor")
+    monkeypatch.setattr(jaccard_join, "_visits_to_pivots", lambda *_: no_visits)
+    monkeypatch.setattr(jaccard_join, "SHINGLES_PER_BLOCK", shingles_per_block)
     rows = families(5)
     assert_same_rows(similar_groups(documents(spark, rows)), brute_force(rows))
 
 
-def test_a_large_family_costs_few_comparisons(spark, monkeypatch):
-    chance, original, compared = random.Random(1), words(300, seed=1), []
-    verified = jaccard_join._verified
+def test_large_families_cost_few_visits_whether_linked_or_not(spark, monkeypatch):
+    chance, sent, links = random.Random(1), [], jaccard_join._links
 
-    def counting(pairs, *others):
-        compared.append(pairs.count())
-        return verified(pairs, *others)
+    def counting(visits, *others):
+        sent.append(visits.count())
+        return links(visits, *others)
 
-    monkeypatch.setattr(jaccard_join, "_verified", counting)
-    rows = [(n, " ".join(edited(original, 1 + n % 2, chance))) for n in range(1_500)]
-    groups = similar_groups(documents(spark, rows + [(n, rows[0][1]) for n in range(1_500, 3_000)]))
-    assert groups.groupBy("component_id").count().collect() == [(0, 3_000)]
-    assert sum(compared) < 10 * len(rows)
+    monkeypatch.setattr(jaccard_join, "_links", counting)
+    close = [" ".join(edited(words(300, seed=1), 1 + n % 2, chance)) for n in range(1_500)]
+    loose = list(enumerate((" ".join(edited(words(100, seed=2), 2, chance)) for _ in range(700)), 3_000))
+    groups = similar_groups(documents(spark, [*enumerate(close + close[:1] * 1_500), *loose]))
+    assert groups.where("doc_id < 3000").groupBy("component_id").count().collect() == [(0, 3_000)]
+    assert_same_rows(groups.where("doc_id >= 3000"), brute_force(loose))
+    assert sum(sent) < 10 * (len(close) + len(loose))
 
 
 def test_odd_rows_and_clashing_columns(spark):
