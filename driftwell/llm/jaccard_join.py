@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from driftwell.llm.partenum import signatures
 from driftwell.llm.shared_keys import shared_keys
-from driftwell.llm.steps import boxed, store, stored_result, total, unboxed
+from driftwell.llm.steps import boxed, hashed, store, stored_result, total, unboxed
 from driftwell.llm.words import equal_places, offsets_of, slices_of, window_hashes, word_chunks
 from driftwell.operators.components import connected_components
 from driftwell.operators.frames import join_null_safe, named
@@ -63,7 +63,7 @@ def drop_similar(documents: DataFrame, threshold: float = THRESHOLD, shingle_wor
     first = _grouped(documents, threshold, shingle_words).where("is_first")
     first = store(first.groupBy(*key).agg(*named(is_tied="count(*) > 1 AND max(n_shingles) > 0")))
     rows = boxed(documents).select("row", F.col("row.doc_id").cast("long").alias("doc_id"), *_text_key("row.text"))
-    kept = join_null_safe(rows, first.where("NOT is_tied"), key, "left_semi")
+    kept = join_null_safe(rows, hashed(first.where("NOT is_tied")), key, "left_semi")
     if not (ties := first.where("is_tied")).isEmpty():
         tied = join_null_safe(rows, ties, key, "left_semi")
         kept = kept.unionByName(tied.groupBy(*key).agg(*named(row="min_by(row, to_json(row))")))
@@ -137,7 +137,7 @@ def _hopeful_sets(texts: DataFrame, distinct: DataFrame, share: Fraction, shingl
 
     shared = shared_keys(texts.select("text_hash", "text"), entries, total(distinct, "size * members"))
     hopeful = store(_within_reach(distinct.drop("members"), "text_hash", shared, share))
-    chosen = join_null_safe(texts, hopeful, ["doc_id", *_TEXT_KEY], "inner").dropDuplicates(_TEXT_KEY)
+    chosen = join_null_safe(texts, hashed(hopeful), ["doc_id", *_TEXT_KEY], "inner").dropDuplicates(_TEXT_KEY)
     own_share = "(size - shared) * 127 div size"
     numbered = chosen.select("*", *named(node=f"shiftleft({own_share}, 56) + monotonically_increasing_id()"))
     return numbered.select("node", *hopeful.columns, shingles_of("text").alias("shingles"))
@@ -267,7 +267,7 @@ def _links(visits: DataFrame, sets: DataFrame, share: Fraction) -> DataFrame:
                         yield _drained(edges)
         yield _drained(edges)
 
-    gathered = visits.join(sets, "node").select("block", "is_visitor", "component", "shingles")
+    gathered = sets.join(hashed(visits), "node").select("block", "is_visitor", "component", "shingles")
     hosts_first = gathered.repartition("block").sortWithinPartitions("block", "is_visitor")
     return hosts_first.mapInArrow(compare, "source long, target long")
 

@@ -43,6 +43,11 @@ def total(rows: DataFrame, expression: str) -> int:
     return rows.selectExpr(f"sum({expression})").first()[0] or 0
 
 
+def hashed(narrow: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join with texts, so that the texts are not sorted and the plan is one for all sizes."""
+    return narrow.hint("shuffle_hash")
+
+
 def boxed(rows: DataFrame) -> DataFrame:
     """Each row as the one struct column `row`, so that no working column can clash with its fields."""
     return rows.select(F.struct("*").alias("row"))
