@@ -7,10 +7,9 @@ line of each key, and no group is ever paired off.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from driftwell.functions.syntax import literal
-from driftwell.llm.steps import boxed, store, stored_result, unboxed
+from driftwell.llm.steps import boxed, hashed, store, stored_result, unboxed
 from driftwell.operators.frames import named
 from driftwell.operators.skew import join_groups, join_salted
 
@@ -38,7 +37,7 @@ def remove_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_
     """
     if not 0 <= max_edits < min_words:
         raise ValueError("max_edits must be at least 0 and less than min_words")
-    removals = _removals(documents, max_edits, min_words)
+    removals = hashed(_removals(documents, max_edits, min_words))
     joined = _placed(documents).join(removals, list(_DOCUMENT), "left").select("*", *named(lines=_lines("row.text")))
     kept = "transform(array_except(sequence(0, size(lines) - 1), removed), line_no -> lines[line_no])"
     return unboxed(
@@ -130,7 +129,7 @@ def _suspects(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     segments = distinct.selectExpr("earliest AS place", "explode(segments) AS segment")
     wanted = _with_shared(segments, "segment").select("place.*")
     wanted = store(wanted.groupBy(*_DOCUMENT).agg(*named(wanted="collect_set(line_no)")))
-    lines = texts.join(wanted, list(_DOCUMENT)).select(*_DOCUMENT, "wanted", *named(lines=_lines("text")))
+    lines = texts.join(hashed(wanted), list(_DOCUMENT)).select(*_DOCUMENT, "wanted", *named(lines=_lines("text")))
     chosen = "inline(transform(wanted, line_no -> struct(line_no AS line_no, lines[line_no] AS line)))"
     return lines.selectExpr(*_DOCUMENT, chosen).distinct().select(*named(place=_PLACE, words=_words("line")))
 
