@@ -6,6 +6,7 @@ result is a text or a file, the query reports its digest, so that two runs can b
 
 import os
 from datetime import UTC, datetime
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,11 @@ END_ID = 2
 IS_HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
 
 
+def expected_sql(name: str) -> str:
+    """DuckDB SQL that states what a query returns, for the tests to compare it with."""
+    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from driftwell.llm.steps import PerWorker
-from driftwell.llm.words import BLANKS, WordMemo, offsets_of, word_chunks
+from driftwell.llm.words import BLANKS, WordMemo, word_chunks
 
 _TEXTS_PER_CALL = 2_000
 _PROBE_WORDS = ["It's", "12", "naïve,", "\u0301ΟΔΟΣ", "(x)", "'s"]

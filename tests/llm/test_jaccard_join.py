@@ -8,6 +8,7 @@ import pytest
 from driftwell.llm import jaccard_join
 from driftwell.llm.jaccard_join import drop_similar, similar_groups
 from driftwell.llm.partenum import signatures
+from driftwell.operators import placement
 from tests.llm.corpus import (
     assert_clashing_columns_kept,
     documents,
@@ -70,6 +71,7 @@ def test_unrelated_sets_share_no_signature():
 
 @pytest.mark.parametrize(("percent", "length"), [(80, 5), (60, 2)])
 def test_groups_equal_brute_force(spark, monkeypatch, percent, length):
+    monkeypatch.setattr(placement, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(jaccard_join, "VISITORS_PER_SALT", 3)
     monkeypatch.setattr(jaccard_join, "SHINGLES_PER_BLOCK", 200)
     rows = [*families(percent), (-1, prose(8, seed=77)), (-2, prose(9, seed=77)), (-3, "A b"), (-4, "a\n B")]

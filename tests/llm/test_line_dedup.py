@@ -4,6 +4,7 @@ import pytest
 
 from driftwell.llm import line_dedup
 from driftwell.llm.line_dedup import remove_repeated_lines, word_edits
+from driftwell.operators import placement
 from tests.llm.corpus import assert_clashing_columns_kept, documents, edited, odd_rows, with_clashing_columns, words
 from tests.support import assert_same_rows, frame, physical_plan
 
@@ -56,6 +57,7 @@ def test_equals_brute_force(spark, max_edits, min_words):
 
 
 def test_a_template_in_every_document_stays_once_and_no_python_runs(spark, monkeypatch):
+    monkeypatch.setattr(placement, "BROADCAST_BYTES", 0)
     plans, store = [], line_dedup.store
     monkeypatch.setattr(line_dedup, "store", lambda rows: plans.append(physical_plan(rows)) or store(rows))
     rows = [(n, f"Own{n}\n\nPosted by user{n} on this site\r\nShare this") for n in range(3_000)]

@@ -1,13 +1,11 @@
 import hashlib
 import zlib
-from importlib import resources
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from driftwell import llm
 from driftwell.llm import packing, queries
 from driftwell.sources.dataset import read_dataset
 from tests.llm import test_decontamination, test_nearest_vectors, test_packing, test_sharding
@@ -20,8 +18,7 @@ def rows_of(lake: str, table: str, *columns: str) -> list[tuple]:
 
 @pytest.mark.parametrize("name", ["archived_pages", "near_duplicate_groups", "deduplicated_passages"])
 def test_query_matches_its_sql(spark, medium_lake, name):
-    statement = (resources.files(llm) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
-    assert_matches_sql(getattr(queries, name)(spark, medium_lake), statement, medium_lake)
+    assert_matches_sql(getattr(queries, name)(spark, medium_lake), queries.expected_sql(name), medium_lake)
 
 
 def test_stored_and_packed_tokens_are_those_of_the_library(spark, small_lake):
