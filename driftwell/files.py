@@ -91,7 +91,7 @@ class Files:
             stream.close()
 
     def rename(self, source: str, target: str) -> None:
-        """Rename a folder. If the target is a folder that holds anything, that stays as it is."""
+        """Rename a file or folder. If the target is a folder that holds anything, that stays as it is."""
         self._system.rename(self._path(source), self._path(target))
 
     def temporary_folder(self, parent: str, label: str, scope: ExitStack | None) -> str:

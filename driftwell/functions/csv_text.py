@@ -57,9 +57,3 @@ def value(field: str) -> str:
     longest = max(len(token) for token in NULL_TOKENS)
     tokens = ", ".join(literal(token) for token in NULL_TOKENS)
     return f"IF(octet_length({field}) <= {longest} AND array_contains(array({tokens}), {field}), NULL, {field})"
-
-
-def field_count(record: str) -> str:
-    """The number of fields in a well-formed record."""
-    commas = f"octet_length({record}) - octet_length(replace({record}, ',', ''))"
-    return f"""IF(contains({record}, '"'), regexp_count({record} || ',', {literal(f"{_FIELD},")}), {commas} + 1)"""
