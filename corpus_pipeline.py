@@ -6,6 +6,7 @@ and each gives no rows for none. The operators' docstrings say how they treat nu
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from driftwell.llm.decontamination import decontaminate
 from driftwell.llm.jaccard_join import drop_similar
@@ -26,7 +27,8 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated lines, drop the documents that had nothing else, and bring `n_chars` up to date."""
-    shortened = remove_repeated_lines(boxed(docs).select("row", "row.doc_id", "row.text"))
+    others = F.col("row").withField("text", F.lit("")).alias("row")
+    shortened = remove_repeated_lines(boxed(docs).select(others, "row.doc_id", "row.text"))
     kept = shortened.where(r"n_exact + n_near = 0 OR text RLIKE '\\S'")
     lengths = {name: f"CAST(length(text) AS {kind})" for name, kind in docs.dtypes if name == "n_chars"}
     return unboxed(kept, text="text", **lengths)
