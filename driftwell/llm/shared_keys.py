@@ -5,7 +5,6 @@ its lowest and its highest owner of a key to that key's bucket. Owners in betwee
 and go anywhere. So a key that is in every document weighs two entries per chunk.
 """
 
-import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame
 from driftwell.llm.words import GOLDEN
 from driftwell.session import shuffle_partitions
 
-KEYS_PER_BUCKET = 2_000_000
+KEYS_PER_BUCKET = range(250_000, 2_000_000)
 
 _BUCKETS_PER_PARTITION = 4
 _OWNER, _KEY = 0, 1
@@ -34,8 +33,9 @@ def shared_keys(
     `entries_of` turns a batch into int64 matrices that have the owner in the first column and the key in the
     others. `key` is the first of those. An owner whose rows lie in several chunks may get a key twice.
     """
-    fewest = _BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    buckets = max(fewest, math.ceil(expected_keys / KEYS_PER_BUCKET))
+    partitions = shuffle_partitions(rows.sparkSession)
+    keys_per_bucket = expected_keys / (_BUCKETS_PER_PARTITION * partitions)
+    buckets = 1 + int(expected_keys / np.clip(keys_per_bucket, KEYS_PER_BUCKET.start, KEYS_PER_BUCKET.stop))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -55,7 +55,7 @@ def shared_keys(
 
 
 def _dealt(entries: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One block of entries per bucket. Buckets with negative numbers take the entries that need no verdict."""
+    """One block of entries per bucket. Buckets with negative numbers take the entries that are settled already."""
     alone, shared = _by_company(entries)
     is_lowest = _run_starts(shared[:, _KEY:])
     is_between = ~(is_lowest | np.roll(is_lowest, -1))
