@@ -50,8 +50,9 @@ def shared_keys(
             shared = shared[~_run_starts(shared[:, _KEY:])]
         return pa.table({"owner": shared[:, _OWNER], "key": shared[:, _KEY]})
 
-    blocks = rows.mapInArrow(deal, "bucket long, entries binary")
-    return blocks.groupBy("bucket").applyInArrow(judge, "owner long, key long")
+    tasks = min(partitions, buckets)
+    blocks = rows.mapInArrow(deal, "bucket long, entries binary").selectExpr("*", f"int(pmod(bucket, {tasks})) AS task")
+    return blocks.repartitionById(tasks, "task").groupBy("bucket", "task").applyInArrow(judge, "owner long, key long")
 
 
 def _dealt(entries: np.ndarray, buckets: int) -> pa.RecordBatch:
