@@ -113,7 +113,8 @@ def _repeated_windows(documents: DataFrame, anchors: _Anchors) -> DataFrame:
     shared = store(_per_owner(shared_keys(texts, anchors.entries, word_count * len(anchors.cover) // anchors.period)))
     most_windows = min(word_count, total(shared, "size(keys)") * anchors.period)
     anchored = texts.join(shared, "owner")
-    return _per_owner(shared_keys(anchored, anchors.extensions, most_windows, key_columns=2, except_lowest=True))
+    repeated = shared_keys(anchored, anchors.extensions, most_windows, key_columns=2, except_lowest=True)
+    return _per_owner(store(repeated))
 
 
 def _per_owner(found: DataFrame) -> DataFrame:
