@@ -51,7 +51,7 @@ def write_csv_files(rows: DataFrame, folder: str, records_per_file: int = RECORD
 def csv_rows(spark: SparkSession, path: str, chosen: str = "true", infer_times: bool = False) -> list[TextRows]:
     """The records of the files under a path for which `chosen` holds. Raises if any is unparsable or not UTF-8."""
     lines = read_lines(spark, path, chosen)
-    files = _surveyed(lines, infer_times)
+    files = _inspected(lines, infer_times)
     kinds = _kinds_of(files)
     parts = {}
     if plain := _sound([kind for kind in kinds if kind.suits_reader]):
@@ -64,7 +64,7 @@ def csv_rows(spark: SparkSession, path: str, chosen: str = "true", infer_times:
     if len(plain) < len(kinds):
         wanted = broadcast_if_small(files).where("NOT suits_reader")
         records = stitch_records(lines.join(wanted, "path", "left_semi") if plain else lines)
-        files = _surveyed(records, infer_times)
+        files = _inspected(records, infer_times)
         kinds = _sound(_kinds_of(files))
         split = with_computed(records.where("position > 0"), fields=csv_text.fields("record"))
         columns = places(max(len(kind.header) for kind in kinds))
@@ -73,7 +73,7 @@ def csv_rows(spark: SparkSession, path: str, chosen: str = "true", infer_times:
     return [parts[first_file] for first_file in sorted(parts)]
 
 
-def _surveyed(records: DataFrame, infer_times: bool) -> DataFrame:
+def _inspected(records: DataFrame, infer_times: bool) -> DataFrame:
     """One row per file: its header, the `evidence` on each column's type, and what is wrong with it, if anything.
 
     Records are first grouped by all that they say about their file. The header is the earliest record of the earliest
