@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from driftwell.functions.syntax import quoted, struct_of
 from driftwell.operators.frames import named
+from driftwell.operators.placement import is_small
 from driftwell.session import shuffle_partitions
 
 # A group is hot if it holds more than one in this many of the rows, so there are fewer hot groups than this.
@@ -18,13 +19,16 @@ def join_groups(
 ) -> DataFrame:
     """Give rows the columns of their group, by an "inner" or a "left" join.
 
-    `groups` is stored, and has one narrow row per key with the number of its `members`. Hot groups are broadcast,
-    and their rows, like those with a null key, pass through the shuffle salted by the expression `spread_by`. `rows` is
-    read once.
+    `groups` is stored, and has one narrow row per key with the number of its `members`. If it is small it is broadcast
+    whole. Otherwise only the hot groups are, and their rows, like those with a null key, pass through the shuffle
+    salted by the expression `spread_by`. `rows` is read once.
     """
+    added = [name for name in groups.columns if name not in keys]
+    if is_small(groups):
+        return rows.join(F.broadcast(groups), list(keys), how).select(*rows.columns, *added)
     total = groups.agg(F.sum("members")).first()[0] or 0
     is_hot = f"members > {total // HOT_SHARE}"
-    group = struct_of(name for name in groups.columns if name not in keys)
+    group = struct_of(added)
     hot = groups.where(is_hot).select(*keys, *named(_hot=group))
     others = groups.select(*keys, *named(_other=group, _salt=f"IF({is_hot}, NULL, 0L)"))
 

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from driftwell.operators import components, nearest, skew
+from driftwell.operators import components, nearest, placement, skew
 from driftwell.operators.checks import Check, run_checks
 from driftwell.operators.clustering import k_means
 from driftwell.operators.frames import named
@@ -84,7 +84,8 @@ def test_long_chains_and_stars_contract_to_their_components(spark, coalesce):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("join", [skew.join_groups, skew.join_salted])
-def test_look_ups_equal_a_plain_join_and_spread_a_hot_key(spark, join, how):
+def test_look_ups_equal_a_plain_join_and_spread_a_hot_key(spark, monkeypatch, join, how):
+    monkeypatch.setattr(placement, "BROADCAST_BYTES", 0)
     rows = spark.range(60_000).selectExpr("CASE WHEN id % 3 = 0 THEN 1 WHEN id % 7 > 0 THEN id END AS key", "id")
     groups = materialize(rows.groupBy("key").agg(*named(first="min(id)", members="count(*)")).where("key % 5 > 0"))
     with (
