@@ -28,9 +28,11 @@ MAX_EXAMPLES = 20_000
 DICTIONARY_WORDS = 20_000
 DICTIONARY_WORD_BYTES = 48
 FOLDS = 3
-# A word is typical of toxic text if it is this many times as frequent there, with this log-likelihood ratio at least.
-MIN_LIFT = 50
-MIN_SIGNIFICANCE = 7
+# A word is typical of toxic text if it is MIN_LIFT times as frequent there, and the log-likelihood ratio shows that to
+# be no chance. With few examples, an inflected insult may show it only together with the other words of its stem.
+MIN_LIFT, MIN_SIGNIFICANCE = 50, 7
+MIN_STEM_LIFT, MIN_STEM_SIGNIFICANCE = 20, 12
+STEM_BYTES = (5, 6, 7)
 
 # A grade counts the bytes that the toxic dictionary saves, and in steps of two the bytes that it still needs.
 _SAVINGS, _COSTS = 6, 4
@@ -164,7 +166,10 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
 
 
 def _document_frequencies(examples: DataFrame) -> DataFrame:
-    """For each word that is short enough for a dictionary, how many examples of each fold and class have it."""
+    """For each word that is short enough for a dictionary, how many examples of each fold and class have it.
+
+    Further columns add those counts up over the words with the same stem.
+    """
     columns = [f"{kind}_{fold}" for fold in range(FOLDS) for kind in ("ordinary", "toxic")]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,27 +183,38 @@ def _document_frequencies(examples: DataFrame) -> DataFrame:
 
     counted = examples.mapInArrow(count, ", ".join(["word binary", *(f"{name} int" for name in columns)]))
     short = counted.where(f"length(word) <= {DICTIONARY_WORD_BYTES}")
-    return short.groupBy("word").agg(*(F.sum(name).alias(name) for name in columns))
+    words = short.groupBy("word").agg(*(F.sum(name).alias(name) for name in columns))
+    same_stem = f"OVER (PARTITION BY substr(word, 1, {min(STEM_BYTES)}), substr(word, 1, {{}}))".format
+    stems = {f"stem{size}_{name}": f"sum({name}) {same_stem(size)}" for size in STEM_BYTES for name in columns}
+    return words.select("*", *named(**stems))
 
 
 def _dictionaries(counts: DataFrame, folds: set[int]) -> tuple[str, str]:
     """The words most typical of the toxic examples of these folds, and the most frequent words of the others."""
-    sums = {kind: " + ".join(f"{kind}_{fold}" for fold in sorted(folds)) for kind in ("toxic", "ordinary")}
-    counts = counts.select("word", *named(**sums))
+    stems = [f"stem{size}_" for size in STEM_BYTES]
+    names = [level + kind for level in ("", *stems) for kind in ("toxic", "ordinary")]
+    counts = counts.select("word", *named(**{name: " + ".join(f"{name}_{fold}" for fold in folds) for name in names}))
     toxic_total, ordinary_total = counts.selectExpr("coalesce(sum(toxic), 0)", "coalesce(sum(ordinary), 0)").first()
     share = (toxic_total + 1) / (toxic_total + ordinary_total + 2)
-    significance = " + ".join(
-        f"IF({kind} = 0, 0, {kind} * ln({kind} / (toxic + ordinary) / {expected}D))"
-        for kind, expected in (("toxic", share), ("ordinary", 1 - share))
-    )
-    is_typical = f"{significance} > {MIN_SIGNIFICANCE} AND toxic > ordinary * {MIN_LIFT * share / (1 - share)}D"
+
+    def significance(level: str = "") -> str:
+        return " + ".join(
+            f"IF({count} = 0, 0, {count} * ln({count} / ({level}toxic + {level}ordinary) / {expected}D))"
+            for count, expected in ((f"{level}toxic", share), (f"{level}ordinary", 1 - share))
+        )
+
+    def is_lifted(lift: float, level: str = "") -> str:
+        return f"{level}toxic > {level}ordinary * {lift * share / (1 - share)}D"
+
+    by_stem = (f"{is_lifted(MIN_STEM_LIFT, stem)} AND {significance(stem)} > {MIN_STEM_SIGNIFICANCE}" for stem in stems)
+    is_typical = f"{is_lifted(MIN_LIFT)} AND ({significance()} > {MIN_SIGNIFICANCE} OR {' OR '.join(by_stem)})"
 
     def best(condition: str, merit: str) -> str:
         # The best words go last, where a match is cheapest.
         rows = counts.where(condition).orderBy(F.expr(merit).desc(), "word").select("word").take(DICTIONARY_WORDS)
         return b" ".join(row.word for row in reversed(rows)).decode(errors="replace").lower()
 
-    return best(is_typical, significance), best(f"ordinary > 0 AND NOT ({is_typical})", "ordinary")
+    return best(is_typical, significance()), best(f"ordinary > 0 AND NOT ({is_typical})", "ordinary")
 
 
 def _graded_out_of_fold(examples: DataFrame, without_fold: list[tuple[str, str]]) -> DataFrame:
