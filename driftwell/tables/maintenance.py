@@ -194,12 +194,22 @@ def _parts_by_size(table: Table, folder: str) -> dict[str, Usage]:
 
 
 def _worth_merging(version: Version, usage: dict[str, Usage]) -> list[str]:
-    """The parts with small files, of the table or of each of its days, where there is more than one such file."""
+    """The parts with small files, of the table or of each of its days, where there is more than one such file.
+
+    Where merging the others leaves fewer files anyway, a single file that outweighs them all is not copied with them.
+    """
     groups = defaultdict(list)
-    for part, (files, size) in usage.items():
+    for part, (files, size) in sorted(usage.items(), key=lambda entry: entry[1].size):
         if size < files * SMALL_FILE_BYTES:
             groups[day_of(part) if version.day else None].append(part)
-    return [part for parts in groups.values() if _total(usage, parts).files > 1 for part in parts]
+    chosen = []
+    for *others, largest in groups.values():
+        rest = _total(usage, others)
+        if rest.files > 1 and usage[largest].files == 1 and usage[largest].size > rest.size:
+            chosen += others
+        elif rest.files + usage[largest].files > 1:
+            chosen += [*others, largest]
+    return chosen
 
 
 def _total(usage: dict[str, Usage], folders: Iterable[str]) -> Usage:

@@ -171,6 +171,13 @@ def test_small_files_beside_a_large_one_are_merged(spark, warehouse, monkeypatch
     assert maintenance.unused_folders(table) == []
 
 
+def test_every_compaction_leaves_fewer_files_but_spares_a_dominant_one_while_it_can(spark, warehouse):
+    table = warehouse.table("events")
+    table.append(spark.range(0, 50_000, 1, 1))
+    load_daily(table, 2)
+    assert [compact(table) for _ in range(3)] == [(3, 2, 2), (2, 2, 1), (1, 0, 1)]
+
+
 def test_a_read_of_the_past_tells_the_scan_its_time(warehouse):
     table = warehouse.table("events")
     load_daily(table, 2)
