@@ -40,6 +40,7 @@ _SAVINGS, _COSTS = 6, 4
 _PADDING = b"\xff" * 32
 # Added to every text's length, so that being short does not by itself count against one.
 _SHORT_TEXT_WINDOWS = 50
+_CHUNK_BYTES = 1 << 20
 _PRIOR_WINDOWS = 2
 _RIDGE = 0.3
 _NEWTON_STEPS = 50
@@ -119,7 +120,7 @@ class _Grader:
 
     def grades(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """For each text, the grades of its distinct windows, in the order in which they first appear."""
-        for _, words in word_chunks(texts, BLANKS_AND_SIGNS, lower=True):
+        for _, words in word_chunks(texts, BLANKS_AND_SIGNS, lower=True, chunk_bytes=_CHUNK_BYTES):
             grades = np.array(self._grade(words.vocabulary), np.int8)
             yield from (grades[ids] for ids in _distinct_ids(words))
 

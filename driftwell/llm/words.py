@@ -67,10 +67,12 @@ class Words:
         return b"".join(self.texts[text][start:end] for start, end in kept)
 
 
-def word_chunks(texts: pa.Array, separators: bytes = BLANKS, lower: bool = False) -> Iterator[tuple[slice, Words]]:
+def word_chunks(
+    texts: pa.Array, separators: bytes = BLANKS, lower: bool = False, chunk_bytes: int | None = None
+) -> Iterator[tuple[slice, Words]]:
     """Split a column of texts chunk by chunk, giving each chunk's rows and words. Null has no words."""
     encoded = [text or b"" for text in texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)]
-    for rows in slices_of([len(text) + 1 for text in encoded], CHUNK_BYTES):
+    for rows in slices_of([len(text) + 1 for text in encoded], chunk_bytes or CHUNK_BYTES):
         yield rows, Words(encoded[rows], separators, lower)
 
 
