@@ -7,6 +7,8 @@ from driftwell.functions.syntax import let, literal, struct_of
 from driftwell.operators.frames import join_null_safe, named, with_computed
 from driftwell.operators.latest import keep_latest
 from driftwell.operators.placement import broadcast_if_small
+from driftwell.operators.sequences import Sequences, probe
+from driftwell.operators.skew import join_salted
 from driftwell.plans.ingest import ARRIVAL
 from driftwell.session import materialize
 from driftwell.sources.uploads import cell_texts, parse_uploads, with_inferred_fields
@@ -82,15 +84,16 @@ def unusual_uploads(profiled: DataFrame, threshold: float = UNUSUAL_SCORE) -> Da
 def rename_suggestions(profiled: DataFrame, min_score: float = MIN_RENAME_SCORE) -> DataFrame:
     """For each column added to a table after its start, the older column that it most likely replaces.
 
-    A renamed column shows up in place of the old one, so a new column is compared only with the older ones missing
-    from the file that first had it. The score weighs the likeness of their names and values and the position in the
-    file, and falls with the share of later files that hold both.
+    A renamed column shows up in place of one that was expected: one of the file before, of the table's first file, or
+    of its commonest header. So a new column is compared with those of them that its own first file lacks, and the work
+    for it does not grow with the table's history. The score weighs the likeness of their names and values and the
+    position in the file, and falls with the share of later files that hold both.
     """
     columns = profiled.selectExpr("*", "profiles.name AS beside", "posexplode(profiles) AS (place, column)")
     summaries = materialize(
         columns.groupBy("full_name", *named(name="column.name")).agg(
             *named(
-                debut="min(struct(arrival, beside))",
+                debut="min(arrival)",
                 # The median of the pattern hashes is the majority's pattern whenever there is a majority.
                 traits="""struct(
                     percentile_approx(place, 0.5) AS place,
@@ -101,13 +104,11 @@ def rename_suggestions(profiled: DataFrame, min_score: float = MIN_RENAME_SCORE)
             )
         )
     )
-    # A table's columns fit one row, as its schema must.
-    schemas = summaries.groupBy("full_name").agg(
-        *named(known="collect_list(struct(name, debut.arrival AS since, traits))")
-    )
-    missing = "filter(known, old -> old.since < debut.arrival AND NOT array_contains(debut.beside, old.name))"
+    debuts = summaries.selectExpr("*", "debut.upload_id").join(_missed_columns(profiled), "upload_id")
+    replaced = materialize(debuts.selectExpr(*summaries.columns, "explode(missed) AS old_name"))
+    olds = summaries.selectExpr("full_name", "name AS old_name", "struct(name, debut, traits) AS old")
     pairs = with_computed(
-        summaries.join(schemas, "full_name").selectExpr("*", f"explode({missing}) AS old"),
+        join_salted(replaced, olds, ["full_name", "old_name"], spread_by="name").where("old.debut < debut"),
         name_similarity=_name_similarity("name", "old.name"),
         value_similarity=_value_similarity("traits", "old.traits"),
     )
@@ -116,7 +117,7 @@ def rename_suggestions(profiled: DataFrame, min_score: float = MIN_RENAME_SCORE)
             "full_name",
             "old.name AS old_column",
             "name AS new_column",
-            "debut.arrival.upload_id AS first_upload_id",
+            "debut.upload_id AS first_upload_id",
             *("name_similarity", "value_similarity"),
             "0.45 * name_similarity + 0.4 * value_similarity + 0.15 * int(traits.place = old.traits.place) AS likeness",
         ).where(f"likeness >= {min_score}")
@@ -131,6 +132,19 @@ def rename_suggestions(profiled: DataFrame, min_score: float = MIN_RENAME_SCORE)
     return keep_latest(suggestions.where(f"score >= {min_score}"), ["full_name", "new_column"], ["score"])
 
 
+def _missed_columns(profiled: DataFrame) -> DataFrame:
+    """For each upload_id, the names that were expected of its file and that it has `missed`."""
+    files = profiled.where("size(profiles) > 0").selectExpr("full_name", "arrival.*", "profiles.name AS header")
+    headers = files.groupBy("full_name", "header").agg(*named(uses="count(*)", since=f"min({struct_of(ARRIVAL)})"))
+    customary = headers.groupBy("full_name").agg(
+        *named(customary="array_union(min_by(header, since), max_by(header, struct(uses, since)))")
+    )
+    in_turn = Sequences(probe(files), ["full_name"], ARRIVAL).scan(files, previous={"before": "header"})
+    return in_turn.join(broadcast_if_small(materialize(customary)), "full_name").selectExpr(
+        "upload_id", "array_except(array_union(before, customary), header) AS missed"
+    )
+
+
 def _measures(profiled: DataFrame) -> DataFrame:
     """One row per upload and measure. `level` is the value as it is compared, `support` the cells behind it."""
     sizes = profiled.select(

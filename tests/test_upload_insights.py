@@ -53,6 +53,19 @@ def test_renames_are_told_from_new_columns(spark):
     )
 
 
+def test_only_expected_columns_count_as_renamed(spark, thin_slices):
+    headers = [
+        *["device,celsius,note"] * 5,
+        "device,celsius,note,pressure",
+        "device,celsius,note,air_pressure",
+        *["device,celsius,note"] * 5,
+        "device,celsius,note,pressure_hpa",
+    ]
+    sent = uploads(spark, *(readings(number, header=header) for number, header in enumerate(headers)))
+    suggested = rename_suggestions(column_profiles(sent))
+    assert_same_rows(suggested.select("old_column", "new_column"), [("pressure", "air_pressure")])
+
+
 def test_columns_that_go_on_side_by_side_are_no_rename(spark):
     both = [readings(number, header="device,celsius,note,celsius2") for number in range(11, 16)]
     sent = uploads(spark, *map(readings, range(10)), readings(10, header="device,celsius2,note"), *both)
