@@ -1,10 +1,13 @@
 """Approximate nearest neighbours by Euclidean distance, from a robust-pruned graph per shard of the vectors.
 
 Vectors are rows with an integer `vec_id` and an `embedding`. Shards are dealt by hash and have a bounded size, so the
-cost of building grows with the rows and no faster. Every block of queries visits every shard.
+cost of building grows with the rows and no faster. Every block of queries visits every shard. It travels once to each
+group of shards that a task can hold, and only its best finds in the whole group travel back.
 """
 
 import math
+from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +23,8 @@ from driftwell.session import shuffle_partitions
 SETTINGS = GraphSettings()
 ROWS_PER_SHARD = 8_192
 QUERIES_PER_BLOCK = 16_384
+# The vector components and edges of the shards that one task searches in turn.
+NUMBERS_PER_GROUP = 24 << 20
 
 _FOUND = {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}
 
@@ -66,24 +71,25 @@ def search_index(index: DataFrame, queries: DataFrame, k: int = 10, settings: Gr
     """
     queries = store(_usable(queries).distinct())
     blocks = max(math.ceil(queries.count() / QUERIES_PER_BLOCK), 1)
-    shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
+    groups = _shard_groups(index, blocks)
 
-    def search_shard(nodes: pa.Table, asking: pa.Table) -> pa.Table:
-        found = _nearest_in_shard(nodes.sort_by("node"), asking, k, settings) if len(nodes) and len(asking) else []
+    def search_group(nodes: pa.Table, asking: pa.Table) -> pa.Table:
+        found = _nearest_in_group(nodes, asking, k, settings) if len(asking) else []
         return pa.Table.from_struct_array(pa.array(found, pa.struct(_FOUND)))
 
     # The count is explicit, or Spark would merge these small but costly tasks.
-    tasks = min(shards * blocks, shuffle_partitions(index.sparkSession))
-    task = named(task=f"int(pmod(bigint(shard) * {blocks} + block, {tasks}))")
-    nodes = index.selectExpr("*", "size(embedding) AS dimensions", f"explode(sequence(0, {blocks - 1})) AS block")
-    block = f"int(pmod(xxhash64(vec_id, embedding), {blocks})) AS block"
-    asking = queries.selectExpr("*", block, f"explode(sequence(0, {shards - 1})) AS shard")
+    tasks = min(groups * blocks, shuffle_partitions(index.sparkSession))
+    task = named(task=f"int(pmod(bigint(shard_group) * {blocks} + block, {tasks}))")
+    group, block = f"shard % {groups} AS shard_group", f"int(pmod(xxhash64(vec_id, embedding), {blocks})) AS block"
+    nodes = index.selectExpr("*", group, "size(embedding) AS dimensions")
+    nodes = nodes.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block")
+    asking = queries.selectExpr("*", block, f"explode(sequence(0, {groups - 1})) AS shard_group")
     nodes, asking = (
-        side.select("*", *task).repartitionById(tasks, "task").groupBy("task", "shard", "block", "dimensions")
+        side.select("*", *task).repartitionById(tasks, "task").groupBy("task", "shard_group", "block", "dimensions")
         for side in (nodes, asking)
     )
-    found = nodes.cogroup(asking).applyInArrow(search_shard, "query_id long, vec_id long, score double")
-    nearest = found.groupBy("query_id", "vec_id").agg(*named(score="min(score)"))
+    found = nodes.cogroup(asking).applyInArrow(search_group, "query_id long, vec_id long, score double")
+    nearest = found.repartition("query_id").groupBy("query_id", "vec_id").agg(*named(score="min(score)"))
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score, vec_id) AS rank"
     return nearest.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
 
@@ -94,7 +100,34 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.selectExpr("bigint(vec_id) AS vec_id", "embedding", "size(embedding) AS dimensions")
 
 
-def _nearest_in_shard(nodes: pa.Table, asking: pa.Table, k: int, settings: GraphSettings) -> list[tuple]:
+def _shard_groups(index: DataFrame, blocks: int) -> int:
+    """The fewest groups of shards that each fit a task and, with so many blocks of queries, keep all cores busy."""
+    shards, numbers = index.selectExpr("max(shard) + 1", "sum(size(embedding) + size(neighbours))").first()
+    cores = index.sparkSession.sparkContext.defaultParallelism
+    return min(shards, math.ceil(max(numbers / NUMBERS_PER_GROUP, cores / blocks))) if shards else 1
+
+
+def _nearest_in_group(nodes: pa.Table, asking: pa.Table, k: int, settings: GraphSettings) -> list[tuple]:
+    """Search one shard after another, keeping each query's `k` best so far."""
+    best, shard_of = defaultdict(list), nodes["shard"].to_numpy()
+    for shard in np.unique(shard_of):
+        for query_id, candidates in _candidates(nodes.filter(shard_of == shard).sort_by("node"), asking, k, settings):
+            best[query_id] = _nearest_others(best[query_id] + candidates, query_id, k)
+    return [(query_id, vec_id, far) for query_id, nearest in best.items() for far, vec_id in nearest]
+
+
+def _nearest_others(candidates: list[tuple[float, int]], query_id: int, k: int) -> list[tuple[float, int]]:
+    nearest = {}
+    for far, vec_id in sorted(candidates):
+        if len(nearest) == k:
+            break
+        if vec_id != query_id:
+            nearest.setdefault(vec_id, (far, vec_id))
+    return list(nearest.values())
+
+
+def _candidates(nodes: pa.Table, asking: pa.Table, k: int, settings: GraphSettings) -> Iterator[tuple[int, list]]:
+    """For each query, the exact distance and the vec_id of what its beam holds after searching one shard."""
     points, queries, vec_ids = _matrix(nodes), _matrix(asking), nodes["vec_ids"].to_pylist()
     neighbours = nodes["neighbours"].combine_chunks()
     degrees = neighbours.value_lengths().to_numpy()
@@ -102,17 +135,10 @@ def _nearest_in_shard(nodes: pa.Table, asking: pa.Table, k: int, settings: Graph
     graph[np.arange(degrees.max()) < degrees[:, None]] = neighbours.flatten().to_numpy()
     beams = beam_search(rescaled(points, points), graph, rescaled(queries, points), max(settings.search_beam, k + 1))
 
-    found = []
     for query_id, query, beam in zip(asking["vec_id"].to_pylist(), queries, beams, strict=True):
         beam = beam[beam != NO_EDGE]
         distances = np.sqrt(np.square(points[beam] - query).sum(axis=1)).tolist()
-        ranked = sorted((far, vec_id) for node, far in zip(beam, distances) for vec_id in vec_ids[node][: k + 1])
-        nearest = {}
-        for far, vec_id in ranked:
-            if vec_id != query_id and len(nearest) < k:
-                nearest.setdefault(vec_id, far)
-        found += [(query_id, vec_id, far) for vec_id, far in nearest.items()]
-    return found
+        yield query_id, [(far, vec_id) for node, far in zip(beam, distances) for vec_id in vec_ids[node][: k + 1]]
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:

@@ -61,6 +61,20 @@ def test_recall_over_shards_with_a_tight_cluster_and_many_copies(spark, monkeypa
     assert all(len(nearest) == 10 and nearest == sorted(nearest) for nearest in by_query.values())
 
 
+def test_shards_searched_in_groups_give_what_they_give_alone(spark, monkeypatch):
+    points = np.random.default_rng(2).integers(1, 5, size=(1_500, 4)).astype(np.float32)
+    rows = list(enumerate(points.tolist()))
+    vectors, cores = frame(spark, VECTORS, rows), spark.sparkContext.defaultParallelism
+    index, queries = build_index(vectors, rows_per_shard=5), vectors.where("vec_id % 100 = 0")
+    expected = brute_force(rows, range(0, 1_500, 100))
+
+    assert nearest_vectors._shard_groups(index, blocks=1) == min(cores, 300)
+    assert_same_rows(search_index(index, queries), expected)
+    monkeypatch.setattr(nearest_vectors, "NUMBERS_PER_GROUP", 1)
+    assert nearest_vectors._shard_groups(index, blocks=1) == 300
+    assert_same_rows(search_index(index, queries), expected)
+
+
 def test_odd_rows_ties_and_clashing_columns(spark):
     usable = [(0, [1, 1]), (5, [1, 2]), (3, [2, 1]), (4, [1, 1]), (6, [2.0**100, 0]), (7, [1, 0, 0]), (8, [0, 1, 0])]
     unusable = [(10, None), (11, []), (12, [0, -0.0]), (13, [1, None]), (14, [math.nan, 1]), (15, [math.inf, 1])]
