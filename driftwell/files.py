@@ -13,8 +13,13 @@ MEGABYTE = 1 << 20
 
 
 def reader_path(uri: str) -> str:
-    """Turn a file URI reported by a scan into a path that readers take literally, not as a glob."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
+    """Turn a file URI reported by a scan into a `literal_path`."""
+    return literal_path(unquote(uri))
+
+
+def literal_path(path: str) -> str:
+    """Escape a path so that readers do not take it as a glob."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
 def task_file_system(uri: str) -> tuple[FileSystem, str]:

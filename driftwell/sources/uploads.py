@@ -59,19 +59,23 @@ _PROBLEM = f"""CASE
 _STATUS = "CASE WHEN problem IS NULL THEN 'ok' WHEN problem = 'no_data' THEN 'empty' ELSE 'unparsable' END"
 
 
-def files_as_uploads(files: DataFrame, namespace: str, table: str, delivery: str) -> DataFrame:
+def files_as_uploads(
+    files: DataFrame, namespace: str, table: str, delivery: str, listing: DataFrame | None = None
+) -> DataFrame:
     """A binaryFile scan as uploads to one table, received when last modified.
 
     An upload's id is a hash of its path and the name of the `delivery`, so a file sent again is a new upload.
+    A scan passes over files of zero bytes, but they need a receipt too. They are found by their `uri` in the `listing`,
+    which only a stream's batch needs to be given.
     """
+    if listing is None:
+        listing = files.sparkSession.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
     scanned = files.selectExpr(
         f"{_WITHOUT_SCHEME.format('path')} AS path",
         f"{without_zone('modificationTime')} AS received_at",
         "try_validate_utf8(string(content)) AS payload",
     )
-    # A scan passes over files of zero bytes, but they need a receipt too.
-    uris = pa.table({"uri": pa.array(files.inputFiles(), pa.string())})
-    listed = files.sparkSession.createDataFrame(uris).selectExpr(
+    listed = listing.selectExpr(
         f"url_decode(replace({_WITHOUT_SCHEME.format('uri')}, '+', '%2B')) AS path",
         f"{clock_literal()} AS received_at",
         "'' AS payload",

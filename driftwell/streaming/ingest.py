@@ -11,7 +11,7 @@ from driftwell.plans.weather import RAW_TABLE
 from driftwell.sources.forecast_payloads import RESPONSES_SCHEMA
 from driftwell.sources.forecast_service import ForecastService
 from driftwell.sources.uploads import BINARY_FILE_SCHEMA, DEFAULT_TABLE, UPLOADS_SCHEMA, files_as_uploads
-from driftwell.streaming.runner import DEFAULT_INTERVAL, BatchJob, Landing, run_on_batches, start_stream
+from driftwell.streaming.runner import DEFAULT_INTERVAL, BatchJob, Landing, files_of_batch, run_on_batches, start_stream
 from driftwell.tables.merge import merge_days
 from driftwell.tables.versions import BatchId
 from driftwell.tables.warehouse import DEFAULT_NAMESPACE, Warehouse
@@ -51,10 +51,11 @@ def follow_service(
 def follow_files(
     warehouse: Warehouse, landing: Landing, namespace: str = DEFAULT_NAMESPACE, table: str = DEFAULT_TABLE
 ) -> StreamingQuery:
-    """Load the CSV and JSON files dropped into a folder into one table. Files of zero bytes go unnoticed."""
+    """Load the CSV and JSON files dropped into a folder into one table, with a receipt for each."""
 
     def load(files: DataFrame, batch: BatchId) -> None:
-        load_uploads(warehouse, files_as_uploads(files, namespace, table, delivery=batch.stream), batch=batch)
+        listing = files_of_batch(files.sparkSession, landing, batch)
+        load_uploads(warehouse, files_as_uploads(files, namespace, table, batch.stream, listing), batch=batch)
 
     return start_stream(warehouse.spark, landing, BINARY_FILE_SCHEMA, load, file_format="binaryFile")
 

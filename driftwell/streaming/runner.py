@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from driftwell.files import Files
+from driftwell.files import Files, literal_path
 from driftwell.session import scratch_scope
 from driftwell.tables.versions import BatchId
 
@@ -51,6 +51,22 @@ def run_on_batches(stream: DataFrame, job: BatchJob, checkpoint: str, interval:
     return stream.writeStream.foreachBatch(run_batch).trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
+def files_of_batch(spark: SparkSession, landing: Landing, batch: BatchId) -> DataFrame:
+    """The `uri` of every file that the checkpoint records for a batch, even of one that gives no rows."""
+    files = Files(spark, landing.checkpoint)
+
+    def last_entry(number: int) -> int:
+        if number < 0:
+            return -1
+        return json.loads(files.read_text(f"{landing.checkpoint}/offsets/{number}").splitlines()[-1])["logOffset"]
+
+    entries = range(last_entry(batch.number - 1) + 1, last_entry(batch.number) + 1)
+    # Every few entries, Spark writes one that repeats all those before it.
+    paths = (f"{landing.checkpoint}/sources/0/{entry}{ending}" for entry in entries for ending in ("", ".compact"))
+    log = spark.read.json([literal_path(path) for path in paths if files.exists(path)], "path string, batchId long")
+    return log.where(f"batchId >= {entries.start}").selectExpr("path AS uri").distinct()
+
+
 def _stream_id(spark: SparkSession, checkpoint: str) -> str:
     """The id that Spark gave the checkpoint. Batch numbers start again with a new one, even at the same path."""
     return json.loads(Files(spark, checkpoint).read_text(f"{checkpoint}/metadata"))["id"]

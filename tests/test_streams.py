@@ -8,6 +8,7 @@ import pytest
 from driftwell.plans import alerts, feed, ingest, models
 from driftwell.plans.weather import RAW_TABLE
 from driftwell.queries import expected_sql
+from driftwell.session import session_setting
 from driftwell.sources.dataset import dataset_path, read_log
 from driftwell.sources.forecast_payloads import FEED_COLUMNS
 from driftwell.sources.forecast_service import RecordedService
@@ -110,3 +111,19 @@ def test_a_timed_stream_runs_at_once_and_then_waits(spark, warehouse, tmp_path,
         assert warehouse.table(RAW_TABLE).read().count() == 2
     finally:
         stream.stop()
+
+
+def test_dropped_files_of_zero_bytes_get_one_receipt_each(spark, warehouse, tmp_path):
+    folder = tmp_path / "dropped"
+    folder.mkdir()
+    landing = Landing(str(folder), str(tmp_path / "checkpoint"), interval=None)
+    for wave in ({"full 100%+.csv": "a\n1\n", "blank 100%+.csv": ""}, {"blank.json": ""}):
+        for name, text in wave.items():
+            (folder / name).write_text(text)
+        with session_setting(spark, "spark.sql.streaming.fileSource.log.compactInterval", "2"):
+            ingest_streams.follow_files(warehouse, landing).awaitTermination()
+
+    assert_same_rows(
+        warehouse.table(ingest.RECEIPTS_TABLE).read().select("file_name", "status"),
+        [("full 100%+.csv", "loaded"), ("blank 100%+.csv", "unparsable"), ("blank.json", "unparsable")],
+    )
