@@ -3,20 +3,28 @@
 Keys cross the shuffle packed into binary blocks, and meet in buckets of bounded size. Each chunk of input sends only
 its lowest and its highest owner of a key to that key's bucket. Owners in between are known to share the key already,
 and go anywhere. So a key that is in every document weighs two entries per chunk.
+
+With very many buckets a chunk would have a block for nearly every key. Chunks then deal into a few wide lanes, and the
+tasks that receive a lane gather many chunks' entries before they deal them to its buckets.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from driftwell.llm.words import GOLDEN
 from driftwell.session import shuffle_partitions
 
 KEYS_PER_BUCKET = range(250_000, 2_000_000)
+# Beyond so many buckets, the rows around a chunk's tiny blocks cost more than a second shuffle of full ones.
+MAX_FAN_OUT = 65_536
 
 _BUCKETS_PER_PARTITION = 4
+_RELAYED_BYTES = 16 << 20
 _OWNER, _KEY = 0, 1
 
 
@@ -35,14 +43,19 @@ def shared_keys(
     """
     partitions = shuffle_partitions(rows.sparkSession)
     keys_per_bucket = expected_keys / (_BUCKETS_PER_PARTITION * partitions)
-    buckets = 1 + int(expected_keys / np.clip(keys_per_bucket, KEYS_PER_BUCKET.start, KEYS_PER_BUCKET.stop))
+    lanes = buckets = 1 + int(expected_keys / np.clip(keys_per_bucket, KEYS_PER_BUCKET.start, KEYS_PER_BUCKET.stop))
+    if buckets > MAX_FAN_OUT:
+        # As a square, the buckets divide evenly among the lanes.
+        lanes = math.isqrt(buckets) + 1
+        buckets = lanes**2
+    width = 1 + key_columns
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from (_dealt(entries, buckets) for entries in entries_of(batch) if len(entries))
+            yield from (_dealt(entries, lanes, lanes, buckets) for entries in entries_of(batch) if len(entries))
 
     def judge(bucket: tuple[pa.Scalar, ...], blocks: pa.Table) -> pa.Table:
-        entries = np.frombuffer(b"".join(blocks["entries"].to_numpy()), np.int64).reshape(-1, 1 + key_columns)
+        entries = _unpacked(blocks["entries"].to_numpy(), width)
         alone, shared = _by_company(entries)
         if bucket[0].as_py() < 0:
             shared = np.concatenate([alone, shared])
@@ -50,19 +63,51 @@ def shared_keys(
             shared = shared[~_run_starts(shared[:, _KEY:])]
         return pa.table({"owner": shared[:, _OWNER], "key": shared[:, _KEY]})
 
-    tasks = min(partitions, buckets)
-    blocks = rows.mapInArrow(deal, "bucket long, entries binary").selectExpr("*", f"int(pmod(bucket, {tasks})) AS task")
+    tasks, blocks = min(partitions, buckets), rows.mapInArrow(deal, "bucket long, entries binary")
+    if lanes < buckets:
+        blocks = _relayed(blocks, lanes, width)
+    blocks = blocks.selectExpr("*", f"int(pmod(bucket, {tasks})) AS task")
     return blocks.repartitionById(tasks, "task").groupBy("bucket", "task").applyInArrow(judge, "owner long, key long")
 
 
-def _dealt(entries: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One block of entries per bucket. Buckets with negative numbers take the entries that are settled already."""
+def _relayed(blocks: DataFrame, lanes: int, width: int) -> DataFrame:
+    """Deal the blocks of each lane on to its `lanes` buckets. Settled entries pass through as they are."""
+
+    def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = bytearray()
+        for batch in batches:
+            is_settled = batch["bucket"].to_numpy() < 0
+            yield batch.filter(is_settled)
+            for block in batch["entries"].filter(~is_settled).to_numpy(zero_copy_only=False):
+                held += block
+                if len(held) >= _RELAYED_BYTES:
+                    yield _dealt(_unpacked([held], width), lanes**2, lanes, lanes**2)
+                    held.clear()
+        if held:
+            yield _dealt(_unpacked([held], width), lanes**2, lanes, lanes**2)
+
+    tasks = shuffle_partitions(blocks.sparkSession)
+    per_lane = math.ceil(tasks / lanes)
+    task = F.expr(f"int(pmod(bucket * {per_lane} + pmod(xxhash64(entries), {per_lane}), {tasks}))")
+    return blocks.repartitionById(tasks, task).mapInArrow(relay, blocks.schema)
+
+
+def _unpacked(blocks: Iterable[bytes], width: int) -> np.ndarray:
+    return np.frombuffer(b"".join(blocks), np.int64).reshape(-1, width)
+
+
+def _dealt(entries: np.ndarray, modulus: int, lanes: int, buckets: int) -> pa.RecordBatch:
+    """One block of entries for each remainder of their keys.
+
+    The entries that are settled already go to `lanes` of as many negative numbers as there are `buckets`.
+    """
     alone, shared = _by_company(entries)
     is_lowest = _run_starts(shared[:, _KEY:])
     is_between = ~(is_lowest | np.roll(is_lowest, -1))
     asking, settled = np.concatenate([alone, shared[~is_between]]), shared[is_between]
     scattered = (settled[:, _KEY] + settled[:, _OWNER] * GOLDEN) >> 16
-    bucket = np.concatenate([asking[:, _KEY] % buckets, -1 - scattered % buckets])
+    first = entries.sum() % (buckets // lanes) * lanes
+    bucket = np.concatenate([asking[:, _KEY] % modulus, -1 - first - scattered % lanes])
 
     order = np.argsort(bucket)
     packed, bucket = np.concatenate([asking, settled]).take(order, axis=0), bucket[order]
