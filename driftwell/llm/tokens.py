@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from driftwell.llm.steps import PerWorker
 from driftwell.llm.words import BLANKS, WordMemo, word_chunks
 
+_CHUNK_BYTES = 1 << 20
 _TEXTS_PER_CALL = 2_000
 _PROBE_WORDS = ["It's", "12", "naïve,", "\u0301ΟΔΟΣ", "(x)", "'s"]
 
@@ -37,7 +38,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Chunk by chunk, the ids of the texts laid end to end, and the bounds between the texts. Null has no ids."""
-        for _, words in word_chunks(texts):
+        for _, words in word_chunks(texts, chunk_bytes=_CHUNK_BYTES):
             if self._by_word:
                 distinct = pa.array(self._by_word(words.vocabulary), pa.large_binary())
                 pieces, bounds = distinct.take(words.ids), words.bounds

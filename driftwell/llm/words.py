@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 # The bytes between words: ASCII white space, or everything in ASCII but letters and digits.
@@ -71,9 +72,9 @@ def word_chunks(
     texts: pa.Array, separators: bytes = BLANKS, lower: bool = False, chunk_bytes: int | None = None
 ) -> Iterator[tuple[slice, Words]]:
     """Split a column of texts chunk by chunk, giving each chunk's rows and words. Null has no words."""
-    encoded = [text or b"" for text in texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)]
-    for rows in slices_of([len(text) + 1 for text in encoded], chunk_bytes or CHUNK_BYTES):
-        yield rows, Words(encoded[rows], separators, lower)
+    encoded = texts.cast(pa.large_binary())
+    for rows in slices_of(pc.binary_length(encoded).fill_null(0).to_numpy() + 1, chunk_bytes or CHUNK_BYTES):
+        yield rows, Words([text or b"" for text in encoded[rows].to_numpy(zero_copy_only=False)], separators, lower)
 
 
 def slices_of(sizes: Iterable[int], budget: int) -> list[slice]:
