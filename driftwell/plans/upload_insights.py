@@ -7,14 +7,14 @@ from driftwell.functions.syntax import let, literal, struct_of
 from driftwell.operators.frames import join_null_safe, named, with_computed
 from driftwell.operators.latest import keep_latest
 from driftwell.operators.placement import broadcast_if_small
-from driftwell.operators.sequences import Sequences, probe
-from driftwell.operators.skew import join_salted
+from driftwell.operators.skew import join_groups
 from driftwell.plans.ingest import ARRIVAL
-from driftwell.session import materialize
+from driftwell.session import materialize, shuffle_partitions
 from driftwell.sources.uploads import cell_texts, parse_uploads, with_inferred_fields
 
 UNUSUAL_SCORE = 4.0
 MIN_RENAME_SCORE = 0.6
+COLUMNS_PER_BLOCK = 500
 
 # Between its 10th and 90th percentile a normal distribution spans this many standard deviations.
 _DECILE_SPAN = 2.563
@@ -84,10 +84,9 @@ def unusual_uploads(profiled: DataFrame, threshold: float = UNUSUAL_SCORE) -> Da
 def rename_suggestions(profiled: DataFrame, min_score: float = MIN_RENAME_SCORE) -> DataFrame:
     """For each column added to a table after its start, the older column that it most likely replaces.
 
-    A renamed column shows up in place of one that was expected: one of the file before, of the table's first file, or
-    of its commonest header. So a new column is compared with those of them that its own first file lacks, and the work
-    for it does not grow with the table's history. The score weighs the likeness of their names and values and the
-    position in the file, and falls with the share of later files that hold both.
+    A renamed column shows up in place of the old one, so a new column is compared with every older column of its table
+    that its own first file lacks. The score weighs the likeness of their names and values and the position in the
+    file, and falls with the share of later files that hold both.
     """
     columns = profiled.selectExpr("*", "profiles.name AS beside", "posexplode(profiles) AS (place, column)")
     summaries = materialize(
@@ -104,23 +103,20 @@ def rename_suggestions(profiled: DataFrame, min_score: float = MIN_RENAME_SCORE)
             )
         )
     )
-    debuts = summaries.selectExpr("*", "debut.upload_id").join(_missed_columns(profiled), "upload_id")
-    replaced = materialize(debuts.selectExpr(*summaries.columns, "explode(missed) AS old_name"))
-    olds = summaries.selectExpr("full_name", "name AS old_name", "struct(name, debut, traits) AS old")
-    pairs = with_computed(
-        join_salted(replaced, olds, ["full_name", "old_name"], spread_by="name").where("old.debut < debut"),
-        name_similarity=_name_similarity("name", "old.name"),
-        value_similarity=_value_similarity("traits", "old.traits"),
+    pairs = with_computed(_with_older_columns(summaries), value_similarity=_value_similarity("traits", "old.traits"))
+    # Names are costly to compare, and a pair that falls short even with equal names cannot be suggested.
+    promising = pairs.where(f"{_likeness('1D')} >= {min_score}")
+    compared = with_computed(promising, name_similarity=_name_similarity("name", "old.name")).selectExpr(
+        "full_name",
+        "old.name AS old_column",
+        "name AS new_column",
+        "debut.upload_id AS first_upload_id",
+        *("name_similarity", "value_similarity"),
+        f"{_likeness('name_similarity')} AS likeness",
     )
+    present = columns.selectExpr("upload_id AS first_upload_id", "column.name AS old_column")
     candidates = materialize(
-        pairs.selectExpr(
-            "full_name",
-            "old.name AS old_column",
-            "name AS new_column",
-            "debut.upload_id AS first_upload_id",
-            *("name_similarity", "value_similarity"),
-            "0.45 * name_similarity + 0.4 * value_similarity + 0.15 * int(traits.place = old.traits.place) AS likeness",
-        ).where(f"likeness >= {min_score}")
+        compared.where(f"likeness >= {min_score}").join(present, present.columns, "left_anti").select(compared.columns)
     )
     suggestions = (
         columns.selectExpr("full_name", "column.name AS new_column", "beside")
@@ -132,17 +128,22 @@ def rename_suggestions(profiled: DataFrame, min_score: float = MIN_RENAME_SCORE)
     return keep_latest(suggestions.where(f"score >= {min_score}"), ["full_name", "new_column"], ["score"])
 
 
-def _missed_columns(profiled: DataFrame) -> DataFrame:
-    """For each upload_id, the names that were expected of its file and that it has `missed`."""
-    files = profiled.where("size(profiles) > 0").selectExpr("full_name", "arrival.*", "profiles.name AS header")
-    headers = files.groupBy("full_name", "header").agg(*named(uses="count(*)", since=f"min({struct_of(ARRIVAL)})"))
-    customary = headers.groupBy("full_name").agg(
-        *named(customary="array_union(min_by(header, since), max_by(header, struct(uses, since)))")
-    )
-    in_turn = Sequences(probe(files), ["full_name"], ARRIVAL).scan(files, previous={"before": "header"})
-    return in_turn.join(broadcast_if_small(materialize(customary)), "full_name").selectExpr(
-        "upload_id", "array_except(array_union(before, customary), header) AS missed"
-    )
+def _with_older_columns(summaries: DataFrame) -> DataFrame:
+    """Each column's summary once for every `old` column that its table had before it.
+
+    A table's columns are hashed into blocks of about COLUMNS_PER_BLOCK, and each two blocks meet under a key of their
+    own. So a table with very many names is shared among the tasks, and no row holds its history.
+    """
+    tables = materialize(summaries.groupBy("full_name").agg(*named(members="count(1)", start="min(debut)")))
+    blocks = f"ceil(members / {COLUMNS_PER_BLOCK})"
+    own, each = f"pmod(xxhash64(name), {blocks})", f"explode(sequence(0L, {blocks} - 1))"
+    sized = join_groups(summaries, tables, ["full_name"], spread_by="name")
+    news = sized.where("debut > start").select(*summaries.columns, *named(new_block=own, old_block=each))
+    olds = sized.select("full_name", *named(old="struct(name, debut, traits)", new_block=each, old_block=own))
+    # Few bytes make many pairs, so the number of tasks is not left to be chosen by size.
+    keys, tasks = ["full_name", "new_block", "old_block"], shuffle_partitions(summaries.sparkSession)
+    paired = news.repartition(tasks, *keys).join(olds.repartition(tasks, *keys).hint("merge"), keys)
+    return paired.where("old.debut < debut")
 
 
 def _measures(profiled: DataFrame) -> DataFrame:
@@ -164,6 +165,11 @@ def _measures(profiled: DataFrame) -> DataFrame:
     return measures.selectExpr("*", "IF(measure = 'row_count', ln(observed), observed) AS level")
 
 
+def _likeness(name_similarity: str) -> str:
+    """From 0 to 1, for a column and an `old` one whose `value_similarity` is known."""
+    return f"0.45 * {name_similarity} + 0.4 * value_similarity + 0.15 * int(traits.place = old.traits.place)"
+
+
 def _name_similarity(name: str, other: str) -> str:
     """From 0 to 1, by edit distance, ignoring case and punctuation. A name within the other counts for much."""
     a, b = (f"regexp_replace(lower({text}), {_PUNCTUATION}, '')" for text in (name, other))

@@ -1,5 +1,8 @@
 import random
 
+import pytest
+
+from driftwell.plans import upload_insights
 from driftwell.plans.upload_insights import column_profiles, rename_suggestions, unusual_uploads
 from tests.support import assert_same_rows, upload, uploads
 
@@ -53,7 +56,10 @@ def test_renames_are_told_from_new_columns(spark):
     )
 
 
-def test_only_expected_columns_count_as_renamed(spark, thin_slices):
+@pytest.mark.parametrize("block", [None, 1, 2], ids=["one_block", "blocks_of_1", "blocks_of_2"])
+def test_a_rename_is_found_however_many_files_came_between(spark, monkeypatch, block):
+    if block:
+        monkeypatch.setattr(upload_insights, "COLUMNS_PER_BLOCK", block)
     headers = [
         *["device,celsius,note"] * 5,
         "device,celsius,note,pressure",
@@ -63,7 +69,16 @@ def test_only_expected_columns_count_as_renamed(spark, thin_slices):
     ]
     sent = uploads(spark, *(readings(number, header=header) for number, header in enumerate(headers)))
     suggested = rename_suggestions(column_profiles(sent))
-    assert_same_rows(suggested.select("old_column", "new_column"), [("pressure", "air_pressure")])
+    assert_same_rows(
+        suggested.select("old_column", "new_column", "upload_count"),
+        [("pressure", "air_pressure", 1), ("pressure", "pressure_hpa", 1)],
+    )
+
+
+def test_a_column_that_first_came_beside_another_does_not_replace_it(spark):
+    alone = [readings(number, header="device,celsius2,note") for number in range(11, 30)]
+    sent = uploads(spark, *map(readings, range(10)), readings(10, header="device,celsius,note,celsius2"), *alone)
+    assert rename_suggestions(column_profiles(sent)).isEmpty()
 
 
 def test_columns_that_go_on_side_by_side_are_no_rename(spark):
