@@ -76,8 +76,9 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int =
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The documents with `score`, the probability of being toxic, and `predicted`, 1 from the threshold on or else 0.
 
-    A score depends on the text alone. A text of any length is read whole and judged by its most toxic stretch. One that
-    is null or has no words scores 0. Words end at ASCII blanks and signs, so segment other scripts beforehand.
+    A score depends on the text alone. A text of any length is read whole and judged by its most toxic stretch, in which
+    a word counts each time that it occurs. One that is null or has no words scores 0. Words end at ASCII blanks and
+    signs, so segment other scripts beforehand.
     """
     scored = _scored(documents, model)
     return unboxed(scored, score="score", predicted=f"int(score >= {threshold}D)")
@@ -119,10 +120,10 @@ class _Grader:
         self._grade = WordMemo(grade)
 
     def grades(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """For each text, the grades of its distinct windows, in the order in which they first appear."""
+        """For each text, the grades of all its windows in text order."""
         for _, words in word_chunks(texts, BLANKS_AND_SIGNS, lower=True, chunk_bytes=_CHUNK_BYTES):
             grades = np.array(self._grade(words.vocabulary), np.int8)
-            yield from (grades[ids] for ids in _distinct_ids(words))
+            yield from words.by_text(grades[words.ids])
 
 
 def _widened(text: str) -> bytes:

@@ -40,6 +40,22 @@ def test_insults_are_found_at_the_end_of_a_long_text_in_any_case(spark, model):
     assert dict(score_toxicity(documents(spark, rows), model).select("doc_id", "predicted").collect()) == {0: 0, 1: 1}
 
 
+def scores(spark, model, *texts: str) -> list[float]:
+    scored = score_toxicity(documents(spark, list(enumerate(texts))), model)
+    return [score for _, score in sorted(scored.select("doc_id", "score").collect())]
+
+
+def test_every_mention_of_an_insult_counts(spark, model):
+    once, often = scores(spark, model, *(text(1, toxic=False) + " grawlix" * times for times in (1, 100)))
+    assert often > once
+
+
+def test_a_dense_passage_counts_though_its_words_came_scattered_before(spark, model):
+    scattered = " ".join(f"{insult} {text(n, toxic=False, length=2_000)}" for n, insult in enumerate(INSULTS))
+    without, with_passage = scores(spark, model, scattered, " ".join([scattered, *INSULTS]))
+    assert with_passage > without
+
+
 def test_the_toxic_dictionary_holds_what_is_typical(model):
     assert set(model.toxic_dictionary.split()) == set(INSULTS)
     assert not set(model.ordinary_dictionary.split()) & set(INSULTS)
