@@ -1,37 +1,59 @@
-"""Tell a JSON file's layout from its first value, and cut an array into its elements, inside a task."""
+"""Tell a JSON file's layout from its first value, and cut it into records or cells, inside a task."""
 
 import io
+import itertools
 import json
 import re
-from collections.abc import Iterator
-from typing import BinaryIO
+from collections.abc import Callable, Iterator
+from typing import BinaryIO, NamedTuple
 
 BLOCK_CHARACTERS = 1 << 20
 
 _BLANKS = re.compile(r"[ \t\n\r]*")
 # A number or an escape that the end of a block cuts short is reported no further than this from there.
 _CUT_OFF_REACH = 16
+_CLOSING = {"[": "]", "{": "}"}
 
 
-def json_pieces(file: BinaryIO) -> Iterator[tuple[str, str | None]]:
+def json_pieces(file: BinaryIO, reopen: Callable[[], BinaryIO] | None = None) -> Iterator[tuple[str, str | None]]:
     """The kind and the text of each piece of a file.
 
     An array gives a "record" per element, and so does a lone object, unless its members are all arrays or all objects:
-    then it is a table in "columns". Several objects are "lines", which are left unread. A file that is none of these,
-    or is not UTF-8, ends with a "broken" piece.
+    then it is a table in columns, and gives a "cell" per value. That is its row's key, a tab, and `"column":value`; of
+    two cells for one row and column the later holds. Several objects are "lines", which are left unread. A file that
+    is none of these, or is not UTF-8, ends with a "broken" piece.
+
+    Only its end tells what a lone object is, so it is read twice. A file that cannot seek needs `reopen` for that.
     """
+
+    def rewind() -> BinaryIO:
+        file.seek(0)
+        return file
+
     try:
-        yield from _pieces(_Values(file))
+        yield from _pieces(_Values(file), reopen or rewind)
     except (ValueError, RecursionError):
         yield "broken", None
 
 
+class _Member(NamedTuple):
+    """Where a member stands in its object, the first character of its value, and how many entries that has."""
+
+    place: int
+    opening: str
+    size: int
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
 class _Values:
     """The JSON values of a file in turn. Only the one at hand is held."""
 
     def __init__(self, file: BinaryIO):
         self._file = io.TextIOWrapper(file, encoding="utf-8-sig", newline="")
-        self._decode = json.JSONDecoder(parse_int=len).raw_decode
+        self._decode = json.JSONDecoder(parse_int=len, parse_constant=_refuse).raw_decode
         self._text, self._at = "", 0
 
     def peek(self) -> str:
@@ -46,17 +68,53 @@ class _Values:
         self._at += found
         return found
 
-    def next_object(self) -> tuple[dict, str]:
-        if self.peek() != "{":
-            raise ValueError("Expected an object")
+    def expect(self, mark: str) -> None:
+        if not self.skip(mark):
+            raise ValueError(f"Expected {mark}")
+
+    def next_value(self, opening: str = "") -> tuple[object, str]:
+        """The next value and its text, which must start with `opening`."""
+        if not self.peek().startswith(opening):
+            raise ValueError(f"Expected {opening}")
         while True:
             try:
-                start, (members, self._at) = self._at, self._decode(self._text, self._at)
-                return members, self._text[start : self._at]
+                value, end = self._decode(self._text, self._at)
             except json.JSONDecodeError as error:
                 is_cut_off = error.pos + _CUT_OFF_REACH > len(self._text) or error.msg.startswith("Unterminated")
                 if not (is_cut_off and self._read_more()):
                     raise
+            else:
+                text = self._text[self._at : end]
+                # The start of a number is a number too, so one near the end of a block is read again with the next.
+                if end + _CUT_OFF_REACH <= len(self._text) or not self._read_more():
+                    self._at += len(text)
+                    return value, text
+
+    def keys(self) -> Iterator[int | str]:
+        """Step into an array or object, and give the place or name of each entry. The caller reads its value."""
+        opening = self.peek()
+        self.expect(opening)
+        places, goes_on = itertools.count(), self.peek() != _CLOSING[opening]
+        while goes_on:
+            if opening == "[":
+                yield next(places)
+            else:
+                name, _ = self.next_value('"')
+                self.expect(":")
+                yield name
+            goes_on = self.skip(",")
+        self.expect(_CLOSING[opening])
+
+    def entries(self) -> Iterator[tuple[int | str, str]]:
+        """The key and the text of each entry of an array or object."""
+        return ((key, self.next_value()[1]) for key in self.keys())
+
+    def pass_over(self) -> int:
+        """Read past the next value entry by entry, and give their number."""
+        if self.peek() in _CLOSING:
+            return sum(1 for _ in self.entries())
+        self.next_value()
+        return 0
 
     def _read_more(self) -> bool:
         rest = self._text[self._at :]
@@ -64,17 +122,39 @@ class _Values:
         return len(self._text) > len(rest)
 
 
-def _pieces(values: _Values) -> Iterator[tuple[str, str | None]]:
-    if values.skip("["):
-        goes_on = values.peek() != "]"
-        while goes_on:
-            yield "record", values.next_object()[1]
-            goes_on = values.skip(",")
-        if not values.skip("]") or values.peek():
-            raise ValueError("Expected the array and the file to end")
-    elif values.peek():
-        members, text = values.next_object()
+def _pieces(values: _Values, reopen: Callable[[], BinaryIO]) -> Iterator[tuple[str, str | None]]:
+    if values.peek() == "[":
+        for _ in values.keys():
+            yield "record", values.next_value("{")[1]
+        if values.peek():
+            raise ValueError("Expected the file to end")
+    elif values.peek() == "{":
+        members = {name: _Member(place, values.peek(), values.pass_over()) for place, name in enumerate(values.keys())}
         if values.peek():
             yield "lines", None
-        else:
-            yield "columns" if set(map(type, members.values())) in ({list}, {dict}) else "record", text
+            return
+        with reopen() as file:
+            again = _Values(file)
+            if {member.opening for member in members.values()} in ({"["}, {"{"}):
+                yield from (("cell", cell) for cell in _cells(again, members))
+            else:
+                yield "record", again.next_value("{")[1]
+    elif values.peek():
+        raise ValueError("Expected an array or an object")
+
+
+def _cells(values: _Values, columns: dict[str, _Member]) -> Iterator[str]:
+    if len({column.size for column in columns.values() if column.opening == "["}) > 1:
+        raise ValueError("Expected arrays of one length")
+    is_first = True
+    for place, name in enumerate(values.keys()):
+        if place != columns[name].place:
+            values.pass_over()
+            continue
+        column = json.dumps(name)
+        for key, text in values.entries():
+            if is_first:
+                # The first row names every column in written order, even those that have no value there.
+                yield from (f"{key!a}\t{json.dumps(other)}:null" for other in columns)
+                is_first = False
+            yield f"{key!a}\t{column}:{text}"

@@ -2,11 +2,13 @@
 
 Spark's own inference sorts columns by name and has other rules for times and large integers. So every record is parsed
 once, into scratch space, from which the schema is inferred and the values are read. Files of lines are split among
-tasks. An array of any size is streamed by one task. A table in columns has no record before its end, and is held whole.
+tasks. Any other file is streamed by one task, which only cuts it: an array into elements, and a table in columns into
+cells. A shuffle then shares out the elements and gathers the cells into records, so all tasks take part in parsing.
 """
 
 import itertools
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +24,8 @@ from driftwell.operators.placement import broadcast_if_small
 from driftwell.session import materialize
 from driftwell.sources.json_documents import json_pieces
 from driftwell.sources.text_batch import TextRows
-from driftwell.sources.uploads import parse_uploads
 
+_PIECE_SCHEMA = "path string, length long, position long, kind string, text string"
 _PIECES_PER_BATCH = 10_000
 _LONGEST_IDLE_LINE = 256 * MEGABYTE
 _NOT_BLANK = literal(r"\S")
@@ -44,27 +46,31 @@ def json_rows(spark: SparkSession, path: str, chosen: str = "true") -> list[Text
 
 
 def _records(spark: SparkSession, path: str, chosen: str) -> DataFrame:
-    """One row per record: its file's path and its tagged values, or null for whatever is no valid record."""
+    """One row per record: its file's path, its `position` there, and its tagged values, or null if it is not valid."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).where(chosen)
     files = listing.selectExpr("_metadata.file_path AS path", "length")
-    pieces = materialize(files.mapInArrow(_cut_files, "path string, length long, kind string, text string"))
+    pieces = materialize(files.mapInArrow(_cut_files, _PIECE_SCHEMA))
     kinds = {row.kind for row in pieces.select("kind").distinct().collect()}
 
-    texts = pieces.where("kind IN ('record', 'broken')").select("path", "text")
+    texts = pieces.where("kind IN ('record', 'broken')").select("path", "position", "text")
+    texts = texts.repartition("path", "position")
+    if "cell" in kinds:
+        texts = texts.union(_rows_of_tables(pieces.where("kind = 'cell'")))
     if "lines" in kinds:
         texts = _lines(spark, path, chosen, pieces).union(texts)
     record = json_text.last_of_each_key(json_text.parse("try_validate_utf8(text)", "map<string, string>"))
-    records = texts.select("path", *named(record=record))
-    return records.union(_rows_of_tables(pieces.where("kind = 'columns'"))) if "columns" in kinds else records
+    return texts.select("path", "position", *named(record=record))
 
 
 def _cut_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for file in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
         system, path = task_file_system(file["path"])
-        with system.open_input_stream(path) as stream:
-            for pieces in itertools.batched(json_pieces(stream), _PIECES_PER_BATCH):
+        open_file, positions = partial(system.open_input_stream, path), itertools.count()
+        with open_file() as stream:
+            for pieces in itertools.batched(json_pieces(stream, open_file), _PIECES_PER_BATCH):
                 kinds, texts = (pa.array(column, pa.string()) for column in zip(*pieces))
                 place = {name: pa.repeat(value, len(pieces)) for name, value in file.items()}
+                place["position"] = pa.array(itertools.islice(positions, len(pieces)), pa.int64())
                 yield pa.record_batch(place | {"kind": kinds, "text": texts})
 
 
@@ -74,31 +80,36 @@ def _lines(spark: SparkSession, path: str, chosen: str, pieces: DataFrame) -> Da
     scan = spark.read.text(path, recursiveFileLookup=True).where(chosen)
     lines = scan.selectExpr("_metadata.file_path AS path", "value AS text").where(f"text RLIKE {_NOT_BLANK}")
     wanted = broadcast_if_small(materialize(pieces.where("kind = 'lines'").select("path")))
-    return lines.where(~F.col("path").isin(*(row.path for row in enormous))).join(wanted, "path", "left_semi")
+    opened = lines.where(~F.col("path").isin(*(row.path for row in enormous)))
+    numbered = opened.selectExpr("path", "monotonically_increasing_id() AS position", "text")
+    return numbered.join(wanted, "path", "left_semi")
 
 
-def _rows_of_tables(tables: DataFrame) -> DataFrame:
-    unnamed = named(**dict.fromkeys(["file_name", "target_namespace", "target_table"], "''"))
-    parsed = parse_uploads(tables.select("path", *unnamed, *named(content_type="'json'", payload="text")))
-    row = "map_from_arrays(columns.name, transform(columns, column -> column.cells[row_no]))"
-    rows = f"transform(columns[0].cells, (cell, row_no) -> {row})"
-    return parsed.selectExpr("path", f"explode(IF(status = 'unparsable', array(NULL), {rows})) AS record")
+def _rows_of_tables(cells: DataFrame) -> DataFrame:
+    """The cells of each row of each file, as the text of one object."""
+    keyed = cells.select("path", "position", F.split("text", "\t", 2).alias("parts"))
+    members = "array_join(sort_array(collect_list(struct(position, parts[1] AS member))).member, ',')"
+    rows = keyed.groupBy("path", *named(row_key="parts[0]"))
+    return rows.agg(*named(position="min(position)", text=f"concat('{{', {members}, '}}')")).drop("row_key")
 
 
 def _evidence(records: DataFrame) -> dict[str, int]:
     """What the values of each column say about its type, in the order in which files and records have the columns."""
-    members = records.selectExpr("path", "record IS NULL AS is_broken", "explode_outer(record) AS (name, value)")
     members = with_computed(
-        members.selectExpr("*", "monotonically_increasing_id() AS member_no"),
+        records.selectExpr(
+            "path", "position", "record IS NULL AS is_broken", "posexplode_outer(record) AS (place, name, value)"
+        ),
         kind=json_text.kind("value"),
         text=json_text.text("value"),
     )
     evidence = json_evidence("kind", "text", is_time_name("name"))
-    per_file = members.groupBy("path", "is_broken", "name").agg(
-        *named(first_seen="min(member_no)", evidence=f"bit_or({evidence})")
+    per_file = members.groupBy("path", "is_broken", "name", "place").agg(
+        *named(first_seen="min(position)", evidence=f"bit_or({evidence})")
     )
     summary = named(
-        first_seen="min(struct(path, first_seen))", broken="min(IF(is_broken, path, NULL))", evidence="bit_or(evidence)"
+        first_seen="min(struct(path, first_seen, place))",
+        broken="min(IF(is_broken, path, NULL))",
+        evidence="bit_or(evidence)",
     )
     columns = sorted(per_file.groupBy("name").agg(*summary).collect(), key=lambda column: column.first_seen)
     if broken := next((column.broken for column in columns if column.broken), None):

@@ -3,6 +3,7 @@ import io
 import json
 import math
 import random
+import tracemalloc
 from datetime import date, datetime
 from functools import partial
 from pathlib import Path
@@ -15,7 +16,7 @@ from driftwell.errors import EmptyBatch, UnknownTable, UnparsableBatch
 from driftwell.functions.csv_text import NULL_TOKENS
 from driftwell.plans.bulk import load_folder
 from driftwell.session import session_setting
-from driftwell.sources import json_documents
+from driftwell.sources import json_documents, json_files
 from driftwell.sources.csv_files import write_csv_files
 from driftwell.sources.folders import read_folder
 from driftwell.sources.parquet_files import read_parquet_tree, read_partitioned, write_partitioned
@@ -181,6 +182,57 @@ def test_an_array_is_cut_into_its_elements_block_by_block(monkeypatch, block):
     assert list(json_documents.json_pieces(array)) == [("record", element) for element in elements]
 
 
+@pytest.mark.parametrize("block", [1, 7, 1_000])
+def test_a_table_in_columns_is_cut_into_its_cells_block_by_block(monkeypatch, block):
+    monkeypatch.setattr(json_documents, "BLOCK_CHARACTERS", block)
+    cells = ["-12345.50e-10", "1" * 40, "true", r'"],\\ é"', '{"x": [1]}'] * 20
+    table = io.BytesIO(f'{{ "a" : [{" ,".join(cells)}] }}'.encode())
+    expected = [("cell", f'{row}\t"a":{cell}') for row, cell in [(0, "null"), *enumerate(cells)]]
+    assert list(json_documents.json_pieces(table)) == expected
+
+
+@pytest.mark.parametrize("column", [["x" * 200] * 5_000, dict.fromkeys(range(5_000), "x" * 200)])
+def test_a_table_in_columns_is_never_held_whole(monkeypatch, column):
+    monkeypatch.setattr(json_documents, "BLOCK_CHARACTERS", 1_000)
+    content = json.dumps({"a": column, "b": column}).encode()
+    tracemalloc.start()
+    try:
+        kinds = {kind for kind, _ in json_documents.json_pieces(io.BytesIO(content))}
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < len(content) / 10
+    assert kinds == {"cell"}
+
+
+def test_cells_are_gathered_by_file_and_row(spark, tmp_path):
+    labelled = r'{"z": 0, "blank": {}, "m": {"é": "old", "b\t": "x\ty", "é": 1.50}, "z": {"c": 3, "é": 1}}'
+    (tmp_path / "1.json").write_text(labelled)
+    (tmp_path / "2.json").write_text('{"z": [9], "m": [{"k": [1]}, null], "z": [4, null]}')
+    (tmp_path / "3.json.gz").write_bytes(gzip.compress(b'{"z": [5]}'))
+    (tmp_path / "4.json").write_text('{"unused": []}')
+    rows = read_folder(spark, str(tmp_path))
+    assert rows.columns == ["z", "blank", "m"]
+    assert_same_rows(
+        rows.select("z", "m"), [(1, "1.50"), (None, "x\ty"), (3, None), (4, '{"k":[1]}'), (None, None), (5, None)]
+    )
+
+
+# These tables are made up for the test, and deliberately broken.
+@pytest.mark.parametrize(
+    "text", ['{"a":[1],"b":[]}', '{"a":[1,]}', '{"a":[1],}', '{"a":[01]}', '{"a":[NaN]}', '{"a":[1']
+)
+def test_a_faulty_table_in_columns_gives_no_cells(text):
+    assert list(json_documents.json_pieces(io.BytesIO(text.encode()))) == [("broken", None)]
+
+
+def test_one_array_is_parsed_by_several_tasks_and_keeps_its_column_order(spark, landing):
+    path = landing(a=json.dumps([{f"c{99 - n // 5}": n} for n in range(100)]))
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        assert json_files._records(spark, path, "true").rdd.getNumPartitions() > 1
+        assert read_folder(spark, path, "json").columns == [f"c{99 - n}" for n in range(20)]
+
+
 def write_parquet(path: Path, **columns: pa.Array) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.table(columns), path)
