@@ -1,21 +1,31 @@
 """Where rows go, decided by the size of their files: what to broadcast, and what to share out among the cores."""
 
 import math
+import uuid
+from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from driftwell.files import MEGABYTE, Files
+from driftwell.functions.syntax import quoted
 
 BROADCAST_BYTES = 8 * MEGABYTE
 # Below this range a shuffle costs more than it saves, and above it a scan has tasks enough.
 SPREAD_BYTES = range(MEGABYTE // 16, 1024 * MEGABYTE)
 SPREAD_MAX_FILES = 32
+# About how many rows a task reads from files, and takes from a shuffle that is sized here. Both sort in memory.
+ROWS_PER_SPLIT = 2_000_000
+ROWS_PER_TASK = 500_000
 
 _SMALLEST_SPLIT_BYTES = 4 * MEGABYTE
 _LEAST_TASKS = 8
 _RUNS_PER_TASK = 2
+_LEAST_ROWS_PER_TASK = 25_000
+_FILES_PER_SPLIT = 32
+_SAMPLED_FILES = 8
 
 
 def is_small(stored: DataFrame) -> bool:
@@ -31,6 +41,62 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if is_small(stored) else stored
 
 
+def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType | None = None) -> DataFrame:
+    """Scan Parquet files in tasks of about ROWS_PER_SPLIT rows at most, as far as their row groups allow.
+
+    Spark cuts files by bytes, and its usual 128 MB can hold over twenty million rows, which take gigabytes to sort.
+    """
+
+    def read(session: SparkSession) -> DataFrame:
+        return (session.read if schema is None else session.read.schema(schema)).parquet(*paths)
+
+    scan = read(spark)
+    longest = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    usual = min(longest, _estimated_bytes(scan) / spark.sparkContext.defaultParallelism)
+    if usual <= _SMALLEST_SPLIT_BYTES or spread(scan) is not scan:
+        return scan
+    uris = sorted(scan.inputFiles())
+    sampled = [unquote(uri) for uri in uris[:: math.ceil(len(uris) / _SAMPLED_FILES)]]
+    size = sum(Files(spark, path).size(path) for path in sampled)
+    rows = sum(sum(Files(spark, path).rows_per_row_group(path)) for path in sampled)
+    split = math.ceil(size * ROWS_PER_SPLIT / max(rows, 1))
+    return read_in_splits(spark, split, read) if split < usual else scan
+
+
+def read_in_splits(spark: SparkSession, split_bytes: int, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """The frame or stream that `read` opens, with at most `split_bytes` of its files in a task.
+
+    A scan takes its split size from the session that opened it. So a session of its own opens it and hands it over
+    as a view, and no other job of the caller's session is affected.
+    """
+    reader = spark.newSession()
+    splits = {"maxPartitionBytes": split_bytes, "openCostInBytes": split_bytes // _FILES_PER_SPLIT}
+    settings = spark.conf.getAll | {f"spark.sql.files.{name}": str(size) for name, size in splits.items()}
+    for key, value in settings.items() - reader.conf.getAll.items():
+        reader.conf.set(key, value)
+    view = f"driftwell_scan_{uuid.uuid4().hex}"
+    read(reader).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to give none more than ROWS_PER_TASK rows, and to use every core that is worth starting."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, rows // _LEAST_ROWS_PER_TASK)
+    return max(1, busy_cores, math.ceil(rows / ROWS_PER_TASK))
+
+
+def in_ranges(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal rows into even ranges of their keys, after which grouping by those keys needs no shuffle.
+
+    Unlike hashing, this keeps neighbouring rows together, so they compress well and a task meets few days. The rows
+    are counted and sampled first, so they should be stored.
+    """
+    return stored.repartitionByRange(tasks_for(stored.sparkSession, stored.count()), *map(quoted, keys))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share out a Parquet scan that would leave most cores idle, ahead of costly per-row work.
 
@@ -50,6 +116,7 @@ def spread(scan: DataFrame) -> DataFrame:
     busiest_reader = max(min(sizes[largest], _SMALLEST_SPLIT_BYTES), sizes[largest] / max(len(row_groups), 1))
     if not row_groups or busiest_reader < 2 * total / tasks:
         return scan
+    tasks = max(tasks, math.ceil(sum(row_groups) * total / sizes[largest] / ROWS_PER_SPLIT))
     run = math.ceil(sum(row_groups) / (tasks * _RUNS_PER_TASK))
     return scan.repartitionById(tasks, F.expr(f"int(_metadata.row_index div {run})"))
 
@@ -69,4 +136,5 @@ def _estimated_bytes(frame: DataFrame) -> int:
 
 def _comes_from_one_scan(frame: DataFrame) -> bool:
     """Whether each row still knows its place in a file."""
-    return frame._jdf.queryExecution().analyzed().metadataOutput().size() == 1
+    plan = frame._jdf.queryExecution().analyzed()
+    return plan.metadataOutput().size() == 1 and plan.collectLeaves().size() == 1

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from driftwell.functions.syntax import quoted, struct_of
 from driftwell.operators.frames import named
-from driftwell.operators.placement import is_small
-from driftwell.session import shuffle_partitions
+from driftwell.operators.placement import is_small, tasks_for
+from driftwell.session import materialize, shuffle_partitions
 
 # A group is hot if it holds more than one in this many of the rows, so there are fewer hot groups than this.
 HOT_SHARE = 10_000
@@ -51,3 +51,26 @@ def join_salted(
     salted = rows.select("*", *named(_salt=f"pmod(xxhash64({spread_by}), {shuffle_partitions(rows.sparkSession)})"))
     copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_in_lanes(rows: DataFrame, table: DataFrame, key: str, group: str, how: str = "inner") -> DataFrame:
+    """Join rows with a narrow table of any size, leaving those that agree in the expression `group` in one task.
+
+    A shuffle by `key` would scatter each group, and a later aggregate could then reduce nothing before it shuffled
+    all rows again. Here groups are dealt into lanes, and a row of the table is copied to the lanes that ask for it.
+    A group of more than half a lane is split by `key`, so fewer than two per lane are broadcast as hot.
+
+    `how` is "inner" or "left". `rows` is read twice, so it should be stored.
+    """
+    grouped = rows.select("*", *named(_group=f"xxhash64({group})"))
+    asked = materialize(grouped.groupBy("_group", key).count())
+    total = asked.agg(F.sum("count")).first()[0] or 0
+    lanes = tasks_for(rows.sparkSession, total)
+    salts = named(_salts=f"ceil(sum(count) / {total // (2 * lanes) + 1})")
+    hot = F.broadcast(asked.groupBy("_group").agg(*salts).where("_salts > 1"))
+    lane = named(_lane=f"int(pmod(xxhash64(_group, pmod(xxhash64({quoted(key)}), nvl(_salts, 1))), {lanes}))")
+
+    wanted = asked.join(hot, "_group", "left").select(key, *lane).repartition(key).distinct()
+    copies = wanted.join(table, key).repartitionById(lanes, "_lane").hint("shuffle_hash")
+    dealt = grouped.join(hot, "_group", "left").select("*", *lane).drop("_group", "_salts")
+    return dealt.repartitionById(lanes, "_lane").join(copies, ["_lane", key], how).drop("_lane")

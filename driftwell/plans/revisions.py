@@ -11,9 +11,20 @@ from pyspark.sql import DataFrame
 from driftwell.functions import times
 from driftwell.functions.syntax import struct_of
 from driftwell.operators.frames import named
-from driftwell.operators.latest import latest_then_and_now
+from driftwell.operators.latest import keep_latest, latest_then_and_now
 from driftwell.operators.sequences import Sequences, probe
-from driftwell.plans.weather import LOCATION, METRICS, REVISION_RANK, SLOT, all_present, is_plausible, typed_rows
+from driftwell.operators.skew import join_in_lanes
+from driftwell.plans.weather import (
+    LOCATION,
+    METRICS,
+    REVISION_RANK,
+    SLOT,
+    all_present,
+    is_plausible,
+    typed_rows,
+    with_id_and_date,
+)
+from driftwell.session import materialize
 from driftwell.tables.history import loads_until_time, with_commit_time
 
 REVISION = (*SLOT, "fetched_at")
@@ -26,6 +37,20 @@ def dated_rows(raw: DataFrame, *keep: str) -> DataFrame:
     return typed_rows(raw, keep).where(all_present(REVISION))
 
 
+def join_log(raw: DataFrame, log: DataFrame, how: str = "inner") -> DataFrame:
+    """Join raw rows with the timestamp_ms of their loads, keeping the revisions of a day and location together."""
+    place_day = ", ".join(["left(string(event_time), 10)", *(name for name in LOCATION if name in raw.columns)])
+    return join_in_lanes(raw, log.select("snapshot_id", "timestamp_ms"), "snapshot_id", f"struct({place_day})", how)
+
+
+def staged_apart(raw: DataFrame, loads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The staged hours of the given loads and those of all other rows, computed together and stored."""
+    marked = join_log(raw, loads, "left").select("*", *named(is_given="timestamp_ms IS NOT NULL"))
+    latest = materialize(keep_latest(typed_rows(marked, ["is_given"]), [*SLOT, "is_given"], REVISION_RANK))
+    hours = with_id_and_date(latest)
+    return hours.where("is_given").drop("is_given"), hours.where("NOT is_given").drop("is_given")
+
+
 def versions(raw: DataFrame) -> DataFrame:
     """Each slot's successive sets of metric values, with the fetch times between which each was current."""
     fetches = Sequences(dated_rows(probe(raw)), SLOT, ["fetched_at"])

@@ -39,6 +39,8 @@ LOCATION = ("latitude", "longitude")
 SLOT = ("event_ts", *LOCATION)
 RAW_SLOT = ("event_time", *LOCATION)
 DAY_KEY = ("event_date", *LOCATION)
+# A slot, in the order in which the hourly table is stored.
+HOUR_KEY = (*DAY_KEY, "event_ts")
 REVISION_RANK = ("fetched_at", *METRICS, "timezone")
 TYPED_COLUMNS = ("event_ts", *METRICS, *LOCATION, "timezone", "fetched_at")
 
@@ -94,8 +96,12 @@ def typed_rows(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def latest_hours(typed: DataFrame) -> DataFrame:
     """The newest revision of each slot, whole, with its stable event_id and its event_date."""
-    latest = keep_latest(typed.select(*TYPED_COLUMNS), SLOT, REVISION_RANK)
-    return latest.select("*", *named(event_id=EVENT_ID, event_date="cast(event_ts AS date)"))
+    return with_id_and_date(keep_latest(typed.select(*TYPED_COLUMNS), SLOT, REVISION_RANK))
+
+
+def with_id_and_date(typed: DataFrame) -> DataFrame:
+    """Add the two columns that follow from a row's slot."""
+    return typed.select("*", *named(event_id=EVENT_ID, event_date="cast(event_ts AS date)"))
 
 
 def staged_hours(raw: DataFrame) -> DataFrame:

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftwell.functions.times import clock_literal
 from driftwell.operators.frames import join_null_safe
-from driftwell.plans import models, quality, retraction
+from driftwell.plans import models, quality, retraction, revisions
 from driftwell.plans.weather import DAY_KEY, RAW_TABLE, staged_hours, typed_rows
-from driftwell.session import concurrently, materialize
 from driftwell.sources.dataset import dataset_path, read_dataset, read_log
 from driftwell.sources.forecast_payloads import hourly_rows, parse_responses
-from driftwell.tables.history import loads_until_time, rows_of_loads
+from driftwell.tables.history import loads_until_time
 from driftwell.tables.warehouse import Warehouse
 
 
@@ -64,13 +63,8 @@ def incremental_daily_refresh(
     warehouse = Warehouse.temporary(spark)
     raw = read_dataset(spark, data_dir, RAW_TABLE)
     early_loads = loads_until_time(read_log(spark, data_dir, RAW_TABLE), built_at)
-    _, arrived = concurrently(
-        spark,
-        [
-            lambda: models.refresh_daily(warehouse, staged_hours(rows_of_loads(raw, early_loads))),
-            lambda: materialize(staged_hours(raw.join(early_loads, "snapshot_id", "left_anti"))),
-        ],
-    )
+    early, arrived = revisions.staged_apart(raw, early_loads)
+    models.refresh_daily(warehouse, early)
     models.refresh_daily(warehouse, arrived)
     touched = arrived.select(*DAY_KEY).distinct().selectExpr("*", "true AS has_arrivals")
     daily = join_null_safe(warehouse.table(models.LIVE_DAILY_TABLE).read(), touched, DAY_KEY, "left")

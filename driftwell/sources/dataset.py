@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from driftwell.errors import UnknownTable
 from driftwell.files import Files
 from driftwell.functions.syntax import literal
+from driftwell.operators.placement import read_parquet
 from driftwell.tables.warehouse import DEFAULT_NAMESPACE
 
 
@@ -21,7 +22,7 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The rows of a table. Raises if the folder does not have it."""
     if not has_dataset(spark, data_dir, name):
         raise UnknownTable(f"Table {name} does not exist in {data_dir}")
-    return spark.read.parquet(dataset_path(data_dir, name))
+    return read_parquet(spark, [dataset_path(data_dir, name)])
 
 
 def read_log(spark: SparkSession, data_dir: str, full_name: str) -> DataFrame:
