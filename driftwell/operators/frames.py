@@ -38,12 +38,12 @@ def report_frame(spark: SparkSession, records: Sequence[Mapping], schema: str) -
 
 
 def write_counted(
-    frame: DataFrame, path: str, conditions: Sequence[str], partition_by: str | None = None
+    frame: DataFrame, path: str, conditions: Sequence[str], partition_by: str | None = None, codec: str | None = None
 ) -> list[int]:
     """Write a frame to a new Parquet folder, and in the same pass count the rows that meet each condition."""
     counts = Observation()
     observed = frame.observe(counts, *named(**{condition: f"count_if({condition})" for condition in conditions}))
-    observed.write.parquet(path, partitionBy=partition_by)
+    observed.write.parquet(path, partitionBy=partition_by, compression=codec)
     return [counts.get.get(condition, 0) for condition in conditions]
 
 

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from driftwell.functions.times import parse_time
 from driftwell.plans.alerts import update_alerts
 from driftwell.plans.models import merge_hours, refresh_daily
-from driftwell.plans.weather import RAW_TABLE, staged_hours
+from driftwell.plans.weather import LOCATION, RAW_TABLE, staged_hours
 from driftwell.streaming.runner import Landing, start_stream
 from driftwell.tables.merge import append_unseen
 from driftwell.tables.versions import BatchId
@@ -39,7 +39,8 @@ def follow_without_repeats(warehouse: Warehouse, landing: Landing) -> StreamingQ
     """Append arriving rows to the raw table, unless it already has a row with exactly the same values."""
 
     def append(raw: DataFrame, batch: BatchId) -> None:
-        append_unseen(warehouse.table(RAW_TABLE), raw, f"date({parse_time('event_time')})", batch)
+        day = f"date({parse_time('event_time')})"
+        append_unseen(warehouse.table(RAW_TABLE), raw, day, batch, shared=(*LOCATION, "fetched_at"))
 
     return start_stream(warehouse.spark, landing, RAW_SCHEMA, append)
 

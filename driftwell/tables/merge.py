@@ -5,9 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftwell.functions.syntax import column_list, struct_of
+from driftwell.functions.syntax import column_list, quoted
 from driftwell.operators.frames import named
-from driftwell.operators.placement import is_small
+from driftwell.operators.placement import in_ranges, is_small
 from driftwell.session import materialize, scratch_scope
 from driftwell.tables.table import Table
 from driftwell.tables.versions import BatchId, Day
@@ -44,31 +44,39 @@ def merge_days(
     return changed if batch else touched
 
 
-def append_unseen(table: Table, incoming: DataFrame, day: str, batch: BatchId | None = None) -> int:
+def append_unseen(
+    table: Table, incoming: DataFrame, day: str, batch: BatchId | None = None, shared: Sequence[str] = ()
+) -> int:
     """Append one copy of each row that the table lacks, and return how many that were.
 
     The table is its own memory, so a repeat is known however late it comes, and no state grows beside it.
+    `shared` may name columns in which rows that arrive together agree. Stored rows are then looked up by those,
+    which is far less work. Whole rows are compared either way.
     """
     version = table.version()
-    # Structs compare with null equal to null, and the leading hash makes the join's sort cheap.
-    whole = named(row_hash=f"xxhash64({column_list(incoming.columns)})", whole_row=struct_of(incoming.columns))
-    unseen = incoming.select(*whole).distinct()
+    order = list(dict.fromkeys([*shared, *incoming.columns]))
+    columns = [quoted(name) for name in incoming.columns]
+    rows = incoming.selectExpr(*columns, "true AS _is_new")
     with scratch_scope():
         if version.data:
             stored = table.read(_days_of(incoming, version.day) if version.day else None)
-            met = _narrowed(stored, incoming, incoming.columns)
-            unseen = unseen.join(met.select(*whole), unseen.columns, "left_anti")
-        return table.append(unseen.select("whole_row.*"), day=day, batch=batch).rows_written
+            met = _narrowed(stored, incoming, shared or incoming.columns)
+            rows = rows.union(met.selectExpr(*columns, "false AS _is_new"))
+        ranged = in_ranges(rows.select("*", *named(_row_day=version.day or day)), ["_row_day", *order])
+        unseen = ranged.groupBy("_row_day", *columns).agg(*named(_is_new="bool_and(_is_new)")).where("_is_new")
+        return table.append(unseen.select(*columns), day=day, batch=batch, ranged_by=order).rows_written
 
 
 def _narrowed(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep only the stored rows that incoming ones may meet, if the hashes of those are few enough to broadcast."""
     key_hash = named(_key_hash=f"xxhash64({column_list(keys)})")
-    hashes = materialize(incoming.select(*key_hash))
+    hashes = materialize(incoming.select(*key_hash).distinct())
+    if not is_small(hashes):
+        hashes = materialize(stored.select(*key_hash).distinct().join(hashes, "_key_hash", "left_semi"))
     if not is_small(hashes):
         return stored
-    met = stored.select("*", *key_hash).join(F.broadcast(hashes.distinct()), "_key_hash", "left_semi")
-    return met.drop("_key_hash")
+    met = stored.select("*", *key_hash).join(F.broadcast(hashes), "_key_hash", "left_semi")
+    return materialize(met.drop("_key_hash"))
 
 
 def _days_of(rows: DataFrame, day: str) -> list[Day]:

@@ -89,16 +89,24 @@ class Table:
         return kept.union(expired).withColumn("full_name", F.lit(self.name))
 
     def append(
-        self, rows: DataFrame, *, clock: datetime | None = None, day: str | None = None, batch: BatchId | None = None
+        self,
+        rows: DataFrame,
+        *,
+        clock: datetime | None = None,
+        day: str | None = None,
+        batch: BatchId | None = None,
+        ranged_by: Sequence[str] = (),
     ) -> Receipt:
         """Append rows as one load, creating the table or adding columns as needed. Zero rows are a load too.
 
-        `day`, a SQL expression that gives a date, makes a new table keep one folder per day.
+        `day`, a SQL expression that gives a date, makes a new table keep one folder per day. `ranged_by` is as
+        for `write_rows`.
         """
         snapshot_id, now = secrets.randbits(63), f"{clock_millis(clock)}L"
         load = self.spark.range(1, numPartitions=1).select(*named(snapshot_id=f"{snapshot_id}L", timestamp_ms=now))
         stamped = rows.selectExpr("*", f"{snapshot_id}L AS {LOAD_COLUMN}", f"{now} AS {LOAD_TIME_COLUMN}")
-        receipt = self.append_loads(stamped, load, dict.fromkeys(rows.columns, snapshot_id), day=day, batch=batch)
+        first_loads = dict.fromkeys(rows.columns, snapshot_id)
+        receipt = self.append_loads(stamped, load, first_loads, day=day, batch=batch, ranged_by=ranged_by)
         return replace(receipt, snapshot_id=snapshot_id)
 
     def append_loads(
@@ -109,6 +117,7 @@ class Table:
         *,
         day: str | None = None,
         batch: BatchId | None = None,
+        ranged_by: Sequence[str] = (),
     ) -> Receipt:
         """Append many loads in one write. Each row has LOAD_COLUMN and LOAD_TIME_COLUMN, and `loads` is their history.
 
@@ -133,7 +142,7 @@ class Table:
         aligned = rows.withColumnsRenamed(hidden).to(target.stored_schema)
         loads = loads.selectExpr("*", f"{start.number + 1}L AS commit_no")
         (data, count), history = concurrently(
-            self.spark, [lambda: self.write_rows(aligned, day), lambda: self.write_history(loads)]
+            self.spark, [lambda: self.write_rows(aligned, day, ranged_by), lambda: self.write_history(loads)]
         )
 
         def with_loads(latest: Version) -> Version:
@@ -158,7 +167,12 @@ class Table:
         self.commit(lambda _: Version(columns=column_types(schema), data=folders), batch)
 
     def replace_days(
-        self, rows: DataFrame, day: str, batch: BatchId | None = None, read_at: Version | None = None
+        self,
+        rows: DataFrame,
+        day: str,
+        batch: BatchId | None = None,
+        read_at: Version | None = None,
+        ranged_by: Sequence[str] = (),
     ) -> list[Day]:
         """Replace the days that the rows lie in, by the date expression `day`, and return those days.
 
@@ -169,7 +183,7 @@ class Table:
         if self.version().holds(batch):
             return []
         rows = fold_types(rows)
-        data, _ = self.write_rows(rows.to(evolve(start.schema, rows.schema)), day)
+        data, _ = self.write_rows(rows.to(evolve(start.schema, rows.schema)), day, ranged_by)
         days = [day_of(folder) for folder in data]
 
         def with_days(latest: Version) -> Version:
@@ -214,13 +228,23 @@ class Table:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*map(self.path_of, folders))
 
-    def write_rows(self, rows: DataFrame, day: str | None = None) -> tuple[list[str], int]:
-        """Write rows into new folders, unseen until committed, and count them in the same pass."""
-        folder = self.new_folder("data")
-        if day:
+    def write_rows(
+        self, rows: DataFrame, day: str | None = None, ranged_by: Sequence[str] = ()
+    ) -> tuple[list[str], int]:
+        """Write rows into new folders, unseen until committed, and count them in the same pass.
+
+        Rows that are already dealt into even ranges of few days each need no further shuffle. `ranged_by` says so,
+        and names the columns by which their files are sorted.
+        """
+        folder, codec = self.new_folder("data"), None
+        if day and ranged_by:
+            rows = rows.withColumn(_DAY_COLUMN, F.expr(day)).sortWithinPartitions(_DAY_COLUMN, *map(quoted, ranged_by))
+            # Merges write the same days again and again, and Snappy cannot shorten hexadecimal ids.
+            codec = "zstd"
+        elif day:
             # Rebalancing gives a quiet day one file and splits a busy day among many tasks.
             rows = rows.withColumn(_DAY_COLUMN, F.expr(day)).hint("rebalance", _DAY_COLUMN)
-        (count,) = write_counted(rows, self.path_of(folder), ["true"], partition_by=_DAY_COLUMN if day else None)
+        (count,) = write_counted(rows, self.path_of(folder), ["true"], _DAY_COLUMN if day else None, codec)
         if day:
             names = self._files.names(self.path_of(folder))
             return [f"{folder}/{name}" for name in names if name.startswith(_DAY_COLUMN)], count

@@ -95,3 +95,18 @@ def test_short_splits_change_neither_the_rows_nor_the_session(spark, lake):
     assert rows.sparkSession is spark and spark.conf.getAll == settings
     assert rows.select(F.spark_partition_id()).distinct().count() == FILES
     assert_same_rows(rows, read_dataset(spark, lake, RAW_TABLE))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, placement.BROADCAST_BYTES])
+def test_unseen_rows_are_shuffled_once(spark, warehouse, written_plans, monkeypatch, broadcast_bytes):
+    def append(*values: float | None) -> int:
+        rows = raw_rows(spark, {"event_time": None, "latitude": None}, *({"temperature_2m": one} for one in values))
+        return merge.append_unseen(table, rows, "date(left(event_time, 10))", shared=["latitude", "fetched_at"])
+
+    monkeypatch.setattr(placement, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(placement, "ROWS_PER_TASK", 3)
+    table = warehouse.table(RAW_TABLE)
+    assert append(1.0, 1.0, None, float("nan")) == 4
+    assert append(2.0, 2.0, 1.0, None, float("nan")) == 1
+    assert table.read().count() == 5
+    assert [plan.count("Exchange") for plan in written_plans if " _day#" in plan] == [1, 1]
