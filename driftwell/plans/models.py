@@ -5,7 +5,10 @@ from pyspark.sql import DataFrame
 from driftwell.functions.syntax import struct_of
 from driftwell.operators.checks import Check, run_checks
 from driftwell.operators.frames import join_null_safe, named
+from driftwell.operators.latest import keep_latest
 from driftwell.plans.weather import (
+    EVENT_ID,
+    HOUR_KEY,
     REVISION_RANK,
     SLOT,
     all_present,
@@ -71,7 +74,12 @@ def merge_hours(warehouse: Warehouse, hours: DataFrame, batch: BatchId | None =
 
     A row replaces the stored one only if it outranks it, so order, lateness and repeats make no difference.
     """
-    return merge_days(warehouse.table(HOURLY_TABLE), hours, SLOT, latest_hours, "event_date", batch)
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return keep_latest(rows, HOUR_KEY, REVISION_RANK)
+
+    table = warehouse.table(HOURLY_TABLE)
+    return merge_days(table, hours, HOUR_KEY, newest, "event_date", batch, derived={"event_id": EVENT_ID})
 
 
 def refresh_daily(warehouse: Warehouse, hours: DataFrame, batch: BatchId | None = None) -> list[Day]:

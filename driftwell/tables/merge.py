@@ -1,6 +1,6 @@
 """Incremental updates of tables stored by day. Only the days that new rows touch are read."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,9 @@ from driftwell.session import materialize, scratch_scope
 from driftwell.tables.table import Table
 from driftwell.tables.versions import BatchId, Day
 
+# About this many rows of a larger batch are tried first, which shows most of the days that it changes.
+PROBE_ROWS = 25_000
+
 
 def merge_days(
     table: Table,
@@ -20,27 +23,43 @@ def merge_days(
     combine: Callable[[DataFrame], DataFrame],
     day: str,
     batch: BatchId | None = None,
+    derived: Mapping[str, str] | None = None,
 ) -> list[Day]:
     """Merge rows into a keyed table, rewriting only the days in which a row changes.
 
     `incoming` has the table's columns and one row per key. `combine` reduces stored and incoming rows together
-    to one row per key. `day` is a SQL expression that gives a key's date.
+    to one row per key. `day` is a SQL expression that gives a key's date, and `keys` should begin with a time.
+    `derived` has the SQL for columns that follow from the others. They are left out until the rows are written.
 
     Returns the days for which derived tables must be refreshed. For a stream's batch, replayed or not, these are the
     days that it changed. Any other run may be finishing one that was stopped, so it returns all the days it touched.
     """
     version = table.version(before=batch)
-    if not version.data and not table.version().holds(batch):
-        return table.replace_days(incoming, day, batch, read_at=version)
+    computed = {name: F.expr(expression) for name, expression in (derived or {}).items()}
+    bare = incoming.drop(*computed)
+
+    def stored(days: list[Day]) -> DataFrame:
+        return table.read_folders(version.folders_of(days), bare.schema)
+
+    def changed_by(rows: DataFrame, days: list[Day]) -> list[Day]:
+        met = _narrowed(stored(days), rows, keys)
+        return _days_of(combine(met.unionByName(rows)).select(*met.columns).subtract(met), day)
+
+    def store(ranged: DataFrame) -> list[Day]:
+        whole = ranged.withColumns(computed).select(*map(quoted, incoming.columns))
+        return table.replace_days(whole, day, batch, read_at=version, ranged_by=keys)
+
     with scratch_scope():
-        arrived = materialize(incoming)
-        touched = _days_of(arrived, day)
-        met = _narrowed(table.read_folders(version.folders_of(touched), arrived.schema), arrived, keys)
-        changed = _days_of(combine(met.unionByName(arrived)).select(*met.columns).subtract(met), day)
+        arrived = materialize(bare)
+        if not version.data and not table.version().holds(batch):
+            return store(in_ranges(arrived, keys))
+        touched, changed = _days_of(arrived, day), []
+        if (step := arrived.count() // PROBE_ROWS) > 1:
+            changed += changed_by(arrived.where(f"pmod(xxhash64({column_list(keys)}), {step}) = 0"), touched)
+        if undecided := [name for name in touched if name not in changed]:
+            changed += changed_by(_on_days(arrived, day, undecided), undecided)
         if changed:
-            is_changed = F.array_contains(F.lit([name or "" for name in changed]), F.expr(f"nvl(string({day}), '')"))
-            stored = table.read_folders(version.folders_of(changed), arrived.schema)
-            table.replace_days(combine(stored.unionByName(arrived.where(is_changed))), day, batch, read_at=version)
+            store(combine(in_ranges(stored(changed).unionByName(_on_days(arrived, day, changed)), keys)))
     return changed if batch else touched
 
 
@@ -79,5 +98,9 @@ def _narrowed(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> Da
     return materialize(met.drop("_key_hash"))
 
 
+def _on_days(rows: DataFrame, day: str, days: list[Day]) -> DataFrame:
+    return rows.where(F.array_contains(F.lit([name or "" for name in days]), F.expr(f"nvl(string({day}), '')")))
+
+
 def _days_of(rows: DataFrame, day: str) -> list[Day]:
     return [row[0] for row in rows.select(*named(day=day)).distinct().selectExpr("string(day)").collect()]

@@ -110,3 +110,27 @@ def test_unseen_rows_are_shuffled_once(spark, warehouse, written_plans, monkeypa
     assert append(2.0, 2.0, 1.0, None, float("nan")) == 1
     assert table.read().count() == 5
     assert [plan.count("Exchange") for plan in written_plans if " _day#" in plan] == [1, 1]
+
+
+def test_a_merge_shuffles_the_days_it_rewrites_once_and_without_ids(spark, warehouse, lake, written_plans, monkeypatch):
+    monkeypatch.setattr(placement, "ROWS_PER_TASK", 100)
+    raw = read_dataset(spark, lake, RAW_TABLE)
+    for loads in ("snapshot_id < 30", "snapshot_id >= 30"):
+        merge_hours(warehouse, staged_hours(raw.where(loads)))
+        assert written_plans[-1].count("Exchange") == 1
+        assert "event_id" not in written_plans[-1].partition("Exchange")[2]
+    assert_same_rows(warehouse.table(HOURLY_TABLE).read(), staged_hours(raw))
+
+
+def test_a_day_that_the_first_rows_tried_leave_alone_is_compared_in_full(spark, warehouse, monkeypatch):
+    def hours(temperature) -> DataFrame:
+        slots = ((day, hour) for day in (1, 2, 3) for hour in range(24))
+        rows = ({"event_time": f"2024-03-0{d}T{h:02}:00", "temperature_2m": temperature(d, h)} for d, h in slots)
+        return staged_hours(raw_rows(spark, *rows))
+
+    monkeypatch.setattr(merge, "PROBE_ROWS", 12)
+    merge_hours(warehouse, hours(lambda day, hour: 0.0), BatchId("stream", 0))
+    revised = hours(lambda day, hour: float(day == 1 or (day, hour) == (2, 7)))
+    for _ in range(2):
+        assert sorted(merge_hours(warehouse, revised, BatchId("stream", 1))) == ["2024-03-01", "2024-03-02"]
+    assert_same_rows(warehouse.table(HOURLY_TABLE).read(), revised)
