@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from driftwell.files import Files, literal_path
+from driftwell.operators.placement import read_in_splits
 from driftwell.session import scratch_scope
 from driftwell.tables.versions import BatchId
 
@@ -31,13 +32,23 @@ class Landing:
 
 
 def start_stream(
-    spark: SparkSession, landing: Landing, schema: str, job: BatchJob, file_format: str = "parquet"
+    spark: SparkSession,
+    landing: Landing,
+    schema: str,
+    job: BatchJob,
+    file_format: str = "parquet",
+    split_bytes: int | None = None,
 ) -> StreamingQuery:
-    """Run a job on each batch of files that land."""
-    reader = spark.readStream.format(file_format).schema(schema).option("recursiveFileLookup", True)
-    if landing.max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", landing.max_files_per_batch)
-    return run_on_batches(reader.load(landing.folder), job, landing.checkpoint, landing.interval)
+    """Run a job on each batch of files that land. With `split_bytes`, no task reads more of them than that."""
+
+    def read(session: SparkSession) -> DataFrame:
+        reader = session.readStream.format(file_format).schema(schema).option("recursiveFileLookup", True)
+        if landing.max_files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", landing.max_files_per_batch)
+        return reader.load(landing.folder)
+
+    stream = read_in_splits(spark, split_bytes, read) if split_bytes else read(spark)
+    return run_on_batches(stream, job, landing.checkpoint, landing.interval)
 
 
 def run_on_batches(stream: DataFrame, job: BatchJob, checkpoint: str, interval: str | None) -> StreamingQuery:

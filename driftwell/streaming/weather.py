@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from driftwell.files import MEGABYTE
 from driftwell.functions.times import parse_time
 from driftwell.plans.alerts import update_alerts
 from driftwell.plans.models import merge_hours, refresh_daily
 from driftwell.plans.weather import LOCATION, RAW_TABLE, staged_hours
-from driftwell.streaming.runner import Landing, start_stream
+from driftwell.streaming.runner import BatchJob, Landing, start_stream
 from driftwell.tables.merge import append_unseen
 from driftwell.tables.versions import BatchId
 from driftwell.tables.warehouse import Warehouse
@@ -15,6 +16,8 @@ from driftwell.tables.warehouse import Warehouse
 RAW_SCHEMA = """event_time string, temperature_2m double, relative_humidity_2m long, wind_speed_10m double,
     precipitation double, weather_code long, surface_pressure double, latitude double, longitude double,
     timezone string, fetched_at string"""
+# A raw row takes five to eight bytes of Parquet, so this is about two million rows for a task to sort.
+SPLIT_BYTES = 12 * MEGABYTE
 
 
 def follow_latest_hours(warehouse: Warehouse, landing: Landing) -> StreamingQuery:
@@ -23,7 +26,7 @@ def follow_latest_hours(warehouse: Warehouse, landing: Landing) -> StreamingQuer
     def merge(raw: DataFrame, batch: BatchId) -> None:
         merge_hours(warehouse, staged_hours(raw), batch)
 
-    return start_stream(warehouse.spark, landing, RAW_SCHEMA, merge)
+    return _follow(warehouse, landing, merge)
 
 
 def follow_daily_figures(warehouse: Warehouse, landing: Landing) -> StreamingQuery:
@@ -42,7 +45,7 @@ def follow_without_repeats(warehouse: Warehouse, landing: Landing) -> StreamingQ
         day = f"date({parse_time('event_time')})"
         append_unseen(warehouse.table(RAW_TABLE), raw, day, batch, shared=(*LOCATION, "fetched_at"))
 
-    return start_stream(warehouse.spark, landing, RAW_SCHEMA, append)
+    return _follow(warehouse, landing, append)
 
 
 def follow_alerts(warehouse: Warehouse, landing: Landing) -> StreamingQuery:
@@ -52,3 +55,7 @@ def follow_alerts(warehouse: Warehouse, landing: Landing) -> StreamingQuery:
         update_alerts(warehouse, raw, batch)
 
     return start_stream(warehouse.spark, landing, RAW_SCHEMA, update)
+
+
+def _follow(warehouse: Warehouse, landing: Landing, job: BatchJob) -> StreamingQuery:
+    return start_stream(warehouse.spark, landing, RAW_SCHEMA, job, split_bytes=SPLIT_BYTES)

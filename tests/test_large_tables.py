@@ -134,3 +134,22 @@ def test_a_day_that_the_first_rows_tried_leave_alone_is_compared_in_full(spark,
     for _ in range(2):
         assert sorted(merge_hours(warehouse, revised, BatchId("stream", 1))) == ["2024-03-01", "2024-03-02"]
     assert_same_rows(warehouse.table(HOURLY_TABLE).read(), revised)
+
+
+@pytest.mark.parametrize(
+    ("follow", "job"),
+    [
+        (streams.follow_latest_hours, "staged_hours"),
+    ],
+)
+def test_a_large_batch_is_read_in_short_splits(spark, warehouse, lake, tmp_path, monkeypatch, follow, job):
+    def counting(*arguments):
+        (raw,) = (argument for argument in arguments if isinstance(argument, DataFrame))
+        tasks.append(raw.select(F.spark_partition_id()).distinct().count())
+        return work(*arguments)
+
+    tasks, work = [], getattr(streams, job)
+    monkeypatch.setattr(streams, "SPLIT_BYTES", 2000)
+    monkeypatch.setattr(streams, job, counting)
+    follow(warehouse, Landing(dataset_path(lake, RAW_TABLE), str(tmp_path / "checkpoint"), None)).awaitTermination()
+    assert tasks == [FILES]
