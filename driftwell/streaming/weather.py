@@ -35,7 +35,7 @@ def follow_daily_figures(warehouse: Warehouse, landing: Landing) -> StreamingQue
     def refresh(raw: DataFrame, batch: BatchId) -> None:
         refresh_daily(warehouse, staged_hours(raw), batch)
 
-    return start_stream(warehouse.spark, landing, RAW_SCHEMA, refresh)
+    return _follow(warehouse, landing, refresh)
 
 
 def follow_without_repeats(warehouse: Warehouse, landing: Landing) -> StreamingQuery:

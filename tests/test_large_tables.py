@@ -140,6 +140,7 @@ def test_a_day_that_the_first_rows_tried_leave_alone_is_compared_in_full(spark,
     ("follow", "job"),
     [
         (streams.follow_latest_hours, "staged_hours"),
+        (streams.follow_daily_figures, "staged_hours"),
     ],
 )
 def test_a_large_batch_is_read_in_short_splits(spark, warehouse, lake, tmp_path, monkeypatch, follow, job):
@@ -153,3 +154,10 @@ def test_a_large_batch_is_read_in_short_splits(spark, warehouse, lake, tmp_path,
     monkeypatch.setattr(streams, job, counting)
     follow(warehouse, Landing(dataset_path(lake, RAW_TABLE), str(tmp_path / "checkpoint"), None)).awaitTermination()
     assert tasks == [FILES]
+
+
+def test_the_hours_of_a_day_and_location_are_stored_side_by_side(spark, warehouse, lake):
+    refresh_daily(warehouse, staged_hours(read_dataset(spark, lake, RAW_TABLE)))
+    stored = warehouse.table(HOURLY_TABLE).read().select("latitude", "event_ts").collect()
+    assert stored == sorted(stored)
+    assert column(warehouse.table(LIVE_DAILY_TABLE).read(), "event_date") == [date(2024, 3, 1)] * 8
