@@ -50,6 +50,13 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
             spark.conf.set(key, before)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession, folders: int) -> Iterator[None]:
+    """Let each task of a partitioned write keep a file open in a few folders, instead of sorting all its rows."""
+    with session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(folders + 1)):
+        yield
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -54,7 +54,7 @@ def follow_alerts(warehouse: Warehouse, landing: Landing) -> StreamingQuery:
     def update(raw: DataFrame, batch: BatchId) -> None:
         update_alerts(warehouse, raw, batch)
 
-    return start_stream(warehouse.spark, landing, RAW_SCHEMA, update)
+    return _follow(warehouse, landing, update)
 
 
 def _follow(warehouse: Warehouse, landing: Landing, job: BatchJob) -> StreamingQuery:

@@ -141,6 +141,7 @@ def test_a_day_that_the_first_rows_tried_leave_alone_is_compared_in_full(spark,
     [
         (streams.follow_latest_hours, "staged_hours"),
         (streams.follow_daily_figures, "staged_hours"),
+        (streams.follow_alerts, "update_alerts"),
     ],
 )
 def test_a_large_batch_is_read_in_short_splits(spark, warehouse, lake, tmp_path, monkeypatch, follow, job):
