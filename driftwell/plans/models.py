@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 
 from driftwell.functions.syntax import struct_of
 from driftwell.operators.checks import Check, run_checks
-from driftwell.operators.frames import join_null_safe, named
-from driftwell.operators.latest import keep_latest
+from driftwell.operators.frames import named
+from driftwell.operators.latest import group_by_key, keep_latest
+from driftwell.operators.placement import in_ranges
 from driftwell.plans.weather import (
     EVENT_ID,
     HOUR_KEY,
@@ -111,11 +112,16 @@ def backfill(warehouse: Warehouse, imports: DataFrame) -> None:
 
 
 def with_merge_action(after: DataFrame, before: DataFrame) -> DataFrame:
-    """Label each hourly row as inserted, updated or unchanged against an earlier state of the table."""
-    revision = struct_of(REVISION_RANK)
-    action = f"CASE WHEN earlier IS NULL THEN 'inserted' WHEN earlier = {revision} THEN 'unchanged' ELSE 'updated' END"
-    compared = join_null_safe(after, before.select(*SLOT, *named(earlier=revision)), SLOT, "left")
-    return compared.select(*after.columns, *named(merge_action=action))
+    """Label each row of the stored hourly table as inserted, updated or unchanged against an earlier state of it."""
+    now, then = (rows.select(*HOUR_KEY, *REVISION_RANK) for rows in (after, before))
+    both = now.selectExpr("*", "false AS is_earlier").union(then.selectExpr("*", "true AS is_earlier"))
+    revision = f"max({struct_of(REVISION_RANK)})"
+    states = named(earlier=f"{revision} FILTER (WHERE is_earlier)", later=f"{revision} FILTER (WHERE NOT is_earlier)")
+    compared = group_by_key(in_ranges(both, HOUR_KEY), HOUR_KEY).agg(*states).where("later IS NOT NULL")
+    action = "CASE WHEN earlier IS NULL THEN 'inserted' WHEN earlier = later THEN 'unchanged' ELSE 'updated' END"
+    # The id would double the shuffle, so it is derived again.
+    labelled = compared.select(*HOUR_KEY, "later.*", *named(event_id=EVENT_ID, merge_action=action))
+    return labelled.select(*after.columns, "merge_action")
 
 
 def _publish_daily(warehouse: Warehouse, hours: DataFrame) -> DataFrame:

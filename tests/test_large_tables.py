@@ -162,3 +162,12 @@ def test_the_hours_of_a_day_and_location_are_stored_side_by_side(spark, warehous
     stored = warehouse.table(HOURLY_TABLE).read().select("latitude", "event_ts").collect()
     assert stored == sorted(stored)
     assert column(warehouse.table(LIVE_DAILY_TABLE).read(), "event_date") == [date(2024, 3, 1)] * 8
+
+
+def test_the_rows_of_a_backfill_are_labelled_in_one_shuffle_without_ids(spark, warehouse):
+    merge_hours(warehouse, staged_hours(raw_rows(spark, {}, {"latitude": None}, {"event_time": "soon"})))
+    before = warehouse.table(HOURLY_TABLE).read()
+    backfill(warehouse, raw_rows(spark, {"fetched_at": "2024-03-02"}, {"latitude": 1.0}))
+    labelled = with_merge_action(warehouse.table(HOURLY_TABLE).read(), before)
+    assert not re.search("Exchange|event_id", physical_plan(labelled).partition("Exchange")[2])
+    assert column(labelled, "merge_action") == ["inserted", "unchanged", "unchanged", "updated"]
