@@ -8,6 +8,7 @@ from driftwell.operators.frames import named, with_computed, write_counted
 from driftwell.operators.placement import spread
 from driftwell.operators.schemas import fold_types
 from driftwell.plans.weather import EVENT_ID, LOCATION, PLAUSIBLE_RANGES, RAW_SLOT, SLOT, all_present, typed_rows
+from driftwell.session import unsorted_writes
 from driftwell.tables.warehouse import Warehouse
 
 QUARANTINE_TABLE = "audit:weather_quarantine"
@@ -30,7 +31,8 @@ def quarantine(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     raw = fold_types(raw)
     judged, folder = with_failure_reason(raw), warehouse.shared_folder()
     sides = ["reason IS NULL", "reason IS NOT NULL"]
-    passed, failed = write_counted(judged.selectExpr("*", "reason IS NULL AS passed"), folder, sides, "passed")
+    with unsorted_writes(raw.sparkSession, len(sides)):
+        passed, failed = write_counted(judged.selectExpr("*", "reason IS NULL AS passed"), folder, sides, "passed")
     quarantined = warehouse.table(QUARANTINE_TABLE)
     quarantined.replace_with([f"{folder}/passed=false"] if failed else [], judged.schema)
     warehouse.table(CLEAN_TABLE).replace_with([f"{folder}/passed=true"] if passed else [], raw.schema)

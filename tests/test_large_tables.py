@@ -171,3 +171,16 @@ def test_the_rows_of_a_backfill_are_labelled_in_one_shuffle_without_ids(spark, w
     labelled = with_merge_action(warehouse.table(HOURLY_TABLE).read(), before)
     assert not re.search("Exchange|event_id", physical_plan(labelled).partition("Exchange")[2])
     assert column(labelled, "merge_action") == ["inserted", "unchanged", "unchanged", "updated"]
+
+
+def test_quarantine_keeps_both_folders_open_instead_of_sorting(spark, warehouse, monkeypatch):
+    def recording(*arguments):
+        writers.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return write(*arguments)
+
+    writers, write, settings = [], quality.write_counted, spark.conf.getAll
+    monkeypatch.setattr(quality, "write_counted", recording)
+    quarantined = quality.quarantine(warehouse, raw_rows(spark, {}, {"event_time": "soon"}, {}).coalesce(1))
+    assert column(quarantined, "reason") == ["bad_time"]
+    assert warehouse.table(quality.CLEAN_TABLE).read().count() == 2
+    assert writers == [3] and spark.conf.getAll == settings
