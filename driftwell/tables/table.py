@@ -21,6 +21,7 @@ from driftwell.files import Files
 from driftwell.functions.syntax import quoted
 from driftwell.functions.times import clock_millis
 from driftwell.operators.frames import empty_frame, named, write_counted
+from driftwell.operators.placement import read_parquet
 from driftwell.operators.schemas import Drift, column_types, evolve, fold_types, measure_drift, schema_of
 from driftwell.session import concurrently
 from driftwell.tables.versions import LOAD_COLUMN, LOAD_TIME_COLUMN, BatchId, Day, Version, Versions, day_of
@@ -226,7 +227,7 @@ class Table:
     def read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*map(self.path_of, folders))
+        return read_parquet(self.spark, [self.path_of(folder) for folder in folders], schema)
 
     def write_rows(
         self, rows: DataFrame, day: str | None = None, ranged_by: Sequence[str] = ()

@@ -63,6 +63,25 @@ def written_plans(monkeypatch) -> list[str]:
     return plans
 
 
+@pytest.fixture
+def widest_stage(spark, lake, monkeypatch):
+    """The most tasks in a stage of a query, if Spark would read all files in two and one file fills a task."""
+    monkeypatch.setattr(placement, "ROWS_PER_SPLIT", ROWS_PER_FILE)
+    monkeypatch.setattr(placement, "_SMALLEST_SPLIT_BYTES", 1)
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    def run(query) -> int:
+        context.setLocalProperty("spark.jobGroup.id", query.__name__)
+        with session_setting(spark, "spark.sql.files.minPartitionNum", "2"):
+            assert query(spark, lake).collect()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.__name__))
+        stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+        return max(stage.numTasks for stage in stages if stage)
+
+    yield run
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def assert_joined_in_lanes(plan: str) -> None:
     """Revisions are reduced right after a join that neither sorts nor scatters them."""
     assert re.search(r"partial_max(?:(?!Exchange).)*ShuffledHashJoin \[_lane", plan, re.DOTALL)
@@ -184,3 +203,13 @@ def test_quarantine_keeps_both_folders_open_instead_of_sorting(spark, warehouse,
     assert column(quarantined, "reason") == ["bad_time"]
     assert warehouse.table(quality.CLEAN_TABLE).read().count() == 2
     assert writers == [3] and spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        models.retract_bad_loads,
+    ],
+)
+def test_no_task_sorts_more_raw_rows_than_its_share(widest_stage, query):
+    assert widest_stage(query) >= FILES
