@@ -98,7 +98,7 @@ def changes_between(raw: DataFrame, log: DataFrame, old: datetime, new: datetime
 
 def restatements(raw: DataFrame, log: DataFrame) -> DataFrame:
     """The daily figures that differ between the midnight that ended their day and now."""
-    rows = with_commit_time(typed_rows(raw, ["snapshot_id"]).where(all_present(SLOT)), log)
+    rows = typed_rows(join_log(raw, log), ["timestamp_ms"]).where(all_present(SLOT))
     in_time = f"timestamp_ms < (unix_date(cast(event_ts AS date)) + 1L) * {times.DAY // 1000}"
     states = latest_then_and_now(rows, SLOT, REVISION_RANK, in_time)
     days = states.groupBy(*named(event_date="cast(event_ts AS date)"), *LOCATION).agg(

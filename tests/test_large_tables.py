@@ -192,6 +192,18 @@ def test_the_rows_of_a_backfill_are_labelled_in_one_shuffle_without_ids(spark, w
     assert column(labelled, "merge_action") == ["inserted", "unchanged", "unchanged", "updated"]
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        history.daily_restatements,
+    ],
+)
+def test_a_long_log_does_not_scatter_revisions(spark, lake, monkeypatch, query):
+    monkeypatch.setattr(placement, "ROWS_PER_TASK", 400)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert_joined_in_lanes(physical_plan(query(spark, lake)))
+
+
 def test_quarantine_keeps_both_folders_open_instead_of_sorting(spark, warehouse, monkeypatch):
     def recording(*arguments):
         writers.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
