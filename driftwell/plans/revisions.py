@@ -82,8 +82,7 @@ def changes_between(raw: DataFrame, log: DataFrame, old: datetime, new: datetime
     """The slots that appeared, or whose metrics changed, between two past states of the raw table."""
     if times.utc_clock(old) > times.utc_clock(new):
         raise ValueError("The old state must not be later than the new one")
-    typed = typed_rows(raw, ["snapshot_id"]).where(all_present(SLOT))
-    rows = with_commit_time(typed, loads_until_time(log, new))
+    rows = typed_rows(join_log(raw, loads_until_time(log, new)), ["timestamp_ms"]).where(all_present(SLOT))
     states = latest_then_and_now(rows, SLOT, REVISION_RANK, f"timestamp_ms <= {times.clock_millis(old)}")
     changed = " + ".join(f"int(old.{metric} IS DISTINCT FROM new.{metric})" for metric in METRICS)
     return states.where(f"old IS NULL OR {changed} > 0").selectExpr(

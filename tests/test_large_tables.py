@@ -196,6 +196,7 @@ def test_the_rows_of_a_backfill_are_labelled_in_one_shuffle_without_ids(spark, w
     "query",
     [
         history.daily_restatements,
+        history.hourly_changes_between,
     ],
 )
 def test_a_long_log_does_not_scatter_revisions(spark, lake, monkeypatch, query):
