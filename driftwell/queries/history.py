@@ -42,7 +42,7 @@ def read_as_of_snapshot(
     if snapshot_id is None:
         snapshot_id = history.snapshot_at_position(log, (log.count() + 1) // 2)
     loads = log if snapshot_id is None else history.loads_until_snapshot(log, snapshot_id)
-    hours = staged_hours(history.rows_of_loads(rows, loads))
+    hours = staged_hours(revisions.join_log(rows, loads))
     return hours.withColumn("as_of_snapshot_id", F.lit(snapshot_id).cast("long"))
 
 

@@ -197,6 +197,7 @@ def test_the_rows_of_a_backfill_are_labelled_in_one_shuffle_without_ids(spark, w
     [
         history.daily_restatements,
         history.hourly_changes_between,
+        history.read_as_of_snapshot,
     ],
 )
 def test_a_long_log_does_not_scatter_revisions(spark, lake, monkeypatch, query):
