@@ -226,6 +226,7 @@ def test_quarantine_keeps_both_folders_open_instead_of_sorting(spark, warehouse,
         reports.approx_metric_quantiles,
         models.build_and_check,
         models.check_value_ranges,
+        reports.cluster_location_climates,
     ],
 )
 def test_no_task_sorts_more_raw_rows_than_its_share(widest_stage, query):
