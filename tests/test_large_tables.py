@@ -230,6 +230,7 @@ def test_quarantine_keeps_both_folders_open_instead_of_sorting(spark, warehouse,
         reports.daily_extremes,
         reports.dashboard_kpis,
         reports.fill_missing_hours,
+        reports.grid_cell_daily,
     ],
 )
 def test_no_task_sorts_more_raw_rows_than_its_share(widest_stage, query):
