@@ -16,6 +16,10 @@ from driftwell.llm.words import BLANKS, WordMemo, word_chunks
 
 _CHUNK_BYTES = 1 << 20
 _TEXTS_PER_CALL = 2_000
+_WORDS_PER_LINE = 64
+_ID_BYTES = np.uint32().nbytes
+# A rare word of one token, which shows where the ids of one word end and those of the next begin.
+_DIVIDER = b" ^ "
 _PROBE_WORDS = ["It's", "12", "naïve,", "\u0301ΟΔΟΣ", "(x)", "'s"]
 
 
@@ -30,7 +34,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._by_word = WordMemo(self._packed_ids) if self._drops_blanks() else None
+        [self._divider_id] = self._packed_ids([_DIVIDER])
+        self._by_word = WordMemo(self._packed_word_ids) if self._drops_blanks() else None
 
     @property
     def largest_id(self) -> int:
@@ -45,7 +50,7 @@ class Encoder:
             else:
                 pieces, bounds = pa.array(self._packed_ids(words.texts), pa.large_binary()), slice(None)
             _, offsets, data = pieces.buffers()
-            offsets = np.frombuffer(offsets, np.int64, len(pieces) + 1)[bounds] // np.uint32().nbytes
+            offsets = np.frombuffer(offsets, np.int64, len(pieces) + 1)[bounds] // _ID_BYTES
             yield np.frombuffer(data, np.uint32, offsets[-1]), offsets
 
     def _packed_ids(self, texts: list[bytes]) -> list[bytes]:
@@ -53,6 +58,20 @@ class Encoder:
         encoded = (self._tokenizer.encode_batch_fast(list(batch), add_special_tokens=False) for batch in batches)
         return [array("I", encoding.ids).tobytes() for encoding in itertools.chain.from_iterable(encoded)]
 
+    def _packed_word_ids(self, words: list[bytes]) -> list[bytes]:
+        """Encode words a line at a time, since setting up a text costs the tokenizer as much as encoding a word.
+
+        A line whose ids do not come apart cleanly at the dividers is encoded again word by word.
+        """
+        if len(self._divider_id) != _ID_BYTES:
+            return self._packed_ids(words)
+        packed = []
+        for line in itertools.batched(words, _WORDS_PER_LINE):
+            pieces = self._packed_ids([_DIVIDER.join(line)])[0].split(self._divider_id)
+            is_clean = len(pieces) == len(line) and not any(size % _ID_BYTES for size in set(map(len, pieces)))
+            packed += pieces if is_clean else self._packed_ids(list(line))
+        return packed
+
     def _drops_blanks(self) -> bool:
         words = [word.encode() for word in _PROBE_WORDS]
         spaced = [blank.join([b"", *words, b""]) for blank in [BLANKS, *map(bytes, zip(BLANKS))]]

@@ -1,12 +1,13 @@
 import os
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from driftwell.llm import token_store, words
 from driftwell.llm.elias_fano import EliasFano, encode
@@ -52,6 +53,28 @@ def test_encoding_equals_the_library_on_whole_texts(encoders, texts):
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_new_words_reach_the_tokenizer_many_to_a_text():
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    encoder, text = Encoder(tokenizer.to_str()), " ".join(f"Word{n}," for n in range(3_000))
+    with mock.patch.object(encoder, "_tokenizer", wraps=tokenizer) as watched:
+        [(ids, _)] = encoder.encode(pa.array([text]))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert 0 < sum(len(call.args[0]) for call in watched.encode_batch_fast.call_args_list) < 100
+
+
+@pytest.mark.parametrize(
+    "vocabulary",
+    [{"?": 0, "a": 1, "b": 2, "^": 3}, {"?": 3, "a": 1, "b": 2}, {"?": 3, "a": 1, "b": 2, "^": 0}],
+    ids=["divider_known", "divider_unknown", "divider_across_two_ids"],
+)
+@pytest.mark.parametrize("texts", [["a", "b"], ["b", "a"], ["a ^", "b^ c", "^a b"]])
+def test_words_that_look_like_a_divider_keep_their_ids(vocabulary, texts):
+    tokenizer = Tokenizer(models.WordLevel(vocabulary, unk_token="?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+    [(ids, bounds)] = Encoder(tokenizer.to_str()).encode(pa.array(texts))
+    assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == [tokenizer.encode(text).ids for text in texts]
+
+
 @pytest.mark.parametrize("end_id", [2, 70_000], ids=["two_bytes", "four_bytes"])
 def test_round_trip_of_odd_rows_over_several_parts(spark, monkeypatch, tmp_path, end_id):
     monkeypatch.setattr(token_store, "_DOCUMENTS_PER_SELECT", 70)
