@@ -3,6 +3,7 @@
 import math
 import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from driftwell.files import MEGABYTE, Files
-from driftwell.functions.syntax import quoted
+from driftwell.functions.syntax import column_list, quoted
+from driftwell.session import widen_shuffles
 
 BROADCAST_BYTES = 8 * MEGABYTE
 # Below this range a shuffle costs more than it saves, and above it a scan has tasks enough.
@@ -26,6 +28,8 @@ _RUNS_PER_TASK = 2
 _LEAST_ROWS_PER_TASK = 25_000
 _FILES_PER_SPLIT = 32
 _SAMPLED_FILES = 8
+# A split ends only where a row group does, so it may hold this many times its share before it is divided.
+_SPLIT_TOLERANCE = 1.5
 
 
 def is_small(stored: DataFrame) -> bool:
@@ -121,6 +125,27 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartitionById(tasks, F.expr(f"int(_metadata.row_index div {run})"))
 
 
+def spread_for_sorting(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like `spread`, and also hold the tasks that sort a large scan by `keys` to about ROWS_PER_SPLIT rows each.
+
+    Short splits alone do not: no split cuts a row group, which can hold twenty million rows, and a shuffle has a fixed
+    number of partitions. So the rows of each task are counted, and the session's shuffles are widened to match their
+    total. Long row groups are read by several tasks that each keep a share of the keys. Decoding costs little next to
+    sorting, and this way no row is shuffled before its key is reduced.
+    """
+    shared_out = spread(scan)
+    if scan.isStreaming or not is_plain_scan(scan) or is_small(scan):
+        return shared_out
+    per_task = scan.groupBy(F.spark_partition_id()).count()
+    rows, longest = per_task.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+    widen_shuffles(scan.sparkSession, math.ceil(rows / ROWS_PER_SPLIT))
+    if shared_out is not scan or longest <= _SPLIT_TOLERANCE * ROWS_PER_SPLIT:
+        return shared_out
+    shares = math.ceil(longest / ROWS_PER_SPLIT)
+    share = f"pmod(xxhash64({column_list(keys)}), {shares})"
+    return reduce(DataFrame.union, (scan.where(f"{share} = {number}") for number in range(shares)))
+
+
 def is_plain_scan(frame: DataFrame) -> bool:
     """Whether a frame only selects and filters rows of files, so that each run gives a partition the same rows."""
     plan = frame._jdf.queryExecution().optimizedPlan()

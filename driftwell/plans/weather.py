@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from driftwell.functions import numbers, times
 from driftwell.operators.frames import named, with_computed
 from driftwell.operators.latest import keep_latest
-from driftwell.operators.placement import spread
+from driftwell.operators.placement import spread_for_sorting
 
 RAW_TABLE = "raw.weather_events"
 
@@ -79,7 +79,7 @@ def typed_rows(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """
     stored = {field.name: field.dataType for field in raw.schema}
     timed = with_computed(
-        spread(raw.where("event_time IS NOT NULL")),
+        spread_for_sorting(raw.where("event_time IS NOT NULL"), [name for name in RAW_SLOT if name in stored]),
         _event_ts=_time_from("event_time", stored["event_time"]),
         _fetched_at=_time_from("fetched_at", stored.get("fetched_at")),
     )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from driftwell.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_WIDTH_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 MAX_CONCURRENT_JOBS = 8
 
 SESSION_DEFAULTS = {
@@ -61,6 +62,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def widen_shuffles(spark: SparkSession, partitions: int) -> None:
+    """Let the session's shuffles start with at least this many partitions.
+
+    The setting stays, because a frame is planned only when its caller runs it. Adaptive execution merges small
+    partitions again, so lighter jobs keep their few tasks.
+    """
+    if partitions > int(spark.conf.get(SHUFFLE_WIDTH_SETTING, None) or shuffle_partitions(spark)):
+        spark.conf.set(SHUFFLE_WIDTH_SETTING, str(partitions))
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder under the cluster's shared checkpoint folder.
 

@@ -1,7 +1,10 @@
 """What keeps the tasks and shuffles of the weather jobs small as tables grow. All readings are made up."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -18,9 +21,9 @@ from driftwell.plans.models import (
     refresh_daily,
     with_merge_action,
 )
-from driftwell.plans.weather import RAW_TABLE, staged_hours
+from driftwell.plans.weather import RAW_TABLE, staged_hours, typed_rows
 from driftwell.queries import history, models, reports
-from driftwell.session import materialize, session_setting
+from driftwell.session import SHUFFLE_WIDTH_SETTING, materialize, session_setting, widen_shuffles
 from driftwell.sources.dataset import dataset_path, read_dataset
 from driftwell.streaming import weather as streams
 from driftwell.streaming.runner import Landing
@@ -29,6 +32,8 @@ from driftwell.tables.versions import BatchId
 from tests.support import assert_same_rows, column, frame, physical_plan, raw_rows
 
 FILES, ROWS_PER_FILE = 32, 48
+SHARES = 4
+ROWS_PER_SHARE = FILES * ROWS_PER_FILE // SHARES
 
 
 @pytest.fixture(scope="module")
@@ -235,3 +240,63 @@ def test_quarantine_keeps_both_folders_open_instead_of_sorting(spark, warehouse,
 )
 def test_no_task_sorts_more_raw_rows_than_its_share(widest_stage, query):
     assert widest_stage(query) >= FILES
+
+
+@pytest.fixture(scope="module")
+def compacted_lake(spark, lake, tmp_path_factory) -> str:
+    """The raw rows of `lake` in a single row group."""
+    folder = str(tmp_path_factory.mktemp("compacted"))
+    read_dataset(spark, lake, RAW_TABLE).coalesce(1).write.parquet(dataset_path(folder, RAW_TABLE))
+    return folder
+
+
+@contextmanager
+def taken_as_large(spark) -> Iterator[None]:
+    """Let ROWS_PER_SHARE rows fill a task, in a session whose shuffles have two partitions."""
+    sizes = mock.patch.multiple(placement, ROWS_PER_SPLIT=ROWS_PER_SHARE, BROADCAST_BYTES=0)
+    with sizes, session_setting(spark, SHUFFLE_WIDTH_SETTING, "2"):
+        yield
+
+
+def test_a_long_row_group_is_divided_without_a_shuffle(spark, compacted_lake):
+    raw = read_dataset(spark, compacted_lake, RAW_TABLE)
+    with taken_as_large(spark):
+        typed = typed_rows(raw)
+        assert typed_rows(raw.where("latitude > 90")).count() == 0
+    assert max(column(typed.groupBy(F.spark_partition_id()).count(), "count")) <= 1.5 * ROWS_PER_SHARE
+    assert "Exchange" not in physical_plan(typed)
+    assert_same_rows(typed, typed_rows(raw))
+
+
+@pytest.mark.parametrize("absent", [(), ("latitude", "longitude")])
+def test_dividing_a_row_group_keeps_odd_and_repeated_rows(spark, absent):
+    odd = [{"event_time": "soon"}, *({"latitude": value} for value in (None, float("nan"), -0.0, 0.0))]
+    raw = materialize(raw_rows(spark, *odd * ROWS_PER_SHARE).drop(*absent).coalesce(1))
+    with taken_as_large(spark):
+        typed = typed_rows(raw)
+    assert physical_plan(typed).count("FileScan") == len(odd)
+    assert_same_rows(typed, typed_rows(raw))
+
+
+def test_short_splits_are_read_once_and_their_shuffle_widens_with_the_table(spark, lake):
+    raw = placement.read_in_splits(spark, 2000, lambda session: read_dataset(session, lake, RAW_TABLE))
+    with taken_as_large(spark):
+        plan = physical_plan(staged_hours(raw))
+        widen_shuffles(spark, SHARES - 1)
+        assert spark.conf.get(SHUFFLE_WIDTH_SETTING) == str(SHARES)
+    assert plan.count("FileScan") == plan.count("Exchange") == 1
+    assert re.search(rf"Exchange hashpartitioning\(.*, {SHARES}\)", plan)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        reports.dashboard_kpis,
+    ],
+)
+def test_both_sorts_of_a_long_row_group_are_shared_out(spark, compacted_lake, written_plans, query):
+    with taken_as_large(spark):
+        result = materialize(query(spark, compacted_lake))
+    assert written_plans[0].count("FileScan") == SHARES
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", written_plans[0])[-1] == str(SHARES)
+    assert_same_rows(result, query(spark, compacted_lake))
