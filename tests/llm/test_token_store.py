@@ -9,8 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from driftwell.llm import token_store, words
+from driftwell.llm import token_store, tokens, words
 from driftwell.llm.elias_fano import EliasFano, encode
+from driftwell.llm.steps import PerWorker
 from driftwell.llm.token_store import TokenPart, read_token_store, write_token_store
 from driftwell.llm.tokens import Encoder, token_counts
 from driftwell.session import session_setting
@@ -108,6 +109,19 @@ def test_one_document_is_found_without_reading_the_others(spark, tmp_path):
         write_token_store(documents(spark, rows), str(tmp_path), tokenizer_file(), 2)
 
 
+def test_counting_tokens_encodes_no_word_on_its_own(spark, monkeypatch):
+    def refusing_lone_words(definition: str) -> Encoder:
+        encoder = Encoder(definition)
+        packed_ids = encoder._packed_ids
+        encoder._packed_ids = lambda texts: packed_ids([text if b" " in text else b"" for text in texts])
+        return encoder
+
+    tokenizer, rows = Tokenizer.from_file(tokenizer_file()), [(1, " ".join(f"word{n}" for n in range(1_000)))]
+    monkeypatch.setattr(tokens, "shared_encoder", lambda *_: PerWorker(spark, refusing_lone_words, tokenizer.to_str()))
+    expected = [(n, len(tokenizer.encode(text, add_special_tokens=False)) + 1) for n, text in rows]
+    assert_same_rows(token_counts(documents(spark, rows), tokenizer_file()), expected)
+
+
 def test_no_documents(spark, tmp_path):
     write_token_store(documents(spark, []), str(tmp_path), tokenizer_file(), 2)
     assert read_token_store(spark, str(tmp_path)).collect() == []
