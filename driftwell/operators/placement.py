@@ -30,6 +30,9 @@ _FILES_PER_SPLIT = 32
 _SAMPLED_FILES = 8
 # A split ends only where a row group does, so it may hold this many times its share before it is divided.
 _SPLIT_TOLERANCE = 1.5
+# Each share of the keys decodes the whole scan, so their number must not grow with it.
+_MOST_SHARES = 8
+_RUNS_PER_SPLIT = 16
 
 
 def is_small(stored: DataFrame) -> bool:
@@ -101,7 +104,7 @@ def in_ranges(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stored.repartitionByRange(tasks_for(stored.sparkSession, stored.count()), *map(quoted, keys))
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, least_tasks: int = 1) -> DataFrame:
     """Share out a Parquet scan that would leave most cores idle, ahead of costly per-row work.
 
     A row group is read by one task, and a few well-compressed megabytes can hold a million rows. Rows are dealt in
@@ -120,7 +123,7 @@ def spread(scan: DataFrame) -> DataFrame:
     busiest_reader = max(min(sizes[largest], _SMALLEST_SPLIT_BYTES), sizes[largest] / max(len(row_groups), 1))
     if not row_groups or busiest_reader < 2 * total / tasks:
         return scan
-    tasks = max(tasks, math.ceil(sum(row_groups) * total / sizes[largest] / ROWS_PER_SPLIT))
+    tasks = max(tasks, least_tasks, math.ceil(sum(row_groups) * total / sizes[largest] / ROWS_PER_SPLIT))
     run = math.ceil(sum(row_groups) / (tasks * _RUNS_PER_TASK))
     return scan.repartitionById(tasks, F.expr(f"int(_metadata.row_index div {run})"))
 
@@ -131,19 +134,18 @@ def spread_for_sorting(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
     Short splits alone do not: no split cuts a row group, which can hold twenty million rows, and a shuffle has a fixed
     number of partitions. So the rows of each task are counted, and the session's shuffles are widened to match their
     total. Long row groups are read by several tasks that each keep a share of the keys. Decoding costs little next to
-    sorting, and this way no row is shuffled before its key is reduced.
+    sorting, and this way no row is shuffled before its key is reduced, unless its share would still crowd a task.
     """
-    shared_out = spread(scan)
     if scan.isStreaming or not is_plain_scan(scan) or is_small(scan):
-        return shared_out
+        return spread(scan)
     per_task = scan.groupBy(F.spark_partition_id()).count()
     rows, longest = per_task.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
-    widen_shuffles(scan.sparkSession, math.ceil(rows / ROWS_PER_SPLIT))
+    tasks = math.ceil(rows / ROWS_PER_SPLIT)
+    widen_shuffles(scan.sparkSession, tasks)
+    shared_out = spread(scan, tasks)
     if shared_out is not scan or longest <= _SPLIT_TOLERANCE * ROWS_PER_SPLIT:
         return shared_out
-    shares = math.ceil(longest / ROWS_PER_SPLIT)
-    share = f"pmod(xxhash64({column_list(keys)}), {shares})"
-    return reduce(DataFrame.union, (scan.where(f"{share} = {number}") for number in range(shares)))
+    return _in_shares(scan, keys, min(math.ceil(longest / ROWS_PER_SPLIT), _MOST_SHARES))
 
 
 def is_plain_scan(frame: DataFrame) -> bool:
@@ -154,6 +156,27 @@ def is_plain_scan(frame: DataFrame) -> bool:
     return plan.nodeName() == "LogicalRelation" and bool(frame.inputFiles())
 
 
+def _in_shares(scan: DataFrame, keys: Sequence[str], shares: int) -> DataFrame:
+    """Read a scan once per share of its keys, and deal out the shares of which a task would still get too many rows.
+
+    Repeats of one row take almost no bytes, so a split can hold any number of them, and they all fall in one share.
+    """
+    share = f"pmod(xxhash64({column_list(keys)}), {shares})"
+    parts = [scan.where(f"{share} = {number}") for number in range(shares)]
+    per_task = scan.groupBy(F.spark_partition_id(), F.expr(share).alias("share")).count()
+    sizes = per_task.groupBy("share").agg(F.sum("count"), F.max("count"))
+    for number, rows, longest in sizes.collect():
+        if longest > _SPLIT_TOLERANCE * ROWS_PER_SPLIT:
+            parts[number] = _dealt_in_runs(parts[number], math.ceil(rows / ROWS_PER_SPLIT))
+    return reduce(DataFrame.union, parts)
+
+
+def _dealt_in_runs(scan: DataFrame, tasks: int) -> DataFrame:
+    """Deal the rows of a plain scan to tasks in turn. A bare `repartition` would first sort each whole split."""
+    run = f"monotonically_increasing_id() div {math.ceil(ROWS_PER_SPLIT / _RUNS_PER_SPLIT)}"
+    return scan.repartitionById(tasks, F.expr(f"int(pmod(hash(spark_partition_id()) + {run}, {tasks}))"))
+
+
 def _estimated_bytes(frame: DataFrame) -> int:
     """Catalyst's estimate of a frame's size, which for a scan of files is their size."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

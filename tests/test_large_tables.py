@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from driftwell.operators import placement
 from driftwell.operators.skew import join_in_lanes
-from driftwell.plans import quality
+from driftwell.plans import quality, weather
 from driftwell.plans.models import (
     HOURLY_TABLE,
     LIVE_DAILY_TABLE,
@@ -307,3 +307,49 @@ def test_both_sorts_of_a_long_row_group_are_shared_out(spark, compacted_lake, wr
     assert written_plans[0].count("FileScan") == SHARES
     assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", written_plans[0])[-1] == str(SHARES)
     assert_same_rows(result, query(spark, compacted_lake))
+
+
+@pytest.fixture(scope="module")
+def repeating_lake(spark, lake, tmp_path_factory) -> str:
+    """The raw rows of `lake` in a single row group, with one of them delivered again and again."""
+    folder, raw = str(tmp_path_factory.mktemp("repeating")), read_dataset(spark, lake, RAW_TABLE)
+    repeats = raw.limit(1).crossJoin(spark.range(8 * ROWS_PER_SHARE)).drop("id")
+    raw.union(repeats).coalesce(1).write.parquet(dataset_path(folder, RAW_TABLE))
+    return folder
+
+
+def most_rows_in_a_task(rows: DataFrame) -> int:
+    return max(column(rows.groupBy(F.spark_partition_id()).count(), "count"))
+
+
+@pytest.mark.parametrize("key", ["id", "0", "IF(id % 2 = 0, NULL, id)"])
+def test_a_split_of_any_length_is_divided_in_few_readings_whatever_its_keys(spark, key):
+    stored = materialize(spark.range(0, 20 * ROWS_PER_SHARE, 1, 1).selectExpr("id % 7 AS value", f"{key} AS key"))
+    with taken_as_large(spark):
+        divided = placement.spread_for_sorting(stored, ["key"])
+    assert most_rows_in_a_task(divided) <= 1.5 * ROWS_PER_SHARE
+    assert physical_plan(divided).count("FileScan") == 8
+    assert_same_rows(divided, stored)
+    assert_same_rows(divided.where("value > 3"), stored.where("value > 3"))
+
+
+def test_a_small_file_of_repeats_gets_tasks_by_its_rows(spark, tmp_path):
+    spark.range(0, 80_000, 1, 1).write.parquet(str(tmp_path), "append")
+    spark.range(0, 800_000, 1, 1).selectExpr("0L AS id").write.parquet(str(tmp_path), "append")
+    with taken_as_large(spark), mock.patch.object(placement, "ROWS_PER_SPLIT", 40_000):
+        divided = placement.spread_for_sorting(spark.read.parquet(str(tmp_path)), ["id"])
+    assert most_rows_in_a_task(divided) <= 1.5 * 40_000
+    assert divided.count() == 880_000
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        reports.approx_metric_quantiles,
+    ],
+)
+def test_the_repeats_of_one_row_are_sorted_by_many_tasks(spark, compacted_lake, repeating_lake, query):
+    with taken_as_large(spark), mock.patch.object(weather, "keep_latest", wraps=weather.keep_latest) as sorting:
+        result = materialize(query(spark, repeating_lake))
+    assert most_rows_in_a_task(sorting.call_args.args[0]) <= 1.5 * ROWS_PER_SHARE
+    assert_same_rows(result, query(spark, compacted_lake))
